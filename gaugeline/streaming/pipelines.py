@@ -1,0 +1,55 @@
+"""The jobs that consume a topic. Each sets up its queries on a job, ready for ``job.run``."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from gaugeline.alerting.rules import BUILT_IN, RuleBook, parse_rule_lines
+from gaugeline.operators.messages import accepted, decode
+from gaugeline.sources.archive import Archive
+from gaugeline.sources.topics import Topic
+from gaugeline.streaming.ingest import capture
+from gaugeline.streaming.job import Reader, StreamJob
+from gaugeline.streaming.monitor import RuleMonitor, SlotStream, report_progress
+from gaugeline.streaming.upserts import slot_summaries_of_any_age
+
+
+@dataclass(frozen=True)
+class MonitorTables:
+    """Readers of what :func:`monitor_topic` writes; ``results`` is ``None`` without rules."""
+
+    quarantine: Reader
+    progress: Reader
+    results: Reader | None
+
+
+def monitor_topic(
+    job: StreamJob,
+    topic: Topic,
+    archive: Archive,
+    rule_lines: DataFrame | None = None,
+    book: RuleBook = BUILT_IN,
+    earliest: bool = True,
+) -> MonitorTables:
+    """Archive a topic's readings, count them per slot, and judge the rules of a rule file."""
+    decoded = decode(topic.subscribe(job.home, earliest))
+    slots = SlotStream.of_messages(job, decoded)
+    results = None
+    if rule_lines is not None:
+        results = RuleMonitor(slots, parse_rule_lines(rule_lines, book), book).results()
+    return MonitorTables(capture(job, decoded, archive), report_progress(slots), results)
+
+
+def capture_topic(job: StreamJob, topic: Topic, archive: Archive, earliest: bool = True) -> Reader:
+    """Archive a topic's readings. Returns a reader of the quarantined messages."""
+    return capture(job, decode(topic.subscribe(job.home, earliest)), archive)
+
+
+def count_topic(job: StreamJob, topic: Topic, earliest: bool = True) -> Reader:
+    """Count a topic's readings and rejects per slot of arrival."""
+    return report_progress(SlotStream.of_messages(job, decode(topic.subscribe(job.home, earliest))))
+
+
+def summarize_topic(job: StreamJob, topic: Topic, earliest: bool = True) -> Reader:
+    """Summarise a topic per series and slot of the readings' own time, however old they are."""
+    return slot_summaries_of_any_age(job, accepted(decode(topic.subscribe(job.home, earliest))))
