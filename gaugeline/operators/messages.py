@@ -110,6 +110,14 @@ def encode(readings: DataFrame, dialect: str = "numeric") -> DataFrame:
     return readings.select("*", payload_of(*fields))
 
 
+def read_numeric(messages: DataFrame) -> DataFrame:
+    """Invert :func:`encode` for the numeric dialect, trusting the payloads to be its own."""
+    fields = F.from_json("payload", "series STRING, timestamp DECIMAL(19, 6), value BIGINT")
+    return messages.withColumn("fields", fields).selectExpr(
+        "fields.series", "timestamp_seconds(fields.timestamp) AS ts", "fields.value", "payload"
+    )
+
+
 def topic_health(decoded: DataFrame) -> DataFrame:
     """Volume, redeliveries, rejects and dialects per topic and minute of arrival."""
     distinct_messages = decoded.groupBy(

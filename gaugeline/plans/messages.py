@@ -88,7 +88,7 @@ def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "republish")
     topic = FolderTopic(spark, f"{workspace}/topic", "history")
     republish(stored_archive(spark, data_dir, workspace), topic)
-    return messages.decode(topic.read()).select("series", "ts", "value", "payload")
+    return messages.read_numeric(topic.read())
 
 
 REPUBLISH_ARCHIVE_SQL = f"""

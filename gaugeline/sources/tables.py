@@ -144,3 +144,11 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     table = Table(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
     return table.read()
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read any table's current writes with the schema found in them. Upserts are left unmerged."""
+    folders = [files.escape_glob(write.path) for write in current_writes(spark, path)]
+    if not folders:
+        raise FileNotFoundError(f"no finished write in table: {path}")
+    return spark.read.option("basePath", path).parquet(*folders).drop("write")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import Enum
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,7 @@ class StreamJob:
         self.options = options or StreamOptions()
         self._clock = self.path("clock")
         self._has_windows = False
+        self._stopping = Event()
         self._writers: list[DataStreamWriter] = []
         self._settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
 
@@ -162,6 +164,10 @@ class StreamJob:
             files.add_text_file(self.spark, self._clock, str(_CLOSING_TICK))
         self._run(follow=until is Until.STOPPED)
 
+    def stop(self) -> None:
+        """Ask a run that follows its input, in another thread, to return."""
+        self._stopping.set()
+
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         self._writers.append(writer.option("checkpointLocation", self.path(f"checkpoints/{name}")))
 
@@ -183,12 +189,12 @@ class StreamJob:
                 query.stop()
 
     def _follow(self, queries: list[StreamingQuery]) -> None:
-        """Wait until any query ends, sending heartbeats while none has a backlog."""
-        while all(query.isActive for query in queries):
+        """Wait for a stop or for any query to end, sending heartbeats while none has a backlog."""
+        while all(query.isActive for query in queries) and not self._stopping.is_set():
             checked = [_idle_since(query) for query in queries]
             if self.options.heartbeat and self._has_windows and all(checked):
                 self.tick(min(checked))
-            queries[0].awaitTermination(self.options.slot_seconds)
+            self._stopping.wait(self.options.slot_seconds)
         for query in queries:
             if error := query.exception():
                 raise error

@@ -30,7 +30,8 @@ log = logging.getLogger(__name__)
 
 Listener = Callable[[DataFrame, Span, int], None]
 
-_SLOT_SCHEMA = f"series STRING, slot BIGINT, {SUMMARY}, arrivals BIGINT"
+# A slot has begun once an arrival or a tick falls in it; a sensor's clock may reach it sooner.
+_SLOT_SCHEMA = f"series STRING, slot BIGINT, {SUMMARY}, arrivals BIGINT, has_begun BOOLEAN"
 _PROGRESS_SCHEMA = "slot BIGINT, n BIGINT, rejected BIGINT, running_total BIGINT"
 _VERSIONS_KEPT = 16
 
@@ -51,7 +52,11 @@ class SlotStream:
         summaries = (
             job.with_clock(events, "at", lag_seconds, keep_ticks=True)
             .groupBy("series", F.window("at", f"{seconds} seconds"))
-            .agg(*summarize(), F.expr("count_if(is_arrival IS NOT FALSE) AS arrivals"))
+            .agg(
+                *summarize(),
+                F.count_if("is_arrival").alias("arrivals"),
+                F.expr("bool_or(is_arrival IS NOT FALSE) AS has_begun"),
+            )
             .withColumn("slot", period_index("window.start", seconds))
         )
         job.each_batch("slots", summaries.select(self._carried.schema.names), self._advance)
@@ -95,7 +100,7 @@ class SlotStream:
         known = self._carried.read(before=number).withColumn("is_new", F.lit(False))
         known = known.union(finished.withColumn("is_new", F.lit(True)))
         previous, first, last = (
-            known.where("arrivals > 0")
+            known.where("has_begun")
             .selectExpr("max(if(is_new, NULL, slot))", "min(slot)", "max(slot)")
             .first()
         )

@@ -6,6 +6,7 @@ import pytest
 
 from gaugeline.operators.blocks import BLOCK_ROWS_SETTING
 from gaugeline.session import build_session, using_settings
+from tests.awkward import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A data folder of small tables full of edge cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def tiny_blocks(spark):
     """Cut every group of more than a few dozen rows, as happens to a busy series at scale."""
