@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import ASCII_WHITE_SPACE, PLAIN_DECIMAL, difference
@@ -171,7 +171,13 @@ def accepted_rules(checked: DataFrame) -> DataFrame:
     return checked.where("accepted").select(*RULE_COLUMNS)
 
 
-def report_refused(checked: DataFrame, path: str) -> None:
-    """Store the refused rules with their reasons, and log a warning if there are any."""
-    if refused := store(checked.where("NOT accepted").drop("accepted"), path).count():
-        log.warning("%d rules were refused; see %s", refused, path)
+def record_rules(checked: DataFrame, path: str) -> DataFrame:
+    """Store checked rules, refused ones with their reason, and return the accepted ones as stored.
+
+    A job that uses the result has read its rules once, whatever happens to their source later.
+    """
+    tally = Observation()
+    stored = store(checked.observe(tally, F.expr("count_if(NOT accepted) AS refused")), path)
+    if refused := tally.get["refused"]:
+        log.warning("%d rules were refused; %s gives the reasons", refused, path)
+    return accepted_rules(stored)

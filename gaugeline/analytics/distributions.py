@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.analytics.rollups import reading_date
+from gaugeline.functions.numbers import LARGEST_LONG
 from gaugeline.functions.series import family_of
 from gaugeline.functions.time import hour_of_day
+from gaugeline.operators.blocks import split_groups
 from gaugeline.operators.quantiles import cumulative_counts, exact_percentiles
 from gaugeline.sources.scratch import materialize
 
@@ -39,16 +41,19 @@ def robust_outliers(readings: DataFrame, deviations: int = 6, min_readings: int
     """
     group = ["series", "hour_of_day"]
     by_hour = readings.withColumn("hour_of_day", hour_of_day("ts"))
-    distance = F.expr(f"""
-        coalesce(try_subtract(greatest(value, median_value), least(value, median_value)), {2**63 - 1})
-    """)
-    medians = materialize(hour_of_day_medians(readings).where(f"n >= {min_readings}").drop("n"))
-    distances = by_hour.join(medians, group).withColumn("distance", distance)
-    usual = exact_percentiles(distances, group, "distance", {"mad": 50})
+    blocks = split_groups(by_hour, group, "ts")
+    apart = "try_subtract(greatest(value, median_value), least(value, median_value))"
+    distance = F.expr(f"coalesce({apart}, {LARGEST_LONG})")
+
+    def distances_from(usual: DataFrame) -> DataFrame:
+        rows = blocks.join_per_group(usual.drop("n")).rows.drop("block", "ends_block")
+        return rows.withColumn("distance", distance)
+
+    medians = materialize(hour_of_day_medians(readings).where(f"n >= {min_readings}"))
+    spreads = exact_percentiles(distances_from(medians), group, "distance", {"mad": 50})
     return (
-        distances.where(F.col("distance") > deviations)
-        .join(usual, group)
-        .where(f"distance > try_multiply({deviations}, mad)")
+        distances_from(spreads.join(medians.drop("n"), group))
+        .where(f"distance > try_multiply({deviations}, greatest(mad, 1))")
         .select("series", "ts", "value", "median_value", "mad")
     )
 

@@ -123,11 +123,13 @@ def constant_runs(readings: DataFrame, min_length: int) -> DataFrame:
     those two are brought together per series and joined up.
     """
     blocks = in_time_order(readings)
-    changed = F.expr("int(NOT value <=> last_value)")
     pieces = (
-        blocks.rows.withColumn("last_value", F.lag("value").over(blocks.window))
-        .withColumn("is_last", F.lead("us").over(blocks.window).isNull())
-        .withColumn("run", F.sum(changed).over(blocks.window))
+        blocks.rows.selectExpr(
+            "*",
+            f"int(NOT value <=> lag(value) {blocks.over()}) AS changed",
+            f"lead(us) {blocks.over()} IS NULL AS is_last",
+        )
+        .selectExpr("*", f"sum(changed) {blocks.over()} AS run")
         .groupBy("series", "block", "run", "value")
         .agg(
             F.min("ts").alias("first_ts"),

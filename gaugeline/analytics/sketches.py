@@ -25,6 +25,15 @@ def series_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64("series"), _HLL_LOG_BUCKETS)
 
 
+def distinct_estimate(sketch: Column | str) -> Column:
+    """The number of series in a sketch.
+
+    A sketch that was never merged estimates from the order of its rows. Merging it with itself
+    makes the estimate depend on the set of series alone.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def family_quantiles(writes: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Estimated percentiles of each family's values; every estimate is a value that occurred."""
     families = with_values(writes).groupBy(family_of())
@@ -47,7 +56,7 @@ def active_series(writes: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(
             F.sum("n").alias("n"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_series"),
+            distinct_estimate(F.hll_union_agg("sketch")).alias("active_series"),
         )
     )
 

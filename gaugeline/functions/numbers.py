@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LARGEST_LONG = 2**63 - 1
 PLAIN_DECIMAL = r"[+-]?\d+(?:\.\d+)?"
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -11,12 +12,8 @@ END_OF_CALENDAR = 253_402_300_800
 
 # Groups: sign, whole digits, fraction digits, exponent.
 _NUMBER = r"^([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?\z"
-_SHORT_NUMBER = r"^[+-]?\d{1,12}(?:\.\d{1,6})?\z"
-
-
-def floor_div(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division that rounds down, also below zero."""
-    return F.call_function("div", dividend - F.pmod(dividend, divisor), F.lit(divisor))
+_SHORT_NUMBER = r"^[+-]?\d{1,18}(?:\.\d+)?\z"
+_SHORT_TIME = r"^\d{1,11}(?:\.\d{1,6})?\z"
 
 
 def difference(left: Column | str, right: Column | str) -> Column:
@@ -25,27 +22,40 @@ def difference(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(F.try_subtract(left, right).cast("double"), left.cast("double") - right)
 
 
-def parse_fixed_point(column: str, places: int = 0) -> Column:
-    """The number in a text column times ``10**places``, truncated toward zero.
+def _fixed_point(text: str, places: int) -> str:
+    """SQL for the number in ``text`` times ``10**places``, truncated toward zero.
 
     Null if the text is no decimal number or the result needs more than 64 bits. A cast through a
-    double or a decimal would round long numbers, so their decimal point is moved in the text.
+    double or a decimal would round long numbers, so the decimal point is moved in the text.
     """
     sign, whole, fraction, exponent = (
-        f"regexp_extract({column}, r'{_NUMBER}', {group})" for group in range(1, 5)
+        f"regexp_extract({text}, r'{_NUMBER}', {group})" for group in range(1, 5)
     )
     digits = f"trim(LEADING '0' FROM concat({whole}, {fraction}))"
     shift = f"coalesce(try_cast({exponent} AS DOUBLE), 0) + {places} - length({fraction})"
     kept = f"(length({digits}) + {shift})"
+    return f"""
+        CASE WHEN NOT {text} RLIKE r'{_NUMBER}' THEN NULL
+             WHEN {digits} = '' OR {kept} <= 0 THEN 0
+             WHEN {kept} <= 19
+                THEN try_cast(concat({sign}, rpad({digits}, cast({kept} AS INT), '0')) AS BIGINT) END
+    """
+
+
+def _out_of_line(column: str, rare_case: str) -> str:
+    """SQL that evaluates ``rare_case`` with ``text`` standing for the column.
+
+    Lambdas are interpreted. That keeps a long, rarely taken branch out of the generated code, which
+    it would make too large for the JVM to compile.
+    """
+    return f"transform(array({column}), text -> {rare_case})[0]"
+
+
+def parse_integer(column: str) -> Column:
+    """The decimal number in a text column, truncated toward zero; null unless it fits 64 bits."""
     return F.expr(f"""
-        CASE
-            WHEN {column} RLIKE r'{_SHORT_NUMBER}'
-                THEN try_cast(cast({column} AS DECIMAL(18, 6)) * {10**places} AS BIGINT)
-            WHEN NOT {column} RLIKE r'{_NUMBER}' THEN NULL
-            WHEN {digits} = '' OR {kept} <= 0 THEN 0
-            WHEN {kept} <= 19
-                THEN try_cast(concat({sign}, rpad({digits}, cast({kept} AS INT), '0')) AS BIGINT)
-        END
+        if({column} RLIKE r'{_SHORT_NUMBER}', bigint(substring_index({column}, '.', 1)),
+           {_out_of_line(column, _fixed_point("text", 0))})
     """)
 
 
@@ -54,8 +64,10 @@ def parse_epoch_seconds(column: str) -> Column:
 
     Null if the text is no number, is negative, or lies beyond the year 9999.
     """
-    negative = F.col(column).rlike(r"^-[0.]*[1-9]")
-    limit = F.lit(END_OF_CALENDAR * 10**7)
-    tenths_of_micros = F.least(parse_fixed_point(column, 7), limit)
-    rounded = F.call_function("div", F.nullif(tenths_of_micros, limit) + 5, F.lit(10))
-    return F.when(~negative, F.timestamp_micros(rounded))
+    tenths = _fixed_point("text", 7)
+    in_calendar = f"{tenths} < {END_OF_CALENDAR * 10**7} AND text NOT RLIKE '^-[0.]*[1-9]'"
+    micros = _out_of_line(column, f"if({in_calendar}, ({tenths} + 5) div 10, NULL)")
+    return F.expr(f"""
+        if({column} RLIKE r'{_SHORT_TIME}', timestamp_seconds(cast({column} AS DECIMAL(17, 6))),
+           timestamp_micros({micros}))
+    """)

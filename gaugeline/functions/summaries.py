@@ -1,6 +1,5 @@
 """The mergeable summary of a set of values: maximum, minimum, sum and count."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -8,45 +7,50 @@ from pyspark.sql import functions as F
 
 
 class Merge(NamedTuple):
-    """How partial results combine: down a column, and across two columns. Both skip nulls."""
+    """How partial results combine, skipping nulls.
 
-    aggregate: Callable[[Column | str], Column]
-    pair: Callable[[Column, Column], Column]
+    Attributes:
+        function: The SQL aggregate that merges a column of them.
+        pair: SQL that merges two, an ``{earlier}`` and a ``{later}`` one.
+    """
 
+    function: str
+    pair: str
 
-MAX = Merge(F.max, F.greatest)
-MIN = Merge(F.min, F.least)
-SUM = Merge(F.sum, lambda left, right: F.coalesce(left + right, left, right))
+
+MAX = Merge("max", "greatest({earlier}, {later})")
+MIN = Merge("min", "least({earlier}, {later})")
+SUM = Merge("sum", "coalesce({earlier} + {later}, {earlier}, {later})")
 
 SUMMARY_MERGES = {"max_value": MAX, "min_value": MIN, "sum_value": SUM, "n": SUM}
 SUMMARY_COLUMNS = tuple(SUMMARY_MERGES)
 
 
-def summarize(value: Column | str = "value") -> list[Column]:
-    """Aggregates that reduce values to a summary."""
+def summarize() -> list[Column]:
+    """Aggregates that reduce the ``value`` column to a summary."""
     return [
-        F.max(value).alias("max_value"),
-        F.min(value).alias("min_value"),
-        F.sum(value).alias("sum_value"),
-        F.count(value).alias("n"),
+        F.expr("max(value) AS max_value"),
+        F.expr("min(value) AS min_value"),
+        F.expr("sum(value) AS sum_value"),
+        F.expr("count(value) AS n"),
     ]
 
 
 def merge_summaries() -> list[Column]:
     """Aggregates that reduce summaries to the summary of all their values."""
-    return [merge.aggregate(name).alias(name) for name, merge in SUMMARY_MERGES.items()]
+    return [F.expr(f"{merge.function}({name}) AS {name}") for name, merge in SUMMARY_MERGES.items()]
 
 
 def summary_mean() -> Column:
     """The mean of a summary's values, named ``avg_value``; null if it has none."""
-    return F.try_divide("sum_value", "n").alias("avg_value")
+    return F.expr("try_divide(sum_value, n) AS avg_value")
 
 
-def describe(value: Column | str = "value") -> list[Column]:
-    """Aggregates for display: count, extremes and mean."""
+def describe() -> list[Column]:
+    """Aggregates of the ``value`` column for display: count, extremes and mean."""
     return [
-        F.count(value).alias("n"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("avg_value"),
+        F.expr("count(value) AS n"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+        F.expr("avg(value) AS avg_value"),
     ]

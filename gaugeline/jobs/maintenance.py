@@ -1,14 +1,14 @@
 """Jobs that keep the archive: compaction, backfill, statistics and retention."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.analytics.rollups import calendar_statistics
 from gaugeline.functions.summaries import SUMMARY_COLUMNS, merge_summaries, summarize
-from gaugeline.functions.time import GRAINS, HOUR, instant, period_start
+from gaugeline.functions.time import GRAINS, HOUR, as_utc, period_start, utc_date
 from gaugeline.jobs.publishing import parse_and_quarantine
 from gaugeline.operators.readings import latest_writes
 from gaugeline.operators.series_files import last_uploaded
@@ -31,17 +31,19 @@ def backfill(archive: Archive, lines: DataFrame, quarantine: str) -> DataFrame:
     """Merge the lines of series files into the archive, where they replace what is stored.
 
     Returns the ``outcome`` of each uploaded reading: 'inserted', 'updated' or 'confirmed'. Only the
-    first two are written, in one step, so the cost follows the upload rather than the archive.
+    uploaded dates are read and only changes are written, in one step. A change takes the ``seq``
+    after the one that it replaces, so a redelivery of the old message can't undo it.
     """
-    uploaded = last_uploaded(parse_and_quarantine(lines, quarantine))
-    stored = archive.read().selectExpr("series", "ts", "value AS stored")
+    uploaded = materialize(last_uploaded(parse_and_quarantine(lines, quarantine)))
+    dates = uploaded.select(utc_date("ts")).distinct().collect()
+    stored = archive.read_dates(row[0] for row in dates)
+    stored = stored.selectExpr("series", "ts", "value AS stored", "seq + 1 AS seq")
     outcome = """CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = value THEN 'confirmed'
                       ELSE 'updated' END AS outcome"""
-    compared = uploaded.join(stored, ["series", "ts"], "left")
-    outcomes = materialize(compared.selectExpr("series", "ts", "value", outcome))
-    changes = outcomes.where("outcome != 'confirmed'")
-    archive.upsert(changes.withColumn("seq", F.lit(archive.next_seq()).cast("long")))
-    return outcomes
+    compared = uploaded.join(stored, ["series", "ts"], "left").fillna({"seq": 0})
+    outcomes = materialize(compared.selectExpr("series", "ts", "value", "seq", outcome))
+    archive.upsert(outcomes.where("outcome != 'confirmed'"))
+    return outcomes.drop("seq")
 
 
 def write_statistics(readings: DataFrame, path: str, grains: Sequence[str] = GRAINS) -> DataFrame:
@@ -65,26 +67,25 @@ class Retention:
     def apply(self, cutoff: datetime) -> None:
         """Replace the readings before ``cutoff`` by summaries, storing those first."""
         self.summarize(cutoff)
-        self.drop_summarized()
+        self.archive.rewrite_through(as_utc(cutoff).date(), self._unsummarized)
 
     def summarize(self, cutoff: datetime) -> None:
         """Add the readings before ``cutoff`` to the summaries, unless they are in them already."""
-        old = self._unsummarized(self.archive.read().where(F.col("ts") < instant(cutoff)))
+        old = self._unsummarized(self.archive.read_between(None, cutoff))
         hours = old.groupBy("series", period_start("ts", HOUR).alias("hour_start"))
         reach = [F.max("ts").alias("last_ts"), F.max("seq").alias("last_seq")]
         self.hourly.append(hours.agg(*summarize(), *reach))
 
-    def drop_summarized(self) -> None:
-        """Rewrite the archive without the readings that stored summaries stand for."""
-        self.archive.table.compact(lambda readings: lay_out(self._unsummarized(readings)))
-
     def read_tiers(self) -> DataFrame:
         """The 'hourly' summaries and the 'raw' readings, these as summaries of one value."""
-        hourly = self.hourly.read().selectExpr(
-            "'hourly' AS tier", "series", "hour_start AS ts", *SUMMARY_COLUMNS
-        )
-        raw = self._unsummarized(self.archive.read())
-        return hourly.union(raw.selectExpr("'raw'", "series", "ts", *["value"] * 3, "1L"))
+        hourly = self.hourly.read()
+        [end] = hourly.selectExpr(f"coalesce(unix_seconds(max(hour_start)) + {HOUR}, 0)").first()
+        horizon = datetime.fromtimestamp(end, UTC)
+        stragglers = self._unsummarized(self.archive.read_between(None, horizon))
+        raw = self.archive.read_between(horizon, None).union(stragglers)
+        raw = raw.selectExpr("'raw'", "series", "ts", "value", "value", "value", "1L")
+        tier = hourly.selectExpr("'hourly' AS tier", "series", "hour_start AS ts", *SUMMARY_COLUMNS)
+        return tier.union(raw)
 
     def _unsummarized(self, readings: DataFrame) -> DataFrame:
         reach = self.hourly.read().select("series", "hour_start", "last_ts", "last_seq")

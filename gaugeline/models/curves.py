@@ -52,7 +52,7 @@ def cluster_profiles(readings: DataFrame, clusters: int = 8) -> DataFrame:
     if not count:
         return profiles.selectExpr("series", "0 AS cluster_id", "0D AS distance")
     with stable_layout(profiles, ["series"], count) as arranged:
-        k_means = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=SEED, predictionCol="cluster_id")
+        k_means = KMeans(k=clusters, maxIter=100, tol=0.02, seed=SEED, predictionCol="cluster_id")
         assigned = k_means.fit(arranged).transform(profiles)
     centre = F.expr(f"array({', '.join(f'avg(curve[{hour}])' for hour in range(HOURS))}) AS centre")
     centres = assigned.groupBy("cluster_id").agg(centre)

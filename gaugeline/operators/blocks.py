@@ -10,11 +10,12 @@ Where the cuts fall affects only the balance of the work, never a result.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.summaries import SUM, Merge
+from gaugeline.functions.summaries import Merge
 from gaugeline.operators.spread import with_columns_once
 
 BLOCK_ROWS_SETTING = "spark.gaugeline.blockRows"
@@ -43,10 +44,10 @@ class Blocks:
         """The columns that identify a block."""
         return [*self.keys, "block"]
 
-    @property
-    def window(self) -> WindowSpec:
-        """A window over one block, in order."""
-        return Window.partitionBy(*self.block_keys).orderBy(self.order)
+    def over(self, direction: str | None = "ASC") -> str:
+        """The SQL window over one block, sorted in ``direction`` unless that is ``None``."""
+        sorting = f" ORDER BY {self.order} {direction} NULLS FIRST" if direction else ""
+        return f"OVER (PARTITION BY {', '.join(self.block_keys)}{sorting})"
 
     def with_rows(self, rows: DataFrame) -> "Blocks":
         """The same blocks around rows that were derived from these."""
@@ -58,21 +59,20 @@ class Blocks:
 
     def with_previous(self, **columns: str) -> DataFrame:
         """Add ``new_name=column`` values of the group's previous row; ``order`` must be unique."""
-        lags = {name: F.lag(column).over(self.window) for name, column in columns.items()}
-        return self._across_cuts(lags, "block = _own_block")
+        return self._across_cuts("lag", columns, keep="block = _own_block")
 
     def with_next(self, **columns: str) -> DataFrame:
         """Add ``new_name=column`` values of the group's next row; ``order`` must be unique."""
-        leads = {name: F.lead(column).over(self.window) for name, column in columns.items()}
-        return self._across_cuts(leads, "block = _own_block + int(ends_block)")
+        return self._across_cuts("lead", columns, keep="block = _own_block + int(ends_block)")
 
-    def _across_cuts(self, columns: dict[str, Column], keep: str) -> DataFrame:
+    def _across_cuts(self, function: str, columns: Mapping[str, str], keep: str) -> DataFrame:
         """Evaluate windows with the row at each cut present on both sides; keep one of the two."""
+        shifted = [f"{function}({old}) {self.over()} AS {new}" for new, old in columns.items()]
         if self.cuts is None:
-            return self.rows.withColumns(columns)
-        sides = F.expr("explode(sequence(_own_block, _own_block + int(ends_block)))")
-        overlapping = self.rows.withColumnRenamed("block", "_own_block").withColumn("block", sides)
-        return overlapping.withColumns(columns).where(keep).drop("_own_block")
+            return self.rows.selectExpr("*", *shifted)
+        sides = F.expr("explode(if(ends_block, array(block, block + 1), array(block)))")
+        overlapping = self.rows.selectExpr("*", "block AS _own_block").withColumn("block", sides)
+        return overlapping.selectExpr("*", *shifted).where(keep).drop("_own_block")
 
     def running(
         self,
@@ -85,37 +85,33 @@ class Blocks:
         ``forward`` columns cover the rows up to this one and ``backward`` columns those from this
         one on, both with all rows that tie in ``order``. ``totals`` are summed over the group.
         """
-        backward = backward or {}
+        aggregates = [
+            *((name, merge.function, "ASC") for name, merge in forward.items()),
+            *((name, merge.function, "DESC") for name, merge in (backward or {}).items()),
+            *((name, "sum", None) for name in totals),
+        ]
         rows = self.rows
         if self.cuts is not None:
-            carried = self._from_other_blocks(forward, backward, totals)
-            rows = rows.unionByName(carried, allowMissingColumns=True)
-        block = Window.partitionBy(*self.block_keys)
-        reverse = block.orderBy(F.desc_nulls_first(self.order))
-        aggregates = {
-            **{name: merge.aggregate(name).over(self.window) for name, merge in forward.items()},
-            **{name: merge.aggregate(name).over(reverse) for name, merge in backward.items()},
-            **{name: F.sum(name).over(block) for name in totals},
+            rows = rows.unionByName(self._from_other_blocks(aggregates), allowMissingColumns=True)
+        windows = {
+            name: F.expr(f"{function}({name}) {self.over(direction)}")
+            for name, function, direction in aggregates
         }
-        return rows.withColumns(aggregates).where(F.col(self.order).isNotNull())
+        return rows.withColumns(windows).where(f"{self.order} IS NOT NULL")
 
-    def _from_other_blocks(
-        self, forward: Mapping[str, Merge], backward: Mapping[str, Merge], totals: Sequence[str]
-    ) -> DataFrame:
+    def _from_other_blocks(self, aggregates: Sequence[tuple[str, str, str | None]]) -> DataFrame:
         """One row per block that sums up the other blocks. Its null ``order`` sorts first."""
-        merges = {**forward, **backward, **dict.fromkeys(totals, SUM)}
-        per_block = self.rows_of_cut_groups().groupBy(*self.block_keys)
-        per_block = per_block.agg(*(m.aggregate(name).alias(name) for name, m in merges.items()))
-        group = Window.partitionBy(*self.keys)
-        earlier = group.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        later = group.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-        return per_block.withColumns(
-            {
-                **{name: merge.aggregate(name).over(earlier) for name, merge in forward.items()},
-                **{name: merge.aggregate(name).over(later) for name, merge in backward.items()},
-                **{name: F.sum(name).over(group) - F.col(name) for name in totals},
-            }
-        )
+        group = f"PARTITION BY {', '.join(self.keys)}"
+
+        def of_others(name: str, function: str, direction: str | None) -> str:
+            if direction is None:
+                return f"sum({name}) OVER ({group}) - {name} AS {name}"
+            passed = f"ORDER BY block {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            return f"{function}({name}) OVER ({group} {passed}) AS {name}"
+
+        own = (F.expr(f"{function}({name}) AS {name}") for name, function, _ in aggregates)
+        per_block = self.rows_of_cut_groups().groupBy(self.block_keys).agg(*own)
+        return per_block.selectExpr(*self.block_keys, *starmap(of_others, aggregates))
 
     def join_per_group(self, facts: DataFrame) -> "Blocks":
         """Inner-join a table with one row per group, copying the row to each block of a cut one."""

@@ -7,6 +7,7 @@ retried task makes the same one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.numbers import LARGEST_LONG
 from gaugeline.operators.spread import explode_count
 
 SHAPES = ("random", "trend", "periodic")
@@ -15,7 +16,6 @@ SHAPES = ("random", "trend", "periodic")
 EARLIEST_START = 946_684_800
 
 _REQUIRED = ("series", "start_time", "end_time", "rate", "shape", "lo", "hi")
-_LARGEST_LONG = 2**63 - 1
 
 
 def _finite_and_positive(column: str) -> str:
@@ -83,7 +83,7 @@ def _trend_rise() -> str:
 
 def _periodic_rise() -> str:
     halves = "try_add(floor(period_samples / 2), greatest(ceil(period_samples / 2), 1))"
-    cycle = f"coalesce({halves}, {_LARGEST_LONG})"
+    cycle = f"coalesce({halves}, {LARGEST_LONG})"
     steps = f"2 * least(i % {cycle}, {cycle} - i % {cycle})"
     climb = (
         f"coalesce(double(try_multiply({steps}, hi - lo)),"

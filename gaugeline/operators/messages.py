@@ -6,12 +6,23 @@ In the string dialect all three are strings; in the numeric one the last two are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import parse_epoch_seconds, parse_fixed_point
+from gaugeline.functions.numbers import parse_epoch_seconds, parse_integer
 from gaugeline.functions.time import MINUTE, period_start
 from gaugeline.operators.spread import with_columns_once
 
 DIALECTS = ("numeric", "string")
 
+# Nearly all messages are laid out as the producers write them, with no escapes and plain numbers.
+# Those are taken apart by pattern, several times faster than by the JSON parser.
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
+_PLAIN_SERIES = r'"series": ?("[^"\\\x00-\x1f]*+")'
+_PLAIN_TIME, _PLAIN_VALUE = (
+    f'"{key}": ?({_PLAIN_NUMBER}|"{_PLAIN_NUMBER}")' for key in ("timestamp", "value")
+)
+_PLAIN_MESSAGE = (
+    rf"^\{{(?:{_PLAIN_SERIES}, ?{_PLAIN_TIME}|{_PLAIN_TIME}, ?{_PLAIN_SERIES}), ?{_PLAIN_VALUE}\}}\z"
+)
+
 # A JSON string (group 1, without its quotes) or a JSON number that is not used as a key (group 2).
 _STRING_OR_NUMBER = (
     r'(?s)"((?:[^"\\]++|\\.)*+)"?'
@@ -41,12 +52,18 @@ def _parse(payload: str) -> Column:
     return F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
 
 
-def _number_text(key: str) -> Column:
+def _json_text(key: str, plain_pattern: str) -> Column:
+    """A field that is a number or a string, the latter in quotes; null for any other."""
     field = f"_fields.`|{key}`"
-    return F.expr(f"""
-        CASE WHEN startswith({field}, '|') THEN trim(substr({field}, 2))
+    unmarked = F.expr(f"""
+        CASE WHEN startswith({field}, '|') THEN concat('"', substr({field}, 2), '"')
              WHEN endswith({field}, '|') THEN substring_index({field}, '|', 1) END
     """)
+    return F.when(F.col("_is_plain"), F.regexp_extract("payload", plain_pattern, 1)).otherwise(unmarked)
+
+
+def _unquoted(field: str) -> str:
+    return f"if(startswith({field}, '\"'), substr({field}, 2, length({field}) - 2), NULL)"
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -60,25 +77,32 @@ def decode(messages: DataFrame) -> DataFrame:
               AND get(_parsed.items, 1).last THEN get(_parsed.items, 0) END
     """)
     texts = (
-        with_columns_once(messages, _parsed=_parse("payload"))
+        messages.withColumn("_is_plain", F.col("payload").rlike(_PLAIN_MESSAGE))
+        .withColumn("_parsed", F.when(~F.col("_is_plain"), _parse("payload")))
         .withColumn("_fields", sole_object)
-        .withColumns({"_timestamp": _number_text("timestamp"), "_value": _number_text("value")})
+        .select(
+            *messages.columns,
+            F.expr("_is_plain OR _fields IS NOT NULL AS _is_object"),
+            _json_text("series", _PLAIN_SERIES).alias("_series"),
+            _json_text("timestamp", _PLAIN_TIME).alias("_time"),
+            _json_text("value", _PLAIN_VALUE).alias("_value"),
+        )
+        .selectExpr(
+            "* EXCEPT (_time, _value)",
+            *(f"coalesce(trim({_unquoted(name)}), {name}) AS {name}" for name in ("_time", "_value")),
+            """int(startswith(_time, '"')) + int(startswith(_value, '"')) AS _quoted""",
+        )
     )
     typed = with_columns_once(
         texts,
-        series=F.expr("if(startswith(_fields.`|series`, '|'), substr(_fields.`|series`, 2), NULL)"),
-        ts=parse_epoch_seconds("_timestamp"),
-        value=parse_fixed_point("_value"),
+        series=F.expr(_unquoted("_series")),
+        ts=parse_epoch_seconds("_time"),
+        value=parse_integer("_value"),
+        dialect=F.expr("elt(_quoted + 1, 'numeric', 'mixed', 'string')"),
     )
-    return typed.selectExpr(
-        "*",
-        """CASE int(startswith(_fields.`|timestamp`, '|')) + int(startswith(_fields.`|value`, '|'))
-               WHEN 0 THEN 'numeric' WHEN 1 THEN 'mixed' WHEN 2 THEN 'string' END AS dialect""",
-        """CASE WHEN _fields IS NULL THEN 'json'
-                WHEN series IS NULL THEN 'series'
-                WHEN ts IS NULL THEN 'timestamp'
-                WHEN value IS NULL THEN 'value' END AS failed_at""",
-    ).drop("_parsed", "_fields", "_timestamp", "_value")
+    failed_at = """CASE WHEN _is_object IS NOT TRUE THEN 'json' WHEN series IS NULL THEN 'series'
+                        WHEN ts IS NULL THEN 'timestamp' WHEN value IS NULL THEN 'value' END"""
+    return typed.select(*messages.columns, "series", "ts", "value", "dialect", F.expr(failed_at).alias("failed_at"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import PLAIN_DECIMAL, parse_epoch_seconds, parse_fixed_point
+from gaugeline.functions.numbers import PLAIN_DECIMAL, parse_epoch_seconds, parse_integer
 from gaugeline.operators.spread import with_columns_once
 
 SUFFIX = ".data"
@@ -26,7 +26,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         value_text=F.regexp_extract("line", _DATA_LINE, 2),
     )
     typed = with_columns_once(
-        fields, ts=parse_epoch_seconds("timestamp_text"), value=parse_fixed_point("value_text")
+        fields, ts=parse_epoch_seconds("timestamp_text"), value=parse_integer("value_text")
     )
     return typed.withColumn("is_reading", F.expr("ts IS NOT NULL AND value IS NOT NULL"))
 

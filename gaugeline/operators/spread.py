@@ -13,10 +13,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all of them; leave any other as it is."""
+def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out by ``key`` if their scan would leave half the cores idle; else leave them.
+
+    A stream has no splits to count, so it passes a batch ``scan`` of its files.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, key) if 2 * splits <= cores else rows
 
 
 def explode_count(rows: DataFrame, key: str, count: Column, name: str) -> DataFrame:
@@ -38,7 +42,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
     Catalyst copies a projected expression into every later filter that mentions it. It can't do so
-    through a generator, and a generator of one row changes nothing else.
+    through an outer generator, and a generator of one row changes nothing else.
     """
-    fields = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline_outer(F.array(F.struct(*fields))))
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    computed = rows.withColumn("_computed", F.array(fields))
+    return computed.selectExpr("* EXCEPT (_computed)", "inline_outer(_computed)")

@@ -8,19 +8,13 @@ and one backward over copies of the earlier rows.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gaugeline.functions.summaries import Merge
 from gaugeline.operators.blocks import split_groups, whole_groups
 
-
-def _join_lists(tail: Column, head: Column) -> Column:
-    return F.concat(F.reverse(tail), head)
-
-
 # Gathers a window's non-null entries, oldest first. Only for panes that are never split.
-ORDERED_LIST = Merge(F.collect_list, _join_lists)
+ORDERED_LIST = Merge("collect_list", "concat(reverse({earlier}), {later})")
 
 
 def trailing(
@@ -39,23 +33,28 @@ def trailing(
     """
     has_content = " OR ".join(f"{name} IS NOT NULL" for name in merges)
     reaches_next_pane = f"({has_content}) AND pmod({at}, {width}) > 0"
-    tails = {f"_tail_{name}": name for name in merges}
-    copies = (
-        rows.selectExpr("*", f"explode(if({reaches_next_pane}, array(0, 1), array(0))) AS _copy")
-        .withColumn("_position", F.expr(f"{at} + _copy * ({width} - 1)"))
-        .withColumns(
-            {
-                "_pane": F.expr(f"_position - pmod(_position, {width})"),
-                **{name: F.expr(f"if(_copy = 0, {name}, NULL)") for name in merges},
-                **{tail: F.expr(f"if(_copy = 1, {name}, NULL)") for tail, name in tails.items()},
-            }
-        )
+    # A copy stands at the last position whose window still holds its row.
+    position = f"({at} + _copy * ({width} - 1))"
+    copies = rows.selectExpr(
+        "*", f"explode(if({reaches_next_pane}, array(0, 1), array(0))) AS _copy"
+    ).selectExpr(
+        "*",
+        f"{position} AS _position",
+        f"{position} - pmod({position}, {width}) AS _pane",
+        *(f"if(_copy = 0, {name}, NULL) AS _head_{name}" for name in merges),
+        *(f"if(_copy = 1, {name}, NULL) AS _tail_{name}" for name in merges),
     )
     pane = [*keys, "_pane"]
     if split_by:
         blocks = split_groups(copies, pane, "_position", split_by)
     else:
         blocks = whole_groups(copies, pane, "_position")
-    halves = blocks.running(merges, {tail: merges[name] for tail, name in tails.items()})
-    joined = {name: merges[name].pair(F.col(tail), F.col(name)) for tail, name in tails.items()}
-    return halves.where("_copy = 0").withColumns(joined).select(rows.columns)
+    halves = blocks.running(
+        forward={f"_head_{name}": merge for name, merge in merges.items()},
+        backward={f"_tail_{name}": merge for name, merge in merges.items()},
+    )
+    merged = {
+        name: merge.pair.format(earlier=f"_tail_{name}", later=f"_head_{name}") + f" AS {name}"
+        for name, merge in merges.items()
+    }
+    return halves.where("_copy = 0").selectExpr([merged.get(name, name) for name in rows.columns])

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.alerting.incidents import with_silence
-from gaugeline.alerting.rules import BUILT_IN, RISING, check_rules, report_refused
-from gaugeline.alerting.windows import full_history, line_up, window_statistics
+from gaugeline.alerting.rules import BUILT_IN, RISING, check_rules, record_rules
+from gaugeline.alerting.windows import full_history, judge, line_up, window_statistics
 from gaugeline.functions.summaries import SUMMARY_COLUMNS
 from gaugeline.plans.inputs import RESULTS, RULES, SLOTS, SUMMARIZED, WatchedFeed, judged_sql
 from gaugeline.sources.scratch import new_workspace
@@ -121,9 +121,10 @@ NO_DATA_ALERT_SQL = f"""
 def custom_rule_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the order-sensitive 'rising' rule and judge it beside the built-in ones."""
     live = WatchedFeed(spark, data_dir, BUILT_IN.register(RISING))
-    report = f"{new_workspace(spark, 'rules')}/refused_rules"
-    report_refused(check_rules(live.configured, live.book), report)
-    return live.results().select("rule_id", "series", "rule", "slot", "status")
+    report = f"{new_workspace(spark, 'dispatch')}/rules"
+    rules = record_rules(check_rules(live.configured, live.book), report)
+    results = judge(live.summaries, rules, live.span, live.book)
+    return results.select("rule_id", "series", "rule", "slot", "status")
 
 
 CUSTOM_RULE_DISPATCH_SQL = f"""

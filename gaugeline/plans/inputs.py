@@ -43,7 +43,7 @@ def stored_archive(spark: SparkSession, data_dir: str, workspace: str) -> Archiv
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of all topics, decoded."""
-    return decode(use_all_cores(read_table(spark, data_dir, "topic_messages")))
+    return decode(use_all_cores(read_table(spark, data_dir, "topic_messages"), "msg_id"))
 
 
 DECODED = r"""
@@ -74,7 +74,7 @@ DECODED = r"""
 
 def series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the uploaded series files, each with its series."""
-    return name_series(use_all_cores(read_table(spark, data_dir, "series_file_lines")))
+    return name_series(use_all_cores(read_table(spark, data_dir, "series_file_lines"), "line_no"))
 
 
 LINES = r"""

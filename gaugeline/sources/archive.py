@@ -1,6 +1,7 @@
 """The archive: every reading, keyed by series and time and filed by date."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.time import as_utc, calendar_keys, instant
 from gaugeline.operators.readings import latest_writes
 from gaugeline.sources import files
-from gaugeline.sources.tables import Table, newest_by
+from gaugeline.sources.tables import PartitionedTable, Transform, newest_by
 
 DATE_KEYS = ("year", "month", "day")
 SCHEMA = (
@@ -16,6 +17,8 @@ SCHEMA = (
     "value BIGINT, seq BIGINT"
 )
 
+_FILED_ON = "make_date(year, month, day)"
+
 
 def lay_out(readings: DataFrame) -> DataFrame:
     """Add the calendar keys and arrange the rows as the archive stores them.
@@ -32,8 +35,8 @@ class Archive:
     """Readings in date partitions. Of two with one series and time, the higher ``seq`` wins."""
 
     def __init__(self, spark: SparkSession, path: str):
-        key = [*DATE_KEYS, "hour", "minute", "series", "ts"]
-        self.table = Table(spark, path, SCHEMA, DATE_KEYS, newest_by(key, "seq"))
+        latest = newest_by([*DATE_KEYS, "hour", "minute", "series", "ts"], "seq")
+        self.table = PartitionedTable(spark, path, SCHEMA, DATE_KEYS, latest, lay_out)
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "Archive":
@@ -43,27 +46,38 @@ class Archive:
 
     def upsert(self, writes: DataFrame) -> None:
         """Store ``seq, series, ts, value`` rows. Storing them again changes nothing."""
-        self.table.append(lay_out(latest_writes(writes)))
+        self.table.append(latest_writes(writes))
 
     def read(self) -> DataFrame:
         """One row per series and time. Filters on the key columns reach the files."""
         return self.table.read()
 
+    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+        """The readings of the given UTC dates, opening only their folders."""
+        return self.read().where(F.expr(_FILED_ON).isin(list(dates)))
+
+    def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The readings from ``start`` to before ``end``, opening only those dates' folders."""
+        readings, filed_on, ts = self.read(), F.expr(_FILED_ON), F.col("ts")
+        if start:
+            readings = readings.where((filed_on >= as_utc(start).date()) & (ts >= instant(start)))
+        if end:
+            readings = readings.where((filed_on <= as_utc(end).date()) & (ts < instant(end)))
+        return readings
+
     def read_range(self, series: str, start: datetime, end: datetime) -> DataFrame:
-        """One series from ``start`` to before ``end``, opening only those dates' folders."""
-        first, last = (int(as_utc(moment).strftime("%Y%m%d")) for moment in (start, end))
-        return self.read().where(
-            F.expr(f"year * 10000 + month * 100 + day BETWEEN {first} AND {last}")
-            & (F.col("series") == series)
-            & (F.col("ts") >= instant(start))
-            & (F.col("ts") < instant(end))
-        )
-
-    def next_seq(self) -> int:
-        """A ``seq`` with which a write replaces whatever is stored."""
-        writes = Table(self.table.spark, self.table.path, SCHEMA).read()
-        return writes.selectExpr("coalesce(max(seq) + 1, 0)").first()[0]
+        """One series from ``start`` to before ``end``: the read that the layout is made for."""
+        return self.read_between(start, end).where(F.col("series") == series)
 
     def compact(self) -> None:
-        """Fold all upserts into one write, after which reading needs no shuffle."""
-        self.table.compact(lay_out)
+        """Merge the dates that several upserts touched, after which reading needs no shuffle."""
+        self.table.compact()
+
+    def rewrite_through(self, last_date: date, transform: Transform) -> None:
+        """Replace the readings of all dates through ``last_date`` by a ``transform`` of them."""
+
+        def is_due(partition: str, _) -> bool:
+            numbers = tuple(int(key.split("=")[1]) for key in partition.split("/"))
+            return numbers <= (last_date.year, last_date.month, last_date.day)
+
+        self.table.rewrite(is_due, transform)

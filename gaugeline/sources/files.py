@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -33,10 +34,20 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a disk or mount of the machine."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The relative paths below a folder that match a glob pattern, in descending order.
+
+    They are fetched from the JVM one by one, so taking the first few of many is cheap.
+    """
+    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    for status in reversed(file_system.globStatus(location) or []):
+        yield "/".join(status.getPath().toString().split("/")[-depth:])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

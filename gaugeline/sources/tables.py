@@ -3,11 +3,12 @@
 A write counts once Spark has put its ``_SUCCESS`` marker in place, and none touches the files of
 another. A job that stops midway therefore leaves the table as it was, readers are never disturbed,
 and a micro-batch that is played again can tell that its rows are already stored. One job at a time
-may append to a table; a compaction may run beside it.
+may append to a table; one compaction may run beside it.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,35 +19,71 @@ from gaugeline.sources import files
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_FINISHED_WRITE = re.compile(r"(.*/write=(\d+)\.(\d+)-\w+)/_SUCCESS", re.DOTALL)
+_WRITE_NAME = re.compile(r"write=(\d+)\.(\d+)-(append|replace|compact)-\w+")
 
 
 class Write(NamedTuple):
-    """A finished write. Revision 0 adds rows; a higher one holds the whole table up to here."""
+    """One write: it appends rows, replaces the table, or compacts the partitions that it holds.
+
+    A compaction takes the ``number`` of the last write that it read, and the next ``revision``.
+    """
 
     number: int
     revision: int
+    kind: str
     path: str
 
 
-def finished_writes(spark: SparkSession, path: str) -> list[Write]:
-    """All finished writes of the table at ``path``, oldest first."""
-    markers = files.glob(spark, f"{files.escape_glob(path)}/write=*/_SUCCESS")
-    matches = filter(None, map(_FINISHED_WRITE.fullmatch, markers))
-    return sorted(Write(int(match[2]), int(match[3]), match[1]) for match in matches)
+def _attempts(spark: SparkSession, path: str) -> Iterator[Write]:
+    """All writes, finished or not, newest first."""
+    names = filter(None, map(_WRITE_NAME.fullmatch, files.find(spark, path, "write=*")))
+    return (Write(int(name[1]), int(name[2]), name[3], f"{path}/{name[0]}") for name in names)
+
+
+def _in_force(spark: SparkSession, path: str, before: int | None = None) -> Iterator[Write]:
+    """The finished writes back to the last replacement, newest first and checked only on demand."""
+    for write in _attempts(spark, path):
+        is_early_enough = before is None or write.number < before
+        if is_early_enough and files.exists(spark, f"{write.path}/_SUCCESS"):
+            yield write
+            if write.kind == "replace":
+                return
 
 
 def current_writes(spark: SparkSession, path: str, before: int | None = None) -> list[Write]:
-    """The writes that make up the table, now or as it was before write number ``before``."""
-    writes = [w for w in finished_writes(spark, path) if before is None or w.number < before]
-    return writes[max((i for i, write in enumerate(writes) if write.revision), default=0) :]
+    """The writes that make up a table, now or before write number ``before``, oldest first."""
+    return sorted(_in_force(spark, path, before))
+
+
+def _partitions_of(spark: SparkSession, write: Write) -> list[str]:
+    """A write's innermost partition folders, such as ``year=2025/month=1/day=7``."""
+    found, pattern = [], "*=*"
+    while deeper := list(files.find(spark, write.path, pattern)):
+        found, pattern = deeper, f"{pattern}/*=*"
+    return found
+
+
+def _folders_by_partition(spark: SparkSession, writes: Sequence[Write]) -> dict[str, list[str]]:
+    """For each partition, its folders from its last compaction on."""
+    folders: dict[str, list[str]] = {}
+    for write in writes:
+        for partition in _partitions_of(spark, write):
+            if write.kind == "compact":
+                folders.pop(partition, None)
+            folders.setdefault(partition, []).append(f"{write.path}/{partition}")
+    return folders
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """Folders of a table that are no longer read, and which its owner may delete."""
-    writes = finished_writes(spark, path)
-    start = max((i for i, write in enumerate(writes) if write.revision), default=0)
-    return [write.path for write in writes[:start]]
+    """Folders of a table that are no longer read and that its owner may delete, oldest first."""
+    writes = current_writes(spark, path)
+    unread = sorted(write.path for write in _attempts(spark, path) if writes and write < writes[0])
+    if any(write.kind == "compact" for write in writes):
+        in_use = set(chain(*_folders_by_partition(spark, writes).values()))
+        for write in writes[:-1]:
+            folders = {f"{write.path}/{partition}" for partition in _partitions_of(spark, write)}
+            unread += sorted(folders - in_use) if folders & in_use else [write.path]
+    return unread
 
 
 def newest_by(keys: Sequence[str], order: str) -> Transform:
@@ -63,7 +100,8 @@ class Table:
     """A table with a declared schema.
 
     With a ``merge``, appending is an upsert: each write must be merged in itself, and rows of
-    different writes are merged when the table is read or compacted.
+    different writes are merged when the table is read or compacted. ``lay_out`` arranges the rows
+    of every write in tasks and files.
     """
 
     def __init__(
@@ -73,6 +111,7 @@ class Table:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         merge: Transform | None = None,
+        lay_out: Transform | None = None,
         file_format: str = "parquet",
     ):
         self.spark = spark
@@ -80,63 +119,113 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
         self._merge = merge
+        self._lay_out = lay_out
         self._file_format = file_format
         self._own_folders: set[str] = set()
 
-    def writes(self, before: int | None = None) -> list[Write]:
-        """The writes that make up the table."""
-        return current_writes(self.spark, self.path, before)
-
     def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were before write number ``before``."""
-        return self.read_writes(self.writes(before))
+        """The table's rows, now or before write number ``before``. Later writes don't show."""
+        return self._merged([write.path for write in current_writes(self.spark, self.path, before)])
 
-    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows of the given writes. Later writes don't change the DataFrame."""
-        if not writes:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.load([files.escape_glob(write.path) for write in writes], self._file_format)
-        rows = rows.select(self.schema.names)
-        if self._merge and len(writes) > 1:
-            rows = self._merge(rows).select(self.schema.names)
-        return rows
+    def read_last(self, before: int | None = None) -> DataFrame:
+        """The rows of the newest write alone."""
+        last = self.last_write(before)
+        return self._load([last.path] if last else [])
+
+    def last_write(self, before: int | None = None) -> Write | None:
+        """The newest finished write, if there is any."""
+        return next(_in_force(self.spark, self.path, before), None)
+
+    def appends_since_compaction(self) -> int:
+        """How many appends have piled up."""
+        writes = _in_force(self.spark, self.path)
+        return sum(1 for _ in takewhile(lambda write: write.kind == "append", writes))
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. With a ``number``, such as a micro-batch's, a repeated call adds nothing."""
-        last = self._last_write()
-        if number is None or number > last.number:
-            self._write(rows, last.number + 1 if number is None else number, 0)
+        self._write_next(rows, "append", number)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the table's content, unless a write from ``number`` on is stored."""
-        last = self._last_write()
-        if number is None or number > last.number:
-            self._write(rows, last.number + 1 if number is None else number, 1)
+        self._write_next(rows, "replace", number)
 
-    def compact(self, transform: Transform | None = None) -> None:
+    def compact(self) -> None:
         """Rewrite the table as one write. Rows that are appended meanwhile stay."""
-        if writes := self.writes():
-            rows = self.read_writes(writes)
-            rows = transform(rows) if transform else rows
-            self._write(rows, writes[-1].number, writes[-1].revision + 1)
+        writes = current_writes(self.spark, self.path)
+        if len(writes) > 1:
+            rows = self._merged([write.path for write in writes])
+            self._write(rows, self._new_folder(writes[-1].number, writes[-1].revision + 1, "replace"))
 
     def discard_own_superseded(self, keep: int) -> None:
-        """Remove superseded folders that this very object wrote, but for the newest ``keep``."""
+        """Remove superseded writes that this very object made, but for the newest ``keep``."""
         if len(self._own_folders) > keep:
-            for folder in self._own_folders & set(superseded_folders(self.spark, self.path)[:-keep]):
+            own = sorted(self._own_folders.intersection(superseded_folders(self.spark, self.path)))
+            for folder in own[: max(0, len(own) - keep)]:
                 files.remove_own_folder(self.spark, folder)
                 self._own_folders.remove(folder)
 
-    def _last_write(self) -> Write:
-        return max(self.writes(), default=Write(-1, 0, ""))
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.load([files.escape_glob(folder) for folder in folders], self._file_format)
+        return rows.selectExpr(self.schema.names)
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._load(folders)
+        if self._merge and len(folders) > 1:
+            rows = self._merge(rows).selectExpr(self.schema.names)
+        return rows
+
+    def _write_next(self, rows: DataFrame, kind: str, number: int | None) -> None:
+        last = self.last_write()
+        first_free = last.number + 1 if last else 0
+        if number is None or number >= first_free:
+            self._write(rows, self._new_folder(first_free if number is None else number, 0, kind))
+
+    def _new_folder(self, number: int, revision: int, kind: str) -> str:
+        return f"{self.path}/write={number:010d}.{revision:04d}-{kind}-{files.unique_token()}"
 
-    def _write(self, rows: DataFrame, number: int, revision: int) -> None:
-        folder = f"{self.path}/write={number:010d}.{revision}-{files.unique_token()}"
-        writer = rows.select(self.schema.names).write.partitionBy(*self._partition_by)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows = self._lay_out(rows) if self._lay_out else rows
+        writer = rows.selectExpr(self.schema.names).write.partitionBy(*self._partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(folder, self._file_format)
-        self._own_folders.update(files.glob(self.spark, files.escape_glob(folder)))
+        writer.save(folder, self._file_format, mode="append")
+        self._own_folders.add(folder)
+
+
+class PartitionedTable(Table):
+    """A large table with a ``merge``, in which the rows of one key share a partition.
+
+    It is merged and compacted partition by partition, so both cost what has changed rather than
+    what is stored.
+    """
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows. Only the partitions that several writes touch are shuffled."""
+        writes = current_writes(self.spark, self.path, before)
+        if len(writes) < 2:
+            return self._load([write.path for write in writes])
+        partitions = _folders_by_partition(self.spark, writes).values()
+        settled = [folders[0] for folders in partitions if len(folders) == 1]
+        unsettled = list(chain(*(folders for folders in partitions if len(folders) > 1)))
+        return self._load(settled).union(self._merged(unsettled))
+
+    def compact(self) -> None:
+        """Rewrite the partitions that several writes touch."""
+        self.rewrite(lambda _, folders: len(folders) > 1, lambda rows: rows)
+
+    def rewrite(self, is_chosen: Callable[[str, list[str]], bool], transform: Transform) -> None:
+        """Replace the partitions chosen by name and folders with a ``transform`` of their rows."""
+        writes = current_writes(self.spark, self.path)
+        partitions = _folders_by_partition(self.spark, writes)
+        chosen = {name: folders for name, folders in partitions.items() if is_chosen(name, folders)}
+        if chosen:
+            target = self._new_folder(writes[-1].number, writes[-1].revision + 1, "compact")
+            # A partition that loses all its rows still needs a folder, to supersede the old ones.
+            for name in chosen:
+                files.make_folder(self.spark, f"{target}/{name}")
+            self._write(transform(self._merged(list(chain(*chosen.values())))), target)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -147,8 +236,10 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read any table's current writes with the schema found in them. Upserts are left unmerged."""
-    folders = [files.escape_glob(write.path) for write in current_writes(spark, path)]
-    if not folders:
+    """Read any table's current files with the schema found in them. Upserts are left unmerged."""
+    writes = current_writes(spark, path)
+    if not writes:
         raise FileNotFoundError(f"no finished write in table: {path}")
+    partitioned = list(chain(*_folders_by_partition(spark, writes).values()))
+    folders = map(files.escape_glob, partitioned or [write.path for write in writes])
     return spark.read.option("basePath", path).parquet(*folders).drop("write")

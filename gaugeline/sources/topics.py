@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
+from gaugeline.operators.spread import use_all_cores
 from gaugeline.sources import files
 from gaugeline.sources.datasets import stream_parquet
 from gaugeline.sources.tables import Table
@@ -73,9 +74,9 @@ class FolderTopic:
         if not earliest:
             next_id = self._next_id()
             start.replace(self.spark.range(next_id, next_id + 1), number=0)
-        if start.writes():
+        if start.last_write():
             messages = messages.where(F.col("msg_id") >= start.read().first().id)
-        return messages
+        return use_all_cores(messages, "msg_id", scan=self.read())
 
     def _next_id(self) -> int:
         if not files.exists(self.spark, self.path):

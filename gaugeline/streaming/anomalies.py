@@ -105,7 +105,7 @@ def adaptive_anomalies(
     spread out, which state keyed by series would not allow.
     """
     models = job.table("models", _MODEL, merge=newest_by(["series"], "updates"))
-    if not models.writes():
+    if not models.last_write():
         models.append(_prior_models(archived), number=0)
     anomalies = job.table(
         "anomalies",

@@ -20,7 +20,15 @@ from gaugeline.sources.tables import Table, Transform
 Reader = Callable[[], DataFrame]
 
 _CLOSING_TICK = END_OF_CALENDAR + 366 * DAY
-_UPSERTS_PER_COMPACTION = 32
+
+_CHECKPOINT_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
+
+class OutOfOrderInput(RuntimeError):
+    """Rows came after their window had closed, so a windowed table lacks them."""
 
 
 class Until(Enum):
@@ -48,12 +56,14 @@ class StreamOptions:
             a run until the end close its windows without a second start.
         heartbeat: While following, let the wall clock close slots in which nothing arrives. Leave
             it off when replaying old data, which the wall clock would make late.
+        upserts_per_compaction: Micro-batches after which an upserted table is compacted.
     """
 
     slot_seconds: int = SLOT_SECONDS
     disorder_seconds: int = 10
     single_batch: bool = False
     heartbeat: bool = False
+    upserts_per_compaction: int = 32
 
     def __post_init__(self):
         if self.slot_seconds < 1 or self.disorder_seconds < 1:
@@ -75,6 +85,9 @@ class StreamJob:
         self._stopping = Event()
         self._writers: list[DataStreamWriter] = []
         self._settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        if files.is_local(spark, home) and not spark.conf.get(_CHECKPOINT_MANAGER, None):
+            # On a local disk the default manager starts several processes for every rename.
+            self._settings[_CHECKPOINT_MANAGER] = _PLAIN_CHECKPOINTS
 
     def path(self, name: str) -> str:
         """Where the job keeps the table ``name``."""
@@ -131,9 +144,9 @@ class StreamJob:
     def upsert(self, table: Table, rows: DataFrame, number: int) -> None:
         """Upsert one micro-batch into a table with a merge, compacting the table now and then."""
         table.append(rows, number)
-        if len(table.writes()) > _UPSERTS_PER_COMPACTION:
+        if table.appends_since_compaction() >= self.options.upserts_per_compaction:
             table.compact()
-            table.discard_own_superseded(keep=2 * _UPSERTS_PER_COMPACTION)
+            table.discard_own_superseded(keep=2 * self.options.upserts_per_compaction)
 
     def each_batch(
         self,
@@ -150,7 +163,9 @@ class StreamJob:
             try:
                 # Counting also runs every stateful task, which commits the stream's state.
                 if batch.count():
-                    handle(batch, number)
+                    # Stateful streams turn this off, but the handler's joins rely on it for skew.
+                    with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                        handle(batch, number)
             finally:
                 batch.unpersist()
 
@@ -184,6 +199,7 @@ class StreamJob:
             else:
                 for query in queries:
                     query.awaitTermination()
+            _check_order(queries)
         finally:
             for query in queries:
                 query.stop()
@@ -191,6 +207,7 @@ class StreamJob:
     def _follow(self, queries: list[StreamingQuery]) -> None:
         """Wait for a stop or for any query to end, sending heartbeats while none has a backlog."""
         while all(query.isActive for query in queries) and not self._stopping.is_set():
+            _check_order(queries)
             checked = [_idle_since(query) for query in queries]
             if self.options.heartbeat and self._has_windows and all(checked):
                 self.tick(min(checked))
@@ -200,6 +217,16 @@ class StreamJob:
                 raise error
 
 
+def _check_order(queries: list[StreamingQuery]) -> None:
+    """Fail rather than lose rows in silence. The job can be resumed, without those rows."""
+    reports = (report for query in queries for report in query.recentProgress)
+    if any(state.numRowsDroppedByWatermark for report in reports for state in report.stateOperators):
+        raise OutOfOrderInput(
+            "rows arrived after their window had closed: the source strays from arrival order by "
+            "more than disorder_seconds, or the job was already run to its end"
+        )
+
+
 def _idle_since(query: StreamingQuery) -> datetime | None:
     """When the query last looked for input and found nothing but ticks; ``None`` if it found more."""
     progress = query.lastProgress

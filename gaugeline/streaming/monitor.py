@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.alerting import incidents
-from gaugeline.alerting.rules import BUILT_IN, RuleBook, accepted_rules, report_refused
+from gaugeline.alerting.rules import BUILT_IN, RuleBook, record_rules
 from gaugeline.alerting.windows import RESULT_SCHEMA, judge
 from gaugeline.functions.summaries import summarize
 from gaugeline.functions.time import period_index
 from gaugeline.operators.slots import Span, count_per_slot, with_running_total
 from gaugeline.schemas import SUMMARY
-from gaugeline.sources.tables import store
 from gaugeline.streaming.ingest import AHEAD_SECONDS, LATE_SECONDS, timely
 from gaugeline.streaming.job import Reader, StreamJob
 
@@ -127,15 +126,13 @@ def report_progress(slots: SlotStream) -> Reader:
     progress = slots.job.table("progress", _PROGRESS_SCHEMA)
 
     def count(summaries: DataFrame, span: Span, number: int) -> None:
-        newest = progress.writes(before=number)[-1:]
-        carried = progress.read_writes(newest).agg(F.max("running_total")).first()[0] if newest else 0
+        [carried] = progress.read_last(before=number).agg(F.max("running_total")).first()
         current = summaries.where(F.col("slot").between(span.first, span.last))
         tallies = current.selectExpr("slot", "n", "arrivals - n AS rejected")
         counts = count_per_slot(tallies, span, "n", "rejected")
-        progress.append(with_running_total(counts, span, carried), number)
+        progress.append(with_running_total(counts, span, carried or 0), number)
         if log.isEnabledFor(logging.INFO):
-            stored = progress.read_writes(progress.writes()[-1:])
-            n, total = stored.agg(F.sum("n"), F.max("running_total")).first()
+            n, total = progress.read_last().agg(F.sum("n"), F.max("running_total")).first()
             log.info("slots %d to %d: %d readings, %d so far", span.first, span.last, n, total)
 
     slots.listen(count)
@@ -146,12 +143,11 @@ class RuleMonitor:
     """Judges a set of rules at every finished slot, and feeds the tables that are asked for."""
 
     def __init__(self, slots: SlotStream, checked_rules: DataFrame, book: RuleBook = BUILT_IN):
-        """Read the checked rules once, into the job's ``rules`` and ``refused_rules`` tables."""
+        """Read the checked rules once, into the job's ``rules`` table."""
         self._job = slots.job
         self._book = book
         self._outputs: list[Listener] = []
-        report_refused(checked_rules, self._job.path("refused_rules"))
-        self._rules = store(accepted_rules(checked_rules), self._job.path("rules"))
+        self._rules = record_rules(checked_rules, self._job.path("rules"))
         slots.listen(self._judge, self._rules)
 
     def results(self) -> Reader:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.summaries import describe, merge_summaries, summarize
 from gaugeline.functions.time import DAY, HOUR, period_index, period_start
-from gaugeline.operators.readings import latest_writes, with_values
+from gaugeline.operators.readings import COMPLETE, with_values
 from gaugeline.operators.slots import slot_summaries
 from gaugeline.schemas import READING, SUMMARY
-from gaugeline.sources.tables import newest_by
+from gaugeline.sources.tables import PartitionedTable, newest_by
 from gaugeline.streaming.job import Reader, StreamJob
 
 
@@ -50,17 +50,14 @@ def hourly_rollup(job: StreamJob, writes: DataFrame) -> Reader:
     summarised anew from a ledger of all readings. The ledger is filed by day and sorted by hour,
     so only those hours are read.
     """
-    hour_key = ["series", "hour"]
-
-    def settle(rows: DataFrame) -> DataFrame:
-        survivors = latest_writes(rows, F.sum("writes").alias("writes"))
-        return survivors.withColumns({"day": period_index("ts", DAY), "hour": period_index("ts", HOUR)})
-
-    def lay_out(rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", "day").sortWithinPartitions("day", "hour", "series")
-
-    ledger_schema = f"{READING}, seq BIGINT, writes BIGINT, hour BIGINT, day BIGINT"
-    ledger = job.table("ledger", ledger_schema, partition_by=["day"])
+    ledger = PartitionedTable(
+        job.spark,
+        job.path("ledger"),
+        f"{READING}, seq BIGINT, writes BIGINT, hour BIGINT, day BIGINT",
+        partition_by=["day"],
+        merge=_settle,
+        lay_out=lambda rows: rows.hint("rebalance", "day").sortWithinPartitions("day", "hour", "series"),
+    )
     statistics = job.table(
         "hourly",
         f"series STRING, hour_start TIMESTAMP, {SUMMARY}, replaced BIGINT, batch BIGINT",
@@ -68,21 +65,28 @@ def hourly_rollup(job: StreamJob, writes: DataFrame) -> Reader:
     )
 
     def refresh(batch: DataFrame, number: int) -> None:
-        ledger.append(lay_out(settle(batch.selectExpr("*", "1L AS writes"))), number)
-        *earlier, newest = ledger.writes(before=number + 1)
-        readings = ledger.read_writes([newest])
-        if earlier:
-            hours = [row.hour for row in readings.select("hour").distinct().collect()]
+        job.upsert(ledger, _settle(batch), number)
+        readings = ledger.read()
+        if number > 0:
+            hours = [row.hour for row in batch.select("hour").distinct().collect()]
             days = list({hour // 24 for hour in hours})
-            stored = ledger.read_writes(earlier).where(
-                F.col("day").isin(days) & F.col("hour").isin(hours)
-            )
-            touched = stored.join(readings.select(hour_key).distinct(), hour_key, "semi")
-            readings = settle(readings.unionByName(touched))
+            readings = readings.where(F.col("day").isin(days) & F.col("hour").isin(hours))
+            touched = batch.select("series", "hour").distinct()
+            readings = readings.join(touched, touched.columns, "semi")
         hourly = readings.groupBy("series", period_start("ts", HOUR).alias("hour_start")).agg(
             *summarize(), F.expr("sum(writes - 1) AS replaced")
         )
         job.upsert(statistics, hourly.selectExpr("*", f"{number}L AS batch"), number)
 
-    job.each_batch("hourly", writes.where("value IS NOT NULL"), refresh)
+    filing = {"day": period_index("ts", DAY), "hour": period_index("ts", HOUR), "writes": F.lit(1)}
+    job.each_batch("hourly", writes.where(COMPLETE).withColumns(filing), refresh)
     return lambda: statistics.read().drop("batch")
+
+
+def _settle(entries: DataFrame) -> DataFrame:
+    """One ledger entry per series and time: the latest write, and how many there were."""
+    return entries.groupBy("day", "hour", "series", "ts").agg(
+        F.max_by("value", "seq").alias("value"),
+        F.max("seq").alias("seq"),
+        F.sum("writes").alias("writes"),
+    )

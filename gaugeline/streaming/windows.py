@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.analytics.sketches import series_sketch, value_sketch
+from gaugeline.analytics.sketches import distinct_estimate, series_sketch, value_sketch
 from gaugeline.functions.series import family_of
 from gaugeline.functions.summaries import (
     SUMMARY_COLUMNS,
@@ -96,11 +96,11 @@ def fleet_overview(job: StreamJob, feed: DataFrame) -> Reader:
         .groupBy(F.window("arrived_at", "1 minute"))
         .agg(F.count("*").alias("n"), series_sketch().alias("names"), value_sketch().alias("levels"))
     )
-    overview = minutes.selectExpr(
-        "window.start AS minute_start",
+    overview = minutes.select(
+        F.col("window.start").alias("minute_start"),
         "n",
-        "hll_sketch_estimate(names) AS active_series",
-        "kll_sketch_get_quantile_bigint(levels, 0.5D) AS p50",
-        "kll_sketch_get_quantile_bigint(levels, 0.95D) AS p95",
+        distinct_estimate("names").alias("active_series"),
+        F.kll_sketch_get_quantile_bigint("levels", F.lit(0.5)).alias("p50"),
+        F.kll_sketch_get_quantile_bigint("levels", F.lit(0.95)).alias("p95"),
     )
     return job.append("overview", overview)

@@ -32,7 +32,7 @@ def test_from_files_to_alerts_and_statistics(spark, tmp_path, run, table, capsys
         " --register gaugeline.alerting.rules:RISING"
     )
     assert rows_of(table("refused").select("line_no", "line")) == [(2, "not a reading")]
-    assert rows_of(table("monitor/refused_rules").select("rule_id")) == [(3,)]
+    assert rows_of(table("monitor/rules").where("NOT accepted").select("rule_id")) == [(3,)]
     assert rows_of(table("monitor/results").select("rule_id", "status")) == [
         (1, "alert"),
         (2, "no_data"),

@@ -51,6 +51,15 @@ def test_active_series(spark, data_dir):
     assert not exact
 
 
+def test_resending_and_reordering_change_no_estimate_of_active_series(spark):
+    writes = spark.range(0, 40_000, numPartitions=1).selectExpr(
+        "string(id) AS series", "timestamp_seconds(0) AS ts", "id AS value"
+    )
+    variants = (writes, writes.union(writes).repartition(5))
+    [estimate] = {row.active_series for rows in variants for row in sketches.active_series(rows).collect()}
+    assert estimate == pytest.approx(40_000, rel=0.02)
+
+
 def test_heavy_series(spark, data_dir):
     sql = """SELECT series, count(*) AS n FROM archive_readings GROUP BY ALL
              HAVING 200 * n >= (SELECT count(*) FROM archive_readings)"""

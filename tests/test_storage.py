@@ -10,7 +10,7 @@ from gaugeline.jobs.maintenance import Retention, backfill, compact_write_log, w
 from gaugeline.operators.series_files import name_series
 from gaugeline.schemas import TABLES
 from gaugeline.sources.archive import Archive
-from gaugeline.sources.tables import Table, newest_by, superseded_folders
+from gaugeline.sources.tables import Table, newest_by, read_stored, superseded_folders
 from tests.support import assert_same_rows, at, frame, rows_of
 
 
@@ -48,7 +48,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_rows_appended_during_a_compaction_stay(spark, tmp_path):
     schema = "key STRING, version INT"
-    table = Table(spark, str(tmp_path), schema, merge=newest_by(["key"], "version"))
+    merge = newest_by(["key"], "version")
+    table = Table(spark, str(tmp_path), schema, merge=merge)
     table.append(frame(spark, [("a", 2), ("b", 1)], schema))
     table.append(frame(spark, [("a", 1)], schema))
 
@@ -56,7 +57,7 @@ def test_rows_appended_during_a_compaction_stay(spark, tmp_path):
         table.append(frame(spark, [("b", 3)], schema))
         return rows
 
-    table.compact(append_meanwhile)
+    Table(spark, table.path, schema, merge=merge, lay_out=append_meanwhile).compact()
     assert rows_of(table.read()) == [("a", 2), ("b", 3)]
     assert len(superseded_folders(spark, table.path)) == 2
 
@@ -81,6 +82,21 @@ def test_the_highest_seq_wins_whichever_upsert_brings_it(spark, archive):
     assert readings_in(archive) == expected
 
 
+def test_compaction_rewrites_only_changed_dates_and_names_what_may_go(spark, archive):
+    archive.upsert(writes(spark, *((1, "a", at(days=day), 1) for day in range(3))))
+    archive.upsert(writes(spark, (2, "a", at(days=1), 2)))
+    expected = readings_in(archive)
+    archive.compact()
+    rewritten = Path(archive.table.path).glob("write=*-compact-*/*/*/day=*")
+    assert [folder.name for folder in rewritten] == ["day=2"]
+    unread = superseded_folders(spark, archive.table.path)
+    assert len(unread) == 2
+    for file in (file for folder in unread for file in Path(folder).rglob("*.parquet")):
+        file.write_text("made unreadable for the test")
+    assert readings_in(archive) == expected
+    assert read_stored(spark, archive.table.path).count() == 3
+
+
 def test_a_range_read_opens_only_its_dates(spark, archive):
     for seq in (1, 2):
         archive.upsert(writes(spark, *((seq, "a", at(days=day), seq) for day in range(-3, 3))))

@@ -19,7 +19,7 @@ from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table, stream_table, table_path
 from gaugeline.sources.topics import FolderTopic
 from gaugeline.streaming import anomalies, ingest, pipelines, upserts, windows
-from gaugeline.streaming.job import StreamJob, StreamOptions, Until
+from gaugeline.streaming.job import OutOfOrderInput, StreamJob, StreamOptions, Until
 from gaugeline.streaming.monitor import RuleMonitor, SlotStream
 from tests.awkward import table_rows
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, frame, rows_of
@@ -76,7 +76,7 @@ def run_in_pieces(spark, folder, table, set_up, rows=None):
     for kind, arrivals, until in runs:
         for piece in arrivals:
             landing.add(piece)
-        job = kind(spark, str(folder / "home"))
+        job = kind(spark, str(folder / "home"), StreamOptions(upserts_per_compaction=3))
         output = set_up(job, landing)
         try:
             job.run(until)
@@ -236,6 +236,16 @@ def test_starting_from_the_latest_message_holds_across_restarts(spark, tmp_path)
     assert rows_of(archive.read().select("seq")) == [(1,), (2,)]
 
 
+def test_input_out_of_order_fails_instead_of_vanishing(spark, tmp_path):
+    landing = Landing(tmp_path, "topic_messages")
+    for msg_id, second in enumerate([0, 600, 610, 5]):
+        landing.add([message_at(msg_id, second)])
+    job = StreamJob(spark, str(tmp_path / "home"))
+    pipelines.count_topic(job, topic_of(job, landing))
+    with pytest.raises(OutOfOrderInput):
+        job.run(Until.CAUGHT_UP)
+
+
 def test_a_tick_closes_slots_in_which_nothing_arrives(spark, tmp_path):
     landing = Landing(tmp_path, "topic_messages")
     landing.add([message_at(1, 5)])
