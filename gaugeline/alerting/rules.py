@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import ASCII_WHITE_SPACE, PLAIN_DECIMAL, difference
@@ -176,8 +176,7 @@ def record_rules(checked: DataFrame, path: str) -> DataFrame:
 
     A job that uses the result has read its rules once, whatever happens to their source later.
     """
-    tally = Observation()
-    stored = store(checked.observe(tally, F.expr("count_if(NOT accepted) AS refused")), path)
-    if refused := tally.get["refused"]:
+    stored = store(checked, path)
+    if refused := stored.where("NOT accepted").count():
         log.warning("%d rules were refused; %s gives the reasons", refused, path)
     return accepted_rules(stored)

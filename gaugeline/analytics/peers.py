@@ -50,7 +50,7 @@ def correlated_groups(
     stars, pending = (links.where(test).drop("settled") for test in ("settled", "NOT settled"))
     if not pending.isEmpty():
         stars = stars.union(connected_components(pending))
-    roots = curves.select("series").join(stars.withColumnRenamed("node", "series"), "series", "left")
+    roots = curves.join(stars.withColumnRenamed("node", "series"), "series", "left")
     members = roots.selectExpr("series", "coalesce(root, series) AS group_name")
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_name").select("series", "group_name", "group_size")

@@ -37,7 +37,8 @@ def smooth_exponentially(readings: DataFrame, weight: float) -> DataFrame:
         rows = blocks.rows.join(levels, blocks.block_keys, "left")
     smoothed = rows.select(*blocks.block_keys, "us", "value", "level").groupBy(blocks.block_keys)
     smoothed = smoothed.applyInArrow(
-        lambda block: _smooth_block(block, weight), "series STRING, us BIGINT, value BIGINT, smoothed DOUBLE"
+        lambda block: _smooth_block(block, weight),
+        "series STRING, us BIGINT, value BIGINT, smoothed DOUBLE",
     )
     return smoothed.selectExpr("series", "timestamp_micros(us) AS ts", "value", "smoothed")
 

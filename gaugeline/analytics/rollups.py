@@ -136,7 +136,7 @@ def downsample(readings: DataFrame, bucket_seconds: int) -> DataFrame:
 
 
 def combined_daily_statistics(archived: DataFrame, live: DataFrame) -> DataFrame:
-    """Daily statistics over raw archive writes and a live feed; of two copies, the live one wins."""
+    """Daily statistics over archive writes and a live feed; of two copies, the live one wins."""
     both = archived.selectExpr("series", "ts", "value", "seq AS archive_seq").unionByName(
         live.selectExpr("series", "ts", "value", "seq AS live_seq"), allowMissingColumns=True
     )

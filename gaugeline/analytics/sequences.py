@@ -97,11 +97,16 @@ def resample(readings: DataFrame, step_seconds: int, max_gap_seconds: int) -> Da
     )
 
 
-def reporting_gaps(readings: DataFrame, min_seconds: int = 60, factor: float = 2.5) -> DataFrame:
-    """Gaps longer than both ``min_seconds`` and ``factor`` times the series' median gap."""
+def gaps_between(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``gap_us`` that ends at each reading's ``us``, and each series' median, ``usual_us``."""
     steps = in_time_order(readings).with_previous(last_us="us").where("last_us IS NOT NULL")
     gaps = materialize(steps.selectExpr("series", "us", "us - last_us AS gap_us"))
-    usual = exact_percentiles(gaps, ["series"], "gap_us", {"usual_us": 50}, ["series", "us"])
+    return gaps, exact_percentiles(gaps, ["series"], "gap_us", {"usual_us": 50}, ["series", "us"])
+
+
+def reporting_gaps(readings: DataFrame, min_seconds: int = 60, factor: float = 2.5) -> DataFrame:
+    """Gaps longer than both ``min_seconds`` and ``factor`` times the series' median gap."""
+    gaps, usual = gaps_between(readings)
     return (
         gaps.where(f"gap_us > {min_seconds * MICROS}")
         .join(usual, "series")

@@ -12,7 +12,7 @@ from gaugeline.session import build_session
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, in the given session or a new one."""
-    parser = ArgumentParser("gaugeline", description="Capture, monitor and analyse sensor readings.")
+    parser = ArgumentParser("gaugeline", description="Capture, monitor and analyse sensor data.")
     parser.add_argument("--master", help="Spark master, where spark-submit doesn't set one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     streams.add_commands(commands)

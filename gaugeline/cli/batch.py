@@ -20,7 +20,8 @@ from gaugeline.sources.text_files import read_series_files
 
 def generate(spark: SparkSession, options: Namespace) -> None:
     """Expand series specs into series files, and report on every spec."""
-    _deliver(publishing.generate_files(_specs(spark, options), options.folder, options.seed), options)
+    report = publishing.generate_files(_specs(spark, options), options.folder, options.seed)
+    _deliver(report, options)
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:

@@ -38,7 +38,7 @@ def _fixed_point(text: str, places: int) -> str:
         CASE WHEN NOT {text} RLIKE r'{_NUMBER}' THEN NULL
              WHEN {digits} = '' OR {kept} <= 0 THEN 0
              WHEN {kept} <= 19
-                THEN try_cast(concat({sign}, rpad({digits}, cast({kept} AS INT), '0')) AS BIGINT) END
+                THEN try_cast(concat({sign}, rpad({digits}, int({kept}), '0')) AS BIGINT) END
     """
 
 

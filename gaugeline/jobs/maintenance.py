@@ -57,10 +57,12 @@ class Retention:
 
     A summary records the last ``ts`` and ``seq`` that it took in. That tells at any moment, also
     after a stop, which readings it stands for and which arrived later and are still to be added.
+    A backfill can't be told from what a summary already holds, so it adds nothing to one.
     """
 
     def __init__(self, archive: Archive, summaries_path: str):
-        schema = f"series STRING, hour_start TIMESTAMP, {SUMMARY}, last_ts TIMESTAMP, last_seq BIGINT"
+        reach = "last_ts TIMESTAMP, last_seq BIGINT"
+        schema = f"series STRING, hour_start TIMESTAMP, {SUMMARY}, {reach}"
         self.archive = archive
         self.hourly = Table(archive.table.spark, summaries_path, schema, merge=self._merge)
 

@@ -1,4 +1,4 @@
-"""Jobs that produce readings for others: series files from specs, messages from files or archive."""
+"""Jobs that produce readings: series files from specs, and messages from files or the archive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

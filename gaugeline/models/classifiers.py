@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.models.features import DEPARTURES, SHAPE_FEATURES, day_departures, shape_features
-from gaugeline.models.training import SEED, with_features, with_probabilities
+from gaugeline.models.training import with_features, with_probabilities
 from gaugeline.sources.scratch import materialize
 
 _MAX_SHAPES = 100
@@ -31,10 +30,10 @@ def classify_shapes(readings: DataFrame, labels: DataFrame) -> DataFrame:
     series = with_features(materialize(shape_features(readings)), SHAPE_FEATURES)
     label = F.array_position(F.lit(shapes), F.col("shape")) - 1
     examples = series.join(known, "series").withColumn("label", label)
-    forest = RandomForestClassifier(numTrees=60, maxDepth=7, seed=SEED)
-    scored = with_probabilities(series, examples, ["series"], forest, len(shapes))
+    scored = with_probabilities(series, examples, ["series"], len(shapes), numTrees=60, maxDepth=7)
     likeliest = F.expr("int(array_position(probabilities, array_max(probabilities)))")
-    return scored.select("series", "n", F.element_at(F.lit(shapes), likeliest).alias("predicted_shape"))
+    predicted = F.element_at(F.lit(shapes), likeliest).alias("predicted_shape")
+    return scored.select("series", "n", predicted)
 
 
 def with_unusual_score(readings: DataFrame) -> DataFrame:
@@ -47,13 +46,13 @@ def with_unusual_score(readings: DataFrame) -> DataFrame:
 
 
 def fault_probabilities(readings: DataFrame, inspections: DataFrame, cutoff: date) -> DataFrame:
-    """The chance that each day from ``cutoff`` on is faulty, learned from the verdicts before it."""
+    """The chance that each day from ``cutoff`` on is faulty, learned from earlier verdicts."""
     key = ["series", "reading_date"]
     days = with_features(materialize(with_unusual_score(readings)), [*DEPARTURES, "score", "ticks"])
     is_past = F.col("reading_date") < cutoff
     examples = days.join(latest_verdicts(inspections.where(is_past)), key)
-    forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=2, seed=SEED)
+    examples = examples.selectExpr("*", "int(faulty) AS label")
     scored = with_probabilities(
-        days.where(~is_past), examples.selectExpr("*", "int(faulty) AS label"), key, forest
+        days.where(~is_past), examples, key, numTrees=40, maxDepth=6, minInstancesPerNode=2
     )
     return scored.selectExpr(*key, "n", "probabilities[1] AS fault_probability")

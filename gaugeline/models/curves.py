@@ -40,7 +40,8 @@ def _standardized(points: DataFrame, keys: list[str], hour: str, value: str) ->
 def day_curves(readings: DataFrame) -> DataFrame:
     """The standardised hourly means of every complete day of every series."""
     day = date_of_day(F.floor(F.col("hour") / HOURS))
-    return _standardized(hourly_means(readings).withColumn("reading_date", day), _DAY_KEY, "hour", "mean")
+    hours = hourly_means(readings).withColumn("reading_date", day)
+    return _standardized(hours, _DAY_KEY, "hour", "mean")
 
 
 def cluster_profiles(readings: DataFrame, clusters: int = 8) -> DataFrame:

@@ -1,6 +1,5 @@
 """Warning that a quiet rule is about to alert."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from gaugeline.alerting.tuning import DIRECTION, HAS_THRESHOLD, severity
@@ -56,6 +55,8 @@ def alert_risks(results: DataFrame, first_slot: int, horizon: int = 4) -> DataFr
         quiet.where(f"slot >= {first_slot}"),
         quiet.where(f"slot + {horizon} < {first_slot}"),
         ["rule_id", "slot"],
-        LogisticRegression(maxIter=20, regParam=1e-3),
+        numTrees=20,
+        maxDepth=6,
+        minInstancesPerNode=20,
     )
     return scored.selectExpr("rule_id", "slot", "probabilities[1] AS risk")

@@ -41,7 +41,9 @@ def forecast_day(readings: DataFrame, day: date) -> DataFrame:
         history.where(F.size("hours") >= MIN_HISTORY_HOURS)
         .select("series", F.posexplode_outer(forecasts).alias("hour", "forecast"))
         .selectExpr(
-            "series", f"timestamp_seconds(({first_hour}L + hour) * {HOUR}) AS hour_start", "forecast"
+            "series",
+            f"timestamp_seconds(({first_hour}L + hour) * {HOUR}) AS hour_start",
+            "forecast",
         )
     )
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,9 @@ def stable_layout(rows: DataFrame, key: Sequence[str], count: int) -> Iterator[D
 
 
 def with_probabilities(
-    rows: DataFrame, examples: DataFrame, key: Sequence[str], classifier: Estimator, classes: int = 2
+    rows: DataFrame, examples: DataFrame, key: Sequence[str], classes: int = 2, **forest: int
 ) -> DataFrame:
-    """Train on the ``features`` and ``label`` of the examples; add ``probabilities`` to the rows.
+    """Train a random forest on the examples' ``features`` and ``label``; add ``probabilities``.
 
     Labels count from 0. With fewer than two of them to learn from, every row gets their shares.
     """
@@ -46,5 +46,6 @@ def with_probabilities(
         shares = [count / sum(counts) if any(counts) else 1 / classes for count in counts]
         return rows.withColumn("probabilities", F.lit(shares))
     with stable_layout(examples.select(*key, "features", "label"), key, sum(counts)) as arranged:
-        model = classifier.fit(arranged)
-    return model.transform(rows).withColumn("probabilities", vector_to_array("probability"))
+        model = RandomForestClassifier(seed=SEED, **forest).fit(arranged)
+    # A copy lacks the training summary, which would drag the whole session into every task.
+    return model.copy().transform(rows).withColumn("probabilities", vector_to_array("probability"))

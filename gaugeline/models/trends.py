@@ -1,6 +1,6 @@
 """Straight lines through each series, and the dates at which its level shifts."""
 
-from datetime import date, timedelta
+from datetime import date
 from fractions import Fraction
 from itertools import accumulate
 
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.analytics.distributions import daily_percentiles
-from gaugeline.functions.time import DAY, MICROS, epoch_micros, instant
+from gaugeline.functions.time import DAY, MICROS, epoch_micros
 from gaugeline.operators.blocks import split_groups
+from gaugeline.operators.readings import within_days
 from gaugeline.operators.spread import spread
 from gaugeline.sources.scratch import materialize
 
@@ -29,10 +30,8 @@ _LINE = "series STRING, n BIGINT, slope_per_day DOUBLE, intercept DOUBLE, abs_er
 
 def _points(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The period's readings with ``x``, the fractional days since it began."""
-    end = last_day + timedelta(days=1)
-    within = readings.where((F.col("ts") >= instant(first_day)) & (F.col("ts") < instant(end)))
     x = f"(unix_micros(ts) - ({epoch_micros(first_day)})) / {DAY * MICROS} AS x"
-    return within.selectExpr("series", "ts", x, "value")
+    return within_days(readings, first_day, last_day).selectExpr("series", "ts", x, "value")
 
 
 def least_squares_lines(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -35,4 +35,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     roles = links.selectExpr("stack(2, node, 1, root, 0) AS (name, is_leaf)").groupBy("name")
-    return roles.agg(F.expr("sum(is_leaf) > 0 AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
+    tangled = F.expr("sum(is_leaf) > 0 AND count(*) > 1 AS tangled")
+    return roles.agg(tangled).where("tangled").isEmpty()

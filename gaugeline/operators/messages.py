@@ -20,7 +20,8 @@ _PLAIN_TIME, _PLAIN_VALUE = (
     f'"{key}": ?({_PLAIN_NUMBER}|"{_PLAIN_NUMBER}")' for key in ("timestamp", "value")
 )
 _PLAIN_MESSAGE = (
-    rf"^\{{(?:{_PLAIN_SERIES}, ?{_PLAIN_TIME}|{_PLAIN_TIME}, ?{_PLAIN_SERIES}), ?{_PLAIN_VALUE}\}}\z"
+    rf"^\{{(?:{_PLAIN_SERIES}, ?{_PLAIN_TIME}|{_PLAIN_TIME}, ?{_PLAIN_SERIES})"
+    rf", ?{_PLAIN_VALUE}\}}\z"
 )
 
 # A JSON string (group 1, without its quotes) or a JSON number that is not used as a key (group 2).
@@ -59,7 +60,8 @@ def _json_text(key: str, plain_pattern: str) -> Column:
         CASE WHEN startswith({field}, '|') THEN concat('"', substr({field}, 2), '"')
              WHEN endswith({field}, '|') THEN substring_index({field}, '|', 1) END
     """)
-    return F.when(F.col("_is_plain"), F.regexp_extract("payload", plain_pattern, 1)).otherwise(unmarked)
+    matched = F.regexp_extract("payload", plain_pattern, 1)
+    return F.when(F.col("_is_plain"), matched).otherwise(unmarked)
 
 
 def _unquoted(field: str) -> str:
@@ -89,7 +91,8 @@ def decode(messages: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (_time, _value)",
-            *(f"coalesce(trim({_unquoted(name)}), {name}) AS {name}" for name in ("_time", "_value")),
+            f"coalesce(trim({_unquoted('_time')}), _time) AS _time",
+            f"coalesce(trim({_unquoted('_value')}), _value) AS _value",
             """int(startswith(_time, '"')) + int(startswith(_value, '"')) AS _quoted""",
         )
     )
@@ -102,7 +105,8 @@ def decode(messages: DataFrame) -> DataFrame:
     )
     failed_at = """CASE WHEN _is_object IS NOT TRUE THEN 'json' WHEN series IS NULL THEN 'series'
                         WHEN ts IS NULL THEN 'timestamp' WHEN value IS NULL THEN 'value' END"""
-    return typed.select(*messages.columns, "series", "ts", "value", "dialect", F.expr(failed_at).alias("failed_at"))
+    added = ["series", "ts", "value", "dialect", F.expr(failed_at).alias("failed_at")]
+    return typed.select(*messages.columns, *added)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """From raw writes and feeds to the readings that statistics are taken over."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.time import instant
+
 COMPLETE = "series IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL"
 
 
@@ -19,3 +23,9 @@ def latest_writes(writes: DataFrame, *extra: Column) -> DataFrame:
     """
     winner = [F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")]
     return writes.where(COMPLETE).groupBy("series", "ts").agg(*winner, *extra)
+
+
+def within_days(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The readings from the start of one UTC date to the end of another."""
+    start, end = instant(first_day), instant(last_day + timedelta(days=1))
+    return readings.where((F.col("ts") >= start) & (F.col("ts") < end))

@@ -29,11 +29,10 @@ def explode_count(rows: DataFrame, key: str, count: Column, name: str) -> DataFr
     Rows first become pages, which are shuffled by the row's ``key`` and the page's number and only
     then filled. One huge count is thus shared by all tasks, and no large array is ever built.
     """
-    pages = (
-        rows.withColumn("_count", count.cast("long"))
-        .where("_count > 0")
-        .withColumn("_page", F.expr(f"explode(sequence(0L, _count - 1, {PAGE_ROWS}L))"))
-    )
+    # The bound must be valid for a count of 0 too: a constant is folded before it is filtered.
+    starts = F.expr(f"explode(sequence(0L, greatest(_count - 1, 0), {PAGE_ROWS}L))")
+    pages = rows.withColumn("_count", count.cast("long")).where("_count > 0")
+    pages = pages.withColumn("_page", starts)
     numbers = F.expr(f"explode(sequence(_page, least(_page + {PAGE_ROWS}, _count) - 1))")
     return spread(pages, key, "_page").withColumn(name, numbers).drop("_count", "_page")
 

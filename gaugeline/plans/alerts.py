@@ -55,7 +55,9 @@ def window_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.select(*_KEY, "max_value", "min_value")
 
 
-WINDOW_EXTREMA_SQL = f"WITH {_WINDOWS} SELECT rule_id, series, slot, max_value, min_value FROM windows"
+WINDOW_EXTREMA_SQL = f"""
+    WITH {_WINDOWS} SELECT rule_id, series, slot, max_value, min_value FROM windows
+"""
 
 
 def window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,9 @@ def window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.select(*_KEY, "sum_value", "n", "avg_value")
 
 
-WINDOW_MEAN_SQL = f"WITH {_WINDOWS} SELECT rule_id, series, slot, sum_value, n, avg_value FROM windows"
+WINDOW_MEAN_SQL = f"""
+    WITH {_WINDOWS} SELECT rule_id, series, slot, sum_value, n, avg_value FROM windows
+"""
 
 
 def rule_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,8 @@ def low_avg_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOW_AVG_ALERT_SQL = f"""
     WITH {RESULTS}
-    SELECT rule_id, series, slot, sum_value, n, avg_value, status FROM results WHERE rule = 'low_avg'
+    SELECT rule_id, series, slot, sum_value, n, avg_value, status
+    FROM results WHERE rule = 'low_avg'
 """
 
 

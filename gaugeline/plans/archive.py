@@ -98,7 +98,7 @@ def series_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 SERIES_RANGE_SCAN_SQL = f"""
     WITH {READINGS}
     SELECT row_number() OVER (ORDER BY ts) AS place, * FROM readings
-    WHERE series = '{SCAN_SERIES}' AND ts >= TIMESTAMP '{SCAN_START}' AND ts < TIMESTAMP '{SCAN_END}'
+    WHERE series = '{SCAN_SERIES}' AND ts >= '{SCAN_START}' AND ts < '{SCAN_END}'
 """
 
 _REQUESTS = """
@@ -117,7 +117,8 @@ def range_request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RANGE_REQUEST_STATS_SQL = f"""
     WITH {READINGS}, {_REQUESTS}
-    SELECT request_id, q.series, count(value) AS n, min(value) AS min_value, max(value) AS max_value,
+    SELECT request_id, q.series, count(value) AS n,
+        min(value) AS min_value, max(value) AS max_value,
         avg(value) AS avg_value, arg_min(value, ts) AS opening_value,
         arg_max(value, ts) AS closing_value
     FROM requests q LEFT JOIN readings r ON r.series = q.series AND ts >= from_ts AND ts < to_ts
@@ -148,7 +149,8 @@ def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 SERIES_CATALOG_SQL = f"""
     WITH {READINGS},
     logged AS (
-        SELECT series, {FAMILY} AS family, count(*) AS writes, count(*) - count(value) AS null_writes
+        SELECT series, {FAMILY} AS family, count(*) AS writes,
+            count(*) - count(value) AS null_writes
         FROM writes GROUP BY ALL)
     SELECT logged.*, count(value) AS n, min(ts) AS first_ts, max(ts) AS last_ts,
         arg_max(value, ts) AS latest_value

@@ -16,6 +16,7 @@ from gaugeline.plans import (
     messages,
     monitoring,
     patterns,
+    quality,
     sequences,
     statistics,
     streams,
@@ -34,6 +35,7 @@ _MODULES = (
     statistics,
     sequences,
     patterns,
+    quality,
     learning,
     monitoring,
     streams,

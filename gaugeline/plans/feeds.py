@@ -39,7 +39,8 @@ def slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SLOT_COUNTS_SQL = f"""
-    WITH {SLOTS} SELECT slot, count(value) AS n FROM slots LEFT JOIN arrived USING (slot) GROUP BY ALL
+    WITH {SLOTS}
+    SELECT slot, count(value) AS n FROM slots LEFT JOIN arrived USING (slot) GROUP BY ALL
 """
 
 

@@ -87,7 +87,8 @@ BACKFILL_ARCHIVE_SQL = f"""
     WITH {LINES}, {READINGS},
     uploaded AS (
         SELECT series, ts, value FROM lines WHERE ok
-        QUALIFY row_number() OVER (PARTITION BY series, ts ORDER BY file_path DESC, line_no DESC) = 1)
+        QUALIFY 1 = row_number()
+            OVER (PARTITION BY series, ts ORDER BY file_path DESC, line_no DESC))
     SELECT series, ts, coalesce(u.value, r.value) AS value,
         CASE WHEN r.value IS NULL THEN 'inserted' WHEN u.value IS NULL THEN 'kept'
              WHEN u.value = r.value THEN 'confirmed' ELSE 'updated' END AS outcome

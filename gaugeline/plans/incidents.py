@@ -1,7 +1,5 @@
 """Queries that digest the rules' results: incidents, noise, coverage and threshold tuning."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.alerting import incidents, tuning
@@ -10,6 +8,7 @@ from gaugeline.operators.slots import slotted
 from gaugeline.plans.inputs import (
     FAMILY,
     READINGS,
+    REPORTING_DAYS,
     RESULTS,
     RULES,
     SLOTS,
@@ -19,7 +18,6 @@ from gaugeline.plans.inputs import (
 )
 from gaugeline.sources.datasets import read_table
 
-BACKTEST_DAYS = (date(2024, 12, 25), date(2025, 1, 7))
 CANDIDATE_THRESHOLDS = [1, 2, 3, 5, 7, 10, 20, 50]
 
 
@@ -123,7 +121,8 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 RULE_COVERAGE_SQL = f"""
     WITH {SLOTS}, {RULES},
     mentions AS (
-        SELECT series, rule_id FROM watching UNION ALL BY NAME SELECT series, arrived_at FROM arrived)
+        SELECT series, rule_id FROM watching
+        UNION ALL BY NAME SELECT series, arrived_at FROM arrived)
     SELECT series, count(rule_id) AS rules, count(arrived_at) AS readings,
         max(arrived_at) AS last_arrived_at,
         CASE WHEN count(rule_id) = 0 THEN 'unwatched' WHEN readings = 0 THEN 'never_seen'
@@ -148,7 +147,8 @@ THRESHOLD_SWEEP_SQL = f"""
         WHERE rule IS NOT NULL)
     SELECT rule_id, rule, candidate, count(*) FILTER (fires) AS alert_slots,
         count(*) FILTER (fires AND NOT fired) AS episodes
-    FROM (SELECT *, lag(fires, 1, false) OVER (PARTITION BY rule_id, candidate ORDER BY slot) AS fired
+    FROM (SELECT *,
+              lag(fires, 1, false) OVER (PARTITION BY rule_id, candidate ORDER BY slot) AS fired
           FROM tried)
     GROUP BY ALL
 """
@@ -186,14 +186,14 @@ LATE_DATA_STATUS_DIFF_SQL = f"""
 def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rules over archived history, hour by hour, to see how often each would have fired."""
     readings = archived_readings(spark, data_dir)
-    return tuning.backtest(readings, _rules(spark, data_dir), *BACKTEST_DAYS)
+    return tuning.backtest(readings, _rules(spark, data_dir), *REPORTING_DAYS)
 
 
 ALERT_BACKTEST_SQL = f"""
     WITH {READINGS}, {RULES},
     slots AS (
-        SELECT unnest(range(epoch(DATE '{BACKTEST_DAYS[0]}')::BIGINT // 3600,
-                            epoch(DATE '{BACKTEST_DAYS[1]}')::BIGINT // 3600 + 24)) AS slot),
+        SELECT unnest(range(epoch(DATE '{REPORTING_DAYS[0]}')::BIGINT // 3600,
+                            epoch(DATE '{REPORTING_DAYS[1]}')::BIGINT // 3600 + 24)) AS slot),
     hourly AS (SELECT *, floor(epoch(ts) / 3600)::BIGINT AS slot FROM readings)
     SELECT rule_id, series, make_timestamp(slot * 3600000000)::DATE AS reading_date,
         count(*) FILTER (status = 'ok') AS ok_slots,

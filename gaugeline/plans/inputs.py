@@ -1,5 +1,7 @@
 """The inputs that many queries start from, each with the SQL that defines it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.alerting.rules import BUILT_IN, RuleBook, accepted_rules, check_rules, watching
@@ -14,6 +16,8 @@ from gaugeline.sources.datasets import read_table
 from gaugeline.sources.scratch import new_workspace
 from gaugeline.streaming.job import StreamJob, StreamOptions
 
+REPORTING_DAYS = (date(2024, 12, 25), date(2025, 1, 7))
+
 FAMILY = "regexp_replace(series, '_[0-9]+$', '')"
 SUMMARIZED = (
     "max(value) AS max_value, min(value) AS min_value, sum(value)::BIGINT AS sum_value, "
@@ -56,7 +60,8 @@ DECODED = r"""
         FROM topic_messages),
     numbers AS (
         SELECT *, try_cast(trim(body ->> '$.timestamp') AS DECIMAL(38, 12)) AS seconds,
-            try_cast(trunc(try_cast(trim(body ->> '$.value') AS DECIMAL(38, 12))) AS BIGINT) AS value
+            try_cast(trunc(try_cast(trim(body ->> '$.value') AS DECIMAL(38, 12))) AS BIGINT)
+                AS value
         FROM objects),
     checked AS (
         SELECT *, body ->> '$.series' AS series,
@@ -88,7 +93,7 @@ LINES = r"""
             try_cast(split_part(field.value, '.', 1) AS BIGINT) AS value
         FROM fields),
     lines AS (
-        SELECT *, coalesce(seconds >= 0 AND seconds < 253402300800 AND value IS NOT NULL, false) AS ok,
+        SELECT *, (seconds >= 0 AND seconds < 253402300800 AND value IS NOT NULL) IS TRUE AS ok,
             CASE WHEN ok THEN make_timestamp(round(seconds * 1000000)::BIGINT) END AS ts
         FROM typed)
 """

@@ -16,7 +16,8 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn messages of either dialect into typed readings, quarantining the others."""
     decoded = decoded_messages(spark, data_dir)
     store(messages.rejected(decoded), f"{new_workspace(spark, 'decode')}/quarantine")
-    return messages.accepted(decoded).select("msg_id", "topic", "arrived_at", "series", "ts", "value")
+    readings = messages.accepted(decoded)
+    return readings.select("msg_id", "topic", "arrived_at", "series", "ts", "value")
 
 
 DECODE_MESSAGES_SQL = f"""
@@ -76,7 +77,8 @@ ENCODE_MESSAGES_SQL = f"""
             (epoch_us(ts)::DECIMAL(19, 0) * 0.000001)::VARCHAR AS seconds
         FROM dated)
     SELECT seq, series, ts, value,
-        printf('{{"series":%s,"timestamp":%s,"value":%d}}', name, seconds, value) AS numeric_payload,
+        printf('{{"series":%s,"timestamp":%s,"value":%d}}', name, seconds, value)
+            AS numeric_payload,
         printf('{{"series":%s,"timestamp":"%s","value":"%d"}}', name, seconds, value)
             AS string_payload
     FROM texts

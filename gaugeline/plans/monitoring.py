@@ -17,7 +17,8 @@ TOPIC = "telemetry"
 
 TOPIC_SLOTS = f"""
     {DECODED},
-    log AS (SELECT *, epoch_us(arrived_at) // 30000000 AS slot FROM decoded WHERE topic = '{TOPIC}'),
+    log AS (
+        SELECT *, epoch_us(arrived_at) // 30000000 AS slot FROM decoded WHERE topic = '{TOPIC}'),
     slots AS (SELECT unnest(generate_series(min(slot), max(slot))) AS slot FROM log),
     arrived AS (SELECT * FROM log WHERE failed_at IS NULL)
 """
@@ -56,7 +57,7 @@ def monitor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture the topic's readings in an archive, the latest message of a series and time winning."""
+    """Capture the topic's readings in an archive, where the latest of equal keys wins."""
     job = finite_job(spark, "capture")
     archive = Archive(spark, job.path("archive"))
     pipelines.capture_topic(job, _topic(spark, data_dir), archive)

@@ -1,14 +1,10 @@
 """Queries for patterns in the archive: trends, periods, shifts and sensors that move together."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.analytics import peers
 from gaugeline.models import seasons, trends
-from gaugeline.plans.inputs import FAMILY, READINGS, archived_readings
-
-REPORTING_DAYS = (date(2024, 12, 25), date(2025, 1, 7))
+from gaugeline.plans.inputs import FAMILY, READINGS, REPORTING_DAYS, archived_readings
 
 _HOURLY = f"""
     {READINGS},

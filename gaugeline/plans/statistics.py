@@ -28,7 +28,8 @@ BATCH_STATS_SQL = f"""
 def dashboard_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve daily statistics of archive and live feed together, counting shared readings once."""
     return rollups.combined_daily_statistics(
-        read_table(spark, data_dir, "archive_readings"), read_table(spark, data_dir, "live_readings")
+        read_table(spark, data_dir, "archive_readings"),
+        read_table(spark, data_dir, "live_readings"),
     )
 
 

@@ -95,7 +95,7 @@ STREAM_FAMILY_SLIDING_STATS_SQL = f"""
 
 
 def stream_peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot a sensor, such as a shaded panel, that delivers less than half of what its siblings do."""
+    """Spot a sensor, such as a shaded panel, that delivers under half of what its siblings do."""
     return _run(spark, data_dir, windows.peer_deviations)
 
 
@@ -113,7 +113,7 @@ STREAM_PEER_DEVIATION_SQL = f"""
 
 
 def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag live readings well outside anything their series has archived for that hour of the day."""
+    """Flag live readings well outside all that their series has archived for that hour of day."""
     archived = read_table(spark, data_dir, "archive_readings")
     return _run(spark, data_dir, partial(anomalies.baseline_deviations, archived=archived))
 

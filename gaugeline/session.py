@@ -29,6 +29,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session runs in one process instead of on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or one per core where none is configured."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

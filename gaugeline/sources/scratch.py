@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.session import runs_locally
 from gaugeline.sources.files import unique_token
 
 
@@ -12,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gaugeline-")
     if not context.getCheckpointDir():

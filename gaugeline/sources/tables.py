@@ -154,7 +154,8 @@ class Table:
         writes = current_writes(self.spark, self.path)
         if len(writes) > 1:
             rows = self._merged([write.path for write in writes])
-            self._write(rows, self._new_folder(writes[-1].number, writes[-1].revision + 1, "replace"))
+            last = writes[-1]
+            self._write(rows, self._new_folder(last.number, last.revision + 1, "replace"))
 
     def discard_own_superseded(self, keep: int) -> None:
         """Remove superseded writes that this very object made, but for the newest ``keep``."""
@@ -237,6 +238,8 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read any table's current files with the schema found in them. Upserts are left unmerged."""
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        return spark.read.parquet(path)
     writes = current_writes(spark, path)
     if not writes:
         raise FileNotFoundError(f"no finished write in table: {path}")

@@ -33,7 +33,9 @@ def baseline_deviations(
     hour = hour_of_day("ts").alias("hour_of_day")
     bounds = archived.where(COMPLETE).groupBy("series", hour)
     bounds = bounds.agg(
-        F.min("value").alias("usual_min"), F.max("value").alias("usual_max"), F.count("*").alias("n")
+        F.min("value").alias("usual_min"),
+        F.max("value").alias("usual_max"),
+        F.count("*").alias("n"),
     )
     baselines = _fixed_at_first_start(job, "baselines", bounds.where(f"n >= {min_readings}"))
     low, high = "cast(usual_min AS DECIMAL(20))", "cast(usual_max AS DECIMAL(20))"
@@ -71,7 +73,7 @@ class LevelTracker:
     def follow(self, slots: pa.Table) -> pa.Table:
         """The model in force at each of one series' slots, and then the model after the last."""
         rows = slots.sort_by("slot").to_pylist()
-        model = {name: rows[0][name] for name in ("series", "level", "spread", "updates", "trusted")}
+        model = {key: rows[0][key] for key in ("series", "level", "spread", "updates", "trusted")}
         if model["level"] is None:
             model.update(level=float(rows[0]["median"]), spread=0.0, updates=0, trusted=False)
         models = []

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from gaugeline.functions.numbers import END_OF_CALENDAR
 from gaugeline.functions.time import DAY, SLOT_SECONDS, period_of
-from gaugeline.session import shuffle_width, using_settings
+from gaugeline.session import runs_locally, shuffle_width, using_settings
 from gaugeline.sources import files
 from gaugeline.sources.tables import Table, Transform
 
@@ -21,10 +21,18 @@ Reader = Callable[[], DataFrame]
 
 _CLOSING_TICK = END_OF_CALENDAR + 366 * DAY
 
-_CHECKPOINT_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
-_PLAIN_CHECKPOINTS = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+_ENGINE = "org.apache.spark.sql.execution.streaming"
+# State that grows with the fleet belongs off the heap.
+_ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk the default manager starts several processes for every rename.
+_ON_A_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class OutOfOrderInput(RuntimeError):
@@ -84,10 +92,12 @@ class StreamJob:
         self._has_windows = False
         self._stopping = Event()
         self._writers: list[DataStreamWriter] = []
-        self._settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-        if files.is_local(spark, home) and not spark.conf.get(_CHECKPOINT_MANAGER, None):
-            # On a local disk the default manager starts several processes for every rename.
-            self._settings[_CHECKPOINT_MANAGER] = _PLAIN_CHECKPOINTS
+        defaults = {
+            "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+            **({} if runs_locally(spark) else _ON_A_CLUSTER),
+            **(_ON_A_LOCAL_DISK if files.is_local(spark, home) else {}),
+        }
+        self._settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
 
     def path(self, name: str) -> str:
         """Where the job keeps the table ``name``."""
@@ -220,7 +230,8 @@ class StreamJob:
 def _check_order(queries: list[StreamingQuery]) -> None:
     """Fail rather than lose rows in silence. The job can be resumed, without those rows."""
     reports = (report for query in queries for report in query.recentProgress)
-    if any(state.numRowsDroppedByWatermark for report in reports for state in report.stateOperators):
+    states = (state for report in reports for state in report.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
         raise OutOfOrderInput(
             "rows arrived after their window had closed: the source strays from arrival order by "
             "more than disorder_seconds, or the job was already run to its end"
@@ -228,7 +239,7 @@ def _check_order(queries: list[StreamingQuery]) -> None:
 
 
 def _idle_since(query: StreamingQuery) -> datetime | None:
-    """When the query last looked for input and found nothing but ticks; ``None`` if it found more."""
+    """When the query last looked for input, provided that it found nothing but ticks."""
     progress = query.lastProgress
     if progress is None or progress.sources[0].numInputRows:
         return None

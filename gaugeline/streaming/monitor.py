@@ -6,7 +6,7 @@ operators, together with the few earlier summaries that some window still holds.
 over a span of slots rather than per key, so silence fires even for a series that never sent a row.
 
 All that is carried from one micro-batch to the next is stored under that batch's number and read
-back as of the batch before. Playing a batch again thus finds the same state and writes nothing twice.
+back as of the batch before. A batch that is played again finds the same state and repeats nothing.
 """
 
 import logging

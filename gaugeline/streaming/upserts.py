@@ -8,10 +8,34 @@ from gaugeline.functions.time import DAY, HOUR, period_index, period_start
 from gaugeline.operators.readings import COMPLETE, with_values
 from gaugeline.operators.slots import slot_summaries
 from gaugeline.schemas import READING, SUMMARY
-from gaugeline.sources.tables import PartitionedTable, newest_by
+from gaugeline.sources.tables import PartitionedTable, Table, newest_by
 from gaugeline.streaming.job import Reader, StreamJob
 
 
+def tile_table(job: StreamJob) -> Table:
+    """The table of :func:`series_tiles`, for reading it while the job runs elsewhere."""
+    schema = (
+        "series STRING, n BIGINT, min_value BIGINT, max_value BIGINT, avg_value DOUBLE, "
+        "latest_value BIGINT, latest_ts TIMESTAMP, latest_arrived_at TIMESTAMP"
+    )
+    return job.table("tiles", schema, merge=newest_by(["series"], "n"))
+
+
+def summary_table(job: StreamJob) -> Table:
+    """The table of :func:`slot_summaries_of_any_age`."""
+    return job.table(
+        "summaries",
+        f"series STRING, slot BIGINT, {SUMMARY}",
+        merge=lambda parts: parts.groupBy("series", "slot").agg(*merge_summaries()),
+    )
+
+
+def hourly_table(job: StreamJob) -> Table:
+    """The table of :func:`hourly_rollup`, with the ``batch`` that last refreshed each row."""
+    schema = f"series STRING, hour_start TIMESTAMP, {SUMMARY}, replaced BIGINT, batch BIGINT"
+    return job.table("hourly", schema, merge=newest_by(["series", "hour_start"], "batch"))
+
+
 def series_tiles(job: StreamJob, feed: DataFrame) -> Reader:
     """Keep one tile per series: its latest arrival and its statistics since the stream began."""
     latest = F.max(F.struct("arrived_at", "seq", "ts", "value")).alias("latest")
@@ -19,7 +43,7 @@ def series_tiles(job: StreamJob, feed: DataFrame) -> Reader:
     tiles = tiles.selectExpr(
         "* EXCEPT (latest)", *(f"latest.{f} AS latest_{f}" for f in ("value", "ts", "arrived_at"))
     )
-    table = job.table("tiles", tiles.schema, merge=newest_by(["series"], "n"))
+    table = tile_table(job)
     job.each_batch("tiles", tiles, lambda rows, number: job.upsert(table, rows, number), "update")
     return table.read
 
@@ -30,11 +54,7 @@ def slot_summaries_of_any_age(job: StreamJob, readings: DataFrame) -> Reader:
     No slot ever closes, so stream state would grow without end. Summaries merge, though: each
     micro-batch adds its own to the table, and the stream needs no state at all.
     """
-    table = job.table(
-        "summaries",
-        f"series STRING, slot BIGINT, {SUMMARY}",
-        merge=lambda parts: parts.groupBy("series", "slot").agg(*merge_summaries()),
-    )
+    table = summary_table(job)
 
     def add(batch: DataFrame, number: int) -> None:
         job.upsert(table, slot_summaries(batch, "ts", job.options.slot_seconds), number)
@@ -56,13 +76,9 @@ def hourly_rollup(job: StreamJob, writes: DataFrame) -> Reader:
         f"{READING}, seq BIGINT, writes BIGINT, hour BIGINT, day BIGINT",
         partition_by=["day"],
         merge=_settle,
-        lay_out=lambda rows: rows.hint("rebalance", "day").sortWithinPartitions("day", "hour", "series"),
-    )
-    statistics = job.table(
-        "hourly",
-        f"series STRING, hour_start TIMESTAMP, {SUMMARY}, replaced BIGINT, batch BIGINT",
-        merge=newest_by(["series", "hour_start"], "batch"),
+        lay_out=_by_day_and_hour,
     )
+    statistics = hourly_table(job)
 
     def refresh(batch: DataFrame, number: int) -> None:
         job.upsert(ledger, _settle(batch), number)
@@ -90,3 +106,7 @@ def _settle(entries: DataFrame) -> DataFrame:
         F.max("seq").alias("seq"),
         F.sum("writes").alias("writes"),
     )
+
+
+def _by_day_and_hour(entries: DataFrame) -> DataFrame:
+    return entries.hint("rebalance", "day").sortWithinPartitions("day", "hour", "series")

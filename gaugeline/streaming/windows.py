@@ -26,9 +26,10 @@ def slot_summaries(job: StreamJob, feed: DataFrame) -> Reader:
 
 
 def activity_sessions(job: StreamJob, feed: DataFrame, gap_seconds: int = 150) -> Reader:
-    """Cut each series' arrivals into sessions wherever more than ``gap_seconds`` pass without one."""
+    """Cut each series' arrivals into sessions at every silence of over ``gap_seconds``."""
     # Sessions are shuffled by series alone, so a busy one has to be merged before the shuffle.
-    job.require_settings({"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"})
+    merge_locally = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    job.require_settings({merge_locally: "true"})
     sessions = (
         job.with_clock(feed.where("series IS NOT NULL"), "arrived_at")
         .groupBy("series", F.session_window("arrived_at", f"{gap_seconds} seconds"))
@@ -94,7 +95,9 @@ def fleet_overview(job: StreamJob, feed: DataFrame) -> Reader:
     minutes = (
         job.with_clock(with_values(feed), "arrived_at")
         .groupBy(F.window("arrived_at", "1 minute"))
-        .agg(F.count("*").alias("n"), series_sketch().alias("names"), value_sketch().alias("levels"))
+        .agg(
+            F.count("*").alias("n"), series_sketch().alias("names"), value_sketch().alias("levels")
+        )
     )
     overview = minutes.select(
         F.col("window.start").alias("minute_start"),

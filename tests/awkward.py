@@ -1,6 +1,6 @@
 """A small made-up fleet in which every table is as awkward as its schema allows.
 
-One series holds over a third of the rows and of the rules. Times fall on a coarse grid, give or take
+One series holds about a third of the rows and rules. Times fall on a coarse grid, give or take
 a microsecond, so that ties and exact window edges are common rather than rare.
 """
 
@@ -44,7 +44,7 @@ def _archive_readings(random: Random) -> list[tuple]:
             hour = tick * step / 3600
             if 10 + place < hour < 12 + 2 * place:
                 continue
-            wave = 40 + 30 * math.sin(hour * math.pi / (12 if place % 4 else 5)) + random.gauss(0, 3)
+            wave = random.gauss(40 + 30 * math.sin(hour * math.pi / (12 if place % 4 else 5)), 3)
             usual = 7 if series == "roof_10" or -30 < hour < -18 else wave
             for _ in range(random.choice([1] * 20 + [2, 3])):
                 value = round(usual) if series in FAMILY[1:] else _value(random, usual)
@@ -74,7 +74,7 @@ def _live_readings(random: Random) -> list[tuple]:
 
 
 def _topic_messages(random: Random) -> list[tuple]:
-    broken = [None, "", "nope", "[1]", '{"series": "a"', '{"series": 1, "timestamp": 1, "value": 1}']
+    broken = [None, "", "nope", "[1]", '{"series": "a"', '{"series":1,"timestamp":1,"value":1}']
     broken += ['{"series": "a", "timestamp": -1, "value": 1}', '{"series": "a", "timestamp": 1}']
     rows = [("telemetry", at(-70), None, None)]
     for second in _arrivals(random, 500):

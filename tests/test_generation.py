@@ -20,7 +20,7 @@ from tests.support import START, assert_same_rows, at, frame, rows_of
 def specs(spark, *rows):
     """Specs from ``series, seconds, rate, shape, lo, hi, period_samples``."""
     start = int(START.timestamp())
-    full = [(i, name, start, start + seconds, *rest) for i, (name, seconds, *rest) in enumerate(rows)]
+    full = [(i, name, start, start + span, *rest) for i, (name, span, *rest) in enumerate(rows)]
     return frame(spark, full, TABLES["series_specs"])
 
 
@@ -60,7 +60,8 @@ def test_random_series_cover_their_grid_and_stay_in_bounds(spark, awkward_dir):
     drawn = generation.series_random(spark, awkward_dir)
     grid = generation.series_grid(spark, awkward_dir).join(bounds, "spec_id", "semi")
     assert_same_rows(drawn.drop("value"), grid)
-    assert drawn.join(bounds, "spec_id").where("value < lo OR value > greatest(lo, hi - 1)").isEmpty()
+    out_of_bounds = "value < lo OR value > greatest(lo, hi - 1)"
+    assert drawn.join(bounds, "spec_id").where(out_of_bounds).isEmpty()
 
 
 def test_generated_files_read_back_exactly_even_after_a_rerun(spark, tmp_path):
@@ -101,7 +102,10 @@ def test_uploaded_files_name_their_series(spark, tmp_path):
     lines = parse_lines(read_series_files(spark, str(tmp_path)))
     assert_same_rows(
         lines.select("series", "line_no", "ts", "value"),
-        [("sør 6%+.b", *rest) for rest in [(1, None, None), (2, at(), 4), (3, None, None), (4, at(1), 5)]],
+        [
+            ("sør 6%+.b", *line)
+            for line in [(1, None, None), (2, at(), 4), (3, None, None), (4, at(1), 5)]
+        ],
     )
 
 

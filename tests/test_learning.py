@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from gaugeline.alerting.windows import judge
@@ -118,7 +119,8 @@ def test_fault_probabilities_ignore_later_verdicts_and_partitioning(spark, small
     cutoff = learning.FIRST_SCORED_DAY
     earlier = read_table(spark, small_dir, "fault_labels").where(F.col("reading_date") < cutoff)
     with other_partitioning(spark):
-        again = classifiers.fault_probabilities(archived_readings(spark, small_dir), earlier, cutoff)
+        readings = archived_readings(spark, small_dir)
+        again = classifiers.fault_probabilities(readings, earlier, cutoff)
     assert_same_rows(again, learning.classify_fault_days(spark, small_dir))
 
 
@@ -133,6 +135,13 @@ def test_classifiers_cope_with_nothing_to_learn_from(spark, awkward_dir):
     assert {row.fault_probability for row in days.collect()} == {0.5}
 
 
+def test_classifiers_work_in_a_session_that_has_observed_metrics(spark, awkward_dir):
+    spark.range(1).observe(Observation(), F.count("id")).collect()
+    assert learning.classify_fault_days(spark, awkward_dir).collect()
+    live = WatchedFeed(spark, awkward_dir)
+    assert early_warning.alert_risks(live.results(), live.span.first + 30).collect()
+
+
 def test_unusual_days_are_the_faulty_ones(spark, data_dir, hourly, verdicts):
     days = learning.unusual_day_scores(spark, data_dir).toPandas()
     assert days.set_index(DAY_KEY).n.to_dict() == hourly.groupby(DAY_KEY).n.sum().to_dict()
@@ -175,7 +184,7 @@ def test_similar_days_are_nearly_the_nearest(spark, data_dir, hourly, verdicts,
     assert (found.series != found.match_series).all()
     owners = days.index.get_level_values("series")
     best = sum(
-        np.sort(np.linalg.norm(days.values[owners != day[0]] - days.loc[day].values, axis=1))[:5].sum()
+        np.sort(np.linalg.norm(days[owners != day[0]] - days.loc[day], axis=1))[:5].sum()
         for day in asking
     )
     assert found.distance.sum() <= 1.15 * best

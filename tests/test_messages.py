@@ -114,7 +114,11 @@ def decode_in_python(payload):
 
 def test_randomly_damaged_payloads_decode_as_in_python(spark):
     random = Random(1)
-    originals = [message('"a\\"b"', '"17.25"', "-3.5e1"), message(value='10, "x": [{"y": 0}, null]')]
+    originals = [
+        message('"a\\"b"', '"17.25"', "-3.5e1"),
+        message(value='10, "x": [{"y": 0}, null]'),
+        message('"plain"', "17.25", '"-3"'),
+    ]
     payloads = []
     for _ in range(20_000):
         text = random.choice(originals)
@@ -148,7 +152,9 @@ def test_a_folder_topic_numbers_later_messages_higher_and_sends_a_delivery_once(
 
 
 def test_kafka_records_become_messages_that_are_ordered_by_arrival(spark):
-    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    schema = (
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    )
     records = [
         (None, "屋".encode(), "t", 7, 9_000_000, at(0)),
         (None, b"b", "t", 7, 9_000_001, at(0)),

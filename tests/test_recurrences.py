@@ -26,7 +26,11 @@ def example_series() -> dict[str, list[int]]:
 
 @pytest.fixture
 def readings(spark):
-    rows = [(s, at(i * i), v) for s, values in example_series().items() for i, v in enumerate(values)]
+    rows = [
+        (series, at(i * i), value)
+        for series, values in example_series().items()
+        for i, value in enumerate(values)
+    ]
     Random(5).shuffle(rows)
     return frame(spark, rows, READING)
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from gaugeline.alerting.rules import BUILT_IN, RANGE, RISING, Rule, accepted_rules, parse_rule_lines
 from gaugeline.alerting.windows import full_history, judge
-from gaugeline.operators.slots import Span, count_per_slot, slot_summaries, with_running_total
+from gaugeline.operators.slots import (
+    Span,
+    arrival_span,
+    count_per_slot,
+    slot_summaries,
+    with_running_total,
+)
 from tests.support import FIRST_SLOT, assert_same_rows, at, frame, rows_of
 
 READINGS = {
@@ -84,6 +90,12 @@ def test_the_longest_window_costs_no_more_than_its_content(spark, summaries):
     assert statuses(spark, summaries, "seriesA,2147483647,range,8") == ["ok"] * 5 + ["alert"] * 2
 
 
+def test_an_empty_feed_has_no_slots_to_judge(spark):
+    feed = frame(spark, [], "series STRING, arrived_at TIMESTAMP, value BIGINT")
+    rules = accepted_rules(parse(spark, "seriesA,2"))
+    assert judge(slot_summaries(feed), rules.repartition(2), arrival_span(feed)).collect() == []
+
+
 def test_a_swing_beyond_64_bits_alerts(spark, summaries):
     assert statuses(spark, summaries, "extreme,1,range")[0] == "alert"
 
@@ -107,6 +119,7 @@ def test_a_name_can_be_registered_only_once():
 
 def test_a_running_total_carries_over_a_long_span(spark):
     span = Span(-5, 30_000)
-    counts = count_per_slot(spark.range(-5, 30_001, 2).selectExpr("id AS slot", "3L AS n"), span, "n")
+    every_other = spark.range(-5, 30_001, 2).selectExpr("id AS slot", "3L AS n")
+    counts = count_per_slot(every_other, span, "n")
     totals = with_running_total(counts, span, carried=100).select("slot", "running_total")
     assert_same_rows(totals, [(s, 100 + 3 * ((s + 7) // 2)) for s in range(-5, 30_001)])

@@ -56,7 +56,8 @@ def test_resending_and_reordering_change_no_estimate_of_active_series(spark):
         "string(id) AS series", "timestamp_seconds(0) AS ts", "id AS value"
     )
     variants = (writes, writes.union(writes).repartition(5))
-    [estimate] = {row.active_series for rows in variants for row in sketches.active_series(rows).collect()}
+    results = (sketches.active_series(rows).collect() for rows in variants)
+    [estimate] = {row.active_series for rows in results for row in rows}
     assert estimate == pytest.approx(40_000, rel=0.02)
 
 

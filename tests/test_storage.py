@@ -114,7 +114,7 @@ def test_compacting_and_summarising_again_replace_their_output(spark, archive, t
     assert_same_rows(stored, [(grain, "a", at(), 7, 5, 12, 2, 6.0) for grain in ("hour", "year")])
 
 
-def test_a_backfill_survives_a_rerun_and_the_redelivery_of_what_it_replaced(spark, archive, tmp_path):
+def test_a_backfill_survives_a_rerun_and_a_redelivery(spark, archive, tmp_path):
     original = writes(spark, (7, "a", at(), 1))
     archive.upsert(original)
     uploads = [("x/a.data", 1, "1735689600 2"), ("x/a.data", 2, "1735689601 3")]
@@ -125,7 +125,7 @@ def test_a_backfill_survives_a_rerun_and_the_redelivery_of_what_it_replaced(spar
     assert readings_in(archive) == rows_of([("a", at(), 2), ("a", at(1), 3)])
 
 
-def test_retention_loses_and_doubles_nothing_across_stops_and_late_readings(spark, archive, tmp_path):
+def test_retention_loses_and_doubles_nothing_across_stops(spark, archive, tmp_path):
     retention = Retention(archive, str(tmp_path / "hourly"))
 
     def totals():

@@ -17,6 +17,7 @@ from gaugeline.schemas import TABLES
 from gaugeline.session import using_settings
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table, stream_table, table_path
+from gaugeline.sources.tables import read_stored
 from gaugeline.sources.topics import FolderTopic
 from gaugeline.streaming import anomalies, ingest, pipelines, upserts, windows
 from gaugeline.streaming.job import OutOfOrderInput, StreamJob, StreamOptions, Until
@@ -188,7 +189,7 @@ def test_rules_by_sensor_time_and_the_rows_set_aside(spark, tmp_path, awkward_di
 
     results = run_in_pieces(spark, tmp_path, "live_readings", on_feed(set_up))()
     judged = results.drop("window_size", "rule", "avg_value", "message")
-    set_aside = spark.read.parquet(str(tmp_path / "home" / "set_aside")).select("seq")
+    set_aside = read_stored(spark, str(tmp_path / "home" / "set_aside")).select("seq")
     uncounted_sql = f"WITH {inputs.SLOTS} SELECT seq FROM feed EXCEPT SELECT seq FROM timely"
     assert_matches_sql(judged, monitoring.STREAM_WINDOW_ALERTS_SQL, awkward_dir)
     assert_matches_sql(set_aside, uncounted_sql, awkward_dir)
@@ -208,7 +209,7 @@ def test_adaptive_models_flag_spikes_and_settle_after_a_shift(spark, tmp_path):
     set_up = on_feed(partial(anomalies.adaptive_anomalies, archived=archived))
     flagged = run_in_pieces(spark, tmp_path / "pieces", "live_readings", set_up, rows)()
 
-    found = {(series, (ts - at()).seconds) for series, ts in rows_of(flagged.select("series", "ts"))}
+    found = {(name, (ts - at()).seconds) for name, ts in rows_of(flagged.select("series", "ts"))}
     shift = {second for series, second in found if series == "moved"}
     assert found - {("moved", second) for second in shift} == set(spikes) - {("new", 10)}
     assert min(shift) == 900 and max(shift) < 1200
@@ -227,7 +228,8 @@ def message_at(msg_id, second):
 
 
 def test_starting_from_the_latest_message_holds_across_restarts(spark, tmp_path):
-    landing, archive = Landing(tmp_path, "topic_messages"), Archive(spark, str(tmp_path / "archive"))
+    landing = Landing(tmp_path, "topic_messages")
+    archive = Archive(spark, str(tmp_path / "archive"))
     for msg_id in range(3):
         landing.add([message_at(msg_id, msg_id)])
         job = StreamJob(spark, str(tmp_path / "home"))

@@ -17,7 +17,8 @@ from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_
 
 def least_absolute_error(x, y):
     """Some best line passes through two of the points."""
-    lines = (y[i] + (y[j] - y[i]) / (x[j] - x[i]) * (x - x[i]) for i, j in combinations(range(len(x)), 2))
+    pairs = combinations(range(len(x)), 2)
+    lines = (y[i] + (y[j] - y[i]) / (x[j] - x[i]) * (x - x[i]) for i, j in pairs)
     return min(np.abs(y - line).sum() for line in lines)
 
 
