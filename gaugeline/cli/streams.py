@@ -12,7 +12,7 @@ from gaugeline.sources import files
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import stream_parquet
 from gaugeline.sources.text_files import read_rule_file
-from gaugeline.streaming import anomalies, ingest, pipelines, upserts, windows
+from gaugeline.streaming import anomalies, consumers, ingest, upserts, windows
 from gaugeline.streaming.job import StreamJob, StreamOptions, Until
 from gaugeline.streaming.monitor import RuleMonitor, SlotStream
 
@@ -35,7 +35,7 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     job, topic = _job(spark, options), open_topic(spark, options, options.max_per_batch)
     rule_lines = read_rule_file(spark, options.rules) if options.rules else None
     archive, earliest = Archive(spark, options.archive), options.start == "earliest"
-    pipelines.monitor_topic(job, topic, archive, rule_lines, _rule_book(options), earliest)
+    consumers.monitor_topic(job, topic, archive, rule_lines, _rule_book(options), earliest)
     job.run(Until(options.until))
 
 
@@ -43,21 +43,21 @@ def capture(spark: SparkSession, options: Namespace) -> None:
     """Archive a topic's readings."""
     job, topic = _job(spark, options), open_topic(spark, options, options.max_per_batch)
     archive = Archive(spark, options.archive)
-    pipelines.capture_topic(job, topic, archive, options.start == "earliest")
+    consumers.capture_topic(job, topic, archive, options.start == "earliest")
     job.run(Until(options.until))
 
 
 def count(spark: SparkSession, options: Namespace) -> None:
     """Count a topic's readings and rejects per slot of arrival."""
     job, topic = _job(spark, options), open_topic(spark, options, options.max_per_batch)
-    pipelines.count_topic(job, topic, options.start == "earliest")
+    consumers.count_topic(job, topic, options.start == "earliest")
     job.run(Until(options.until))
 
 
 def summarize(spark: SparkSession, options: Namespace) -> None:
     """Summarise a topic per series and slot of the readings' own time, however old."""
     job, topic = _job(spark, options), open_topic(spark, options, options.max_per_batch)
-    pipelines.summarize_topic(job, topic, options.start == "earliest")
+    consumers.summarize_topic(job, topic, options.start == "earliest")
     job.run(Until(options.until))
 
 
@@ -134,6 +134,7 @@ def _add_job(commands, run) -> ArgumentParser:
         default=StreamOptions.disorder_seconds,
         help="how far the source may stray from arrival order",
     )
+    parser.add_argument("--on-disorder", choices=("fail", "warn"), default="fail")
     parser.add_argument("--max-per-batch", type=int, help="most files, or Kafka messages, at once")
     parser.add_argument(
         "--heartbeat", action="store_true", help="close silent slots by the wall clock"
@@ -143,7 +144,10 @@ def _add_job(commands, run) -> ArgumentParser:
 
 def _job(spark: SparkSession, options: Namespace) -> StreamJob:
     timing = StreamOptions(
-        options.batch_seconds, options.disorder_seconds, heartbeat=options.heartbeat
+        slot_seconds=options.batch_seconds,
+        disorder_seconds=options.disorder_seconds,
+        fail_on_disorder=options.on_disorder == "fail",
+        heartbeat=options.heartbeat,
     )
     return StreamJob(spark, options.home, timing)
 

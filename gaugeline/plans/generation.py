@@ -9,8 +9,8 @@ from gaugeline.plans.inputs import finite_job
 from gaugeline.sources.datasets import read_table
 from gaugeline.sources.scratch import new_workspace
 from gaugeline.sources.topics import FolderTopic
+from gaugeline.streaming.consumers import summarize_topic
 from gaugeline.streaming.job import Until
-from gaugeline.streaming.pipelines import summarize_topic
 
 _GRID = """
     sized AS (

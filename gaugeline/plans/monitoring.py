@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.alerting.rules import check_rules
 from gaugeline.functions.summaries import SUMMARY_COLUMNS
+from gaugeline.plans.files import LOAD_RULES_SQL
 from gaugeline.plans.incidents import LATEST_STATUS_SQL
 from gaugeline.plans.inputs import DECODED, RESULTS, RULES, SLOTS, finite_job, judged_sql
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table, stream_table, table_path
 from gaugeline.sources.topics import FolderTopic
-from gaugeline.streaming import pipelines
+from gaugeline.streaming import consumers
 from gaugeline.streaming.job import Until
 from gaugeline.streaming.monitor import RuleMonitor, SlotStream
 
@@ -51,16 +52,23 @@ def monitor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     job = finite_job(spark, "monitor")
     archive = Archive(spark, job.path("archive"))
     rule_lines = read_table(spark, data_dir, "rule_lines")
-    tables = pipelines.monitor_topic(job, _topic(spark, data_dir), archive, rule_lines)
+    tables = consumers.monitor_topic(job, _topic(spark, data_dir), archive, rule_lines)
     job.run(Until.END)
     return tables.results()
 
 
+# The results of monitor_topic without their messages, whose wording is for people.
+TOPIC_RESULTS_SQL = f"""
+    WITH {TOPIC_SLOTS}, rules AS (FROM ({LOAD_RULES_SQL}) WHERE accepted)
+    SELECT * EXCLUDE (threshold) FROM ({judged_sql("arrived")})
+"""
+
+
 def capture_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the topic's readings in an archive, where the latest of equal keys wins."""
     job = finite_job(spark, "capture")
     archive = Archive(spark, job.path("archive"))
-    pipelines.capture_topic(job, _topic(spark, data_dir), archive)
+    consumers.capture_topic(job, _topic(spark, data_dir), archive)
     job.run(Until.END)
     return archive.read().withColumnRenamed("seq", "msg_id")
 
@@ -77,7 +85,7 @@ CAPTURE_TOPIC_SQL = f"""
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many readings each slot of the topic brought, and how many so far."""
     job = finite_job(spark, "counts")
-    progress = pipelines.count_topic(job, _topic(spark, data_dir))
+    progress = consumers.count_topic(job, _topic(spark, data_dir))
     job.run(Until.END)
     return progress()
 

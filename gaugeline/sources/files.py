@@ -19,7 +19,7 @@ def unique_token() -> str:
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches ``path`` alone."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,5 +1,6 @@
 """Running the queries of one streaming job together, under one folder."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -17,9 +18,15 @@ from gaugeline.session import runs_locally, shuffle_width, using_settings
 from gaugeline.sources import files
 from gaugeline.sources.tables import Table, Transform
 
+log = logging.getLogger(__name__)
+
 Reader = Callable[[], DataFrame]
 
 _CLOSING_TICK = END_OF_CALENDAR + 366 * DAY
+_DISORDER = (
+    "rows arrived after their window had closed: the source strays from arrival order by more "
+    "than disorder_seconds, or the job was already run to its end"
+)
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 # State that grows with the fleet belongs off the heap.
@@ -36,7 +43,10 @@ _ON_A_LOCAL_DISK = {
 
 
 class OutOfOrderInput(RuntimeError):
-    """Rows came after their window had closed, so a windowed table lacks them."""
+    """Rows came after their window had closed, so a windowed table lacks them.
+
+    The job can be resumed, and goes on without those rows.
+    """
 
 
 class Until(Enum):
@@ -60,6 +70,7 @@ class StreamOptions:
         slot_seconds: Length of a slot, and the pause between micro-batches of a following job.
         disorder_seconds: How far the source may stray from arrival order, as across partitions.
             A window stays open this much longer.
+        fail_on_disorder: Stop with an error, rather than a warning, if it strays further.
         single_batch: Promise that the source hands over all it has in one micro-batch, which lets
             a run until the end close its windows without a second start.
         heartbeat: While following, let the wall clock close slots in which nothing arrives. Leave
@@ -69,6 +80,7 @@ class StreamOptions:
 
     slot_seconds: int = SLOT_SECONDS
     disorder_seconds: int = 10
+    fail_on_disorder: bool = True
     single_batch: bool = False
     heartbeat: bool = False
     upserts_per_compaction: int = 32
@@ -91,6 +103,7 @@ class StreamJob:
         self._clock = self.path("clock")
         self._has_windows = False
         self._stopping = Event()
+        self._reported: set[tuple] = set()
         self._writers: list[DataStreamWriter] = []
         defaults = {
             "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
@@ -209,7 +222,7 @@ class StreamJob:
             else:
                 for query in queries:
                     query.awaitTermination()
-            _check_order(queries)
+            self._check_order(queries)
         finally:
             for query in queries:
                 query.stop()
@@ -217,7 +230,7 @@ class StreamJob:
     def _follow(self, queries: list[StreamingQuery]) -> None:
         """Wait for a stop or for any query to end, sending heartbeats while none has a backlog."""
         while all(query.isActive for query in queries) and not self._stopping.is_set():
-            _check_order(queries)
+            self._check_order(queries)
             checked = [_idle_since(query) for query in queries]
             if self.options.heartbeat and self._has_windows and all(checked):
                 self.tick(min(checked))
@@ -226,16 +239,19 @@ class StreamJob:
             if error := query.exception():
                 raise error
 
-
-def _check_order(queries: list[StreamingQuery]) -> None:
-    """Fail rather than lose rows in silence. The job can be resumed, without those rows."""
-    reports = (report for query in queries for report in query.recentProgress)
-    states = (state for report in reports for state in report.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise OutOfOrderInput(
-            "rows arrived after their window had closed: the source strays from arrival order by "
-            "more than disorder_seconds, or the job was already run to its end"
-        )
+    def _check_order(self, queries: list[StreamingQuery]) -> None:
+        """Report, once each, the micro-batches in which the watermark dropped rows."""
+        lossy = {
+            (report.id, report.batchId)
+            for query in queries
+            for report in query.recentProgress
+            if any(state.numRowsDroppedByWatermark for state in report.stateOperators)
+        }
+        if lossy - self._reported:
+            if self.options.fail_on_disorder:
+                raise OutOfOrderInput(_DISORDER)
+            log.warning(_DISORDER)
+        self._reported = lossy
 
 
 def _idle_since(query: StreamingQuery) -> datetime | None:

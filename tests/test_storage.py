@@ -24,7 +24,7 @@ def readings_in(archive):
 
 @pytest.fixture
 def archive(spark, tmp_path):
-    return Archive(spark, str(tmp_path / "archive {of} [readings]"))
+    return Archive(spark, str(tmp_path / "archive {of}, [readings]"))
 
 
 def test_a_numbered_write_is_stored_once(spark, tmp_path):

@@ -12,24 +12,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugeline.alerting.rules import BUILT_IN, RISING, check_rules
-from gaugeline.plans import alerts, files, inputs, messages, monitoring, streams
+from gaugeline.plans import alerts, inputs, messages, monitoring, streams
 from gaugeline.schemas import TABLES
 from gaugeline.session import using_settings
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table, stream_table, table_path
 from gaugeline.sources.tables import read_stored
 from gaugeline.sources.topics import FolderTopic
-from gaugeline.streaming import anomalies, ingest, pipelines, upserts, windows
+from gaugeline.streaming import anomalies, consumers, ingest, upserts, windows
 from gaugeline.streaming.job import OutOfOrderInput, StreamJob, StreamOptions, Until
 from gaugeline.streaming.monitor import RuleMonitor, SlotStream
 from tests.awkward import table_rows
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, frame, rows_of
 
-TOPIC_RESULTS_SQL = f"""
-    WITH {monitoring.TOPIC_SLOTS}, rules AS (FROM ({files.LOAD_RULES_SQL}) WHERE accepted)
-    SELECT * EXCLUDE (threshold) FROM ({inputs.judged_sql("arrived")})
-"""
-
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
@@ -132,13 +127,13 @@ def test_the_whole_topic_monitor(spark, tmp_path, awkward_dir):
 
     def set_up(job, landing):
         rule_lines = read_table(spark, awkward_dir, "rule_lines")
-        return pipelines.monitor_topic(job, topic_of(job, landing), archive, rule_lines)
+        return consumers.monitor_topic(job, topic_of(job, landing), archive, rule_lines)
 
     tables = run_in_pieces(spark, tmp_path, "topic_messages", set_up)
     captured = archive.read().withColumnRenamed("seq", "msg_id")
     rejects = tables.quarantine().groupBy("msg_id", "topic", "payload", "failed_at").count()
     rejects_sql = f"FROM ({messages.REJECTED_MESSAGES_SQL}) WHERE topic = '{monitoring.TOPIC}'"
-    assert_matches_sql(tables.results().drop("message"), TOPIC_RESULTS_SQL, awkward_dir)
+    assert_matches_sql(tables.results().drop("message"), monitoring.TOPIC_RESULTS_SQL, awkward_dir)
     assert_matches_sql(tables.progress(), monitoring.STREAM_INGEST_COUNTS_SQL, awkward_dir)
     assert_matches_sql(captured, monitoring.CAPTURE_TOPIC_SQL, awkward_dir)
     assert_matches_sql(rejects.withColumnRenamed("count", "deliveries"), rejects_sql, awkward_dir)
@@ -147,13 +142,13 @@ def test_the_whole_topic_monitor(spark, tmp_path, awkward_dir):
 def test_the_topic_monitor_in_one_batch(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     results = monitoring.monitor_topic(spark, data_dir)
-    assert_matches_sql(results.drop("message"), TOPIC_RESULTS_SQL, data_dir)
+    assert_matches_sql(results.drop("message"), monitoring.TOPIC_RESULTS_SQL, data_dir)
     assert results.where("(message IS NULL) != (status = 'ok')").isEmpty()
 
 
 def test_summaries_of_any_age(spark, tmp_path, awkward_dir):
     def set_up(job, landing):
-        return pipelines.summarize_topic(job, topic_of(job, landing))
+        return consumers.summarize_topic(job, topic_of(job, landing))
 
     sql = f"""WITH {monitoring.TOPIC_SLOTS}
               SELECT series, epoch_us(ts) // 30000000 AS slot, {inputs.SUMMARIZED}
@@ -233,26 +228,31 @@ def test_starting_from_the_latest_message_holds_across_restarts(spark, tmp_path)
     for msg_id in range(3):
         landing.add([message_at(msg_id, msg_id)])
         job = StreamJob(spark, str(tmp_path / "home"))
-        pipelines.capture_topic(job, topic_of(job, landing), archive, earliest=False)
+        consumers.capture_topic(job, topic_of(job, landing), archive, earliest=False)
         job.run(Until.CAUGHT_UP)
     assert rows_of(archive.read().select("seq")) == [(1,), (2,)]
 
 
-def test_input_out_of_order_fails_instead_of_vanishing(spark, tmp_path):
+def test_input_out_of_order_never_vanishes_unnoticed(spark, tmp_path, caplog):
     landing = Landing(tmp_path, "topic_messages")
     for msg_id, second in enumerate([0, 600, 610, 5]):
         landing.add([message_at(msg_id, second)])
     job = StreamJob(spark, str(tmp_path / "home"))
-    pipelines.count_topic(job, topic_of(job, landing))
+    consumers.count_topic(job, topic_of(job, landing))
     with pytest.raises(OutOfOrderInput):
         job.run(Until.CAUGHT_UP)
 
+    lenient = StreamJob(spark, str(tmp_path / "lenient"), StreamOptions(fail_on_disorder=False))
+    consumers.count_topic(lenient, topic_of(lenient, landing))
+    lenient.run(Until.CAUGHT_UP)
+    assert "after their window had closed" in caplog.text
+
 
 def test_a_tick_closes_slots_in_which_nothing_arrives(spark, tmp_path):
     landing = Landing(tmp_path, "topic_messages")
     landing.add([message_at(1, 5)])
     job = StreamJob(spark, str(tmp_path / "home"))
-    progress = pipelines.count_topic(job, topic_of(job, landing))
+    progress = consumers.count_topic(job, topic_of(job, landing))
     job.run(Until.CAUGHT_UP)
     assert progress().isEmpty()
     for second in (70, 105):
