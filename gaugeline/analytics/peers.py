@@ -22,6 +22,9 @@ from gaugeline.sources.scratch import materialize
 MIN_SHARED_HOURS = 48
 TILE_SERIES = 512
 
+# Long histories make for smaller tiles, which keeps a task's matrices to about 16 MB each.
+_TILE_MEANS = 2_000_000
+
 
 def peer_correlations(readings: DataFrame, tile_series: int = TILE_SERIES) -> DataFrame:
     """Pearson's correlation of hourly means for the pairs of a family that share enough hours."""
@@ -60,7 +63,8 @@ def _over_tiles(
     curves: DataFrame, tile_series: int, kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
     members = curves.where(F.size("hours") >= MIN_SHARED_HOURS).select("*", family_of())
-    tiles = members.groupBy("family").agg(F.ceil(F.count("*") / tile_series).alias("tiles"))
+    needed = f"greatest(count(*) / {tile_series}, sum(size(hours)) / {_TILE_MEANS})"
+    tiles = members.groupBy("family").agg(F.expr(f"ceil({needed}) AS tiles"))
     meetings = (
         members.join(tiles, "family")
         .selectExpr("*", "pmod(xxhash64(series), tiles) AS tile")

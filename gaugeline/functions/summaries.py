@@ -26,12 +26,16 @@ SUMMARY_MERGES = {"max_value": MAX, "min_value": MIN, "sum_value": SUM, "n": SUM
 SUMMARY_COLUMNS = tuple(SUMMARY_MERGES)
 
 
-def summarize() -> list[Column]:
-    """Aggregates that reduce the ``value`` column to a summary."""
+def summarize(wide: bool = False) -> list[Column]:
+    """Aggregates that reduce the ``value`` column to a summary.
+
+    A sum beyond 64 bits is an error, unless it is kept ``wide``, as a ``DECIMAL(38)``.
+    """
+    summand = "cast(value AS DECIMAL(28))" if wide else "value"
     return [
         F.expr("max(value) AS max_value"),
         F.expr("min(value) AS min_value"),
-        F.expr("sum(value) AS sum_value"),
+        F.expr(f"sum({summand}) AS sum_value"),
         F.expr("count(value) AS n"),
     ]
 
@@ -43,7 +47,7 @@ def merge_summaries() -> list[Column]:
 
 def summary_mean() -> Column:
     """The mean of a summary's values, named ``avg_value``; null if it has none."""
-    return F.expr("try_divide(sum_value, n) AS avg_value")
+    return F.expr("try_divide(double(sum_value), n) AS avg_value")
 
 
 def describe() -> list[Column]:

@@ -1,10 +1,10 @@
 """What repeats in a series, and what that says about its next day."""
 
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ MIN_HISTORY_HOURS = 72
 
 _RECENT_HOURS = 96
 _MIN_CYCLES = 5
+_PAIRS_AT_ONCE = 2_000_000
 
 
 def dominant_periods(readings: DataFrame) -> DataFrame:
@@ -48,13 +49,21 @@ def forecast_day(readings: DataFrame, day: date) -> DataFrame:
     )
 
 
-def _later_means(hours: np.ndarray, means: np.ndarray, lags: int) -> np.ndarray:
-    """Row k - 1 holds, for each mean, the one exactly k hours later, or NaN."""
+def _per_lag(
+    hours: np.ndarray, means: np.ndarray, lags: int, compare: Callable[..., tuple[np.ndarray, ...]]
+) -> list[np.ndarray]:
+    """The results of ``compare(means, later)`` for the lags from 1 to ``lags`` hours.
+
+    A row of ``later`` holds the means exactly one lag later, or NaN. A long history is compared a
+    few lags at a time.
+    """
     # Shortening the gaps that no lag can bridge keeps a clock set to 1970 from stretching the axis.
     places = np.minimum(np.diff(hours, prepend=hours[0]), lags + 1).cumsum()
     axis = np.full(places[-1] + lags + 1, np.nan)
     axis[places] = means
-    return np.ascontiguousarray(sliding_window_view(axis, lags)[places + 1].T)
+    batches = np.array_split(np.arange(1, lags + 1), lags * len(means) // _PAIRS_AT_ONCE + 1)
+    results = (compare(means, axis[batch[:, None] + places]) for batch in batches)
+    return [np.concatenate(parts) for parts in zip(*results)]
 
 
 def _period_of_each(hours: pd.Series, means: pd.Series) -> pd.DataFrame:
@@ -62,7 +71,7 @@ def _period_of_each(hours: pd.Series, means: pd.Series) -> pd.DataFrame:
 
 
 def _period(hours: np.ndarray, means: np.ndarray) -> tuple[int | None, float | None]:
-    pairs, r = pearson(means, _later_means(hours, means, MAX_PERIOD_HOURS + 1))
+    pairs, r = _per_lag(hours, means, MAX_PERIOD_HOURS + 1, pearson)
     r[pairs < MIN_PAIRS] = np.nan
     before, here, after = r[:-2], r[1:-1], r[2:]
     had_trough = np.logical_or.accumulate(before < 0)
@@ -81,20 +90,24 @@ def _forecast_each(first_hours: pd.Series, hours: pd.Series, means: pd.Series) -
     return pd.Series(map(_forecast, first_hours, hours, means))
 
 
+def _changes(means: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per lag: the pairs, their typical change, and how far the changes stray from that."""
+    changes = later - means
+    pairs, typical = (~np.isnan(changes)).sum(axis=1), _median_of_rows(changes)
+    strays = np.nansum(np.log1p(np.abs(changes - typical[:, None])), axis=1)
+    return pairs, typical, strays / np.maximum(pairs, 1)
+
+
 def _forecast(first_hour: int, hours: np.ndarray, means: np.ndarray) -> np.ndarray:
     last_level = np.median(means[-24:])
-    changes = _later_means(hours, means, MAX_PERIOD_HOURS) - means
-    pairs = (~np.isnan(changes)).sum(axis=1)
-    periods = np.flatnonzero(4 * pairs >= len(means)) + 1
-    if not len(periods):
+    pairs, typical, surprise = _per_lag(hours, means, MAX_PERIOD_HOURS, _changes)
+    observed = 4 * pairs >= len(means)
+    if not observed.any():
         return np.full(24, last_level)
-    changes, pairs = changes[periods - 1], pairs[periods - 1]
-    typical = _median_of_rows(changes)
-    surprise = np.nansum(np.log1p(np.abs(changes - typical[:, None])), axis=1) / pairs
     # Multiples of a period fit about as well as the period. The shortest of them averages over the
     # most cycles, and the longest shows the drift best.
-    fitting = np.flatnonzero(surprise <= surprise.min() + 0.1)
-    period, drift = periods[fitting[0]], typical[fitting[-1]] / periods[fitting[-1]]
+    fitting = np.flatnonzero(observed & (surprise <= surprise[observed].min() + 0.1)) + 1
+    period, drift = fitting[0], typical[fitting[-1] - 1] / fitting[-1]
     recent = hours > hours[-1] - max(_RECENT_HOURS, _MIN_CYCLES * period)
     ages = first_hour + np.arange(24)[:, None] - hours[recent]
     in_phase = np.where(ages % period == 0, means[recent] + drift * ages, np.nan)

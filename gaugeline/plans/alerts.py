@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.alerting.incidents import with_silence
-from gaugeline.alerting.rules import BUILT_IN, RISING, check_rules, record_rules
+from gaugeline.alerting.rules import (
+    BUILT_IN,
+    LOW_AVG,
+    RANGE,
+    RISING,
+    RuleBook,
+    check_rules,
+    record_rules,
+)
 from gaugeline.alerting.windows import full_history, judge, line_up, window_statistics
 from gaugeline.functions.summaries import SUMMARY_COLUMNS
 from gaugeline.plans.inputs import RESULTS, RULES, SLOTS, SUMMARIZED, WatchedFeed, judged_sql
@@ -84,7 +92,7 @@ RULE_DISPATCH_SQL = f"WITH {RESULTS} SELECT * EXCLUDE (threshold) FROM results"
 
 def range_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the windows in which a series swings more widely than its limit."""
-    results = WatchedFeed(spark, data_dir).results("rule = 'range'")
+    results = WatchedFeed(spark, data_dir, RuleBook((RANGE,))).results("rule = 'range'")
     return results.select(*_KEY, "max_value", "min_value", "status")
 
 
@@ -96,7 +104,7 @@ RANGE_ALERT_SQL = f"""
 
 def low_avg_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the windows in which a series' average falls below its limit."""
-    results = WatchedFeed(spark, data_dir).results("rule = 'low_avg'")
+    results = WatchedFeed(spark, data_dir, RuleBook((LOW_AVG,))).results("rule = 'low_avg'")
     return results.select(*_KEY, "sum_value", "n", "avg_value", "status")
 
 

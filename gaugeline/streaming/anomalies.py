@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.time import hour_of_day, period_index
+from gaugeline.operators.blocks import split_groups
 from gaugeline.operators.quantiles import exact_percentiles
 from gaugeline.operators.readings import COMPLETE, with_values
 from gaugeline.sources.tables import newest_by
@@ -124,8 +125,9 @@ def adaptive_anomalies(
         )
         followed.persist()
         try:
-            scored = readings.join(followed.where("trusted AND NOT is_latest"), ["series", "slot"])
-            scored = scored.selectExpr(
+            in_force = followed.where("trusted AND NOT is_latest")
+            blocks = split_groups(readings, ["series", "slot"], "seq").join_per_group(in_force)
+            scored = blocks.rows.selectExpr(
                 "*", "level AS expected", "(value - level) / greatest(spread, 1) AS score"
             )
             anomalies.append(scored.where(F.abs("score") > tracker.limit), number)

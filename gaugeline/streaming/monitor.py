@@ -21,7 +21,6 @@ from gaugeline.alerting.windows import RESULT_SCHEMA, judge
 from gaugeline.functions.summaries import summarize
 from gaugeline.functions.time import period_index
 from gaugeline.operators.slots import Span, count_per_slot, with_running_total
-from gaugeline.schemas import SUMMARY
 from gaugeline.streaming.ingest import AHEAD_SECONDS, LATE_SECONDS, timely
 from gaugeline.streaming.job import Reader, StreamJob
 
@@ -29,8 +28,6 @@ log = logging.getLogger(__name__)
 
 Listener = Callable[[DataFrame, Span, int], None]
 
-# A slot has begun once an arrival or a tick falls in it; a sensor's clock may reach it sooner.
-_SLOT_SCHEMA = f"series STRING, slot BIGINT, {SUMMARY}, arrivals BIGINT, has_begun BOOLEAN"
 _PROGRESS_SCHEMA = "slot BIGINT, n BIGINT, rejected BIGINT, running_total BIGINT"
 _VERSIONS_KEPT = 16
 
@@ -44,7 +41,6 @@ class SlotStream:
     def __init__(self, job: StreamJob, events: DataFrame, lag_seconds: int = 0):
         """``events`` has ``series, value``, a time ``at``, and whether that time ``is_arrival``."""
         self.job = job
-        self._carried = job.table("open_windows", _SLOT_SCHEMA)
         self._look_back: DataFrame | None = None
         self._listeners: list[Listener] = []
         seconds = job.options.slot_seconds
@@ -52,13 +48,17 @@ class SlotStream:
             job.with_clock(events, "at", lag_seconds, keep_ticks=True)
             .groupBy("series", F.window("at", f"{seconds} seconds"))
             .agg(
-                *summarize(),
+                # An overflow would fail the same micro-batch on every restart.
+                *summarize(wide=True),
                 F.count_if("is_arrival").alias("arrivals"),
+                # A slot begins with an arrival or a tick; a sensor's clock may reach it sooner.
                 F.expr("bool_or(is_arrival IS NOT FALSE) AS has_begun"),
             )
             .withColumn("slot", period_index("window.start", seconds))
+            .drop("window")
         )
-        job.each_batch("slots", summaries.select(self._carried.schema.names), self._advance)
+        self._carried = job.table("open_windows", summaries.schema)
+        job.each_batch("slots", summaries, self._advance)
 
     @classmethod
     def by_arrival(cls, job: StreamJob, feed: DataFrame) -> "SlotStream":
@@ -151,9 +151,17 @@ class RuleMonitor:
         slots.listen(self._judge, self._rules)
 
     def results(self) -> Reader:
-        """Append every result, 'ok' ones too, to a ``results`` table."""
+        """Append every result, 'ok' ones too, to a ``results`` table.
+
+        A ``sum_value`` beyond 64 bits is stored as null; its mean and status are still right.
+        """
         table = self._job.table("results", RESULT_SCHEMA)
-        self._outputs.append(lambda results, _, number: table.append(results, number))
+
+        def append(results: DataFrame, _: Span, number: int) -> None:
+            narrow_sum = F.col("sum_value").try_cast("long")
+            table.append(results.withColumn("sum_value", narrow_sum), number)
+
+        self._outputs.append(append)
         return table.read
 
     def status_and_notifications(self) -> tuple[Reader, Reader]:

@@ -47,7 +47,7 @@ def _series_windows(job: StreamJob, feed: DataFrame, length: str, slide: str) ->
     """Per-series summaries of each window. All series of a window leave in the same micro-batch."""
     windows = on_sensor_time(job, feed).groupBy("series", F.window("ts", length, slide))
     start = F.col("window.start").alias("window_start")
-    return windows.agg(*summarize()).select("series", family_of(), start, *SUMMARY_COLUMNS)
+    return windows.agg(*summarize(wide=True)).select("series", family_of(), start, *SUMMARY_COLUMNS)
 
 
 def family_sliding_statistics(
@@ -80,7 +80,7 @@ def peer_deviations(
             F.sum("sum_value").alias("family_sum"),
             F.sum("n").alias("family_n"),
         )
-        peer_avg = F.expr("try_divide(family_sum - sum_value, family_n - n) AS peer_avg")
+        peer_avg = F.expr("try_divide(double(family_sum - sum_value), family_n - n) AS peer_avg")
         return (
             summaries.join(families.where(f"peers >= {min_peers}"), ["family", "window_start"])
             .select("series", "family", "window_start", summary_mean(), "peers", peer_avg)

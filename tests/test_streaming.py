@@ -217,6 +217,27 @@ def test_adaptive_models_flag_spikes_and_settle_after_a_shift(spark, tmp_path):
     assert_same_rows(flagged, at_once())
 
 
+def test_a_sum_beyond_64_bits_does_not_stop_the_monitor(spark, tmp_path):
+    landing = Landing(tmp_path, "live_readings")
+    landing.add([(seq, "a", at(), -(2**63), at(20 * seq)) for seq in range(3)])
+    job = StreamJob(spark, str(tmp_path / "home"))
+    slots = SlotStream.by_arrival(job, stream_table(spark, landing.data_dir, landing.table))
+    rules = frame(spark, [(1, "a", 2, "low_avg", None)], TABLES["window_rules"])
+    results = RuleMonitor(slots, check_rules(rules)).results()
+    job.run(Until.END)
+    assert_same_rows(
+        results().select("sum_value", "n", "avg_value", "status"),
+        [(None, n, -(2.0**63), "alert") for n in (2, 3)],
+    )
+
+
+def test_the_state_store_of_a_cluster(spark, tmp_path, awkward_dir, monkeypatch):
+    monkeypatch.setattr("gaugeline.streaming.job.runs_locally", lambda _: False)
+    output = run_in_pieces(spark, tmp_path, "live_readings", on_feed(windows.activity_sessions))
+    assert any(tmp_path.rglob("*.changelog"))
+    assert_matches_sql(output(), streams.STREAM_ACTIVITY_SESSIONS_SQL, awkward_dir)
+
+
 def message_at(msg_id, second):
     payload = f'{{"series": "a", "timestamp": {msg_id}, "value": 1}}'
     return (msg_id, monitoring.TOPIC, at(second), None, payload)

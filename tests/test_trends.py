@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from gaugeline.analytics import peers
-from gaugeline.models import trends
+from gaugeline.models import seasons, trends
 from gaugeline.plans import patterns
 from gaugeline.plans.inputs import archived_readings
 from gaugeline.schemas import READING
@@ -94,3 +94,14 @@ def test_correlation_is_exact_far_from_a_series_usual_level(spark):
         rows += [(series, at(hours=hour), value) for series, value in levels.items()]
     pairs = peers.peer_correlations(frame(spark, rows, READING))
     assert [row[-1] for row in rows_of(pairs)] == [pytest.approx(-1), None, None]
+
+
+def test_a_history_of_many_years_keeps_its_period_and_forecast(spark):
+    years = spark.range(-100_000, 24).selectExpr(
+        "'a' AS series",
+        f"timestamp_seconds({int(at().timestamp())} + 3600 * id) AS ts",
+        "10 * abs(pmod(id, 10) - 5) AS value",
+    )
+    assert_same_rows(seasons.dominant_periods(years), [("a", 10, 1.0)])
+    actual = [("a", at(hours=hour), 10.0 * abs(hour % 10 - 5)) for hour in range(24)]
+    assert_same_rows(seasons.forecast_day(years, at().date()), actual)
