@@ -58,6 +58,7 @@ def cluster_profiles(readings: DataFrame, clusters: int = 8) -> DataFrame:
     centre = F.expr(f"array({', '.join(f'avg(curve[{hour}])' for hour in range(HOURS))}) AS centre")
     centres = assigned.groupBy("cluster_id").agg(centre)
     squares = "zip_with(curve, centre, (a, b) -> pow(a - b, 2))"
+    # There are at most `clusters` centres to broadcast.
     return assigned.join(F.broadcast(centres), "cluster_id").selectExpr(
         "series", "cluster_id", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance"
     )

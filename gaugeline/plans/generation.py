@@ -80,7 +80,7 @@ def generate_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_replay_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the specs' samples, consume them as a stream, and summarise them per slot."""
-    job = finite_job(spark, "round-trip")
+    job = finite_job(spark, "synthetic")
     topic = FolderTopic(spark, job.path("topic"), "synthetic")
     specs = read_table(spark, data_dir, "series_specs")
     publish_samples(specs, topic, job.path("invalid_specs"), delivery="samples")

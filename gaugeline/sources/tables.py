@@ -146,7 +146,7 @@ class Table:
         self._write_next(rows, "append", number)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make ``rows`` the table's content, unless a write from ``number`` on is stored."""
+        """Make ``rows`` the table's content. A repeated call with one ``number`` does nothing."""
         self._write_next(rows, "replace", number)
 
     def compact(self) -> None:
@@ -181,8 +181,12 @@ class Table:
     def _write_next(self, rows: DataFrame, kind: str, number: int | None) -> None:
         last = self.last_write()
         first_free = last.number + 1 if last else 0
-        if number is None or number >= first_free:
-            self._write(rows, self._new_folder(first_free if number is None else number, 0, kind))
+        number = first_free if number is None else number
+        if number >= first_free:
+            self._write(rows, self._new_folder(number, 0, kind))
+        elif number < last.number:
+            # Only the last micro-batch is ever played again, so this one's checkpoint was lost.
+            raise ValueError(f"write {number} comes after write {last.number} of {self.path}")
 
     def _new_folder(self, number: int, revision: int, kind: str) -> str:
         return f"{self.path}/write={number:010d}.{revision:04d}-{kind}-{files.unique_token()}"

@@ -127,7 +127,7 @@ class StreamJob:
     def with_clock(
         self, rows: DataFrame, time: str, lag_seconds: int = 0, keep_ticks: bool = False
     ) -> DataFrame:
-        """Set a watermark on ``time``, which trails its greatest value by at most ``lag_seconds``.
+        """Set a watermark on ``time``, which may step back by up to ``lag_seconds`` between rows.
 
         A watermark moves only when rows arrive, so the job's ticks are mixed in. With
         ``keep_ticks``, heartbeats stay in the stream as rows that have nothing but a time.
@@ -196,6 +196,7 @@ class StreamJob:
 
     def run(self, until: Until = Until.STOPPED) -> None:
         """Run all queries side by side. If one fails, the others stop and its error is raised."""
+        self._pin_slot_length()
         if until is Until.END and self._has_windows:
             if not self.options.single_batch:
                 self._run(follow=False)
@@ -206,6 +207,14 @@ class StreamJob:
         """Ask a run that follows its input, in another thread, to return."""
         self._stopping.set()
 
+    def _pin_slot_length(self) -> None:
+        """Slot numbers mean nothing without their length, so a job must keep its first."""
+        marker = f"slot_seconds={self.options.slot_seconds}"
+        for pinned in files.find(self.spark, self.path("checkpoints"), "slot_seconds=*"):
+            if pinned != marker:
+                raise ValueError(f"the job at {self.home} was started with {pinned}")
+        files.make_folder(self.spark, self.path(f"checkpoints/{marker}"))
+
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         self._writers.append(writer.option("checkpointLocation", self.path(f"checkpoints/{name}")))
 

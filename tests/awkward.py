@@ -49,6 +49,8 @@ def _archive_readings(random: Random) -> list[tuple]:
             for _ in range(random.choice([1] * 20 + [2, 3])):
                 value = round(usual) if series in FAMILY[1:] else _value(random, usual)
                 rows.append((series, at(tick * step + _nudge(random)), value))
+    # A tight baseline for the live feed's hour, from 4 to 8, which 3 and 9 just stay within.
+    rows += [("roof_10", at(60 * minute, days=-5), 4 + minute % 5) for minute in range(10)]
     random.shuffle(rows)
     return _numbered(random, rows)
 
@@ -70,7 +72,8 @@ def _live_readings(random: Random) -> list[tuple]:
         ts = None if random.random() < 0.02 else at(second - _lag(random))
         usual = random.randrange(3 if series == "roof_3" else 12)
         rows += [(series, ts, _value(random, usual), at(second))] * random.choice([1] * 9 + [2])
-    return _numbered(random, [*rows, ("roof_1", at(), None, at(1600))])
+    rows += [("roof_10", at(1500), 65535, at(1500)), ("roof_1", at(), None, at(1600))]
+    return _numbered(random, rows)
 
 
 def _topic_messages(random: Random) -> list[tuple]:

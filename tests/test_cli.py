@@ -4,7 +4,7 @@ import pytest
 
 from gaugeline.cli import main
 from gaugeline.sources.archive import Archive
-from gaugeline.sources.datasets import table_path
+from gaugeline.sources.datasets import read_table, table_path
 from gaugeline.sources.tables import read_stored
 from tests.support import assert_same_rows, at, rows_of
 
@@ -83,6 +83,17 @@ def test_feed_jobs_and_queries(run, table, awkward_dir):
     assert not table("tiles/tiles").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("detector", "output"), [("baseline", "deviations"), ("adaptive", "anomalies")]
+)
+def test_detectors_use_an_archive(spark, tmp_path, run, table, awkward_dir, detector, output):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    archive.upsert(read_table(spark, awkward_dir, "archive_readings"))
+    feed = f"--feed {table_path(awkward_dir, 'live_readings')} --until end"
+    run(f"detect {detector} {feed} --home @detect --archive @archive")
+    assert not table(f"detect/{output}").where("value > 10000").isEmpty()
+
+
 def test_a_missing_folder_is_a_clear_error(run, capsys):
     with pytest.raises(SystemExit):
         run("replay @nowhere --topic t --topic-folder @topic --quarantine @refused")

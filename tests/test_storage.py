@@ -30,8 +30,10 @@ def archive(spark, tmp_path):
 def test_a_numbered_write_is_stored_once(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id BIGINT")
     assert table.read().isEmpty()
-    for number in (0, 0, 2, 2, 1):
+    for number in (0, 0, 2, 2):
         table.append(spark.range(number, number + 1), number)
+    with pytest.raises(ValueError, match="write 1 comes after write 2"):
+        table.append(spark.range(1, 2), 1)
     assert rows_of(table.read()) == [(0,), (2,)]
     assert rows_of(table.read(before=2)) == [(0,)]
 

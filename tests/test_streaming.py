@@ -119,6 +119,7 @@ def test_baseline_deviations(spark, tmp_path, awkward_dir):
     archived = read_table(spark, awkward_dir, "archive_readings")
     set_up = on_feed(partial(anomalies.baseline_deviations, archived=archived))
     output = run_in_pieces(spark, tmp_path, "live_readings", set_up)
+    assert not output().isEmpty()
     assert_matches_sql(output(), streams.STREAM_BASELINE_DEVIATION_SQL, awkward_dir)
 
 
@@ -269,6 +270,12 @@ def test_input_out_of_order_never_vanishes_unnoticed(spark, tmp_path, caplog):
     assert "after their window had closed" in caplog.text
 
 
+def test_a_job_keeps_its_slot_length(spark, tmp_path):
+    StreamJob(spark, str(tmp_path)).run(Until.CAUGHT_UP)
+    with pytest.raises(ValueError, match="slot_seconds=30"):
+        StreamJob(spark, str(tmp_path), StreamOptions(slot_seconds=60)).run(Until.CAUGHT_UP)
+
+
 def test_a_tick_closes_slots_in_which_nothing_arrives(spark, tmp_path):
     landing = Landing(tmp_path, "topic_messages")
     landing.add([message_at(1, 5)])
