@@ -1,26 +1,52 @@
-"""Connected components by large-star and small-star steps (Kiveris et al. 2014)."""
+"""Connected components by large-star and small-star steps (Kiveris et al. 2014).
 
+Between steps, each task contracts the links that it holds, which saves most of the steps.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.operators.salting import salted_join
 from gaugeline.sources.scratch import materialize
 
+LINKS_PER_TASK = 500_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Turn ``node, root`` links, where ``root`` is the smaller, into one star per component.
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Turn ``node, root`` links into one star per component.
 
     Every node but a component's smallest comes back once, with that smallest as its ``root``. The
     number of steps is logarithmic, and no step gathers a node's neighbours in one place.
     """
-    links = materialize(links.distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    while True:
+        links = materialize(links.select("node", "root").distinct())
+        part = F.pmod(F.xxhash64("node", "root"), F.lit(links.count() // links_per_task + 1))
+        parts = links.withColumn("part", part).groupBy("part")
+        links = materialize(parts.applyInArrow(_local_stars, links.schema))
+        if _are_stars(links):
+            return links
+        links = _small_star(materialize(_large_star(links)))
+
+
+def _local_stars(links: pa.Table) -> pa.Table:
+    names = pc.unique(pa.chunked_array(links["node"].chunks + links["root"].chunks)).sort()
+    left, right = (pc.index_in(links[end], names).to_numpy() for end in ("node", "root"))
+    roots = np.arange(len(names))
+    while (left != right).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        left, right = roots[left], roots[right]
+    leaves = np.flatnonzero(roots != np.arange(len(names)))
+    return pa.table({"node": names.take(leaves), "root": names.take(roots[leaves])})
 
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.least("node", F.min("root")).alias("smallest"))
-    return links.join(smallest, "node")
+    return salted_join(links, smallest, ["node"], spread_by="root")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -30,7 +56,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     ends = ["explode(array(node, root)) AS node", "smallest AS root"]
-    return _with_smallest_neighbour(links).selectExpr(*ends).where("node != root").distinct()
+    return _with_smallest_neighbour(links).selectExpr(*ends).where("node != root")
 
 
 def _are_stars(links: DataFrame) -> bool:

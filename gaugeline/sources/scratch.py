@@ -1,11 +1,18 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.session import runs_locally
-from gaugeline.sources.files import unique_token
+from gaugeline.session import runs_locally, using_settings
+from gaugeline.sources.files import remove_own_folder, unique_token
+
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a table is written nothing needs the shuffles behind it, so their disk is freed at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,3 +37,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet, from which single columns can be read."""
+    return _write_and_read(rows, new_workspace(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``stored`` whose tables last only as long as the ``with`` block."""
+    folder = new_workspace(spark, "scratch")
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{unique_token()}")
+    finally:
+        remove_own_folder(spark, folder)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    with using_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
