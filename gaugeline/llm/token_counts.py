@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm import task_files
 from gaugeline.operators.scans import max_before, prefix_scan, sum_before
 from gaugeline.operators.spread import explode_count, spread
+from gaugeline.sources import task_files
 from gaugeline.sources.files import escape_glob
 from gaugeline.sources.scratch import stored
 
