@@ -28,6 +28,7 @@ class Words:
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, translation: bytes | None = None):
         data, self.text_offsets = Ragged.from_binary(texts)
+        self._utf8 = data
         if translation:
             data = np.frombuffer(data.tobytes().translate(translation), np.uint8)
         self.data = data
@@ -56,7 +57,7 @@ class Words:
 
     def code_points(self, texts: np.ndarray, *places: np.ndarray) -> list[np.ndarray]:
         """Turn byte positions into code points from the start of the text that each lies in."""
-        continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
+        continuations = np.flatnonzero(self._utf8 & 0xC0 == 0x80)
         origin = self.text_offsets[texts]
         origin = origin - np.searchsorted(continuations, origin)
         return [place - np.searchsorted(continuations, place) - origin for place in places]
