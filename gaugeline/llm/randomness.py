@@ -26,6 +26,7 @@ ENCODINGS = {
     "base64url": digits + ascii_uppercase + "-_" + ascii_lowercase,
 }
 
+_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[^0-9A-Za-z]")
 # P-values are rounded up to one of this many levels, each 2^(1/8) below the one before.
 _LEVELS, _LEVELS_PER_HALVING = 512, 8
 
@@ -39,10 +40,11 @@ def infer_encoding(token: Column) -> Column:
 
 
 def randomness_p_value(token: Column, encoding: Column) -> Column:
-    """The battery's p-values for a token of two characters or more, combined by Fisher's method.
+    """The battery's p-values for a token of two characters or more, combined by Simes' rule.
 
-    The tests are chi-squared uniformity, over single symbols and over digits against the rest; runs
-    above and below the middle of the alphabet; and the serial correlation of neighbouring symbols.
+    The tests are chi-squared uniformity, over single symbols and over their classes; runs above and
+    below the middle of the alphabet; and the serial correlation of neighbouring symbols. They tend to
+    agree, which Simes' rule allows for.
     """
     alphabets = F.create_map(*(F.lit(part) for entry in ENCODINGS.items() for part in entry))
     facts = F.struct(alphabets[encoding].alias("alphabet"), F.length(token).alias("length"))
@@ -55,16 +57,15 @@ def _battery(token: Column, alphabet: Column, length: Column) -> Column:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    def digits_in(text: Column) -> Column:
-        return F.regexp_count(text, F.lit("[0-9]"))
+    def class_term(pattern: str) -> Column:
+        expected = n * F.regexp_count(alphabet, F.lit(pattern)) / k
+        term = F.try_divide((F.regexp_count(token, F.lit(pattern)) - expected) ** 2, expected)
+        return F.coalesce(term, F.lit(0.0))
 
     squares = F.transform(F.split(alphabet, ""), lambda s: (n - F.length(F.replace(token, s))) ** 2)
-    chi_squared = k * total(squares) / n - n
-    # The cube root of a chi-squared variable is close to normal (Wilson and Hilferty 1931).
-    variance = 2 / (9 * (k - 1))
-    uniformity = (F.cbrt(chi_squared / (k - 1)) - 1 + variance) / F.sqrt(variance)
-    share = digits_in(alphabet) / k
-    classes = (digits_in(token) - n * share) / F.sqrt(n * share * (1 - share))
+    by_symbol = _chi_squared_tail(k * total(squares) / n - n, k - 1)
+    n_classes = sum(alphabet.rlike(pattern).cast("int") for pattern in _CLASSES)
+    by_class = _chi_squared_tail(sum(map(class_term, _CLASSES)), n_classes - 1)
 
     def neighbour_products(values: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), length - 1), lambda i: values[i - 1] * values[i])
@@ -73,9 +74,9 @@ def _battery(token: Column, alphabet: Column, length: Column) -> Column:
         changes = F.size(F.filter(products, lambda product: product < 0))
         runs = (2 * changes - (n - 1)) / F.sqrt(n - 1)
         serial = total(products) / ((k * k - 1) / 12) / F.sqrt(n - 1)
-        two_sided = (math.log(2) + _log_upper_tail(F.abs(z)) for z in (classes, runs, serial))
-        surprise = -sum(two_sided, _log_upper_tail(uniformity))
-        return let(surprise, lambda x: F.exp(-x) * (1 + x + x * x / 2 + x * x * x / 6))
+        two_sided = (2 * _normal_tail(F.abs(score)) for score in (runs, serial))
+        ordered = F.sort_array(F.array(by_symbol, by_class, *two_sided))
+        return F.array_min(F.transform(ordered, lambda p_value, i: 4 * p_value / (i + 1)))
 
     centred = F.transform(F.split(token, ""), lambda s: F.position(s, alphabet) - (k + 1) / 2)
     return let(let(centred, neighbour_products), combine)
@@ -106,12 +107,18 @@ def random_tokens(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:
     return tested.join(F.broadcast(cuts), family).where("level < cut").drop("band", "level", "cut")
 
 
-def _log_upper_tail(score: Column) -> Column:
-    """The log of the standard normal's upper tail, within 0.3% (Borjesson and Sundberg 1979)."""
+def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
+    """The cube root of a chi-squared variable is close to normal (Wilson and Hilferty 1931)."""
+    variance = 2 / (9 * freedom)
+    return _normal_tail((F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance))
+
+
+def _normal_tail(score: Column) -> Column:
+    """The upper tail of the standard normal, within 0.3% (Borjesson and Sundberg 1979)."""
 
     def tail(z: Column) -> Column:
         scale = 0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51)
-        beyond = -z * z / 2 - F.log(scale * math.sqrt(2 * math.pi))
-        return F.when(z >= 0, beyond).otherwise(F.log1p(-F.exp(beyond)))
+        beyond = F.exp(-z * z / 2) / (scale * math.sqrt(2 * math.pi))
+        return F.when(z >= 0, beyond).otherwise(1 - beyond)
 
     return let(score, tail)
