@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.alerting.rules import BUILT_IN, RuleBook
 from gaugeline.functions.summaries import SUMMARY_COLUMNS, SUMMARY_MERGES, Merge, summary_mean
+from gaugeline.operators.blocks import split_groups
 from gaugeline.operators.slots import Span
 from gaugeline.operators.spread import explode_count
 from gaugeline.operators.trailing import ORDERED_LIST, trailing
@@ -21,7 +22,8 @@ RESULT_SCHEMA = (
     "avg_value DOUBLE, status STRING, message STRING"
 )
 
-_STRIPES = 32
+# A rule meets a summary of every slot, so it weighs on a task like many ordinary rows.
+_RULE_COST = 128
 
 
 def rule_slots(rules: DataFrame, span: Span) -> DataFrame:
@@ -38,18 +40,14 @@ def line_up(summaries: DataFrame, rules: DataFrame, span: Span) -> DataFrame:
 def _summaries_per_rule(summaries: DataFrame, rules: DataFrame, span: Span) -> DataFrame:
     """Give each rule the summaries that fall in any of its windows.
 
-    The join key is salted with a stripe of the slots, which shares out a series with very many
-    rules. The hint keeps the multiplied rules from being broadcast on their size before salting.
+    Only a series with very many rules is shared out among tasks, by blocks of its rules.
     """
-    stripes = max(1, min(len(span), _STRIPES))
-    salted_rules = rules.selectExpr(
-        "rule_id", "series", "window_size", f"explode(sequence(0L, {stripes - 1}L)) AS stripe"
-    )
+    windows = rules.select("rule_id", "series", "window_size")
+    blocks = split_groups(windows, ["series"], "rule_id", row_cost=_RULE_COST)
     return (
-        summaries.withColumn("stripe", F.pmod("slot", stripes))
-        .join(salted_rules.hint("merge"), ["series", "stripe"])
-        .where(f"slot <= {span.last} AND slot + window_size > {span.first}")
-        .drop("series", "stripe")
+        blocks.join_per_group(summaries)
+        .rows.where(f"slot <= {span.last} AND slot + window_size > {span.first}")
+        .drop("series", "block", "ends_block")
     )
 
 
@@ -63,7 +61,8 @@ def merge_windows(
     content = _summaries_per_rule(summaries.select("series", "slot", *merges), rules, span)
     wanted = rule_slots(rules, span).withColumn("wanted", F.lit(True))
     rows = wanted.unionByName(content, allowMissingColumns=True)
-    return trailing(rows, ["rule_id"], "slot", "window_size", merges).where("wanted").drop("wanted")
+    rows = trailing(rows, ["rule_id"], "slot", "window_size", merges, has_content="wanted IS NULL")
+    return rows.where("wanted").drop("wanted")
 
 
 def window_statistics(

@@ -53,7 +53,7 @@ def alert_risks(results: DataFrame, first_slot: int, horizon: int = 4) -> DataFr
     quiet = with_features(materialize(quiet), list(_FEATURES))
     scored = with_probabilities(
         quiet.where(f"slot >= {first_slot}"),
-        quiet.where(f"slot + {horizon} < {first_slot}"),
+        quiet.where(f"slot + {horizon} < {first_slot} AND label IS NOT NULL"),
         ["rule_id", "slot"],
         numTrees=20,
         maxDepth=6,

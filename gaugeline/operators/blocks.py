@@ -5,7 +5,7 @@ table. :func:`split_groups` cuts such groups into consecutive blocks of similar
 run per block, and the little that a block must know about its neighbours is handed over in one
 extra row. Groups of ordinary size stay whole, and if all do, the plans are plain windows.
 
-Where the cuts fall affects only the balance of the work, never a result.
+The session's settings move the cuts, which affects only the balance of the work, never a result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -114,7 +114,7 @@ class Blocks:
         return per_block.selectExpr(*self.block_keys, *starmap(of_others, aggregates))
 
     def join_per_group(self, facts: DataFrame) -> "Blocks":
-        """Inner-join a table with one row per group, copying the row to each block of a cut one."""
+        """Inner-join a table on the group, copying its rows to each block of a cut one."""
         if self.cuts is None:
             per_block = facts.withColumn("block", F.lit(0))
         else:
@@ -135,15 +135,19 @@ def split_groups(
     order: str,
     identity: Sequence[str] | None = None,
     row_cost: int = 1,
+    block_rows: int | None = None,
 ) -> Blocks:
     """Cut the large groups of ``rows`` into blocks that are consecutive in ``order``.
 
     ``identity`` names columns that tell the rows apart, by default ``keys`` and ``order``. Cuts
     are looked for among rows marked by a hash of these. That filter sinks below any aggregate on
     the same columns, so the search costs a narrow scan and hardly any shuffle. Work that is dear
-    per row can ask for blocks that are ``row_cost`` times smaller.
+    per row can ask for blocks that are ``row_cost`` times smaller. Work whose result depends on
+    the blocks must set ``block_rows`` itself, which the session's setting then can't change.
     """
-    found = _find_cuts(rows, keys, order, identity or [*keys, order], row_cost)
+    configured = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS))
+    size = (block_rows or int(configured)) / row_cost
+    found = _find_cuts(rows, keys, order, identity or [*keys, order], size)
     if found is None:
         return whole_groups(rows, keys, order)
     cuts, most_cuts = found
@@ -161,7 +165,7 @@ def split_groups(
 
 
 def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: str, identity: Sequence[str], row_cost: int
+    rows: DataFrame, keys: Sequence[str], order: str, identity: Sequence[str], block_rows: float
 ) -> tuple[DataFrame, int] | None:
     """The sorted cuts of each large group and the greatest number of them, if there are any.
 
@@ -169,13 +173,12 @@ def _find_cuts(
     count is checked before they are broadcast.
     """
     spark = rows.sparkSession
-    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
     max_blocks = int(spark.conf.get(MAX_BLOCKS_SETTING, str(_DEFAULT_MAX_BLOCKS)))
 
     def marked(share: float) -> DataFrame:
         return rows.where(F.shiftrightunsigned(F.xxhash64(*identity), 11) < share * 2**53)
 
-    share = min(1.0, _MARKS_PER_BLOCK * row_cost / block_rows)
+    share = min(1.0, _MARKS_PER_BLOCK / block_rows)
     large = marked(share).groupBy(*keys).count().where(f"count >= {2 * _MARKS_PER_BLOCK}")
     marks = large.agg(F.sum("count")).first()[0]
     if not marks:

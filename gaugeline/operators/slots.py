@@ -36,10 +36,13 @@ def slotted(feed: DataFrame, by: str = "arrived_at", seconds: int = SLOT_SECONDS
 
 
 def slot_summaries(
-    feed: DataFrame, by: str = "arrived_at", seconds: int = SLOT_SECONDS
+    feed: DataFrame, by: str = "arrived_at", seconds: int = SLOT_SECONDS, wide: bool = False
 ) -> DataFrame:
-    """One summary per series and slot. However busy a series is, it leaves as one row a slot."""
-    return slotted(feed, by, seconds).groupBy("series", "slot").agg(*summarize())
+    """One summary per series and slot. However busy a series is, it leaves as one row a slot.
+
+    A sum beyond 64 bits is an error, unless it is kept ``wide``.
+    """
+    return slotted(feed, by, seconds).groupBy("series", "slot").agg(*summarize(wide))
 
 
 def first_readings(feed: DataFrame, seconds: int = SLOT_SECONDS) -> DataFrame:

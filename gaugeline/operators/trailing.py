@@ -24,14 +24,15 @@ def trailing(
     width: str | int,
     merges: Mapping[str, Merge],
     split_by: Sequence[str] | None = None,
+    has_content: str = "true",
 ) -> DataFrame:
     """Replace each column of ``merges`` by its aggregate over the row's trailing window.
 
     The window holds the group's rows whose integer position ``at`` is above ``at - width`` and at
     most ``at``. ``width`` is a number, or a column that is constant within a group. If a window may
-    hold too many rows for one task, pass the columns that tell rows apart as ``split_by``.
+    hold too many rows for one task, pass the columns that tell rows apart as ``split_by``. Rows
+    that fail the condition ``has_content`` must be null in all of ``merges``, and are not copied.
     """
-    has_content = " OR ".join(f"{name} IS NOT NULL" for name in merges)
     reaches_next_pane = f"({has_content}) AND pmod({at}, {width}) > 0"
     # A copy stands at the last position whose window still holds its row.
     position = f"({at} + _copy * ({width} - 1))"

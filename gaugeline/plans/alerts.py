@@ -23,7 +23,7 @@ _WINDOWS = f"{SLOTS}, {RULES}, windows AS ({judged_sql('arrived', 'watching')})"
 
 def rules_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up every configured series with its summary of every slot, silent or not."""
-    live = WatchedFeed(spark, data_dir)
+    live = WatchedFeed(spark, data_dir, returns_sums=True)
     lined_up = line_up(live.summaries, live.windows(), live.span)
     return lined_up.select("rule_id", "series", "window_size", "slot", *SUMMARY_COLUMNS)
 
@@ -37,7 +37,7 @@ RULES_JOIN_SQL = f"""
 
 def window_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each rule the ordered summaries of all slots in its window."""
-    live = WatchedFeed(spark, data_dir)
+    live = WatchedFeed(spark, data_dir, returns_sums=True)
     return full_history(live.summaries, live.windows(), live.span)
 
 
@@ -70,7 +70,7 @@ WINDOW_EXTREMA_SQL = f"""
 
 def window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean of every rule's window, each reading weighing the same."""
-    live = WatchedFeed(spark, data_dir)
+    live = WatchedFeed(spark, data_dir, returns_sums=True)
     windows = window_statistics(live.summaries, live.windows(), live.span)
     return windows.select(*_KEY, "sum_value", "n", "avg_value")
 
@@ -82,9 +82,8 @@ WINDOW_MEAN_SQL = f"""
 
 def rule_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every rule at every slot by the test that its name selects."""
-    return WatchedFeed(spark, data_dir).results().select(
-        *_KEY, "window_size", "rule", *SUMMARY_COLUMNS, "avg_value", "status"
-    )
+    results = WatchedFeed(spark, data_dir, returns_sums=True).results()
+    return results.select(*_KEY, "window_size", "rule", *SUMMARY_COLUMNS, "avg_value", "status")
 
 
 RULE_DISPATCH_SQL = f"WITH {RESULTS} SELECT * EXCLUDE (threshold) FROM results"
@@ -104,7 +103,8 @@ RANGE_ALERT_SQL = f"""
 
 def low_avg_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the windows in which a series' average falls below its limit."""
-    results = WatchedFeed(spark, data_dir, RuleBook((LOW_AVG,))).results("rule = 'low_avg'")
+    live = WatchedFeed(spark, data_dir, RuleBook((LOW_AVG,)), returns_sums=True)
+    results = live.results("rule = 'low_avg'")
     return results.select(*_KEY, "sum_value", "n", "avg_value", "status")
 
 

@@ -14,7 +14,7 @@ from gaugeline.operators.spread import use_all_cores
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table
 from gaugeline.sources.scratch import new_workspace
-from gaugeline.streaming.job import StreamJob, StreamOptions
+from gaugeline.streaming.job import StreamJob
 
 REPORTING_DAYS = (date(2024, 12, 25), date(2025, 1, 7))
 
@@ -100,13 +100,22 @@ LINES = r"""
 
 
 class WatchedFeed:
-    """The live feed with its rules, in slots of arrival."""
+    """The live feed with its rules, in slots of arrival.
 
-    def __init__(self, spark: SparkSession, data_dir: str, book: RuleBook = BUILT_IN):
+    Sums can't overflow, except for a query that ``returns_sums``, in which they must fit 64 bits.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        book: RuleBook = BUILT_IN,
+        returns_sums: bool = False,
+    ):
         self.book = book
         self.feed = read_table(spark, data_dir, "live_readings")
         self.configured = read_table(spark, data_dir, "window_rules")
-        self.summaries = slot_summaries(self.feed)
+        self.summaries = slot_summaries(self.feed, wide=not returns_sums)
         self.span = arrival_span(self.feed)
 
     def windows(self) -> DataFrame:
@@ -167,6 +176,7 @@ RESULTS = f"{SLOTS}, {RULES}, results AS ({judged_sql('arrived')})"
 def finite_job(spark: SparkSession, label: str) -> StreamJob:
     """A streaming job in a fresh workspace, for input that is complete before it starts.
 
-    Nothing orders the files of a stored table by arrival, so they go in one micro-batch.
+    Nothing orders the files of a stored table, so its intake gets them all and slices them by
+    arrival.
     """
-    return StreamJob(spark, new_workspace(spark, label), StreamOptions(single_batch=True))
+    return StreamJob(spark, new_workspace(spark, label))
