@@ -11,6 +11,7 @@ from gaugeline.functions.series import family_of
 from gaugeline.functions.time import hour_of_day
 from gaugeline.operators.blocks import split_groups
 from gaugeline.operators.quantiles import cumulative_counts, exact_percentiles
+from gaugeline.operators.salting import salted_join
 from gaugeline.sources.scratch import materialize
 
 
@@ -67,7 +68,7 @@ def underperforming_days(readings: DataFrame, min_members: int = 3) -> DataFrame
         days, group, "avg_value", {"family_median": 50}, identity=["series", "reading_date"]
     )
     return (
-        days.join(families.withColumnRenamed("n", "members"), group)
+        salted_join(days, families.withColumnRenamed("n", "members"), group, spread_by="series")
         .where(f"members >= {min_members} AND family_median > 0 AND avg_value < family_median / 2")
         .select("series", "family", "reading_date", "avg_value", "members", "family_median")
     )

@@ -16,6 +16,7 @@ from gaugeline.analytics.rollups import hourly_curves
 from gaugeline.functions.correlation import pearson, pearson_matrix
 from gaugeline.functions.series import family_of
 from gaugeline.operators.components import connected_components
+from gaugeline.operators.salting import salted_join
 from gaugeline.operators.spread import spread
 from gaugeline.sources.scratch import materialize
 
@@ -56,7 +57,8 @@ def correlated_groups(
     roots = curves.join(stars.withColumnRenamed("node", "series"), "series", "left")
     members = roots.selectExpr("series", "coalesce(root, series) AS group_name")
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_name").select("series", "group_name", "group_size")
+    sized = salted_join(members, sizes, ["group_name"], spread_by="series")
+    return sized.select("series", "group_name", "group_size")
 
 
 def _over_tiles(
@@ -66,7 +68,7 @@ def _over_tiles(
     needed = f"greatest(count(*) / {tile_series}, sum(size(hours)) / {_TILE_MEANS})"
     tiles = members.groupBy("family").agg(F.expr(f"ceil({needed}) AS tiles"))
     meetings = (
-        members.join(tiles, "family")
+        salted_join(members, tiles, ["family"], spread_by="series")
         .selectExpr("*", "pmod(xxhash64(series), tiles) AS tile")
         .selectExpr("*", "explode(sequence(0L, tiles - 1)) AS partner")
         .selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")

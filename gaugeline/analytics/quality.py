@@ -12,36 +12,54 @@ from gaugeline.functions.time import DAY, MICROS, epoch_micros
 from gaugeline.operators.blocks import split_groups
 from gaugeline.operators.quantiles import exact_percentiles
 from gaugeline.operators.readings import within_days
+from gaugeline.operators.salting import salted_join
+from gaugeline.sources.scratch import materialize
 
 
 def availability(
     readings: DataFrame, first_day: date, last_day: date, min_readings: int = 10
 ) -> DataFrame:
-    """Per series with enough readings to show a usual interval, the share of the period it was up.
+    """For each series that reported in the period, the share of the period that it was up.
 
     Up means within 2.5 usual intervals of its previous reading, the same limit that makes a
     reporting gap. The period's start counts as a reading, so every sensor has that long to begin.
+
+    Fewer than ``min_readings`` readings don't show what is usual. Such a series is held to the
+    median interval of its family's other series, else to that of the fleet, else to the whole
+    period.
     """
-    end = last_day + timedelta(days=1)
-    gaps, usual = gaps_between(within_days(readings, first_day, last_day))
-    lengths = gaps.groupBy("series", "gap_us").agg(
-        F.count("*").alias("times"),
-        F.expr(f"min(us - gap_us) - ({epoch_micros(first_day)}) AS lead_us"),
-        F.expr(f"{epoch_micros(end)} - max(us) AS tail_us"),
-    )
-    usual = usual.where(f"n + 1 >= {min_readings}")
-    limits = usual.selectExpr("series", "usual_us", "5 * usual_us div 2 AS limit_us")
-    judged = split_groups(lengths, ["series"], "gap_us").join_per_group(limits).rows
-    edges = ("min(lead_us)", "min(tail_us)")
-    outages = [f"int({edge} > limit_us)" for edge in edges]
-    outages += ["sum(times * int(gap_us > limit_us))"]
-    down = [f"greatest({edge} - limit_us, 0)" for edge in edges]
-    down += ["sum(times * greatest(gap_us - limit_us, 0))"]
-    totals = judged.groupBy("series", "usual_us", "limit_us").agg(
-        F.expr(" + ".join(outages)).alias("outages"), F.expr(" + ".join(down)).alias("down_us")
+    opens, closes = epoch_micros(first_day), epoch_micros(last_day + timedelta(days=1))
+    readings = within_days(readings, first_day, last_day)
+    gaps, own = gaps_between(readings)
+    edges = readings.groupBy("series").agg(
+        F.expr(f"array(min(unix_micros(ts)) - ({opens}), {closes} - max(unix_micros(ts))) AS edges")
     )
-    period_us = (end - first_day).days * DAY * MICROS
-    return totals.selectExpr("* EXCEPT (limit_us)", f"1 - down_us / {period_us} AS availability")
+    sensors = edges.join(own.where(f"n + 1 >= {min_readings}").drop("n"), "series", "left")
+    sensors = materialize(_with_borrowed_intervals(materialize(sensors), closes - opens))
+
+    lengths = gaps.groupBy("series", "gap_us").agg(F.count("*").alias("times"))
+    inner = split_groups(lengths, ["series"], "gap_us").join_per_group(sensors).rows
+    outer = sensors.selectExpr("series", "usual_us", "explode(edges) AS gap_us", "1L AS times")
+    excess = "greatest(gap_us - 5 * usual_us div 2, 0)"
+    totals = outer.union(inner.select(outer.columns)).groupBy("series", "usual_us")
+    return totals.agg(
+        F.expr(f"sum(times * int({excess} > 0)) AS outages"),
+        F.expr(f"sum(times * {excess}) AS down_us"),
+    ).selectExpr("*", f"1 - down_us / {closes - opens} AS availability")
+
+
+def _with_borrowed_intervals(sensors: DataFrame, last_resort: int) -> DataFrame:
+    """Fill each null ``usual_us`` from the sensor's family, or failing that from the fleet."""
+    sensors = sensors.select("*", family_of())
+    scopes = F.expr("explode(array(concat('family ', family), 'fleet')) AS scope")
+    known = sensors.where("usual_us IS NOT NULL").select("series", "usual_us", scopes)
+    medians = exact_percentiles(known, ["scope"], "usual_us", {"lent_us": 50}, ["scope", "series"])
+    medians = materialize(medians.drop("n"))
+    [fleet_us] = medians.where("scope = 'fleet'").agg(F.max("lent_us")).first()
+    sensors = sensors.withColumn("scope", F.concat(F.lit("family "), "family"))
+    usual = F.coalesce("usual_us", "lent_us", F.lit(fleet_us or last_resort)).alias("usual_us")
+    sensors = salted_join(sensors, medians, ["scope"], spread_by="series", how="left")
+    return sensors.select("series", "edges", usual)
 
 
 def error_codes(readings: DataFrame, widths: int = 10, min_families: int = 2) -> DataFrame:
@@ -80,7 +98,8 @@ def repair_clocks(feed: DataFrame, tolerance_days: int = 30) -> DataFrame:
     usual = exact_percentiles(sound, ["series"], "lag_us", {"usual_us": 50}, ["seq"])
     repaired = "timestamp_micros(unix_micros(arrived_at) - coalesce(usual_us, 0)) AS repaired_ts"
     broken = lags.where(f"NOT {believable} AND value IS NOT NULL")
-    return broken.join(usual, "series", "left").selectExpr("seq", "series", "ts", "value", repaired)
+    broken = salted_join(broken, usual, ["series"], spread_by="seq", how="left")
+    return broken.selectExpr("seq", "series", "ts", "value", repaired)
 
 
 def name_variants(writes: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ from gaugeline.models.features import DEPARTURES, SHAPE_FEATURES, day_departures
 from gaugeline.models.training import with_features, with_probabilities
 from gaugeline.sources.scratch import materialize
 
-_MAX_SHAPES = 100
-
 
 def latest_verdicts(inspections: DataFrame) -> DataFrame:
     """Per series and date, the ``faulty`` verdict of the last inspection that gave one."""
@@ -21,9 +19,7 @@ def latest_verdicts(inspections: DataFrame) -> DataFrame:
 def classify_shapes(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Predict every series' shape from its readings, learning from labels that aren't held out."""
     known = labels.where("shape IS NOT NULL AND NOT held_out")
-    shapes = sorted(row.shape for row in known.select("shape").distinct().take(_MAX_SHAPES + 1))
-    if len(shapes) > _MAX_SHAPES:
-        raise ValueError(f"the labels name more than {_MAX_SHAPES} shapes")
+    shapes = sorted(row.shape for row in known.select("shape").distinct().collect())
     if not shapes:
         counts = readings.groupBy("series").agg(F.count("*").alias("n"))
         return counts.selectExpr("*", "string(NULL) AS predicted_shape")

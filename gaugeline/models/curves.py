@@ -16,6 +16,7 @@ from gaugeline.operators.spread import spread
 from gaugeline.sources.scratch import materialize
 
 HOURS = 24
+CANDIDATES = 8192
 
 _DAY_KEY = ["series", "reading_date"]
 _BITS_PER_AXIS = 6
@@ -65,21 +66,25 @@ def cluster_profiles(readings: DataFrame, clusters: int = 8) -> DataFrame:
 
 
 def similar_days(
-    readings: DataFrame, wanted_days: DataFrame, matches: int = 5, orderings: int = 4
+    readings: DataFrame,
+    wanted_days: DataFrame,
+    matches: int = 5,
+    orderings: int = 4,
+    candidates: int = CANDIDATES,
 ) -> DataFrame:
     """For each wanted ``series, reading_date``, about the nearest curves of other series.
 
     Curves are sorted along a Z-order curve, which keeps near ones together, and are compared only
     within their block of that order. Several randomly turned orderings make up for neighbours that
-    one of them separates. Blocks have a set size, so even a mass of equal curves is split evenly.
+    one of them separates. A block holds about ``candidates`` curves however many there are in all,
+    so even a mass of equal curves is split evenly.
     """
     wanted = wanted_days.select(_DAY_KEY).distinct().withColumn("wanted", F.lit(True))
     curves = materialize(day_curves(readings).join(wanted, _DAY_KEY, "left").fillna(False))
     z_order = F.pandas_udf(_z_order, "BINARY")("ordering", "curve", F.xxhash64(*_DAY_KEY))
     placed = curves.selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering")
-    blocks = split_groups(
-        placed.withColumn("position", z_order), ["ordering"], "position", _DAY_KEY, row_cost=8
-    )
+    placed = placed.withColumn("position", z_order)
+    blocks = split_groups(placed, ["ordering"], "position", _DAY_KEY, block_rows=candidates)
     spare = _spare_curves(curves, matches)
     found = spread(blocks.rows.drop("position"), *blocks.block_keys).groupBy(blocks.block_keys)
     nearest_first = Window.partitionBy(_DAY_KEY).orderBy("distance", "match_series", "match_date")

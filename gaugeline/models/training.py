@@ -41,11 +41,15 @@ def with_probabilities(
 
     Labels count from 0. With fewer than two of them to learn from, every row gets their shares.
     """
-    counts = examples.agg(*(F.count_if(F.col("label") == c) for c in range(classes))).first()
+    found = dict(examples.groupBy("label").count().collect())
+    counts = [found.get(label, 0) for label in range(classes)]
     if sum(count > 0 for count in counts) < 2:
         shares = [count / sum(counts) if any(counts) else 1 / classes for count in counts]
         return rows.withColumn("probabilities", F.lit(shares))
-    with stable_layout(examples.select(*key, "features", "label"), key, sum(counts)) as arranged:
+    # Unless it is told their number, MLlib refuses more than a hundred classes.
+    declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    examples = examples.select(*key, "features", "label").withMetadata("label", declared)
+    with stable_layout(examples, key, sum(counts)) as arranged:
         model = RandomForestClassifier(seed=SEED, **forest).fit(arranged)
     # A copy lacks the training summary, which would drag the whole session into every task.
     return model.copy().transform(rows).withColumn("probabilities", vector_to_array("probability"))

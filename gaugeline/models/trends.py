@@ -1,8 +1,10 @@
 """Straight lines through each series, and the dates at which its level shifts."""
 
+from collections.abc import Iterator
 from datetime import date
 from fractions import Fraction
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, count
 
 import numpy as np
 import pandas as pd
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.analytics.distributions import daily_percentiles
 from gaugeline.functions.time import DAY, MICROS, epoch_micros
-from gaugeline.operators.blocks import split_groups
 from gaugeline.operators.readings import within_days
+from gaugeline.operators.salting import salted_join
 from gaugeline.operators.spread import spread
 from gaugeline.sources.scratch import materialize
 
@@ -21,11 +23,12 @@ from gaugeline.sources.scratch import materialize
 TOLERANCE = 0.04
 
 _SOLVER_TOLERANCE = 0.01
-_TIME_CELLS = 128
+_TIME_CELLS = 2048
 _CELLS_PER_DOUBLING = 8
 _FULL_STEPS = 4
-_MAX_PASSES = 100
-_LINE = "series STRING, n BIGINT, slope_per_day DOUBLE, intercept DOUBLE, abs_error DOUBLE"
+_LINE = (
+    "series STRING, n LONG, slope_per_day DOUBLE, intercept DOUBLE, abs_error DOUBLE, done BOOLEAN"
+)
 
 
 def _points(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -49,70 +52,79 @@ def least_squares_lines(readings: DataFrame, first_day: date, last_day: date) ->
 def least_absolute_lines(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Per series, a line whose absolute error is within ``TOLERANCE`` a reading of the least.
 
-    A series that fits one block is solved in its task; a larger one by :func:`_refine_in_passes`.
+    Series are fitted from aggregates only, in the manner of Park and Klabjan (2016). A pass pools
+    the readings into cells of time and of distance from the current line, finer near the line. No
+    cell straddles it, so the cells give its exact error; the best line through the cells' centres
+    gives a lower bound for all lines, and is the next candidate. A series is done as soon as the
+    error of either line is known to be close enough to that bound. A sparse series' cells are its
+    readings, so one pass settles it; cells keep getting finer, so every series settles in the end.
     """
-    blocks = split_groups(_points(readings, first_day, last_day), ["series"], "ts")
-    small = spread(blocks.rows.where("block = 0").select("series", "x", "value"), "series")
-    lines = small.groupBy("series").applyInArrow(_fit_readings, _LINE)
-    if blocks.cuts is not None:
-        large = blocks.rows_of_cut_groups().select("series", "x", "value")
-        days = (last_day - first_day).days + 1
-        lines = lines.union(_refine_in_passes(large, blocks.cuts.select("series"), days))
-    return lines.where("n >= 2")
-
-
-def _refine_in_passes(points: DataFrame, series: DataFrame, days: int) -> DataFrame:
-    """Fit large series from aggregates only, in the manner of Park and Klabjan (2016).
-
-    A pass pools the readings into cells of time and of distance from the current line, finer near
-    the line. No cell straddles it, so the cells give its exact error; the best line through the
-    cells' centres gives a lower bound for all lines, and is the next candidate. A series is done
-    once the two are close enough. There are fewer large series than cuts, whose number is checked.
-    """
-    points = materialize(points)
-    pending = series.selectExpr("series", "0D AS slope_per_day", "0D AS intercept")
-    finished = None
-    for passes in range(_MAX_PASSES):
-        residual = "(value - intercept - slope_per_day * x)"
-        cells = points.join(F.broadcast(pending), "series").groupBy(
-            "series",
-            "slope_per_day",
-            "intercept",
-            F.expr(f"floor(x / {days} * {_TIME_CELLS})"),
-            F.expr(f"sign({residual}) * ceil({_CELLS_PER_DOUBLING} * log2(1 + abs({residual})))"),
-        )
-        centres = cells.agg(
-            F.count("*").alias("n"), F.avg("x").alias("x"), F.expr(f"avg({residual}) AS residual")
-        )
+    points = _points(readings, first_day, last_day).drop("ts")
+    days = (last_day - first_day).days + 1
+    pending = points.selectExpr("*", "0D AS slope_per_day", "0D AS intercept")
+    finished = []
+    for passes in count():
         # Half steps can't swing to and fro across a flat optimum, as full ones might.
-        centres = centres.withColumn("step", F.lit(1.0 if passes < _FULL_STEPS else 0.5))
-        lines = centres.groupBy("series").applyInPandas(_fit_cells, f"{_LINE}, done BOOLEAN")
-        lines = materialize(lines)
-        done = lines.where("done").drop("done")
-        finished = done if finished is None else finished.union(done)
-        pending = lines.where("NOT done").select("series", "slope_per_day", "intercept")
-        if pending.isEmpty():
-            return finished
-    raise RuntimeError(f"some robust lines did not settle in {_MAX_PASSES} passes")
-
-
-def _fit_readings(points: pa.Table) -> pa.Table:
-    x, y = points["x"].to_numpy(), points["value"].to_numpy().astype(float)
-    slope, intercept, error = _least_absolute_line(x, y, np.ones(len(x)))
-    line = {"n": [len(x)], "slope_per_day": [slope], "intercept": [intercept], "abs_error": [error]}
-    return pa.table({"series": points["series"][:1], **line})
-
-
-def _fit_cells(cells: pd.DataFrame) -> pd.DataFrame:
-    x, residuals, weights = (cells[name].to_numpy(float) for name in ("x", "residual", "n"))
-    slope, intercept, lower_bound = _least_absolute_line(x, residuals, weights)
+        step, fineness = 1.0 if passes < _FULL_STEPS else 0.5, 2 ** (passes // _FULL_STEPS)
+        lines = materialize(_improved_lines(pending, days, fineness, step))
+        finished.append(lines.where("done AND n >= 2").drop("done"))
+        unsettled = lines.where("NOT done").select("series", "slope_per_day", "intercept")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.union, finished)
+        pending = materialize(salted_join(points, unsettled, ["series"], spread_by="x"))
+        points = pending.select(points.columns)
+
+
+def _improved_lines(points: DataFrame, days: int, fineness: int, step: float) -> DataFrame:
+    """One pass: each series' next line, and whether it is ``done``."""
+    residuals = points.selectExpr("*", "value - intercept - slope_per_day * x AS residual")
+    line = ["series", "slope_per_day", "intercept"]
+    distance = f"ceil({_CELLS_PER_DOUBLING * fineness} * log2(1 + abs(residual)))"
+    cells = residuals.groupBy(
+        *line,
+        F.expr(f"floor(x / {days} * {_TIME_CELLS * fineness})"),
+        F.expr(f"sign(residual) * {distance}"),
+    ).agg(
+        F.expr("""
+            array(double(count(*)), avg(x), avg(residual), max(x) - min(x),
+                  max(residual) - min(residual)) AS cell
+        """)
+    )
+
+    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(
+                [
+                    _improved_line(np.asarray(own.values).reshape(-1, 5), step, **current)
+                    for own, current in zip(batch["cells"], batch.select(line).to_pylist())
+                ]
+            )
+
+    gathered = F.flatten(F.collect_list("cell")).alias("cells")
+    return spread(cells, "series").groupBy(line).agg(gathered).mapInArrow(improve, _LINE)
+
+
+def _improved_line(
+    cells: np.ndarray, step: float, series: str, slope_per_day: float, intercept: float
+) -> dict:
+    weights, x, residuals, widths, heights = cells.T
+    turn, shift, lower_bound = _least_absolute_line(x, residuals, weights)
     error = weights @ np.abs(residuals)
-    line = cells.loc[:0, ["series", "slope_per_day", "intercept"]]
-    rounding = 1e-14 * (error + abs(line["intercept"].iat[0]) * weights.sum())
-    done = error - lower_bound <= (TOLERANCE - _SOLVER_TOLERANCE) * weights.sum() + rounding
-    if not done:
-        line[["slope_per_day", "intercept"]] += cells["step"].iat[0] * np.array([slope, intercept])
-    return line.assign(n=cells["n"].sum(), abs_error=error, done=done)
+    if not (widths.any() or heights.any()):
+        # Every cell is a single point, so the bound is the candidate's own error.
+        error, done, step = lower_bound, True, 1.0
+    else:
+        rounding = 1e-14 * (error + abs(intercept) * weights.sum())
+        done = error - lower_bound <= (TOLERANCE - _SOLVER_TOLERANCE) * weights.sum() + rounding
+        step = 0.0 if done else step
+    return {
+        "series": series,
+        "n": int(weights.sum()),
+        "slope_per_day": slope_per_day + step * turn,
+        "intercept": intercept + step * shift,
+        "abs_error": error,
+        "done": bool(done),
+    }
 
 
 def _least_absolute_line(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[float, float, float]:

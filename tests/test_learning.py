@@ -171,12 +171,11 @@ def test_clusters_ignore_partitioning(spark, small_dir):
     assert_same_rows(again, learning.cluster_daily_profiles(spark, small_dir))
 
 
-@pytest.mark.parametrize("block_rows", [65_536, 2_048])
-def test_similar_days_are_nearly_the_nearest(spark, data_dir, hourly, verdicts, block_rows):
+@pytest.mark.parametrize("candidates", [8_192, 256])
+def test_similar_days_are_nearly_the_nearest(spark, data_dir, hourly, verdicts, candidates):
     days = standardized(hourly.pivot(index=DAY_KEY, columns="hour", values="mean"))
     asking = days.index.intersection(verdicts[verdicts.faulty].set_index(DAY_KEY).index)
-    with using_settings(spark, {BLOCK_ROWS_SETTING: str(block_rows)}):
-        found = learning.similar_day_search(spark, data_dir).toPandas()
+    found = learning.similar_day_search(spark, data_dir, candidates).toPandas()
     own = days.loc[list(zip(found.series, found.reading_date))].values
     match = days.loc[list(zip(found.match_series, found.match_date))].values
     assert np.allclose(found.distance, np.linalg.norm(own - match, axis=1))
@@ -190,11 +189,11 @@ def test_similar_days_are_nearly_the_nearest(spark, data_dir, hourly, verdicts,
     assert found.distance.sum() <= 1.15 * best
 
 
-def test_a_series_that_fills_its_blocks_still_finds_other_series(spark, tiny_blocks):
+def test_a_series_that_fills_its_blocks_still_finds_other_series(spark):
     rows = [("many", at(hours=hour), hour % 24) for hour in range(24 * 200)]
     rows += [("few", at(hours=hour), -(hour % 24)) for hour in range(24 * 3)]
     readings = frame(spark, rows, READING)
-    found = curves.similar_days(readings, curves.day_curves(readings))
+    found = curves.similar_days(readings, curves.day_curves(readings), candidates=1)
     counts = found.groupBy(DAY_KEY).count().groupBy("series", "count").agg(F.count("*"))
     assert_same_rows(counts, [("many", 3, 200), ("few", 5, 3)])
 
@@ -235,3 +234,9 @@ def test_filled_outages_beat_a_straight_line_on_hidden_hours(spark, data_dir, ho
     scored = scored.merge(lines)
     error, naive = ((scored[name] - scored["mean"]).abs().median() for name in ("estimate", "line"))
     assert error <= 0.5 * naive
+
+
+def test_the_block_setting_does_not_change_similar_days(spark, small_dir):
+    expected = learning.similar_day_search(spark, small_dir).toArrow()
+    with using_settings(spark, {BLOCK_ROWS_SETTING: "8"}):
+        assert_same_rows(learning.similar_day_search(spark, small_dir), expected)
