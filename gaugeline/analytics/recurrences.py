@@ -6,12 +6,12 @@ to any incoming state, those statements are chained per series, and each block t
 true state. The result is that of one pass over the whole series.
 """
 
-from bisect import bisect_left
-from itertools import accumulate
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,9 +103,9 @@ def drift_alarms(readings: DataFrame, spreads: int = 5) -> DataFrame:
             .applyInPandas(_chain_sums, "series STRING, block INT, up DOUBLE, down DOUBLE")
         )
         rows = blocks.rows.join(sums, blocks.block_keys, "left").fillna(0.0, ["up", "down"])
-    alarms = rows.drop("ts", "ends_block").groupBy(blocks.block_keys)
-    alarms = alarms.applyInArrow(
-        lambda block: _alarms_in_block(block, spreads),
+    rows = rows.drop("ts", "ends_block").repartition(*blocks.block_keys)
+    alarms = rows.sortWithinPartitions(*blocks.block_keys, "us").mapInArrow(
+        lambda batches: _alarms(batches, spreads),
         "series STRING, us BIGINT, direction STRING, excess DOUBLE",
     )
     return alarms.selectExpr("series", "timestamp_micros(us) AS ts", "direction", "excess")
@@ -117,45 +117,68 @@ _OUTCOME = ("position", "side", "above", "up_gain", "down_gain", "up_floor", "do
 _OUTCOME_SCHEMA = ", ".join(f"{name} DOUBLE" for name in _OUTCOME) + ", series STRING, block INT"
 
 
-def _steps(block: pa.Table, spreads: int) -> tuple[list[int], list[int], int]:
+def _steps(rows: pa.Table | pa.RecordBatch, spreads: int) -> tuple[np.ndarray, np.ndarray]:
     """What each reading adds to the two sums, and their limit: exact integers, in halves."""
-    spread = max(1, _first(block, "q3") - _first(block, "q1"))
-    departures = 2 * (block["value"].to_numpy().astype(object) - _first(block, "median"))
-    return (departures - spread).tolist(), (-departures - spread).tolist(), 2 * spreads * spread
-
-
-def _alarms_in_block(block: pa.Table, spreads: int) -> pa.Table:
-    block = block.sort_by("us")
-    rises, falls, limit = _steps(block, spreads)
-    up, down = int(_first(block, "up")), int(_first(block, "down"))
-    positions, directions, excesses = [], [], []
-    for position, (rise, fall) in enumerate(zip(rises, falls)):
-        up, down = max(0, up + rise), max(0, down + fall)
-        if up > limit or down > limit:
-            positions.append(position)
-            directions.append("up" if up > limit else "down")
-            excesses.append(max(up, down) / 2)
-            up = down = 0
-    alarms = block.select(["series", "us"]).take(pa.array(positions, pa.int64()))
-    alarms = alarms.append_column("direction", pa.array(directions, pa.string()))
-    return alarms.append_column("excess", pa.array(excesses, pa.float64()))
-
-
-def _first_alarms(totals: list[int], limit: int) -> tuple[list[int], list[int]]:
-    """For one sum, given the prefix ``totals`` of its steps: where it first alarms when started at
-    0 before each reading, and the readings at which the totals reach a new high."""
-    count = len(totals) - 1
-    first = [count] * (count + 1)
-    depths, highs = [], []
-    for start in reversed(range(count)):
-        while depths and depths[-1] >= -totals[start + 1]:
-            depths.pop()
-            highs.pop()
-        depths.append(-totals[start + 1])
-        highs.append(start)
-        beyond_limit = bisect_left(depths, -(totals[start] + limit))
-        first[start] = min(first[start + 1], highs[beyond_limit - 1] if beyond_limit else count)
-    return first, highs
+    numbers = np.array([rows[name].to_numpy() for name in ("value", "q1", "median", "q3")])
+    if np.abs(numbers.astype(float)).max() * len(rows) * (spreads + 2) > 2**59:
+        numbers = numbers.astype(object)
+    values, q1, median, q3 = numbers
+    spread, departures = np.maximum(q3 - q1, 1), 2 * (values - median)
+    return np.array([departures - spread, -departures - spread]), 2 * spreads * spread
+
+
+def _first_alarms(steps: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The prefix totals of both sums' steps, and where the first alarm comes if both start at 0
+    before each step; the number of steps if none does.
+
+    All starts search at once, leaping over ever shorter stretches whose highest total is too low.
+    """
+    count = len(limits)
+    totals = np.insert(steps, 0, 0, axis=1).cumsum(axis=1)
+    first = np.full(count + 1, count)
+    for side in totals:
+        highest = [side[1:]]
+        while (reach := 1 << len(highest) - 1) < count:
+            ahead = highest[-1].take(np.arange(reach, count + reach), mode="clip")
+            highest.append(np.maximum(highest[-1], ahead))
+        places, bounds = np.arange(count), side[:-1] + limits
+        for level in reversed(range(len(highest))):
+            places += (highest[level].take(places, mode="clip") <= bounds).astype(int) << level
+        first[:-1] = np.minimum(first[:-1], places)
+    return totals, np.minimum.accumulate(first[::-1])[::-1]
+
+
+def _alarms(batches: Iterator[pa.RecordBatch], spreads: int) -> Iterator[pa.RecordBatch]:
+    """The alarms of sorted blocks, all those of a batch at once."""
+    last_block = leaving = None
+    for batch in filter(len, batches):
+        keys = batch.select(["series", "block"])
+        changes = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in keys.columns))
+        heads = np.flatnonzero(np.append(True, changes))
+        steps, limits = _steps(batch, spreads)
+        entering = [list(map(int, batch[side].to_numpy()[heads])) for side in ("up", "down")]
+        entering = np.array(entering, steps.dtype)
+        if keys[:1] == last_block:
+            entering[:, 0] = leaving
+        # The sums that enter a block become one more step before its first reading.
+        rows = np.insert(np.arange(len(batch)), heads, heads)
+        totals, first = _first_alarms(np.insert(steps, heads, entering, axis=1), limits[rows])
+
+        starts = np.append(heads + np.arange(len(heads)), len(rows))
+        leap = np.minimum(first + 1, np.append(np.repeat(starts[1:], np.diff(starts)), len(rows)))
+        restarts = np.zeros(1, int)
+        while restarts[-1] < len(rows):
+            restarts, leap = np.append(restarts, leap[restarts]), leap[leap]
+        restarts = np.unique(restarts)
+
+        lowest = np.minimum.reduceat(totals, restarts[:-1], axis=1)
+        sums, ends = np.maximum(totals[:, restarts[1:]] - lowest, 0), rows[restarts[1:] - 1]
+        fired = sums.max(axis=0) > limits[ends]
+        last_block, leaving = keys[-1:], (sums[:, -1] * (not fired[-1])).tolist()
+        up, down = sums[:, fired]
+        alarms = batch.select(["series", "us"]).take(ends[fired])
+        alarms = alarms.append_column("direction", pc.if_else(up > down, "up", "down"))
+        yield alarms.append_column("excess", pa.array(np.maximum(up, down).astype(float) / 2))
 
 
 def _effect_on_sums(block: pa.Table, spreads: int) -> pa.Table:
@@ -164,29 +187,22 @@ def _effect_on_sums(block: pa.Table, spreads: int) -> pa.Table:
     An alarm wipes the past, so incoming sums matter only by bringing the first alarm forward, and
     they can bring it only to a reading at which one side's totals reach a new high.
     """
-    *steps, limit = _steps(block.sort_by("us"), spreads)
+    steps, limits = _steps(block.sort_by("us"), spreads)
+    totals, first = _first_alarms(steps, limits)
     count = len(block)
-    totals = [list(accumulate(side, initial=0)) for side in steps]
-    lowest_ahead = [list(accumulate(reversed(side), min))[::-1] for side in totals]
-    firsts, highs = zip(*(_first_alarms(side, limit) for side in totals))
-    first = list(map(min, *firsts))
-    last_restart = list(range(count + 1))
-    for start in reversed(range(count)):
-        if first[start] < count:
-            last_restart[start] = last_restart[first[start] + 1]
-
-    def leaving(start: int) -> list[int]:
-        return [side[-1] - low[last_restart[start]] for side, low in zip(totals, lowest_ahead)]
-
-    forgotten = [-np.inf, -np.inf]
-    gains = forgotten if first[0] < count else [side[-1] for side in totals]
-    outcomes = [[count, 0, -1, *gains, *leaving(0)]] + [
-        [high, side, limit - totals[side][high + 1], *forgotten, *leaving(high + 1)]
-        for side in (0, 1)
-        for high in highs[side]
-        if high < first[0] and totals[side][high + 1] > 0
-    ]
-    return _with_block_keys(pa.table(dict(zip(_OUTCOME, np.array(outcomes, float).T))), block)
+    last_restart = np.where(first < count, first + 1, np.arange(count + 1))
+    for _ in range(count.bit_length()):
+        last_restart = last_restart[last_restart]
+    lowest_ahead = np.minimum.accumulate(totals[:, ::-1], axis=1)[:, ::-1]
+    leaving = totals[:, -1:] - lowest_ahead[:, last_restart]
+
+    is_high = totals[:, 1:] > np.maximum.accumulate(totals, axis=1)[:, :-1]
+    sides, highs = np.nonzero(is_high[:, : first[0]])
+    forgotten = np.full((2, len(highs)), -np.inf)
+    early = [highs, sides, limits[0] - totals[sides, highs + 1], *forgotten, *leaving[:, highs + 1]]
+    gains = totals[:, -1] if first[0] == count else [-np.inf, -np.inf]
+    outcomes = np.column_stack([[count, 0, -1, *gains, *leaving[:, 0]], early]).astype(float)
+    return _with_block_keys(pa.table(dict(zip(_OUTCOME, outcomes))), block)
 
 
 def _chain_sums(outcomes: pd.DataFrame) -> pd.DataFrame:

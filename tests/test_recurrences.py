@@ -7,6 +7,7 @@ import pytest
 
 from gaugeline.analytics.recurrences import drift_alarms, smooth_exponentially
 from gaugeline.schemas import READING
+from gaugeline.session import using_settings
 from tests.support import assert_same_rows, at, frame
 
 
@@ -59,3 +60,11 @@ def test_drift_alarms(readings, any_blocks):
                 up = down = 0
     assert {row[0] for row in expected} == set(example_series()) - {"single"}
     assert_same_rows(drift_alarms(readings), expected)
+
+
+def test_drift_alarms_ignore_batch_borders_and_a_huge_offset(spark, readings, any_blocks):
+    readings = readings.where(f"value < {2**62}")
+    expected = drift_alarms(readings).toArrow()
+    shifted = readings.withColumn("value", readings.value + 2**62)
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(drift_alarms(shifted), expected)
