@@ -1,6 +1,7 @@
 """Statistics per calendar period. All are aggregates, so a busy series shrinks before a shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,23 +41,37 @@ def periods_at(grains: Sequence[str], ts: str) -> Column:
     return F.inline(F.array(*periods))
 
 
-def calendar_statistics(readings: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
+def calendar_statistics(
+    readings: DataFrame, grains: Sequence[str] = GRAINS, hourly: DataFrame | None = None
+) -> DataFrame:
     """The summary and mean of every series and period, at each of the grains.
 
-    Readings are summarised once, at the finest grain asked for; the others are merged from that.
+    Readings are summarised once; hours are merged from minutes, and all longer periods from hours.
+    ``hourly`` summaries of further readings, by ``hour_start``, count in every grain but the
+    minute.
     """
     if not grains or set(grains) - set(GRAINS):
         raise ValueError(f"choose one or more grains from {', '.join(GRAINS)}")
-    finest, *coarser = (grain for grain in GRAINS if grain in grains)
-    base = readings.groupBy("series", grain_start("ts", finest).alias("start")).agg(*summarize())
-    periods = base.selectExpr(
-        f"'{finest}' AS grain", "series", "start AS period_start", *SUMMARY_COLUMNS
-    )
-    if coarser:
-        parts = base.select("*", periods_at(coarser, "start"))
-        merged = parts.groupBy("grain", "series", "period_start").agg(*merge_summaries())
-        periods = periods.unionByName(merged)
-    return periods.select("*", summary_mean())
+
+    def per(grain: str, rows: DataFrame, ts: str, aggregates: list[Column]) -> DataFrame:
+        periods = rows.groupBy("series", grain_start(ts, grain).alias("period_start"))
+        return periods.agg(*aggregates).select(F.lit(grain).alias("grain"), "*")
+
+    levels = []
+    if "minute" in grains:
+        levels.append(per("minute", readings, "ts", summarize()))
+        hours = per("hour", levels[0], "period_start", merge_summaries())
+    else:
+        hours = per("hour", readings, "ts", summarize())
+    if hourly is not None:
+        more = hourly.selectExpr("'hour'", "series", "hour_start", *SUMMARY_COLUMNS)
+        hours = per("hour", hours.union(more), "period_start", merge_summaries())
+    if "hour" in grains:
+        levels.append(hours)
+    if longer := [grain for grain in GRAINS[2:] if grain in grains]:
+        parts = hours.select("series", *SUMMARY_COLUMNS, periods_at(longer, "period_start"))
+        levels.append(parts.groupBy("grain", "series", "period_start").agg(*merge_summaries()))
+    return reduce(DataFrame.union, levels).select("*", summary_mean())
 
 
 def daily_summaries(readings: DataFrame) -> DataFrame:

@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.analytics.rollups import calendar_statistics
+from gaugeline.analytics.rollups import calendar_statistics, periods_at
 from gaugeline.functions.summaries import SUMMARY_COLUMNS, merge_summaries, summarize
-from gaugeline.functions.time import GRAINS, HOUR, as_utc, period_start, utc_date
+from gaugeline.functions.time import GRAINS, HOUR, as_utc, period_start
 from gaugeline.jobs.publishing import parse_and_quarantine
 from gaugeline.operators.readings import latest_writes
 from gaugeline.operators.series_files import last_uploaded
 from gaugeline.schemas import SUMMARY
-from gaugeline.sources.archive import DATE_KEYS, Archive, lay_out
+from gaugeline.sources import files
+from gaugeline.sources.archive import DATE_KEYS, Archive, dated, lay_out
 from gaugeline.sources.scratch import materialize
 from gaugeline.sources.tables import Table, store
 
+_KEY = ["series", "ts"]
+_NOT_YET_COUNTED = "summarized_seq IS NULL OR seq > summarized_seq"
+
 
 def compact_write_log(writes: DataFrame, path: str) -> DataFrame:
     """Replace the archive at ``path`` with the latest write of each series and time.
@@ -30,75 +35,122 @@ def compact_write_log(writes: DataFrame, path: str) -> DataFrame:
 def backfill(archive: Archive, lines: DataFrame, quarantine: str) -> DataFrame:
     """Merge the lines of series files into the archive, where they replace what is stored.
 
-    Returns the ``outcome`` of each uploaded reading: 'inserted', 'updated' or 'confirmed'. Only the
-    uploaded dates are read and only changes are written, in one step. A change takes the ``seq``
-    after the one that it replaces, so a redelivery of the old message can't undo it.
+    Returns the ``outcome`` of each uploaded reading: 'inserted', 'updated' or 'confirmed', or
+    'set_aside' if retention has already summarised its key. Only the uploaded dates are read and
+    only changes are written. A change takes the ``seq`` after the one that it replaces, so a
+    redelivery of the old message can't undo it.
     """
     uploaded = materialize(last_uploaded(parse_and_quarantine(lines, quarantine)))
-    dates = uploaded.select(utc_date("ts")).distinct().collect()
-    stored = archive.read_dates(row[0] for row in dates)
-    stored = stored.selectExpr("series", "ts", "value AS stored", "seq + 1 AS seq")
-    outcome = """CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = value THEN 'confirmed'
-                      ELSE 'updated' END AS outcome"""
-    compared = uploaded.join(stored, ["series", "ts"], "left").fillna({"seq": 0})
-    outcomes = materialize(compared.selectExpr("series", "ts", "value", "seq", outcome))
-    archive.upsert(outcomes.where("outcome != 'confirmed'"))
+    stored = archive.read_dates_of(uploaded).selectExpr(*_KEY, "value AS stored", "seq + 1 AS seq")
+    closed = archive.summarized.read_matching(dated(uploaded)).selectExpr(*_KEY, "true AS closed")
+    outcome = """CASE WHEN closed THEN 'set_aside' WHEN stored IS NULL THEN 'inserted'
+                      WHEN stored = value THEN 'confirmed' ELSE 'updated' END AS outcome"""
+    compared = uploaded.join(stored, _KEY, "left").join(closed, _KEY, "left").fillna({"seq": 0})
+    outcomes = materialize(compared.selectExpr(*_KEY, "value", "seq", outcome))
+    _set_aside(archive, outcomes.where("outcome = 'set_aside'"))
+    archive.upsert(outcomes.where("outcome IN ('inserted', 'updated')"))
     return outcomes.drop("seq")
 
 
-def write_statistics(readings: DataFrame, path: str, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Replace the table at ``path`` with the readings' statistics, partitioned by grain."""
-    periods = calendar_statistics(readings, grains)
+def _set_aside(archive: Archive, readings: DataFrame) -> None:
+    if not readings.isEmpty():
+        archive.set_aside.append(readings)
+
+
+def write_statistics(
+    readings: DataFrame, path: str, grains: Sequence[str] = GRAINS, hourly: DataFrame | None = None
+) -> DataFrame:
+    """Replace the table at ``path`` with statistics of the readings and ``hourly`` summaries."""
+    return _store_by_grain(calendar_statistics(readings, grains, hourly), path)
+
+
+def _store_by_grain(periods: DataFrame, path: str) -> DataFrame:
     return store(periods.sortWithinPartitions("grain", "series", "period_start"), path, ["grain"])
 
 
 class Retention:
     """An archive together with the hourly summaries that have replaced its old readings.
 
-    A summary records the last ``ts`` and ``seq`` that it took in. That tells at any moment, also
-    after a stop, which readings it stands for and which arrived later and are still to be added.
-    A backfill can't be told from what a summary already holds, so it adds nothing to one.
+    A run takes three steps, each one write: it enters the keys of the old readings in the archive's
+    ledger, summarises the readings of that entry under the same write number, and only then drops
+    them. After a stop at any point, the ledger up to the summaries' last number thus tells exactly
+    which readings they stand for. A later write to such a key is kept in the archive's
+    ``set_aside`` table. Any other late reading joins its hour's summary at the next run.
     """
 
-    def __init__(self, archive: Archive, summaries_path: str):
-        reach = "last_ts TIMESTAMP, last_seq BIGINT"
-        schema = f"series STRING, hour_start TIMESTAMP, {SUMMARY}, {reach}"
+    def __init__(self, archive: Archive, summaries_path: str | None = None):
+        """The summaries lie in the archive's own folder unless they are given another."""
         self.archive = archive
-        self.hourly = Table(archive.table.spark, summaries_path, schema, merge=self._merge)
+        self.hourly = Table(
+            archive.table.spark,
+            summaries_path or f"{archive.table.path}/hourly",
+            f"series STRING, hour_start TIMESTAMP, {SUMMARY}",
+            merge=lambda parts: parts.groupBy("series", "hour_start").agg(*merge_summaries()),
+        )
+        self._pin_summaries(summaries_path)
 
     def apply(self, cutoff: datetime) -> None:
         """Replace the readings before ``cutoff`` by summaries, storing those first."""
+
+        def thin_out(readings: DataFrame) -> DataFrame:
+            marked = materialize(self._with_summarized_seq(readings).where(_NOT_YET_COUNTED))
+            _set_aside(self.archive, marked.where("summarized_seq IS NOT NULL"))
+            return marked.where("summarized_seq IS NULL")
+
         self.summarize(cutoff)
-        self.archive.rewrite_through(as_utc(cutoff).date(), self._unsummarized)
+        self.archive.rewrite_through(as_utc(cutoff).date(), thin_out)
 
     def summarize(self, cutoff: datetime) -> None:
         """Add the readings before ``cutoff`` to the summaries, unless they are in them already."""
-        old = self._unsummarized(self.archive.read_between(None, cutoff))
-        hours = old.groupBy("series", period_start("ts", HOUR).alias("hour_start"))
-        reach = [F.max("ts").alias("last_ts"), F.max("seq").alias("last_seq")]
-        self.hourly.append(hours.agg(*summarize(), *reach))
+        files.make_folder(self.hourly.spark, f"{self.archive.summarized.path}/{self._pin}")
+        self._summarize_last_entry()
+        self.archive.summarized.append(self._unsummarized(self.archive.read_between(None, cutoff)))
+        self._summarize_last_entry()
+
+    def read_raw(self) -> DataFrame:
+        """The readings that no summary stands for."""
+        last_hour = f"coalesce(unix_seconds(max(hour_start)) + {HOUR}, 0)"
+        horizon = datetime.fromtimestamp(self.hourly.read().selectExpr(last_hour).first()[0], UTC)
+        stragglers = self._unsummarized(self.archive.read_between(None, horizon))
+        return self.archive.read_between(horizon, None).union(stragglers)
 
     def read_tiers(self) -> DataFrame:
         """The 'hourly' summaries and the 'raw' readings, these as summaries of one value."""
-        hourly = self.hourly.read()
-        [end] = hourly.selectExpr(f"coalesce(unix_seconds(max(hour_start)) + {HOUR}, 0)").first()
-        horizon = datetime.fromtimestamp(end, UTC)
-        stragglers = self._unsummarized(self.archive.read_between(None, horizon))
-        raw = self.archive.read_between(horizon, None).union(stragglers)
-        raw = raw.selectExpr("'raw'", "series", "ts", "value", "value", "value", "1L")
-        tier = hourly.selectExpr("'hourly' AS tier", "series", "hour_start AS ts", *SUMMARY_COLUMNS)
-        return tier.union(raw)
+        raw = self.read_raw().selectExpr("'raw'", "series", "ts", "value", "value", "value", "1L")
+        hourly = ("'hourly' AS tier", "series", "hour_start AS ts", *SUMMARY_COLUMNS)
+        return self.hourly.read().selectExpr(*hourly).union(raw)
+
+    def write_account(self, path: str, grains: Sequence[str] = GRAINS[2:]) -> DataFrame:
+        """Store statistics of both tiers, with how many readings are summarised or set aside."""
+        held = self.read_tiers().selectExpr("*", "if(tier = 'hourly', n, 0) AS summarised")
+        refused = self.archive.set_aside.read().selectExpr(*_KEY, "true AS refused")
+        parts = held.unionByName(refused, allowMissingColumns=True)
+        parts = parts.select("*", periods_at(grains, "ts"))
+        periods = parts.groupBy("grain", "series", "period_start")
+        counts = F.sum("summarised").alias("summarised"), F.count("refused").alias("set_aside")
+        return _store_by_grain(periods.agg(*merge_summaries(), *counts), path)
+
+    def _pin_summaries(self, summaries_path: str | None) -> None:
+        """A ledger describes one table of summaries; with any other, readings would be missed."""
+        spark = self.hourly.spark
+        place = files.qualified(spark, summaries_path) if summaries_path else ""
+        self._pin = f"summaries-{sha256(place.encode()).hexdigest()[:16]}"
+        pins = set(files.find(spark, self.archive.summarized.path, "summaries-*"))
+        if pins and self._pin not in pins and not self.hourly.last_write():
+            raise ValueError(f"the summaries of this archive are not at {self.hourly.path}")
+
+    def _summarize_last_entry(self) -> None:
+        entry = self.archive.summarized.last_write()
+        if entry and entry.number >= self.hourly.next_number():
+            keys = self.archive.summarized.read_last()
+            readings = self.archive.read_dates_of(keys).join(keys, _KEY, "semi")
+            hours = readings.groupBy("series", period_start("ts", HOUR).alias("hour_start"))
+            self.hourly.append(hours.agg(*summarize()), entry.number)
+
+    def _with_summarized_seq(self, readings: DataFrame) -> DataFrame:
+        ledger = self.archive.summarized.read_matching(readings, before=self.hourly.next_number())
+        return readings.join(ledger.selectExpr(*_KEY, "seq AS summarized_seq"), _KEY, "left")
 
     def _unsummarized(self, readings: DataFrame) -> DataFrame:
-        reach = self.hourly.read().select("series", "hour_start", "last_ts", "last_seq")
-        return (
-            readings.withColumn("hour_start", period_start("ts", HOUR))
-            .join(reach, ["series", "hour_start"], "left")
-            .where("last_seq IS NULL OR seq > last_seq OR ts > last_ts")
-            .select(readings.columns)
-        )
-
-    @staticmethod
-    def _merge(summaries: DataFrame) -> DataFrame:
-        reach = [F.max("last_ts").alias("last_ts"), F.max("last_seq").alias("last_seq")]
-        return summaries.groupBy("series", "hour_start").agg(*merge_summaries(), *reach)
+        marked = self._with_summarized_seq(readings)
+        return marked.where("summarized_seq IS NULL").select(readings.columns)

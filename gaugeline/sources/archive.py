@@ -1,6 +1,5 @@
 """The archive: every reading, keyed by series and time and filed by date."""
 
-from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,12 @@ SCHEMA = (
     "series STRING, year INT, month INT, day INT, hour INT, minute INT, ts TIMESTAMP, "
     "value BIGINT, seq BIGINT"
 )
+_DATED = "series STRING, ts TIMESTAMP, year INT, month INT, day INT"
 
-_FILED_ON = "make_date(year, month, day)"
+
+def dated(rows: DataFrame) -> DataFrame:
+    """Add the calendar keys of ``ts``."""
+    return rows.withColumns(calendar_keys("ts"))
 
 
 def lay_out(readings: DataFrame) -> DataFrame:
@@ -27,16 +30,28 @@ def lay_out(readings: DataFrame) -> DataFrame:
     the rest. Ranges also cut through a busy series, which keeps the writing tasks even.
     """
     order = [*DATE_KEYS, "series", "ts"]
-    keyed = readings.withColumns(calendar_keys("ts"))
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return dated(readings).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 class Archive:
-    """Readings in date partitions. Of two with one series and time, the higher ``seq`` wins."""
+    """Readings in date partitions. Of two with one series and time, the higher ``seq`` wins.
+
+    Attributes:
+        table: The readings.
+        summarized: The key and ``seq`` of each reading that retention has put into a summary.
+        set_aside: Values that came for such a key afterwards. A summary can't take them in.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         latest = newest_by([*DATE_KEYS, "hour", "minute", "series", "ts"], "seq")
         self.table = PartitionedTable(spark, path, SCHEMA, DATE_KEYS, latest, lay_out)
+        self.summarized, self.set_aside = (
+            PartitionedTable(spark, f"{self.table.path}/{name}", schema, DATE_KEYS, merge, lay_out)
+            for name, schema, merge in (
+                ("summarized", f"{_DATED}, seq BIGINT", None),
+                ("set_aside", f"{_DATED}, value BIGINT", DataFrame.distinct),
+            )
+        )
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "Archive":
@@ -52,18 +67,16 @@ class Archive:
         """One row per series and time. Filters on the key columns reach the files."""
         return self.table.read()
 
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        """The readings of the given UTC dates, opening only their folders."""
-        return self.read().where(F.expr(_FILED_ON).isin(list(dates)))
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The readings of the UTC dates on which ``rows`` have a ``ts``, listing no others."""
+        return self.table.read_matching(dated(rows))
 
     def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The readings from ``start`` to before ``end``, opening only those dates' folders."""
-        readings, filed_on, ts = self.read(), F.expr(_FILED_ON), F.col("ts")
-        if start:
-            readings = readings.where((filed_on >= as_utc(start).date()) & (ts >= instant(start)))
-        if end:
-            readings = readings.where((filed_on <= as_utc(end).date()) & (ts < instant(end)))
-        return readings
+        """The readings from ``start`` to before ``end``, listing only those dates' folders."""
+        first, last = _date_keys(start or date.min), _date_keys(end or date.max)
+        readings = self.table.read(only=lambda keys: first <= keys <= last)
+        readings = readings.where(F.col("ts") >= instant(start)) if start else readings
+        return readings.where(F.col("ts") < instant(end)) if end else readings
 
     def read_range(self, series: str, start: datetime, end: datetime) -> DataFrame:
         """One series from ``start`` to before ``end``: the read that the layout is made for."""
@@ -75,9 +88,8 @@ class Archive:
 
     def rewrite_through(self, last_date: date, transform: Transform) -> None:
         """Replace the readings of all dates through ``last_date`` by a ``transform`` of them."""
+        self.table.rewrite(lambda keys: keys <= _date_keys(last_date), transform)
 
-        def is_due(partition: str, _) -> bool:
-            numbers = tuple(int(key.split("=")[1]) for key in partition.split("/"))
-            return numbers <= (last_date.year, last_date.month, last_date.day)
 
-        self.table.rewrite(is_due, transform)
+def _date_keys(moment: date | datetime) -> tuple[int, ...]:
+    return as_utc(moment).timetuple()[:3]

@@ -3,12 +3,21 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or a folder, by its qualified path."""
+
+    path: str
+    is_folder: bool
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -45,6 +54,28 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def status(spark: SparkSession, path: str) -> Entry:
+    """What is at ``path``."""
+    file_system, location = _locate(spark, path)
+    return _entry(file_system.getFileStatus(location))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all the files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """All that a folder holds, whatever its name."""
+    file_system, location = _locate(spark, folder)
+    return list(map(_entry, file_system.listStatus(location)))
+
+
+def _entry(found) -> Entry:
+    return Entry(found.getPath().toString(), found.isDirectory())
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The relative paths below a folder that match a glob pattern, in descending order.
 
@@ -52,8 +83,8 @@ def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """
     file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    for status in reversed(file_system.globStatus(location) or []):
-        yield "/".join(status.getPath().toString().split("/")[-depth:])
+    for found in reversed(file_system.globStatus(location) or []):
+        yield "/".join(found.getPath().toString().split("/")[-depth:])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -69,16 +100,26 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def add_text_file(spark: SparkSession, folder: str, text: str) -> None:
-    """Add a small file to a folder so that a stream reading it sees all of the text or none."""
-    name = f"{unique_token()}.txt"
-    file_system, hidden = _locate(spark, f"{folder}/_{name}")
-    output = file_system.create(hidden, False)
-    try:
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as output:
         output.write(text.encode())
-    finally:
-        output.close()
+
+
+def add_text_file(spark: SparkSession, folder: str, text: str, prefix: str = "") -> str:
+    """Add a small file to a folder so that a stream sees all of it or none, and return its path."""
+    name = f"{prefix}{unique_token()}.txt"
+    write_text(spark, f"{folder}/_{name}", text)
     rename(spark, f"{folder}/_{name}", f"{folder}/{name}")
+    return f"{folder}/{name}"
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

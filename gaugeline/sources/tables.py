@@ -4,10 +4,14 @@ A write counts once Spark has put its ``_SUCCESS`` marker in place, and none tou
 another. A job that stops midway therefore leaves the table as it was, readers are never disturbed,
 and a micro-batch that is played again can tell that its rows are already stored. One job at a time
 may append to a table; one compaction may run beside it.
+
+A compaction lists the folders that make up the table as of then, so a read looks at no write before
+the last one.
 """
 
+import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, takewhile
 from typing import NamedTuple
 
@@ -18,12 +22,17 @@ from pyspark.sql.types import StructType
 from gaugeline.sources import files
 
 Transform = Callable[[DataFrame], DataFrame]
+# Picks partitions by the values of their integer keys.
+Choice = Callable[[tuple[int, ...]], bool]
+# The folders of each partition, such as ``year=2025/month=1/day=7``, or of "" where there are none.
+Folders = dict[str, list[str]]
 
 _WRITE_NAME = re.compile(r"write=(\d+)\.(\d+)-(append|replace|compact)-\w+")
+_LISTING = "_folders.json"
 
 
 class Write(NamedTuple):
-    """One write: it appends rows, replaces the table, or compacts the partitions that it holds.
+    """One write: it appends rows, replaces the table, or compacts some of its folders.
 
     A compaction takes the ``number`` of the last write that it read, and the next ``revision``.
     """
@@ -40,49 +49,62 @@ def _attempts(spark: SparkSession, path: str) -> Iterator[Write]:
     return (Write(int(name[1]), int(name[2]), name[3], f"{path}/{name[0]}") for name in names)
 
 
+def _has_listing(spark: SparkSession, write: Write) -> bool:
+    return write.kind == "compact" and files.exists(spark, f"{write.path}/{_LISTING}")
+
+
 def _in_force(spark: SparkSession, path: str, before: int | None = None) -> Iterator[Write]:
-    """The finished writes back to the last replacement, newest first and checked only on demand."""
+    """The finished writes back to one that covers all before it, newest first and on demand."""
     for write in _attempts(spark, path):
         is_early_enough = before is None or write.number < before
         if is_early_enough and files.exists(spark, f"{write.path}/_SUCCESS"):
             yield write
-            if write.kind == "replace":
+            if write.kind == "replace" or _has_listing(spark, write):
                 return
 
 
 def current_writes(spark: SparkSession, path: str, before: int | None = None) -> list[Write]:
-    """The writes that make up a table, now or before write number ``before``, oldest first."""
+    """The writes that define a table, now or before write number ``before``, oldest first."""
     return sorted(_in_force(spark, path, before))
 
 
-def _partitions_of(spark: SparkSession, write: Write) -> list[str]:
-    """A write's innermost partition folders, such as ``year=2025/month=1/day=7``."""
+def _partitions_of(spark: SparkSession, write: Write, depth: int | None = None) -> list[str]:
+    """A write's partition folders, ``depth`` levels down or, if that is unknown, the innermost."""
+    if depth is not None:
+        return list(files.find(spark, write.path, "/".join(["*=*"] * depth))) if depth else [""]
     found, pattern = [], "*=*"
     while deeper := list(files.find(spark, write.path, pattern)):
         found, pattern = deeper, f"{pattern}/*=*"
-    return found
+    return found or [""] * any(files.find(spark, write.path, "part-*"))
 
 
-def _folders_by_partition(spark: SparkSession, writes: Sequence[Write]) -> dict[str, list[str]]:
-    """For each partition, its folders from its last compaction on."""
-    folders: dict[str, list[str]] = {}
+def _folders(spark: SparkSession, writes: Sequence[Write], depth: int | None = None) -> Folders:
+    folders: Folders = {}
     for write in writes:
-        for partition in _partitions_of(spark, write):
+        if _has_listing(spark, write):
+            table = write.path.rpartition("/")[0]
+            listed = json.loads(files.read_text(spark, f"{write.path}/{_LISTING}"))
+            folders = {name: [f"{table}/{each}" for each in own] for name, own in listed.items()}
+            continue
+        for partition in _partitions_of(spark, write, depth):
             if write.kind == "compact":
                 folders.pop(partition, None)
-            folders.setdefault(partition, []).append(f"{write.path}/{partition}")
+            folders.setdefault(partition, []).append(f"{write.path}/{partition}".rstrip("/"))
     return folders
 
 
-def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+def superseded_folders(spark: SparkSession, path: str, whole_writes: bool = False) -> list[str]:
     """Folders of a table that are no longer read and that its owner may delete, oldest first."""
     writes = current_writes(spark, path)
-    unread = sorted(write.path for write in _attempts(spark, path) if writes and write < writes[0])
-    if any(write.kind == "compact" for write in writes):
-        in_use = set(chain(*_folders_by_partition(spark, writes).values()))
-        for write in writes[:-1]:
-            folders = {f"{write.path}/{partition}" for partition in _partitions_of(spark, write)}
-            unread += sorted(folders - in_use) if folders & in_use else [write.path]
+    in_use = set(chain(*_folders(spark, writes[:1]).values()))
+    partly_read = {_WRITE_NAME.match(folder, len(path) + 1)[0] for folder in in_use}
+    unread = []
+    for write in sorted(write for write in _attempts(spark, path) if writes and write < writes[0]):
+        if write.path.rpartition("/")[2] not in partly_read:
+            unread.append(write.path)
+        elif not whole_writes and write.path not in in_use:
+            folders = (f"{write.path}/{partition}" for partition in _partitions_of(spark, write))
+            unread += sorted(set(folders) - in_use)
     return unread
 
 
@@ -122,10 +144,12 @@ class Table:
         self._lay_out = lay_out
         self._file_format = file_format
         self._own_folders: set[str] = set()
+        self._unread_before: set[str] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or before write number ``before``. Later writes don't show."""
-        return self._merged([write.path for write in current_writes(self.spark, self.path, before)])
+        folders = _folders(self.spark, current_writes(self.spark, self.path, before), depth=0)
+        return self._merged(list(chain(*folders.values())))
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the newest write alone."""
@@ -136,6 +160,11 @@ class Table:
         """The newest finished write, if there is any."""
         return next(_in_force(self.spark, self.path, before), None)
 
+    def next_number(self) -> int:
+        """The number after that of the newest finished write."""
+        last = self.last_write()
+        return last.number + 1 if last else 0
+
     def appends_since_compaction(self) -> int:
         """How many appends have piled up."""
         writes = _in_force(self.spark, self.path)
@@ -152,18 +181,65 @@ class Table:
     def compact(self) -> None:
         """Rewrite the table as one write. Rows that are appended meanwhile stay."""
         writes = current_writes(self.spark, self.path)
-        if len(writes) > 1:
-            rows = self._merged([write.path for write in writes])
-            last = writes[-1]
-            self._write(rows, self._new_folder(last.number, last.revision + 1, "replace"))
+        folders = _folders(self.spark, writes, depth=0)
+        self._compact(writes, folders, {name: own for name, own in folders.items() if len(own) > 1})
+
+    def tidy(self, appends: int) -> None:
+        """Compact once ``appends`` have piled up, as a job that appends for ever must.
+
+        Writes of this very object that the previous such call left unread are then removed.
+        """
+        if self.appends_since_compaction() >= appends:
+            self._fold(appends)
+            unread = self._own_superseded()
+            self._remove(unread & self._unread_before)
+            self._unread_before = unread
 
     def discard_own_superseded(self, keep: int) -> None:
         """Remove superseded writes that this very object made, but for the newest ``keep``."""
         if len(self._own_folders) > keep:
-            own = sorted(self._own_folders.intersection(superseded_folders(self.spark, self.path)))
-            for folder in own[: max(0, len(own) - keep)]:
-                files.remove_own_folder(self.spark, folder)
-                self._own_folders.remove(folder)
+            own = sorted(self._own_superseded())
+            self._remove(own[: max(0, len(own) - keep)])
+
+    def _own_superseded(self) -> set[str]:
+        return self._own_folders & set(superseded_folders(self.spark, self.path, whole_writes=True))
+
+    def _remove(self, own_folders: Iterable[str]) -> None:
+        for folder in own_folders:
+            files.remove_own_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+
+    def _fold(self, appends: int) -> None:
+        """Rows that never merge need no rewrite of history: only the new appends are gathered."""
+        if self._merge:
+            self.compact()
+        else:
+            writes = current_writes(self.spark, self.path)
+            recent = [write.path for write in writes if write.kind == "append"]
+            self._compact(writes, _folders(self.spark, writes, depth=0), {"": recent})
+
+    def _compact(
+        self,
+        writes: Sequence[Write],
+        folders: Folders,
+        chosen: Folders,
+        transform: Transform = lambda rows: rows,
+    ) -> None:
+        """Replace the ``chosen`` ones of the table's ``folders`` by a ``transform`` of them."""
+        if not chosen:
+            return
+        target = self._new_folder(writes[-1].number, writes[-1].revision + 1, "compact")
+        replaced = set(chain(*chosen.values()))
+        listing = {}
+        for name, own in folders.items():
+            kept = [folder for folder in own if folder not in replaced]
+            if name in chosen:
+                kept.append(f"{target}/{name}".rstrip("/"))
+                # Spark makes no folder for a partition that loses all its rows.
+                files.make_folder(self.spark, kept[-1])
+            listing[name] = [folder.removeprefix(f"{self.path}/") for folder in kept]
+        files.write_text(self.spark, f"{target}/{_LISTING}", json.dumps(listing))
+        self._write(transform(self._merged(sorted(replaced))), target)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -179,14 +255,13 @@ class Table:
         return rows
 
     def _write_next(self, rows: DataFrame, kind: str, number: int | None) -> None:
-        last = self.last_write()
-        first_free = last.number + 1 if last else 0
+        first_free = self.next_number()
         number = first_free if number is None else number
         if number >= first_free:
             self._write(rows, self._new_folder(number, 0, kind))
-        elif number < last.number:
+        elif number < first_free - 1:
             # Only the last micro-batch is ever played again, so this one's checkpoint was lost.
-            raise ValueError(f"write {number} comes after write {last.number} of {self.path}")
+            raise ValueError(f"write {number} comes after write {first_free - 1} of {self.path}")
 
     def _new_folder(self, number: int, revision: int, kind: str) -> str:
         return f"{self.path}/write={number:010d}.{revision:04d}-{kind}-{files.unique_token()}"
@@ -200,37 +275,55 @@ class Table:
 
 
 class PartitionedTable(Table):
-    """A large table with a ``merge``, in which the rows of one key share a partition.
+    """A large table in partitions with integer keys, where rows that merge share a partition.
 
-    It is merged and compacted partition by partition, so both cost what has changed rather than
-    what is stored.
+    It is read, merged and compacted partition by partition, so each costs what is asked for or has
+    changed rather than what is stored.
     """
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows. Only the partitions that several writes touch are shuffled."""
-        writes = current_writes(self.spark, self.path, before)
-        if len(writes) < 2:
-            return self._load([write.path for write in writes])
-        partitions = _folders_by_partition(self.spark, writes).values()
-        settled = [folders[0] for folders in partitions if len(folders) == 1]
-        unsettled = list(chain(*(folders for folders in partitions if len(folders) > 1)))
+    def read(self, before: int | None = None, only: Choice = lambda _: True) -> DataFrame:
+        """The rows of all partitions, or ``only`` of some. Those in one folder are not shuffled."""
+        folders = self._partitions(current_writes(self.spark, self.path, before))
+        wanted = [own for name, own in folders.items() if only(_keys_of(name))]
+        settled = [own[0] for own in wanted if len(own) == 1]
+        unsettled = list(chain(*(own for own in wanted if len(own) > 1)))
         return self._load(settled).union(self._merged(unsettled))
 
-    def compact(self) -> None:
-        """Rewrite the partitions that several writes touch."""
-        self.rewrite(lambda _, folders: len(folders) > 1, lambda rows: rows)
+    def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The partitions that some of ``rows`` belong in. Only the table's own are collected."""
+        folders = self._partitions(current_writes(self.spark, self.path, before))
+        if not folders:
+            return self._load([])
+        keys = list(self._partition_by)
+        own = self.spark.createDataFrame([_keys_of(name) for name in folders], keys)
+        matching = set(map(tuple, own.join(rows.select(keys).distinct(), keys, "semi").collect()))
+        return self.read(before, only=matching.__contains__)
+
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite the partitions that lie in ``min_folders`` folders or more."""
+        writes = current_writes(self.spark, self.path)
+        folders = self._partitions(writes)
+        scattered = {name: own for name, own in folders.items() if len(own) >= min_folders}
+        self._compact(writes, folders, scattered)
 
-    def rewrite(self, is_chosen: Callable[[str, list[str]], bool], transform: Transform) -> None:
-        """Replace the partitions chosen by name and folders with a ``transform`` of their rows."""
+    def rewrite(self, only: Choice, transform: Transform) -> None:
+        """Replace some partitions with a ``transform`` of their rows."""
         writes = current_writes(self.spark, self.path)
-        partitions = _folders_by_partition(self.spark, writes)
-        chosen = {name: folders for name, folders in partitions.items() if is_chosen(name, folders)}
-        if chosen:
-            target = self._new_folder(writes[-1].number, writes[-1].revision + 1, "compact")
-            # A partition that loses all its rows still needs a folder, to supersede the old ones.
-            for name in chosen:
-                files.make_folder(self.spark, f"{target}/{name}")
-            self._write(transform(self._merged(list(chain(*chosen.values())))), target)
+        folders = self._partitions(writes)
+        chosen = {name: own for name, own in folders.items() if only(_keys_of(name))}
+        self._compact(writes, folders, chosen, transform)
+
+    def _fold(self, appends: int) -> None:
+        """Only the most scattered partitions are rewritten, not one that a stray row touched."""
+        folders = self._partitions(current_writes(self.spark, self.path))
+        self.compact(min(appends, max(map(len, folders.values()), default=0)))
+
+    def _partitions(self, writes: Sequence[Write]) -> Folders:
+        return _folders(self.spark, writes, len(self._partition_by))
+
+
+def _keys_of(partition: str) -> tuple[int, ...]:
+    return tuple(int(key.partition("=")[2]) for key in partition.split("/"))
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -247,6 +340,6 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     writes = current_writes(spark, path)
     if not writes:
         raise FileNotFoundError(f"no finished write in table: {path}")
-    partitioned = list(chain(*_folders_by_partition(spark, writes).values()))
-    folders = map(files.escape_glob, partitioned or [write.path for write in writes])
-    return spark.read.option("basePath", path).parquet(*folders).drop("write")
+    folders = list(chain(*_folders(spark, writes).values())) or [writes[-1].path]
+    reader = spark.read.option("basePath", path)
+    return reader.parquet(*map(files.escape_glob, folders)).drop("write")

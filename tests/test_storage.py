@@ -10,7 +10,14 @@ from gaugeline.jobs.maintenance import Retention, backfill, compact_write_log, w
 from gaugeline.operators.series_files import name_series
 from gaugeline.schemas import TABLES
 from gaugeline.sources.archive import Archive
-from gaugeline.sources.tables import Table, newest_by, read_stored, superseded_folders
+from gaugeline.sources.tables import (
+    PartitionedTable,
+    Table,
+    current_writes,
+    newest_by,
+    read_stored,
+    superseded_folders,
+)
 from tests.support import assert_same_rows, at, frame, rows_of
 
 
@@ -145,3 +152,58 @@ def test_retention_loses_and_doubles_nothing_across_stops(spark, archive, tmp_pa
         retention.read_tiers(),
         [("hourly", "a", at(), 8, 1, 11, 3), ("raw", "a", at(9000), 4, 4, 4, 1)],
     )
+
+
+def test_retention_counts_each_key_once_and_keeps_what_it_cannot_apply(spark, archive, tmp_path):
+    retention = Retention(archive)
+    archive.upsert(writes(spark, *((seq, "a", at(60 * seq), 10) for seq in (1, 2, 3))))
+    retention.apply(at(hours=2))
+    archive.upsert(writes(spark, (7, "a", at(60), 10), (8, "a", at(120), 99)))
+    uploads = [("x/a.data", 1, "1735689601 5"), ("x/a.data", 2, "1735689780 77")]
+    lines = name_series(frame(spark, uploads, TABLES["series_file_lines"]))
+    for expected in (["inserted", "set_aside"], ["confirmed", "set_aside"]):
+        outcomes = backfill(archive, lines, str(tmp_path / "refused"))
+        assert_same_rows(outcomes.select("outcome"), zip(expected))
+    for _ in range(2):
+        retention.apply(at(hours=2))
+        assert_same_rows(retention.read_tiers(), [("hourly", "a", at(), 10, 5, 35, 4)])
+    refused = [(at(60), 10), (at(120), 99), (at(180), 77)]
+    assert_same_rows(archive.set_aside.read().select("ts", "value"), refused)
+    assert archive.read().isEmpty()
+    with pytest.raises(ValueError, match="summaries of this archive are not at"):
+        Retention(archive, str(tmp_path / "elsewhere"))
+
+
+def test_retention_resumes_between_its_ledger_and_its_summaries(spark, archive):
+    archive.upsert(writes(spark, (1, "a", at(60), 1), (2, "a", at(120), 2)))
+    archive.summarized.append(archive.read())
+    archive.upsert(writes(spark, (3, "a", at(30), 4)))
+    retention = Retention(archive)
+    assert retention.read_tiers().agg(F.sum("sum_value")).first()[0] == 7
+    retention.apply(at(hours=1))
+    assert_same_rows(retention.read_tiers(), [("hourly", "a", at(), 4, 1, 7, 3)])
+
+
+def test_a_tidied_log_never_rewrites_its_history(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id BIGINT")
+    for number in range(13):
+        table.append(spark.range(number, number + 1, numPartitions=1), number)
+        table.tidy(appends=3)
+    assert_same_rows(table.read(), zip(range(13)))
+    assert_same_rows(read_stored(spark, table.path), zip(range(13)))
+    assert [spark.read.parquet(str(each)).count() for each in tmp_path.glob("*compact*")] == [3] * 4
+    assert len(current_writes(spark, table.path)) == 2 and len(list(tmp_path.glob("*append*"))) == 4
+
+
+def test_a_tidied_table_rewrites_only_the_partition_that_is_being_filled(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id BIGINT, day BIGINT", ["day"])
+    sizes = []
+    for number in range(20):
+        rows = spark.range(number, number + 1, numPartitions=1).selectExpr("*", "sign(id) AS day")
+        table.append(rows.withColumn("day", F.col("day").cast("long")), number)
+        table.tidy(appends=4)
+        read = {Path(file).parent for file in table.read().inputFiles()}
+        sizes.append((len(read), len(list(tmp_path.iterdir()))))
+    assert sizes[8:12] == sizes[16:]
+    assert not any(tmp_path.glob("*compact*/day=0"))
+    assert_same_rows(table.read().select("id"), zip(range(20)))
