@@ -1,23 +1,35 @@
 """Text on disk: rule files, and series files with one ``timestamp value`` line per reading."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeline.operators.salting import salted_join
 from gaugeline.operators.series_files import SUFFIX, name_series
-from gaugeline.sources import files
+from gaugeline.operators.spread import spread
+from gaugeline.sources import files, task_files
 from gaugeline.sources.tables import Table, current_writes
 
-# A series file that Spark wrote is a folder of parts, with special characters escaped as %XX.
-_PART_OF_SERIES_FOLDER = r"(?s)/series=([^/]*)\.data/[^/]+\z"
+_LINES = "file_path STRING, line_no BIGINT, line STRING"
+_LINES_PER_BATCH = 10_000
+
+# A series file that Spark wrote is a folder of parts, with special characters escaped as %XX. A
+# name that might exceed a folder's 255 bytes that way is filed by its digest and kept in a table.
+_DIGEST_SUFFIX = ".sha256"
+_SERIES_FOLDER = r"(?s)/series=([^/]*)/[^/]+\z"
+_LONGEST_ESCAPED_NAME = 240
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str, names: str = "*") -> DataFrame:
     """Read files and folders as ``file_path, line_no, line``, numbering each file from 1.
 
     Large files are still read in parallel: lines are numbered within their split and then shifted
     by the length of the splits before it.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
     lines = reader.text([files.escape_glob(path) for path in paths]).selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
         "_metadata.file_block_start AS split",
@@ -35,10 +47,50 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+def read_lines_of_any_name(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
+    """Like :func:`read_lines`, for every file at or below ``path`` whose name ends in ``suffix``.
+
+    Spark's text source skips names that start with ``_`` or ``.`` and fails on a colon, so each
+    such file is streamed by a task instead.
+    """
+    plain, awkward = _sort_out(spark, files.status(spark, path), suffix)
+    if plain and not awkward:
+        return read_lines(spark, *plain, names=f"*{suffix}")
+    paths = spark.createDataFrame(pa.table({"file_path": pa.array(awkward, pa.string())}))
+    lines = spread(paths, "file_path").mapInArrow(_stream_lines, _LINES)
+    return lines.union(read_lines(spark, *plain, names=f"*{suffix}")) if plain else lines
+
+
+def _sort_out(
+    spark: SparkSession, entry: files.Entry, suffix: str, is_awkward: bool = False
+) -> tuple[list[str], list[str]]:
+    """The largest folders and the files that Spark can read, and the files that it can't."""
+    name = entry.path.rpartition("/")[2]
+    is_awkward = is_awkward or name.startswith(("_", ".")) or ":" in name
+    if not entry.is_folder:
+        wanted = [entry.path] if name.endswith(suffix) else []
+        return ([], wanted) if is_awkward else (wanted, [])
+    plain, awkward, is_whole = [], [], True
+    for child in files.entries(spark, entry.path):
+        readable, others = _sort_out(spark, child, suffix, is_awkward)
+        plain += readable
+        awkward += others
+        is_whole &= readable == [child.path]
+    return [entry.path] if plain and is_whole else plain, awkward
+
+
+def _stream_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        for numbered in batched(enumerate(task_files.read_lines(path), 1), _LINES_PER_BATCH):
+            numbers, lines = zip(*numbered)
+            columns = {"file_path": [path] * len(lines), "line_no": numbers, "line": lines}
+            yield pa.record_batch(columns)
+
+
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
     """Read one rule file as ``line_no, line``."""
     files.require(spark, path, "rule file")
-    return read_lines(spark, path).drop("file_path")
+    return read_lines_of_any_name(spark, path).drop("file_path")
 
 
 def read_series_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +99,19 @@ def read_series_files(spark: SparkSession, folder: str) -> DataFrame:
     Takes uploaded ``<series>.data`` files as well as the output of :func:`write_series_files`.
     """
     files.require(spark, folder, "folder of series files")
-    generated = current_writes(spark, folder.rstrip("/"))
-    if not generated:
-        return name_series(read_lines(spark, folder))
-    escaped = F.regexp_extract("file_path", _PART_OF_SERIES_FOLDER, 1)
-    series = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return read_lines(spark, *(write.path for write in generated)).withColumn("series", series)
+    # Writes are found by a glob, which would fail on an uploaded name with a colon.
+    inside = (entry.path for entry in files.entries(spark, folder) if entry.is_folder)
+    has_writes = any(path.rpartition("/")[2].startswith("write=") for path in inside)
+    if not (generated := has_writes and current_writes(spark, folder.rstrip("/"))):
+        return name_series(read_lines_of_any_name(spark, folder, SUFFIX))
+    escaped = F.regexp_extract("file_path", _SERIES_FOLDER, 1)
+    filed_as = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    lines = read_lines(spark, *(write.path for write in generated)).withColumn("filed_as", filed_as)
+    series = F.left("filed_as", F.length("filed_as") - len(SUFFIX))
+    if (long_names := _long_names(spark, folder)).last_write():
+        lines = salted_join(lines, long_names.read().distinct(), ["filed_as"], "line_no", "left")
+        series = F.coalesce("series", series)
+    return lines.select("file_path", "line_no", "line", series.alias("series"))
 
 
 def write_series_files(readings: DataFrame, folder: str) -> None:
@@ -60,10 +119,24 @@ def write_series_files(readings: DataFrame, folder: str) -> None:
 
     Every task writes its own part of a series, so a long one never funnels through one writer.
     """
+    spark = readings.sparkSession
+    digest = F.concat(F.sha2("series", 256), F.lit(_DIGEST_SUFFIX))
+    long_names = readings.where(_is_too_long()).select("series", digest.alias("filed_as"))
+    if not long_names.isEmpty():
+        _long_names(spark, folder).append(long_names.distinct())
     lines = readings.select(
-        F.concat("series", F.lit(SUFFIX)).alias("series"),
+        F.when(_is_too_long(), digest).otherwise(F.concat("series", F.lit(SUFFIX))).alias("series"),
         F.concat_ws(" ", F.unix_seconds("ts"), "value").alias("line"),
         "ts",
     ).sortWithinPartitions("series", "ts")
     schema = "series STRING, line STRING"
-    Table(readings.sparkSession, folder, schema, ["series"], file_format="text").replace(lines)
+    Table(spark, folder, schema, ["series"], file_format="text").replace(lines)
+
+
+def _is_too_long() -> Column:
+    may_be_escaped = F.regexp_count("series", F.lit(r"[\p{Punct}\p{Cntrl} ]"))
+    return F.octet_length("series") + 2 * may_be_escaped > _LONGEST_ESCAPED_NAME
+
+
+def _long_names(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder.rstrip('/')}/long_names", "filed_as STRING, series STRING")

@@ -5,15 +5,19 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.jobs.publishing import generate_files
+from gaugeline.jobs.maintenance import backfill
+from gaugeline.jobs.publishing import generate_files, replay_files
 from gaugeline.operators.generation import check_specs, samples
+from gaugeline.operators.messages import decode
 from gaugeline.operators.series_files import parse_lines
 from gaugeline.operators.slots import slot_summaries
 from gaugeline.plans import generation
-from gaugeline.schemas import TABLES
+from gaugeline.schemas import READING, TABLES
 from gaugeline.session import using_settings
+from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table
-from gaugeline.sources.text_files import read_lines, read_series_files
+from gaugeline.sources.text_files import read_lines, read_series_files, write_series_files
+from gaugeline.sources.topics import FolderTopic
 from tests.support import START, assert_same_rows, at, frame, rows_of
 
 
@@ -114,3 +118,21 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = rows_of(read_lines(spark, str(tmp_path)).select("line_no", "line"))
     assert lines == rows_of((number, str(number)) for number in range(1, 5001))
+
+
+def test_any_name_survives_generation_upload_replay_and_backfill(spark, tmp_path):
+    names = ["_spare", ".x", "bus:1", "plain", "屋根" + '"q\'' * 58]
+    readings = [(name, at(second), second) for name in names for second in (1, 2)]
+    write_series_files(frame(spark, readings, READING), str(tmp_path / "generated"))
+    (tmp_path / "uploaded").mkdir()
+    for name in names:
+        (tmp_path / "uploaded" / f"{name}.data").write_text("1735689601 1\r\n1735689602 2\n")
+
+    for source in ("generated", "uploaded"):
+        lines, refused = read_series_files(spark, str(tmp_path / source)), str(tmp_path / "refused")
+        archive = Archive(spark, str(tmp_path / f"{source}-archive"))
+        topic = FolderTopic(spark, str(tmp_path / f"{source}-topic"), "t")
+        backfill(archive, lines, refused)
+        replay_files(lines, topic, refused)
+        for found in (archive.read(), decode(topic.read())):
+            assert_same_rows(found.select("series", "ts", "value"), readings)
