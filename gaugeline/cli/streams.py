@@ -1,6 +1,6 @@
 """Subcommands that run streaming jobs."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,14 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     job.run(Until(options.until))
 
 
+def silence(spark: SparkSession, options: Namespace) -> None:
+    """Judge the rules of a rule file whenever a whole topic is silent."""
+    job, topic = _job(spark, options), open_topic(spark, options, options.max_per_batch)
+    rule_lines, earliest = read_rule_file(spark, options.rules), options.start == "earliest"
+    consumers.watch_silence(job, topic, rule_lines, _rule_book(options), earliest)
+    job.run(Until(options.until))
+
+
 def capture(spark: SparkSession, options: Namespace) -> None:
     """Archive a topic's readings."""
     job, topic = _job(spark, options), open_topic(spark, options, options.max_per_batch)
@@ -93,9 +101,9 @@ def add_commands(commands) -> None:
     """Add the streaming subcommands to the command line."""
     parsers = {
         run: _add_job(commands, run)
-        for run in (monitor, capture, count, summarize, judge, maintain, detect)
+        for run in (monitor, silence, capture, count, summarize, judge, maintain, detect)
     }
-    for run in (monitor, capture, count, summarize):
+    for run in (monitor, silence, capture, count, summarize):
         add_topic(parsers[run])
         parsers[run].add_argument(
             "--start",
@@ -107,7 +115,7 @@ def add_commands(commands) -> None:
         parsers[run].add_argument("--feed", required=True, help="folder in which readings land")
     for run in (monitor, capture, detect):
         add_archive(parsers[run])
-    for run in (monitor, judge):
+    for run in (monitor, silence, judge):
         parsers[run].add_argument(
             "--register",
             action="append",
@@ -116,7 +124,10 @@ def add_commands(commands) -> None:
             metavar="MODULE:RULE",
             help="a rule of your own; may be repeated",
         )
-    parsers[monitor].add_argument("--rules", help="file of series,window_size[,rule[,threshold]]")
+    for run in (monitor, silence):
+        parsers[run].add_argument(
+            "--rules", required=run is silence, help="file of series,window_size[,rule[,threshold]]"
+        )
     parsers[judge].add_argument("--rules", required=True, help="Parquet table of rules")
     parsers[judge].add_argument("--clock", choices=_CLOCKS, default="arrival")
     parsers[maintain].add_argument("view", choices=_VIEWS)
@@ -134,10 +145,12 @@ def _add_job(commands, run) -> ArgumentParser:
         default=StreamOptions.disorder_seconds,
         help="how far the source may stray from arrival order",
     )
-    parser.add_argument("--on-disorder", choices=("fail", "warn"), default="fail")
     parser.add_argument("--max-per-batch", type=int, help="most files, or Kafka messages, at once")
     parser.add_argument(
-        "--heartbeat", action="store_true", help="close silent slots by the wall clock"
+        "--heartbeat",
+        action=BooleanOptionalAction,
+        default=StreamOptions.heartbeat,
+        help="close silent slots by the clock while following",
     )
     return parser
 
@@ -146,7 +159,6 @@ def _job(spark: SparkSession, options: Namespace) -> StreamJob:
     timing = StreamOptions(
         slot_seconds=options.batch_seconds,
         disorder_seconds=options.disorder_seconds,
-        fail_on_disorder=options.on_disorder == "fail",
         heartbeat=options.heartbeat,
     )
     return StreamJob(spark, options.home, timing)

@@ -109,6 +109,12 @@ def decode(messages: DataFrame) -> DataFrame:
     return typed.select(*messages.columns, *added)
 
 
+def without_accepted_payloads(decoded: DataFrame) -> DataFrame:
+    """Decoded messages as they are worth keeping: only those that failed still have a payload."""
+    payload = F.expr("if(failed_at IS NULL, NULL, payload)")
+    return decoded.withColumn("payload", payload).drop("msg_key", "dialect")
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The messages that hold a reading."""
     return decoded.where("failed_at IS NULL")

@@ -7,14 +7,14 @@ from gaugeline.operators import messages
 from gaugeline.operators.readings import COMPLETE
 from gaugeline.plans.inputs import DECODED, READINGS, SLOTS, decoded_messages, stored_archive
 from gaugeline.sources.datasets import read_table
-from gaugeline.sources.scratch import new_workspace
+from gaugeline.sources.scratch import new_workspace, stored
 from gaugeline.sources.tables import store
 from gaugeline.sources.topics import FolderTopic
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn messages of either dialect into typed readings, quarantining the others."""
-    decoded = decoded_messages(spark, data_dir)
+    decoded = stored(messages.without_accepted_payloads(decoded_messages(spark, data_dir)))
     store(messages.rejected(decoded), f"{new_workspace(spark, 'decode')}/quarantine")
     readings = messages.accepted(decoded)
     return readings.select("msg_id", "topic", "arrived_at", "series", "ts", "value")

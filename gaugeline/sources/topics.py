@@ -8,8 +8,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from gaugeline import schemas
+from gaugeline.operators.readings import latest_writes
 from gaugeline.operators.spread import use_all_cores
 from gaugeline.sources import files
 from gaugeline.sources.datasets import stream_parquet
@@ -18,6 +20,8 @@ from gaugeline.sources.tables import Table
 # Producer settings: wait for every replica, and send batches of 64 KiB or every 10 ms.
 KAFKA_PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.batch.size": "65536", "kafka.linger.ms": "10"}
 
+_BATCH_BITS = 21
+
 
 class Topic(Protocol):
     """A named log of messages."""
@@ -122,15 +126,29 @@ class KafkaTopic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Turn Kafka's records into messages.
 
-    Offsets order only one partition, so ``msg_id`` leads with the record's time in milliseconds,
-    followed by 10 bits of the partition and 11 of the offset. Give the topic
-    ``message.timestamp.type=LogAppendTime``, so that this is the time of arrival.
+    Offsets order only one partition, so ``msg_id`` leads with the record's time in milliseconds.
+    The whole partition and offset follow, which takes a 38-digit decimal. Give the topic
+    ``message.timestamp.type=LogAppendTime``, so that the time is that of arrival.
     """
+    digits = "format_string('%d%06d%019d', unix_millis(timestamp), `partition`, `offset`)"
     return records.selectExpr(
-        "shiftleft(unix_millis(timestamp), 21) + shiftleft(`partition` & 1023, 11)"
-        " + (`offset` & 2047) AS msg_id",
+        f"cast({digits} AS DECIMAL(38)) AS msg_id",
         "topic",
         "timestamp AS arrived_at",
         "cast(key AS STRING) AS msg_key",
         "cast(value AS STRING) AS payload",
     )
+
+
+def as_writes(readings: DataFrame, batch_number: int) -> DataFrame:
+    """The readings of one micro-batch of messages, with a 64-bit ``seq`` that keeps their order.
+
+    Kafka's ids are wider than that. They decide in full within the micro-batch; against other
+    batches the winners need only their millisecond and, should a batch end inside one, the batch's
+    number.
+    """
+    writes = readings.withColumnRenamed("msg_id", "seq")
+    if isinstance(writes.schema["seq"].dataType, LongType):
+        return writes
+    seq = f"shiftleft(seq div {10**25}BD, {_BATCH_BITS}) + {batch_number % 2**_BATCH_BITS}"
+    return latest_writes(writes).withColumn("seq", F.expr(seq))

@@ -10,6 +10,7 @@ from gaugeline.functions.time import hour_of_day, period_index
 from gaugeline.operators.blocks import split_groups
 from gaugeline.operators.quantiles import exact_percentiles
 from gaugeline.operators.readings import COMPLETE, with_values
+from gaugeline.operators.salting import salted_join
 from gaugeline.sources.tables import newest_by
 from gaugeline.streaming.job import Reader, StreamJob
 
@@ -28,8 +29,8 @@ def baseline_deviations(
 ) -> Reader:
     """Flag readings outside all that their series has archived for that hour of the day.
 
-    Outside means by more than a quarter of the archived range. The query has no state, so adaptive
-    execution picks the join from the baselines' real size and splits a busy series.
+    Outside means by more than a quarter of the archived range. A live feed has one current hour, so
+    the join is salted to share out a busy series.
     """
     hour = hour_of_day("ts").alias("hour_of_day")
     bounds = archived.where(COMPLETE).groupBy("series", hour)
@@ -40,18 +41,19 @@ def baseline_deviations(
     )
     baselines = _fixed_at_first_start(job, "baselines", bounds.where(f"n >= {min_readings}"))
     low, high = "cast(usual_min AS DECIMAL(20))", "cast(usual_max AS DECIMAL(20))"
-    flagged = (
-        feed.where(COMPLETE)
-        .select("*", hour)
-        .join(baselines, ["series", "hour_of_day"])
-        .where("value NOT BETWEEN usual_min AND usual_max")
-        .where(f"4 * greatest({low} - value, value - {high}) > {high} - {low}")
-        .selectExpr(
-            *("seq", "series", "ts", "value", "usual_min", "usual_max"),
-            "if(value < usual_min, 'low', 'high') AS direction",
+
+    def flagged(readings: DataFrame) -> DataFrame:
+        return (
+            salted_join(readings, baselines, ["series", "hour_of_day"], spread_by="seq")
+            .where("value NOT BETWEEN usual_min AND usual_max")
+            .where(f"4 * greatest({low} - value, value - {high}) > {high} - {low}")
+            .selectExpr(
+                *("seq", "series", "ts", "value", "usual_min", "usual_max"),
+                "if(value < usual_min, 'low', 'high') AS direction",
+            )
         )
-    )
-    return job.append("deviations", flagged)
+
+    return job.append_finished("deviations", feed.where(COMPLETE).select("*", hour), flagged)
 
 
 @dataclass(frozen=True)
@@ -130,14 +132,14 @@ def adaptive_anomalies(
             scored = blocks.rows.selectExpr(
                 "*", "level AS expected", "(value - level) / greatest(spread, 1) AS score"
             )
-            anomalies.append(scored.where(F.abs("score") > tracker.limit), number)
-            job.upsert(models, followed.where("is_latest"), number + 1)
+            job.store(anomalies, scored.where(F.abs("score") > tracker.limit), number)
+            job.store(models, followed.where("is_latest"), number + 1)
         finally:
             followed.unpersist()
 
     seconds = job.options.slot_seconds
     held = (
-        job.with_clock(with_values(feed), "arrived_at")
+        job.with_clock(with_values(job.admit(feed)), "arrived_at")
         .groupBy(F.window("arrived_at", f"{seconds} seconds"), "seq", "series", "ts", "value")
         .count()
         .select("seq", "series", "ts", "value", period_index("window.start", seconds).alias("slot"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gaugeline.alerting.rules import BUILT_IN, RuleBook, parse_rule_lines
-from gaugeline.operators.messages import accepted, decode
+from gaugeline.operators.messages import accepted, decode, without_accepted_payloads
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.topics import Topic
 from gaugeline.streaming.ingest import capture
@@ -31,25 +31,48 @@ def monitor_topic(
     book: RuleBook = BUILT_IN,
     earliest: bool = True,
 ) -> MonitorTables:
-    """Archive a topic's readings, count them per slot, and judge the rules of a rule file."""
-    decoded = decode(topic.subscribe(job.home, earliest))
-    slots = SlotStream.of_messages(job, decoded)
+    """Archive a topic's readings, count them per slot, and judge the rules of a rule file.
+
+    Each message is read and decoded once.
+    """
+    decoded = _decoded(job, topic, earliest)
+    archive_batch, quarantine = capture(job, decoded, archive)
+    slots = SlotStream.of_messages(job, decoded, also=archive_batch)
     results = None
     if rule_lines is not None:
         results = RuleMonitor(slots, parse_rule_lines(rule_lines, book), book).results()
-    return MonitorTables(capture(job, decoded, archive), report_progress(slots), results)
+    return MonitorTables(quarantine, report_progress(slots), results)
+
+
+def watch_silence(
+    job: StreamJob,
+    topic: Topic,
+    rule_lines: DataFrame,
+    book: RuleBook = BUILT_IN,
+    earliest: bool = True,
+) -> Reader:
+    """Judge the rules of a rule file at each slot in which the whole topic is silent."""
+    slots = SlotStream.of_messages(job, _decoded(job, topic, earliest))
+    return RuleMonitor(slots, parse_rule_lines(rule_lines, book), book).dead_slot_results()
 
 
 def capture_topic(job: StreamJob, topic: Topic, archive: Archive, earliest: bool = True) -> Reader:
     """Archive a topic's readings. Returns a reader of the quarantined messages."""
-    return capture(job, decode(topic.subscribe(job.home, earliest)), archive)
+    decoded = _decoded(job, topic, earliest)
+    archive_batch, quarantine = capture(job, decoded, archive)
+    job.each_batch("archive", decoded, archive_batch)
+    return quarantine
 
 
 def count_topic(job: StreamJob, topic: Topic, earliest: bool = True) -> Reader:
     """Count a topic's readings and rejects per slot of arrival."""
-    return report_progress(SlotStream.of_messages(job, decode(topic.subscribe(job.home, earliest))))
+    return report_progress(SlotStream.of_messages(job, _decoded(job, topic, earliest)))
 
 
 def summarize_topic(job: StreamJob, topic: Topic, earliest: bool = True) -> Reader:
     """Summarise a topic per series and slot of the readings' own time, however old they are."""
-    return slot_summaries_of_any_age(job, accepted(decode(topic.subscribe(job.home, earliest))))
+    return slot_summaries_of_any_age(job, accepted(_decoded(job, topic, earliest)))
+
+
+def _decoded(job: StreamJob, topic: Topic, earliest: bool) -> DataFrame:
+    return without_accepted_payloads(decode(topic.subscribe(job.home, earliest)))

@@ -6,42 +6,41 @@ from pyspark.sql import functions as F
 from gaugeline.operators.messages import accepted
 from gaugeline.operators.readings import COMPLETE
 from gaugeline.sources.archive import Archive
-from gaugeline.streaming.job import Reader, StreamJob
+from gaugeline.sources.topics import as_writes
+from gaugeline.streaming.job import Handler, Reader, StreamJob
 
 # How far a reading's own time may lie before or after its arrival and still count.
 LATE_SECONDS = 120
 AHEAD_SECONDS = 60
 
-QUARANTINE_SCHEMA = (
-    "msg_id BIGINT, topic STRING, arrived_at TIMESTAMP, payload STRING, failed_at STRING"
-)
+_QUARANTINED = ("msg_id", "topic", "arrived_at", "payload", "failed_at")
 
 
-def capture(job: StreamJob, decoded: DataFrame, archive: Archive) -> Reader:
+def capture(job: StreamJob, decoded: DataFrame, archive: Archive) -> tuple[Handler, Reader]:
     """Upsert every reading into the archive, however late, and quarantine the other messages.
 
-    Returns a reader of the job's ``quarantine`` table.
+    Returns the handler for the micro-batches of ``decoded``, and a reader of the job's
+    ``quarantine`` table. The handler also compacts the dates that it writes to most.
     """
-    quarantine = job.table("quarantine", QUARANTINE_SCHEMA)
+    quarantine = job.table("quarantine", decoded.select(*_QUARANTINED).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        quarantine.append(batch.where("failed_at IS NOT NULL"), number)
-        archive.upsert(accepted(batch).withColumnRenamed("msg_id", "seq"))
+        job.store(quarantine, batch.where("failed_at IS NOT NULL"), number)
+        archive.upsert(as_writes(accepted(batch), number))
+        archive.table.tidy(job.options.upserts_per_compaction)
 
-    slim = decoded.withColumn("payload", F.expr("if(failed_at IS NULL, NULL, payload)"))
-    job.each_batch("archive", slim.drop("msg_key", "dialect"), store)
-    return quarantine.read
+    return store, quarantine.read
 
 
 def timely(
     job: StreamJob, feed: DataFrame, late: int = LATE_SECONDS, ahead: int = AHEAD_SECONDS
 ) -> DataFrame:
-    """Add why each row is ``set_aside``, if it is, and keep those in the table of that name.
+    """Admit the feed, add why each row is ``set_aside``, if it is, and keep those in a table.
 
     Whether a row is late depends on its own two times alone, never on the watermark, so the
     outcome is the same for any batching.
     """
-    labelled = feed.selectExpr(
+    labelled = job.admit(feed).selectExpr(
         "*",
         f"""CASE WHEN NOT ({COMPLETE}) THEN 'incomplete'
                  WHEN ts < arrived_at - INTERVAL {late} SECONDS THEN 'late'

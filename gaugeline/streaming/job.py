@@ -1,10 +1,10 @@
 """Running the queries of one streaming job together, under one folder."""
 
-import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import Enum
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from gaugeline.functions.numbers import END_OF_CALENDAR
-from gaugeline.functions.time import DAY, SLOT_SECONDS, period_of
+from gaugeline.functions.time import SLOT_SECONDS, period_of
 from gaugeline.session import runs_locally, shuffle_width, using_settings
 from gaugeline.sources import files
 from gaugeline.sources.tables import Table, Transform
-
-log = logging.getLogger(__name__)
+from gaugeline.streaming.intake import CLOSING_TICK, Intake
 
 Reader = Callable[[], DataFrame]
-
-_CLOSING_TICK = END_OF_CALENDAR + 366 * DAY
-_DISORDER = (
-    "rows arrived after their window had closed: the source strays from arrival order by more "
-    "than disorder_seconds, or the job was already run to its end"
-)
+Handler = Callable[[DataFrame, int], None]
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 # State that grows with the fleet belongs off the heap.
@@ -42,13 +35,6 @@ _ON_A_LOCAL_DISK = {
 }
 
 
-class OutOfOrderInput(RuntimeError):
-    """Rows came after their window had closed, so a windowed table lacks them.
-
-    The job can be resumed, and goes on without those rows.
-    """
-
-
 class Until(Enum):
     """How long a run lasts."""
 
@@ -69,20 +55,19 @@ class StreamOptions:
     Attributes:
         slot_seconds: Length of a slot, and the pause between micro-batches of a following job.
         disorder_seconds: How far the source may stray from arrival order, as across partitions.
-            A window stays open this much longer.
-        fail_on_disorder: Stop with an error, rather than a warning, if it strays further.
-        single_batch: Promise that the source hands over all it has in one micro-batch, which lets
-            a run until the end close its windows without a second start.
-        heartbeat: While following, let the wall clock close slots in which nothing arrives. Leave
-            it off when replaying old data, which the wall clock would make late.
-        upserts_per_compaction: Micro-batches after which an upserted table is compacted.
+            A window stays open this much longer; rows that stray further go to ``too_late``.
+        slice_rows: Rows for each shuffle partition in a micro-batch of the windows.
+        heartbeat: While following, let the clock close slots in which nothing arrives.
+        replay_slots: A feed that lags the wall clock by more slots than this is taken for a replay,
+            whose clock runs on only after as long a silence.
+        upserts_per_compaction: Micro-batches after which a table is compacted.
     """
 
     slot_seconds: int = SLOT_SECONDS
     disorder_seconds: int = 10
-    fail_on_disorder: bool = True
-    single_batch: bool = False
-    heartbeat: bool = False
+    slice_rows: int = 250_000
+    heartbeat: bool = True
+    replay_slots: int = 20
     upserts_per_compaction: int = 32
 
     def __post_init__(self):
@@ -100,13 +85,13 @@ class StreamJob:
         self.spark = spark
         self.home = home.rstrip("/")
         self.options = options or StreamOptions()
-        self._clock = self.path("clock")
-        self._has_windows = False
+        self._intake: Intake | None = None
+        self._source: DataStreamWriter | None = None
         self._stopping = Event()
-        self._reported: set[tuple] = set()
         self._writers: list[DataStreamWriter] = []
         defaults = {
             "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+            "spark.sql.streaming.noDataProgressEventInterval": "1s",
             **({} if runs_locally(spark) else _ON_A_CLUSTER),
             **(_ON_A_LOCAL_DISK if files.is_local(spark, home) else {}),
         }
@@ -124,32 +109,59 @@ class StreamJob:
         """Start the job's queries with these settings, leaving the session's own as they are."""
         self._settings.update(settings)
 
+    def admit(self, feed: DataFrame, also: Handler | None = None) -> DataFrame:
+        """The job's one feed in order of ``arrived_at``, for all its other queries to build on.
+
+        Rows that come after their windows have closed are kept in the table ``too_late`` instead.
+        ``also`` is called for each micro-batch of the feed itself, with those rows too.
+        """
+        if self._intake:
+            raise ValueError("a job admits one feed")
+        intake = Intake(
+            self.spark,
+            self.path("intake"),
+            self.options.disorder_seconds,
+            slice_rows=self.options.slice_rows * shuffle_width(self.spark),
+            patience_seconds=self.options.replay_slots * self.options.slot_seconds,
+        )
+        too_late = self.table("too_late", feed.schema)
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            intake.stage(batch, number, lambda rows: self.store(too_late, rows, number))
+            if also:
+                also(batch, number)
+
+        writer = feed.writeStream.foreachBatch(_on_cached_rows(take_in))
+        self._intake, self._source = intake, self._checkpointed("intake", writer)
+        return intake.rows(feed.schema)
+
     def with_clock(
         self, rows: DataFrame, time: str, lag_seconds: int = 0, keep_ticks: bool = False
     ) -> DataFrame:
         """Set a watermark on ``time``, which may step back by up to ``lag_seconds`` between rows.
 
-        A watermark moves only when rows arrive, so the job's ticks are mixed in. With
-        ``keep_ticks``, heartbeats stay in the stream as rows that have nothing but a time.
+        The rows must come from :meth:`admit`. A watermark moves only when rows arrive, so the job's
+        ticks are mixed in. With ``keep_ticks``, they stay as rows that have nothing but a time.
         """
-        self._has_windows = True
-        files.make_folder(self.spark, self._clock)
-        ticks = self.spark.readStream.text(files.escape_glob(self._clock)).selectExpr(
+        ticks = self._intake.ticks().selectExpr(
             f"timestamp_seconds(bigint(value)) AS {time}",
-            f"{_CLOSING_TICK if keep_ticks else 0}L AS _keep_before",
+            f"{CLOSING_TICK if keep_ticks else 0}L AS _keep_before",
         )
         # The filter names the watermark column, or Catalyst would move it below the watermark.
         return (
-            rows.withColumn("_keep_before", F.lit(_CLOSING_TICK))
+            rows.withColumn("_keep_before", F.lit(CLOSING_TICK))
             .unionByName(ticks, allowMissingColumns=True)
             .withWatermark(time, f"{lag_seconds + self.options.disorder_seconds} seconds")
             .where(f"unix_seconds({time}) < _keep_before")
             .drop("_keep_before")
         )
 
-    def tick(self, moment: datetime) -> None:
-        """Declare that everything up to ``moment`` has arrived, so that silent slots can close."""
-        files.add_text_file(self.spark, self._clock, str(period_of(moment, 1)))
+    def tick(self, moment: datetime) -> bool:
+        """Declare that everything up to ``moment`` has arrived, so that silent slots can close.
+
+        While rows wait to be processed, this declares nothing and returns False.
+        """
+        return self._intake.tick(period_of(moment, 1))
 
     def append(self, name: str, rows: DataFrame) -> Reader:
         """Append a stream to the table ``name``, each row exactly once."""
@@ -161,47 +173,46 @@ class StreamJob:
         """Like :meth:`append`, passing each micro-batch through the batch step ``finish`` first."""
         sample = self.spark.createDataFrame([], rows.schema)
         table = self.table(name, finish(sample).schema)
-        self.each_batch(name, rows, lambda batch, number: table.append(finish(batch), number))
+        self.each_batch(name, rows, lambda batch, number: self.store(table, finish(batch), number))
         return table.read
 
-    def upsert(self, table: Table, rows: DataFrame, number: int) -> None:
-        """Upsert one micro-batch into a table with a merge, compacting the table now and then."""
+    def store(self, table: Table, rows: DataFrame, number: int) -> None:
+        """Append or upsert one micro-batch, compacting the table now and then."""
         table.append(rows, number)
-        if table.appends_since_compaction() >= self.options.upserts_per_compaction:
-            table.compact()
-            table.discard_own_superseded(keep=2 * self.options.upserts_per_compaction)
-
-    def each_batch(
-        self,
-        name: str,
-        rows: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        mode: str = "append",
-    ) -> None:
-        """Call ``handle(batch, number)`` for each micro-batch with rows, again after a failure."""
+        table.tidy(self.options.upserts_per_compaction)
 
-        def cached(batch: DataFrame, number: int) -> None:
-            # This merges nothing, but drops a sort order that Spark 4.1 can fail to cache.
-            batch = batch.coalesce(2**31 - 1).persist()
-            try:
-                # Counting also runs every stateful task, which commits the stream's state.
-                if batch.count():
-                    # Stateful streams turn this off, but the handler's joins rely on it for skew.
-                    with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                        handle(batch, number)
-            finally:
-                batch.unpersist()
-
-        self._add(name, rows.writeStream.outputMode(mode).foreachBatch(cached))
+    def each_batch(self, name: str, rows: DataFrame, handle: Handler, mode: str = "append") -> None:
+        """Call ``handle(batch, number)`` for each micro-batch with rows, again after a failure."""
+        self._add(name, rows.writeStream.outputMode(mode).foreachBatch(_on_cached_rows(handle)))
 
     def run(self, until: Until = Until.STOPPED) -> None:
         """Run all queries side by side. If one fails, the others stop and its error is raised."""
         self._pin_slot_length()
-        if until is Until.END and self._has_windows:
-            if not self.options.single_batch:
-                self._run(follow=False)
-            files.add_text_file(self.spark, self._clock, str(_CLOSING_TICK))
-        self._run(follow=until is Until.STOPPED)
+        follow = until is Until.STOPPED
+        interval = f"{self.options.slot_seconds} seconds"
+        trigger = {"processingTime": interval} if follow else {"availableNow": True}
+        settings = {"spark.sql.streaming.pollingDelay": "500ms" if follow else "20ms"}
+        queries: list[StreamingQuery] = []
+
+        def start(*writers: DataStreamWriter) -> list[StreamingQuery]:
+            with using_settings(self.spark, {**settings, **self._settings}):
+                for writer in writers:
+                    queries.append(writer.start())
+            return queries[len(queries) - len(writers) :]
+
+        try:
+            readers = [self._source] if self._intake else self._writers
+            sources = start(*(writer.trigger(**trigger) for writer in readers))
+            if follow:
+                self._follow(sources, start(*self._writers) if self._intake else [])
+            else:
+                for query in sources:
+                    query.awaitTermination()
+                if self._intake:
+                    self._drain(lambda: start(*self._writers), close=until is Until.END)
+        finally:
+            for query in queries:
+                query.stop()
 
     def stop(self) -> None:
         """Ask a run that follows its input, in another thread, to return."""
@@ -215,56 +226,61 @@ class StreamJob:
                 raise ValueError(f"the job at {self.home} was started with {pinned}")
         files.make_folder(self.spark, self.path(f"checkpoints/{marker}"))
 
-    def _add(self, name: str, writer: DataStreamWriter) -> None:
-        self._writers.append(writer.option("checkpointLocation", self.path(f"checkpoints/{name}")))
+    def _checkpointed(self, name: str, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
 
-    def _run(self, follow: bool) -> None:
-        interval = f"{self.options.slot_seconds} seconds"
-        trigger = {"processingTime": interval} if follow else {"availableNow": True}
-        queries: list[StreamingQuery] = []
-        try:
-            with using_settings(self.spark, self._settings):
-                for writer in self._writers:
-                    queries.append(writer.trigger(**trigger).start())
-            if follow:
-                self._follow(queries)
-            else:
-                for query in queries:
-                    query.awaitTermination()
-            self._check_order(queries)
-        finally:
-            for query in queries:
-                query.stop()
-
-    def _follow(self, queries: list[StreamingQuery]) -> None:
-        """Wait for a stop or for any query to end, sending heartbeats while none has a backlog."""
-        while all(query.isActive for query in queries) and not self._stopping.is_set():
-            self._check_order(queries)
-            checked = [_idle_since(query) for query in queries]
-            if self.options.heartbeat and self._has_windows and all(checked):
-                self.tick(min(checked))
-            self._stopping.wait(self.options.slot_seconds)
+    def _add(self, name: str, writer: DataStreamWriter) -> None:
+        self._writers.append(self._checkpointed(name, writer))
+
+    def _drain(self, start_windows: Callable[[], list[StreamingQuery]], close: bool) -> None:
+        """Give the windows each pending slice as a micro-batch, and perhaps the closing tick."""
+        steps = [partial(self._intake.release, name) for name in self._intake.pending()]
+        if close:
+            steps.append(partial(self._intake.tick, CLOSING_TICK))
+            # Windows that have not started take a lone slice and the end in one micro-batch.
+            while 0 < len(steps) <= 2:
+                steps.pop(0)()
+        windows = start_windows()
+        for step in steps or [lambda: None]:
+            step()
+            for query in windows:
+                query.processAllAvailable()
+        # Waiting also ends, without an error, for a query that was stopped from outside.
+        if all(query.isActive for query in windows):
+            self._intake.forget_processed()
+
+    def _follow(self, sources: list[StreamingQuery], windows: list[StreamingQuery]) -> None:
+        """Wait for a stop or for any query to end, feeding the windows slices and heartbeats."""
+        queries = [*sources, *windows]
+        while all(query.isActive for query in queries) and not self._stopping.wait(1):
+            if self._intake:
+                if self.options.heartbeat and (idle_since := _idle_since(sources[0])):
+                    patience = self.options.replay_slots * self.options.slot_seconds
+                    self._intake.beat(idle_since, patience)
+                self._drain(lambda: windows, close=False)
         for query in queries:
             if error := query.exception():
                 raise error
 
-    def _check_order(self, queries: list[StreamingQuery]) -> None:
-        """Report, once each, the micro-batches in which the watermark dropped rows."""
-        lossy = {
-            (report.id, report.batchId)
-            for query in queries
-            for report in query.recentProgress
-            if any(state.numRowsDroppedByWatermark for state in report.stateOperators)
-        }
-        if lossy - self._reported:
-            if self.options.fail_on_disorder:
-                raise OutOfOrderInput(_DISORDER)
-            log.warning(_DISORDER)
-        self._reported = lossy
+
+def _on_cached_rows(handle: Handler) -> Handler:
+    def cached(batch: DataFrame, number: int) -> None:
+        # This merges nothing, but drops a sort order that Spark 4.1 can fail to cache.
+        batch = batch.coalesce(2**31 - 1).persist()
+        try:
+            # Counting also runs every stateful task, which commits the stream's state.
+            if batch.count():
+                # Stateful streams turn this off, but the handler's joins rely on it for skew.
+                with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    handle(batch, number)
+        finally:
+            batch.unpersist()
+
+    return cached
 
 
 def _idle_since(query: StreamingQuery) -> datetime | None:
-    """When the query last looked for input, provided that it found nothing but ticks."""
+    """When the query last looked for input, provided that it found none."""
     progress = query.lastProgress
     if progress is None or progress.sources[0].numInputRows:
         return None

@@ -20,9 +20,12 @@ from gaugeline.alerting.rules import BUILT_IN, RuleBook, record_rules
 from gaugeline.alerting.windows import RESULT_SCHEMA, judge
 from gaugeline.functions.summaries import summarize
 from gaugeline.functions.time import period_index
+from gaugeline.operators.salting import salted_join
+from gaugeline.operators.scans import max_before, prefix_scan
 from gaugeline.operators.slots import Span, count_per_slot, with_running_total
+from gaugeline.operators.spread import PAGE_ROWS
 from gaugeline.streaming.ingest import AHEAD_SECONDS, LATE_SECONDS, timely
-from gaugeline.streaming.job import Reader, StreamJob
+from gaugeline.streaming.job import Handler, Reader, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -61,19 +64,23 @@ class SlotStream:
         job.each_batch("slots", summaries, self._advance)
 
     @classmethod
-    def by_arrival(cls, job: StreamJob, feed: DataFrame) -> "SlotStream":
-        """Count each reading in the slot in which it arrives."""
+    def by_arrival(
+        cls, job: StreamJob, feed: DataFrame, also: Handler | None = None
+    ) -> "SlotStream":
+        """Count each reading in the slot in which it arrives. ``also`` is as in ``job.admit``."""
         series, value = "if(value IS NULL, NULL, series)", "if(series IS NULL, NULL, value)"
-        events = feed.selectExpr(
+        events = job.admit(feed, also).selectExpr(
             f"{series} AS series", f"{value} AS value", "arrived_at AS at", "true AS is_arrival"
         )
         return cls(job, events)
 
     @classmethod
-    def of_messages(cls, job: StreamJob, decoded: DataFrame) -> "SlotStream":
+    def of_messages(
+        cls, job: StreamJob, decoded: DataFrame, also: Handler | None = None
+    ) -> "SlotStream":
         """Count each decoded message's reading in the slot in which the message arrives."""
         value = F.expr("if(failed_at IS NULL, value, NULL)")
-        return cls.by_arrival(job, decoded.withColumn("value", value))
+        return cls.by_arrival(job, decoded.withColumn("value", value), also)
 
     @classmethod
     def by_sensor_time(cls, job: StreamJob, feed: DataFrame) -> "SlotStream":
@@ -134,6 +141,7 @@ def report_progress(slots: SlotStream) -> Reader:
         if log.isEnabledFor(logging.INFO):
             n, total = progress.read_last().agg(F.sum("n"), F.max("running_total")).first()
             log.info("slots %d to %d: %d readings, %d so far", span.first, span.last, n, total)
+        progress.tidy(slots.job.options.upserts_per_compaction)
 
     slots.listen(count)
     return progress.read
@@ -144,6 +152,7 @@ class RuleMonitor:
 
     def __init__(self, slots: SlotStream, checked_rules: DataFrame, book: RuleBook = BUILT_IN):
         """Read the checked rules once, into the job's ``rules`` table."""
+        self._slots = slots
         self._job = slots.job
         self._book = book
         self._outputs: list[Listener] = []
@@ -159,7 +168,7 @@ class RuleMonitor:
 
         def append(results: DataFrame, _: Span, number: int) -> None:
             narrow_sum = F.col("sum_value").try_cast("long")
-            table.append(results.withColumn("sum_value", narrow_sum), number)
+            self._job.store(table, results.withColumn("sum_value", narrow_sum), number)
 
         self._outputs.append(append)
         return table.read
@@ -173,7 +182,7 @@ class RuleMonitor:
             runs = incidents.with_runs(results, status.read(before=number))
             notable = runs.where(f"slot IN (since_slot, {span.last})").persist()
             try:
-                notifications.append(incidents.status_changes(notable), number)
+                self._job.store(notifications, incidents.status_changes(notable), number)
                 status.replace(incidents.latest_status(notable, span), number)
             finally:
                 notable.unpersist()
@@ -182,7 +191,36 @@ class RuleMonitor:
         self._outputs.append(update)
         return status.read, notifications.read
 
+    def dead_slot_results(self) -> Reader:
+        """Append the results of each slot in which nothing arrived to a ``dead_slots`` table.
+
+        Its column ``dead_slots`` is the length of the silence so far.
+        """
+        schema = "rule_id LONG, series STRING, slot LONG, dead_slots LONG, n LONG, status STRING"
+        table, heard = self._job.table("dead_slots", schema), self._job.table("heard", "slot LONG")
+
+        def append(summaries: DataFrame, span: Span, number: int) -> None:
+            [earlier] = heard.read(before=number).agg(F.max("slot")).first()
+            current = summaries.where(F.col("slot").between(span.first, span.last))
+            origin = span.first - 1 if earlier is None else earlier
+            slots = count_per_slot(current, span, "arrivals")
+            slots = slots.withColumn("age", F.col("slot") - origin)
+            page = F.expr(f"age div {PAGE_ROWS}")
+            last_heard = max_before(F.expr("if(arrivals > 0, age, 0)"))
+            slots = prefix_scan(slots, [], page, ["age"], heard=last_heard)
+            dead = slots.where("arrivals = 0").selectExpr("slot", "age - heard AS dead_slots")
+            if not dead.isEmpty():
+                results = judge(summaries, self._rules, span, self._book)
+                self._job.store(table, salted_join(results, dead, ["slot"], "rule_id"), number)
+            newest = f"coalesce(max(if(arrivals > 0, slot, NULL)), {origin}) AS slot"
+            heard.replace(current.selectExpr(newest), number)
+            heard.discard_own_superseded(_VERSIONS_KEPT)
+
+        self._slots.listen(append)
+        return table.read
+
     def _judge(self, summaries: DataFrame, span: Span, number: int) -> None:
-        results = judge(summaries, self._rules, span, self._book)
-        for output in self._outputs:
-            output(results, span, number)
+        if self._outputs:
+            results = judge(summaries, self._rules, span, self._book)
+            for output in self._outputs:
+                output(results, span, number)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.summaries import describe, merge_summaries, summarize
-from gaugeline.functions.time import DAY, HOUR, period_index, period_start
+from gaugeline.functions.time import DAY, HOUR, period_index
 from gaugeline.operators.readings import COMPLETE, with_values
 from gaugeline.operators.slots import slot_summaries
 from gaugeline.schemas import READING, SUMMARY
-from gaugeline.sources.tables import PartitionedTable, Table, newest_by
+from gaugeline.sources.tables import PartitionedTable, Table, Transform, newest_by
 from gaugeline.streaming.job import Reader, StreamJob
 
 
@@ -21,19 +21,32 @@ def tile_table(job: StreamJob) -> Table:
     return job.table("tiles", schema, merge=newest_by(["series"], "n"))
 
 
-def summary_table(job: StreamJob) -> Table:
+def summary_table(job: StreamJob) -> PartitionedTable:
     """The table of :func:`slot_summaries_of_any_age`."""
-    return job.table(
-        "summaries",
-        f"series STRING, slot BIGINT, {SUMMARY}",
-        merge=lambda parts: parts.groupBy("series", "slot").agg(*merge_summaries()),
-    )
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("day", "series", "slot").agg(*merge_summaries())
+
+    return _by_day(job, "summaries", f"series STRING, slot BIGINT, {SUMMARY}", merge, "series")
 
 
-def hourly_table(job: StreamJob) -> Table:
+def hourly_table(job: StreamJob) -> PartitionedTable:
     """The table of :func:`hourly_rollup`, with the ``batch`` that last refreshed each row."""
     schema = f"series STRING, hour_start TIMESTAMP, {SUMMARY}, replaced BIGINT, batch BIGINT"
-    return job.table("hourly", schema, merge=newest_by(["series", "hour_start"], "batch"))
+    newest = newest_by(["day", "series", "hour_start"], "batch")
+    return _by_day(job, "hourly", schema, newest, "series")
+
+
+def _by_day(
+    job: StreamJob, name: str, schema: str, merge: Transform, *order: str
+) -> PartitionedTable:
+    """A table filed by ``day`` since the epoch. Ranges of ``order`` share out a busy day's rows."""
+
+    def lay_out(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange("day", *order).sortWithinPartitions("day", *order)
+
+    filed = f"{schema}, day BIGINT"
+    return PartitionedTable(job.spark, job.path(name), filed, ["day"], merge, lay_out)
 
 
 def series_tiles(job: StreamJob, feed: DataFrame) -> Reader:
@@ -44,7 +57,7 @@ def series_tiles(job: StreamJob, feed: DataFrame) -> Reader:
         "* EXCEPT (latest)", *(f"latest.{f} AS latest_{f}" for f in ("value", "ts", "arrived_at"))
     )
     table = tile_table(job)
-    job.each_batch("tiles", tiles, lambda rows, number: job.upsert(table, rows, number), "update")
+    job.each_batch("tiles", tiles, lambda rows, number: job.store(table, rows, number), "update")
     return table.read
 
 
@@ -54,13 +67,14 @@ def slot_summaries_of_any_age(job: StreamJob, readings: DataFrame) -> Reader:
     No slot ever closes, so stream state would grow without end. Summaries merge, though: each
     micro-batch adds its own to the table, and the stream needs no state at all.
     """
-    table = summary_table(job)
+    table, seconds = summary_table(job), job.options.slot_seconds
+    day = F.floor(F.col("slot") * seconds / DAY)
 
     def add(batch: DataFrame, number: int) -> None:
-        job.upsert(table, slot_summaries(batch, "ts", job.options.slot_seconds), number)
+        job.store(table, slot_summaries(batch, "ts", seconds).withColumn("day", day), number)
 
     job.each_batch("summaries", readings.select("series", "ts", "value"), add)
-    return table.read
+    return lambda: table.read().drop("day")
 
 
 def hourly_rollup(job: StreamJob, writes: DataFrame) -> Reader:
@@ -68,35 +82,26 @@ def hourly_rollup(job: StreamJob, writes: DataFrame) -> Reader:
 
     A replaced value can't be taken out of a minimum, so the hours that a micro-batch touches are
     summarised anew from a ledger of all readings. The ledger is filed by day and sorted by hour,
-    so only those hours are read.
+    so only those days are listed and only that range of hours is read.
     """
-    ledger = PartitionedTable(
-        job.spark,
-        job.path("ledger"),
-        f"{READING}, seq BIGINT, writes BIGINT, hour BIGINT, day BIGINT",
-        partition_by=["day"],
-        merge=_settle,
-        lay_out=_by_day_and_hour,
-    )
+    schema = f"{READING}, seq BIGINT, writes BIGINT, hour BIGINT"
+    ledger = _by_day(job, "ledger", schema, _settle, "hour", "series", "ts")
     statistics = hourly_table(job)
 
     def refresh(batch: DataFrame, number: int) -> None:
-        job.upsert(ledger, _settle(batch), number)
-        readings = ledger.read()
-        if number > 0:
-            hours = [row.hour for row in batch.select("hour").distinct().collect()]
-            days = list({hour // 24 for hour in hours})
-            readings = readings.where(F.col("day").isin(days) & F.col("hour").isin(hours))
-            touched = batch.select("series", "hour").distinct()
-            readings = readings.join(touched, touched.columns, "semi")
-        hourly = readings.groupBy("series", period_start("ts", HOUR).alias("hour_start")).agg(
-            *summarize(), F.expr("sum(writes - 1) AS replaced")
-        )
-        job.upsert(statistics, hourly.selectExpr("*", f"{number}L AS batch"), number)
+        job.store(ledger, _settle(batch), number)
+        touched = batch.select("series", "hour").distinct()
+        first, last = touched.agg(F.min("hour"), F.max("hour")).first()
+        readings = ledger.read_matching(batch).where(F.col("hour").between(first, last))
+        hourly = readings.groupBy("day", "series", "hour")
+        hourly = hourly.agg(*summarize(), F.expr("sum(writes - 1) AS replaced"))
+        added = f"timestamp_seconds(hour * {HOUR}) AS hour_start", f"{number}L AS batch"
+        refreshed = hourly.join(touched, touched.columns).selectExpr("*", *added)
+        job.store(statistics, refreshed, number)
 
     filing = {"day": period_index("ts", DAY), "hour": period_index("ts", HOUR), "writes": F.lit(1)}
     job.each_batch("hourly", writes.where(COMPLETE).withColumns(filing), refresh)
-    return lambda: statistics.read().drop("batch")
+    return lambda: statistics.read().drop("batch", "day")
 
 
 def _settle(entries: DataFrame) -> DataFrame:
@@ -106,7 +111,3 @@ def _settle(entries: DataFrame) -> DataFrame:
         F.max("seq").alias("seq"),
         F.sum("writes").alias("writes"),
     )
-
-
-def _by_day_and_hour(entries: DataFrame) -> DataFrame:
-    return entries.hint("rebalance", "day").sortWithinPartitions("day", "hour", "series")

@@ -13,6 +13,7 @@ from gaugeline.functions.summaries import (
 )
 from gaugeline.functions.time import period_index
 from gaugeline.operators.readings import with_values
+from gaugeline.operators.salting import salted_join
 from gaugeline.streaming.ingest import on_sensor_time
 from gaugeline.streaming.job import Reader, StreamJob
 
@@ -31,7 +32,7 @@ def activity_sessions(job: StreamJob, feed: DataFrame, gap_seconds: int = 150) -
     merge_locally = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
     job.require_settings({merge_locally: "true"})
     sessions = (
-        job.with_clock(feed.where("series IS NOT NULL"), "arrived_at")
+        job.with_clock(job.admit(feed).where("series IS NOT NULL"), "arrived_at")
         .groupBy("series", F.session_window("arrived_at", f"{gap_seconds} seconds"))
         .agg(
             F.min("arrived_at").alias("first_arrival"),
@@ -81,8 +82,9 @@ def peer_deviations(
             F.sum("n").alias("family_n"),
         )
         peer_avg = F.expr("try_divide(double(family_sum - sum_value), family_n - n) AS peer_avg")
+        families = families.where(f"peers >= {min_peers}")
         return (
-            summaries.join(families.where(f"peers >= {min_peers}"), ["family", "window_start"])
+            salted_join(summaries, families, ["family", "window_start"], spread_by="series")
             .select("series", "family", "window_start", summary_mean(), "peers", peer_avg)
             .where(f"peer_avg >= {min_peer_avg} AND avg_value < peer_avg / 2")
         )
@@ -93,7 +95,7 @@ def peer_deviations(
 def fleet_overview(job: StreamJob, feed: DataFrame) -> Reader:
     """Per minute of arrival: the readings, and estimates of active series, median and p95."""
     minutes = (
-        job.with_clock(with_values(feed), "arrived_at")
+        job.with_clock(with_values(job.admit(feed)), "arrived_at")
         .groupBy(F.window("arrived_at", "1 minute"))
         .agg(
             F.count("*").alias("n"), series_sketch().alias("names"), value_sketch().alias("levels")

@@ -10,10 +10,13 @@ import pytest
 
 from gaugeline.operators import messages
 from gaugeline.schemas import READING
-from gaugeline.sources.topics import FolderTopic, from_kafka_records
+from gaugeline.sources.topics import FolderTopic, as_writes, from_kafka_records
 from tests.support import assert_same_rows, at, frame, rows_of
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+KAFKA_RECORD = (
+    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+)
 
 
 def decode_all(spark, payloads):
@@ -152,17 +155,26 @@ def test_a_folder_topic_numbers_later_messages_higher_and_sends_a_delivery_once(
 
 
 def test_kafka_records_become_messages_that_are_ordered_by_arrival(spark):
-    schema = (
-        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    )
     records = [
         (None, "屋".encode(), "t", 7, 9_000_000, at(0)),
         (None, b"b", "t", 7, 9_000_001, at(0)),
         (b"k", None, "t", 0, 3, at(0.001)),
     ]
-    converted = from_kafka_records(frame(spark, records, schema))
+    converted = from_kafka_records(frame(spark, records, KAFKA_RECORD))
     assert [row[1:] for row in sorted(rows_of(converted))] == [
         ("t", at(0), None, "屋"),
         ("t", at(0), None, "b"),
         ("t", at(0.001), "k", None),
     ]
+
+
+def test_the_later_kafka_record_wins_at_any_offset(spark):
+    places = [(0, 2047), (0, 2048), (0, 2**63 - 1), (1023, 0), (1024, 0)]
+    payloads = [message(value=str(value)).encode() for value in range(len(places))]
+    rows = [(None, payload, "t", *place, at()) for payload, place in zip(payloads, places)]
+    readings = messages.decode(from_kafka_records(frame(spark, rows, KAFKA_RECORD)))
+    assert [row.value for row in readings.orderBy("msg_id").collect()] == [0, 1, 2, 3, 4]
+    assert readings.select("msg_id").distinct().count() == 5
+    first = as_writes(readings.where("value < 2"), batch_number=7).first()
+    second = as_writes(readings.where("value >= 2"), batch_number=8).first()
+    assert (first.value, second.value) == (1, 4) and first.seq < second.seq

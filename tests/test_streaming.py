@@ -2,6 +2,7 @@
 
 import os
 import time
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -20,7 +21,8 @@ from gaugeline.sources.datasets import read_table, stream_table, table_path
 from gaugeline.sources.tables import read_stored
 from gaugeline.sources.topics import FolderTopic
 from gaugeline.streaming import anomalies, consumers, ingest, upserts, windows
-from gaugeline.streaming.job import OutOfOrderInput, StreamJob, StreamOptions, Until
+from gaugeline.streaming.intake import Intake
+from gaugeline.streaming.job import StreamJob, StreamOptions, Until
 from gaugeline.streaming.monitor import RuleMonitor, SlotStream
 from tests.awkward import table_rows
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, frame, rows_of
@@ -38,11 +40,15 @@ class CrashingJob(StreamJob):
     def each_batch(self, name, rows, handle, mode="append"):
         def store_and_crash(batch, number):
             handle(batch, number)
-            raise RuntimeError("crash made up for the test")
+            crash(batch, number)
 
         super().each_batch(name, rows, store_and_crash, mode)
 
 
+def crash(batch, number):
+    raise RuntimeError("crash made up for the test")
+
+
 class Landing:
     """A data folder in which one table's rows land file by file."""
 
@@ -255,19 +261,74 @@ def test_starting_from_the_latest_message_holds_across_restarts(spark, tmp_path)
     assert rows_of(archive.read().select("seq")) == [(1,), (2,)]
 
 
-def test_input_out_of_order_never_vanishes_unnoticed(spark, tmp_path, caplog):
-    landing = Landing(tmp_path, "topic_messages")
-    for msg_id, second in enumerate([0, 600, 610, 5]):
-        landing.add([message_at(msg_id, second)])
+def test_every_row_of_shuffled_files_is_counted_or_kept(spark, tmp_path):
+    landing = Landing(tmp_path, "live_readings")
+    for minute in (0, 9, 3, 10, 1):
+        seconds = range(60 * minute, 60 * minute + 60)
+        landing.add([(second, "a", at(second), 1, at(second)) for second in seconds])
     job = StreamJob(spark, str(tmp_path / "home"))
-    consumers.count_topic(job, topic_of(job, landing))
-    with pytest.raises(OutOfOrderInput):
+    summaries = on_feed(windows.slot_summaries)(job, landing)
+    job.run(Until.END)
+    landing.add([(9999, "a", at(9999), 1, at(9999))])
+    job.run(Until.END)
+    too_late = read_stored(spark, job.path("too_late")).select("seq")
+    assert_same_rows(too_late, zip([*range(60, 120), *range(180, 240), 9999]))
+    assert_same_rows(summaries().select("n"), [(30,)] * 6)
+
+
+def test_an_unordered_table_is_fed_in_bounded_slices(spark, tmp_path, awkward_dir):
+    options = StreamOptions(slice_rows=len(table_rows("live_readings")) // 7)
+    job = StreamJob(spark, str(tmp_path), options)
+    summaries = windows.slot_summaries(job, stream_table(spark, awkward_dir, "live_readings"))
+    job.run(Until.END)
+    assert_matches_sql(summaries(), streams.STREAM_SLOT_SUMMARY_SQL, awkward_dir)
+    assert len(list(tmp_path.glob("checkpoints/set_aside/commits/[0-9]*"))) == 4
+    assert not any(tmp_path.glob("intake/**/*.parquet")) and not (tmp_path / "too_late").exists()
+
+
+def test_a_batch_that_is_staged_again_counts_once(spark, tmp_path):
+    landing = Landing(tmp_path, "live_readings")
+    landing.add([(1, "a", at(), 1, at())])
+
+    def run(also):
+        job = StreamJob(spark, str(tmp_path / "home"))
+        feed = stream_table(spark, landing.data_dir, landing.table)
+        rows = job.append("rows", job.admit(feed, also))
         job.run(Until.CAUGHT_UP)
+        return rows()
+
+    with pytest.raises(StreamingQueryException):
+        run(crash)
+    assert run(None).count() == 1
+
+
+def test_capture_compacts_the_archive_by_itself(spark, tmp_path):
+    landing = Landing(tmp_path, "topic_messages")
+    archive = Archive(spark, str(tmp_path / "archive"))
+    for msg_id in range(6):
+        landing.add([message_at(msg_id, msg_id)])
+    job = StreamJob(spark, str(tmp_path / "home"), StreamOptions(upserts_per_compaction=2))
+    consumers.capture_topic(job, topic_of(job, landing), archive)
+    job.run(Until.CAUGHT_UP)
+    assert archive.read().count() == 6
+    assert len({Path(file).parent for file in archive.read().inputFiles()}) == 1
+
+
+def test_the_clock_of_a_replay_waits_and_then_loses_no_row(spark, tmp_path):
+    intake = Intake(spark, str(tmp_path), disorder_seconds=10, slice_rows=100, patience_seconds=600)
+
+    def arrive(number, second):
+        rows = frame(spark, [(number, "a", at(), 1, at(second))], TABLES["live_readings"])
+        intake.stage(rows, number, refuse=pytest.fail)
+        intake.release(*intake.pending())
 
-    lenient = StreamJob(spark, str(tmp_path / "lenient"), StreamOptions(fail_on_disorder=False))
-    consumers.count_topic(lenient, topic_of(lenient, landing))
-    lenient.run(Until.CAUGHT_UP)
-    assert "after their window had closed" in caplog.text
+    for number, silence in enumerate([590, 900]):
+        arrive(number, 5 * number)
+        intake.beat(datetime.now(UTC) + timedelta(seconds=silence))
+    arrive(2, 10)
+    arrivals = spark.read.parquet(f"{tmp_path}/released/*").select("seq", "arrived_at")
+    first, second, third = (moment for _, moment in rows_of(arrivals))
+    assert (first, second) == (at(), at(5)) and at(300) <= third <= at(330)
 
 
 def test_a_job_keeps_its_slot_length(spark, tmp_path):
@@ -292,7 +353,7 @@ def test_a_tick_closes_slots_in_which_nothing_arrives(spark, tmp_path):
 
 def test_a_following_job_reports_silence_by_the_wall_clock(spark, tmp_path):
     landing = Landing(tmp_path, "live_readings")
-    options = StreamOptions(slot_seconds=1, disorder_seconds=1, heartbeat=True)
+    options = StreamOptions(slot_seconds=1, disorder_seconds=1)
     job = StreamJob(spark, str(tmp_path / "home"), options)
     slots = SlotStream.by_arrival(job, stream_table(spark, landing.data_dir, landing.table))
     rules = frame(spark, [(1, "a", 2, "range", None)], TABLES["window_rules"])
