@@ -10,6 +10,7 @@ from gaugeline.alerting.incidents import by_rule
 from gaugeline.alerting.rules import BUILT_IN, RuleBook, swing
 from gaugeline.alerting.windows import judge
 from gaugeline.functions.time import HOUR, date_of_day, period_of
+from gaugeline.operators.salting import salted_join
 from gaugeline.operators.slots import Span, arrival_span, slot_summaries
 
 HAS_THRESHOLD = "rule IN ('range', 'low_avg')"
@@ -70,7 +71,7 @@ def backtest(
 ) -> DataFrame:
     """Judge the rules hour by hour over history, and count each day's hours by status."""
     span = Span(period_of(first_day, HOUR), period_of(last_day, HOUR) + 23)
-    results = judge(slot_summaries(readings, by="ts", seconds=HOUR), rules, span, book)
+    results = judge(slot_summaries(readings, by="ts", seconds=HOUR, wide=True), rules, span, book)
     day = date_of_day(F.floor(F.col("slot") / 24)).alias("reading_date")
     counts = (
         F.expr(f"count_if(status = '{status}') AS {status}_slots")
@@ -79,11 +80,33 @@ def backtest(
     return results.groupBy("rule_id", "series", day).agg(*counts)
 
 
+def scorecard(rules: DataFrame, days: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per rule with a threshold, how its backtested ``days`` agree with ``faulty`` verdicts."""
+    judged = salted_join(days, verdicts, ["series", "reading_date"], spread_by="rule_id")
+    outcomes = {
+        "caught": "faulty AND alert_slots > 0",
+        "missed": "faulty AND alert_slots = 0",
+        "false_alarms": "NOT faulty AND alert_slots > 0",
+        "quiet": "NOT faulty AND alert_slots = 0",
+    }
+    return (
+        rules.where(HAS_THRESHOLD)
+        .join(judged.drop("series"), "rule_id", "left")
+        .groupBy("rule_id", "series", "rule")
+        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in outcomes.items()))
+        .selectExpr(
+            "*",
+            "try_divide(caught, caught + false_alarms) AS alert_precision",
+            "try_divide(caught, caught + missed) AS alert_recall",
+        )
+    )
+
+
 def clock_disagreements(feed: DataFrame, rules: DataFrame, book: RuleBook = BUILT_IN) -> DataFrame:
     """The results that change when readings count at their own time instead of their arrival."""
     span = arrival_span(feed)
-    by_arrival = judge(slot_summaries(feed, by="arrived_at"), rules, span, book)
-    by_event = judge(slot_summaries(feed, by="ts"), rules, span, book)
+    by_arrival = judge(slot_summaries(feed, by="arrived_at", wide=True), rules, span, book)
+    by_event = judge(slot_summaries(feed, by="ts", wide=True), rules, span, book)
     return (
         by_arrival.selectExpr("rule_id", "series", "slot", "status AS arrival_status")
         .join(

@@ -9,7 +9,7 @@ from gaugeline import schemas
 from gaugeline.analytics.lookups import numbered_by_time
 from gaugeline.cli.options import add_archive, add_command, add_topic, open_topic
 from gaugeline.functions.time import GRAINS
-from gaugeline.jobs import maintenance, publishing
+from gaugeline.jobs import cleaning, maintenance, publishing
 from gaugeline.operators.messages import DIALECTS
 from gaugeline.plans.catalog import all_queries
 from gaugeline.sources import files
@@ -66,9 +66,18 @@ def retain(spark: SparkSession, options: Namespace) -> None:
 
 
 def statistics(spark: SparkSession, options: Namespace) -> None:
-    """Store the archive's statistics per series and calendar period."""
+    """Store the archive's statistics per series and calendar period, summarised hours included."""
+    tiers = maintenance.Retention(Archive.existing(spark, options.archive), options.summaries)
+    hourly = tiers.hourly.read()
+    maintenance.write_statistics(tiers.read_raw(), options.output, options.grains, hourly)
+
+
+def clean(spark: SparkSession, options: Namespace) -> None:
+    """Copy the archive's good readings to a clean archive, and quarantine the others."""
+    if files.qualified(spark, options.output) == files.qualified(spark, options.archive):
+        raise ValueError("the clean archive needs a folder of its own")
     readings = Archive.existing(spark, options.archive).read()
-    maintenance.write_statistics(readings, options.output, options.grains)
+    cleaning.clean_readings(readings, Archive(spark, options.output), options.quarantine)
 
 
 def scan(spark: SparkSession, options: Namespace) -> None:
@@ -92,7 +101,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 def add_commands(commands) -> None:
     """Add the batch subcommands to the command line."""
     producers = (generate, publish, replay, republish, inspect)
-    keepers = (backfill, compact, retain, statistics, scan)
+    keepers = (backfill, compact, retain, statistics, clean, scan)
     parsers = {run: add_command(commands, run) for run in (*producers, *keepers, superseded, query)}
     for run in (publish, replay, republish, inspect):
         add_topic(parsers[run])
@@ -103,15 +112,17 @@ def add_commands(commands) -> None:
         parsers[run].add_argument("--seed", type=int, default=0, help="selects the random draws")
     for run in (generate, replay, backfill):
         parsers[run].add_argument("folder", help="folder of series files")
-    for run in (publish, replay, backfill):
+    for run in (publish, replay, backfill, clean):
         parsers[run].add_argument("--quarantine", required=True, help="table for refused input")
     for run in (generate, inspect, backfill, scan, query):
         parsers[run].add_argument("--output", help="table for the result, instead of a preview")
+    for run in (retain, statistics):
+        parsers[run].add_argument("--summaries", help="hourly summaries, if not in the archive")
     parsers[republish].add_argument("--dialect", choices=DIALECTS, default="numeric")
-    parsers[retain].add_argument("--summaries", required=True, help="table of hourly summaries")
     parsers[retain].add_argument("--cutoff", required=True, type=datetime.fromisoformat)
     parsers[statistics].add_argument("--output", required=True, help="table for the statistics")
     parsers[statistics].add_argument("--grains", nargs="+", choices=GRAINS, default=GRAINS)
+    parsers[clean].add_argument("--output", required=True, help="folder of the clean archive")
     parsers[scan].add_argument("series")
     parsers[scan].add_argument("start", type=datetime.fromisoformat, help="inclusive; UTC if bare")
     parsers[scan].add_argument("end", type=datetime.fromisoformat, help="exclusive; UTC if bare")

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.analytics.rollups import hourly_curves
+from gaugeline.analytics.rollups import hourly_curves, hourly_means
 from gaugeline.functions.correlation import pearson
 from gaugeline.functions.time import HOUR, instant, period_of
 
@@ -112,3 +112,31 @@ def _forecast(first_hour: int, hours: np.ndarray, means: np.ndarray) -> np.ndarr
     ages = first_hour + np.arange(24)[:, None] - hours[recent]
     in_phase = np.where(ages % period == 0, means[recent] + drift * ages, np.nan)
     return np.nan_to_num(_median_of_rows(in_phase), nan=last_level)
+
+
+def decompose(readings: DataFrame) -> DataFrame:
+    """Split each series' hourly means into a trend, a daily cycle and the rest, additively.
+
+    The trend is a centred moving day, in which the two hours at its ends weigh a half. The cycle is
+    the mean departure from the trend at each hour of the day, shifted to average zero.
+    """
+
+    def around(aggregate: str) -> str:
+        frame = "PARTITION BY series ORDER BY hour RANGE BETWEEN {0} PRECEDING AND {0} FOLLOWING"
+        return " + ".join(f"{aggregate} OVER ({frame.format(reach)})" for reach in (11, 12))
+
+    alike, whole = "OVER (PARTITION BY series, pmod(hour, 24))", "OVER (PARTITION BY series)"
+    return (
+        hourly_means(readings)
+        .selectExpr("*", f"({around('sum(mean)')}) / ({around('count(*)')}) AS trend")
+        .selectExpr("*", f"avg(mean - trend) {alike} AS effect", f"min(hour) {alike} AS first_hour")
+        .selectExpr("*", f"effect - avg(if(hour = first_hour, effect, NULL)) {whole} AS seasonal")
+        .selectExpr(
+            "series",
+            f"timestamp_seconds(hour * {HOUR}) AS hour_start",
+            "mean AS avg_value",
+            "trend",
+            "seasonal",
+            "mean - trend - seasonal AS residual",
+        )
+    )

@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.analytics import lookups, rollups
 from gaugeline.functions import time
-from gaugeline.jobs.maintenance import Retention, compact_write_log
-from gaugeline.plans.inputs import FAMILY, READINGS, SUMMARIZED, archived_readings, stored_archive
+from gaugeline.jobs.maintenance import Retention, backfill, compact_write_log
+from gaugeline.plans.files import BACKFILL_ARCHIVE_SQL
+from gaugeline.plans.inputs import (
+    FAMILY,
+    READINGS,
+    SUMMARIZED,
+    archived_readings,
+    series_lines,
+    stored_archive,
+)
 from gaugeline.sources.datasets import read_table
 from gaugeline.sources.scratch import new_workspace
 
 SITE_ZONE = "Australia/Adelaide"
 RETENTION_CUTOFF = datetime(2025, 1, 1)
+NEXT_RETENTION_CUTOFF = datetime(2025, 1, 4)
 SCAN_SERIES = "mainbus"
 SCAN_START = datetime(2024, 12, 30, 18, 30)
 SCAN_END = datetime(2025, 1, 2, 6, 15)
@@ -89,6 +98,30 @@ ARCHIVE_RETENTION_SQL = f"""
 """
 
 
+def maintain_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise old readings, backfill late uploads, summarise again, and account for all of it."""
+    workspace = new_workspace(spark, "upkeep")
+    retention = Retention(stored_archive(spark, data_dir, workspace))
+    retention.apply(RETENTION_CUTOFF)
+    backfill(retention.archive, series_lines(spark, data_dir), f"{workspace}/quarantine")
+    retention.apply(NEXT_RETENTION_CUTOFF)
+    return retention.write_account(f"{workspace}/statistics")
+
+
+MAINTAIN_ARCHIVE_SQL = f"""
+    WITH {READINGS},
+    merged AS (
+        SELECT series, ts, ts < TIMESTAMP '{RETENTION_CUTOFF}'
+                AND outcome IN ('confirmed', 'updated') AS refused,
+            if(refused, r.value, b.value) AS value
+        FROM ({BACKFILL_ARCHIVE_SQL}) b LEFT JOIN readings r USING (series, ts))
+    SELECT grain, series, date_trunc(grain, ts)::TIMESTAMP AS period_start, {SUMMARIZED},
+        count(*) FILTER (ts < TIMESTAMP '{NEXT_RETENTION_CUTOFF}') AS summarised,
+        count(*) FILTER (refused) AS set_aside
+    FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain FROM merged) GROUP BY ALL
+"""
+
+
 def series_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read one series over a time range from the stored archive, in time order."""
     archive = stored_archive(spark, data_dir, new_workspace(spark, "range-scan"))

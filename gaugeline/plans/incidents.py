@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.alerting import incidents, tuning
 from gaugeline.alerting.rules import accepted_rules, check_rules, watching
+from gaugeline.models.classifiers import latest_verdicts
 from gaugeline.operators.slots import slotted
 from gaugeline.plans.inputs import (
     FAMILY,
@@ -201,3 +202,30 @@ ALERT_BACKTEST_SQL = f"""
         count(*) FILTER (status = 'no_data') AS no_data_slots
     FROM ({judged_sql("hourly")}) GROUP BY ALL
 """
+
+
+def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each rule against inspectors' verdicts: faults caught and missed, and false alarms."""
+    rules = _rules(spark, data_dir).where(tuning.HAS_THRESHOLD)
+    days = tuning.backtest(archived_readings(spark, data_dir), rules, *REPORTING_DAYS)
+    verdicts = latest_verdicts(read_table(spark, data_dir, "fault_labels"))
+    return tuning.scorecard(rules, days, verdicts)
+
+
+RULE_SCORECARD_SQL = f"""
+    WITH {RULES},
+    verdicts AS (
+        SELECT series, reading_date, arg_max(faulty, inspection_id) AS faulty
+        FROM fault_labels WHERE faulty IS NOT NULL GROUP BY ALL),
+    days AS (
+        SELECT rule_id, faulty, alert_slots > 0 AS fired
+        FROM ({ALERT_BACKTEST_SQL}) JOIN verdicts USING (series, reading_date))
+    SELECT rule_id, series, rule,
+        count(*) FILTER (faulty AND fired) AS caught,
+        count(*) FILTER (faulty AND NOT fired) AS missed,
+        count(*) FILTER (NOT faulty AND fired) AS false_alarms,
+        count(*) FILTER (NOT faulty AND NOT fired) AS quiet,
+        caught / nullif(caught + false_alarms, 0) AS alert_precision,
+        caught / nullif(caught + missed, 0) AS alert_recall
+    FROM rules LEFT JOIN days USING (rule_id) WHERE rule IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -1,5 +1,7 @@
 """Streaming queries that capture a topic and judge rules, each run to the end of its input."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.alerting.rules import check_rules
@@ -15,6 +17,7 @@ from gaugeline.streaming.job import Until
 from gaugeline.streaming.monitor import RuleMonitor, SlotStream
 
 TOPIC = "telemetry"
+SLOTS_AFTER_THE_LAST = 20
 
 TOPIC_SLOTS = f"""
     {DECODED},
@@ -64,6 +67,30 @@ TOPIC_RESULTS_SQL = f"""
 """
 
 
+def monitor_silent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the rules whenever the whole topic is silent, and for a while after it has stopped."""
+    job, topic = finite_job(spark, "silence"), _topic(spark, data_dir)
+    results = consumers.watch_silence(job, topic, read_table(spark, data_dir, "rule_lines"))
+    job.run(Until.CAUGHT_UP)
+    [last_second] = topic.read().selectExpr("unix_seconds(max(arrived_at))").first()
+    if last_second is not None:
+        stop = last_second + SLOTS_AFTER_THE_LAST * job.options.slot_seconds
+        job.tick(datetime.fromtimestamp(stop, UTC))
+        job.run(Until.END)
+    return results()
+
+
+MONITOR_SILENT_FEED_SQL = f"""
+    WITH {TOPIC_SLOTS.replace("max(slot)", f"max(slot) + {SLOTS_AFTER_THE_LAST}")},
+    rules AS (FROM ({LOAD_RULES_SQL}) WHERE accepted),
+    silences AS (
+        SELECT s.slot, s.slot - heard.slot AS dead_slots
+        FROM slots s ASOF JOIN (SELECT DISTINCT slot FROM log) heard ON s.slot >= heard.slot)
+    SELECT rule_id, series, slot, dead_slots, n, status
+    FROM ({judged_sql("arrived")}) JOIN silences USING (slot) WHERE dead_slots > 0
+"""
+
+
 def capture_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the topic's readings in an archive, where the latest of equal keys wins."""
     job = finite_job(spark, "capture")

@@ -66,6 +66,35 @@ DOMINANT_PERIOD_SQL = f"""
 """
 
 
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every series into trend, daily cycle and remainder, hour by hour."""
+    return seasons.decompose(archived_readings(spark, data_dir))
+
+
+SEASONAL_DECOMPOSITION_SQL = f"""
+    WITH {READINGS},
+    hours AS (
+        SELECT series, date_trunc('hour', ts) AS hour_start, avg(value) AS avg_value
+        FROM readings GROUP BY ALL),
+    neighbours AS (
+        SELECT a.*, b.avg_value AS other,
+            if(abs(epoch(a.hour_start) - epoch(b.hour_start)) = 43200, 1, 2) AS weight
+        FROM hours a JOIN hours b ON a.series = b.series
+            AND abs(epoch(a.hour_start) - epoch(b.hour_start)) <= 43200),
+    trends AS (
+        SELECT series, hour_start, hour(hour_start) AS hour, avg_value,
+            sum(weight * other) / sum(weight) AS trend
+        FROM neighbours GROUP BY ALL),
+    cycles AS (
+        SELECT series, hour,
+            avg(avg_value - trend) - avg(avg(avg_value - trend)) OVER (PARTITION BY series)
+                AS seasonal
+        FROM trends GROUP BY series, hour)
+    SELECT series, hour_start, avg_value, trend, seasonal, avg_value - trend - seasonal AS residual
+    FROM trends JOIN cycles USING (series, hour)
+"""
+
+
 def peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely the sensors of each family move together."""
     return peers.peer_correlations(archived_readings(spark, data_dir))

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.analytics import quality
+from gaugeline.jobs.cleaning import clean_readings
+from gaugeline.operators.readings import latest_writes
 from gaugeline.plans.inputs import FAMILY, READINGS, REPORTING_DAYS, SLOTS, archived_readings
+from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table
+from gaugeline.sources.scratch import new_workspace
 
 
 def series_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,11 +22,17 @@ SERIES_AVAILABILITY_SQL = f"""
         SELECT series, epoch_us(ts) AS us, epoch_us(DATE '{REPORTING_DAYS[0]}') AS opens,
             epoch_us(DATE '{REPORTING_DAYS[1]}' + 1) AS closes
         FROM readings WHERE us >= opens AND us < closes),
-    silences AS (
-        SELECT series, closes - opens AS period_us, quantile_disc(gap, 0.5) AS usual_us,
-            unnest(list(gap) || [min(us) - opens, closes - max(us)]) - 5 * usual_us // 2 AS excess
+    sensors AS (
+        SELECT series, closes - opens AS period_us,
+            if(count(*) >= 10, quantile_disc(gap, 0.5), NULL) AS own_us,
+            list(gap) || [min(us) - opens, closes - max(us)] AS gaps
         FROM (SELECT *, us - lag(us) OVER (PARTITION BY series ORDER BY us) AS gap FROM times)
-        GROUP BY series, opens, closes HAVING count(*) >= 10)
+        GROUP BY series, opens, closes),
+    intervals AS (
+        SELECT *, coalesce(own_us, quantile_disc(own_us, 0.5) OVER (PARTITION BY {FAMILY}),
+                           quantile_disc(own_us, 0.5) OVER (), period_us) AS usual_us
+        FROM sensors),
+    silences AS (SELECT *, unnest(gaps) - 5 * usual_us // 2 AS excess FROM intervals)
     SELECT series, usual_us, count(*) FILTER (excess > 0) AS outages,
         sum(greatest(excess, 0))::BIGINT AS down_us, 1 - down_us / period_us AS availability
     FROM silences GROUP BY series, usual_us, period_us
@@ -73,3 +83,48 @@ SERIES_NAME_VARIANTS_SQL = """
     WINDOW w AS (PARTITION BY lower(trim(series, ' ')) ORDER BY writes DESC, series)
     QUALIFY series != usual_series
 """
+
+
+def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the archive into readings fit for dashboards and a quarantine that gives reasons."""
+    workspace = new_workspace(spark, "cleaning")
+    clean = Archive(spark, f"{workspace}/clean")
+    held = clean_readings(
+        latest_writes(read_table(spark, data_dir, "archive_readings")), clean, f"{workspace}/held"
+    )
+    return clean.read().selectExpr("series", "ts", "value", "'good' AS quality").union(held)
+
+
+CLEAN_ARCHIVE_SQL = f"""
+    WITH {READINGS},
+    clocked AS (
+        SELECT *, 10 * count(DISTINCT series) OVER (PARTITION BY ts::DATE)
+            < count(DISTINCT series) OVER () AS bad
+        FROM readings),
+    strays AS (
+        SELECT *, quantile_disc(value, [0.1, 0.5, 0.9]) OVER (PARTITION BY series) AS bulk
+        FROM clocked WHERE NOT bad QUALIFY abs(value - bulk[2]) > 10 * (bulk[3] - bulk[1] + 1)),
+    codes AS (SELECT value FROM strays GROUP BY value HAVING count(DISTINCT {FAMILY}) >= 2),
+    coded AS (SELECT series, ts, value, value IN (FROM codes) AS bad FROM clocked WHERE NOT bad),
+    runs AS (
+        SELECT series, ts, value, row_number() OVER (PARTITION BY series ORDER BY ts)
+            - row_number() OVER (PARTITION BY series, value ORDER BY ts) AS run
+        FROM coded WHERE NOT bad),
+    frozen AS (
+        SELECT series, ts, value, value != 0 AND count(*) OVER own >= 8 AND ts > min(ts) OVER own
+            AS bad
+        FROM runs WINDOW own AS (PARTITION BY series, value, run)),
+    distances AS (
+        SELECT series, ts, value,
+            abs(value - quantile_disc(value, 0.5) OVER (PARTITION BY series, hour(ts))) AS distance
+        FROM frozen WHERE NOT bad)
+    SELECT series, ts, value, 'broken_clock' AS quality FROM clocked WHERE bad
+    UNION ALL SELECT series, ts, value, 'error_code' FROM coded WHERE bad
+    UNION ALL SELECT series, ts, value, 'stuck' FROM frozen WHERE bad
+    UNION ALL (
+        SELECT series, ts, value,
+            if(count(*) OVER alike >= 10
+                AND distance > 6 * greatest(quantile_disc(distance, 0.5) OVER alike, 1),
+                'outlier', 'good')
+        FROM distances WINDOW alike AS (PARTITION BY series, hour(ts)))
+"""
