@@ -85,11 +85,12 @@ def test_one_huge_count_is_shared_by_all_tasks(spark):
     assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500_000
 
 
-def test_components_join_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("links_per_task", [1000, 100])
+def test_components_join_long_chains_and_hubs(spark, links_per_task):
     chain = list(range(200))
     Random(3).shuffle(chain)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     links += [(1000, leaf) for leaf in range(500, 600)] + [(2001, 2000), (2001, 2000)]
-    stars = connected_components(frame(spark, links, "node INT, root INT"))
+    stars = connected_components(frame(spark, links, "node INT, root INT"), links_per_task)
     expected = [(node, 0) for node in range(1, 200)] + [(node, 500) for node in range(501, 600)]
     assert_same_rows(stars, [*expected, (1000, 500), (2001, 2000)])
