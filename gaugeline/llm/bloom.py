@@ -24,7 +24,8 @@ class BloomFilter:
     def of(cls, rows: DataFrame, column: str) -> "BloomFilter":
         """The filter of a column of well-mixed 64-bit integers."""
         address_bits = min(_MAX_ADDRESS_BITS, rows.count().bit_length() + 2)
-        mask = " | ".join(f"shiftleft(1L, int(shiftright({column}, {at}) & 63))" for at in _BIT_PICKS)
+        bits = (f"shiftleft(1L, int(shiftright({column}, {at}) & 63))" for at in _BIT_PICKS)
+        mask = " | ".join(bits)
         address = F.shiftrightunsigned(column, 64 - address_bits).alias("address")
         used = rows.groupBy(address).agg(F.expr(f"bit_or({mask}) AS bits")).toArrow()
         words = np.zeros(1 << address_bits, np.int64)

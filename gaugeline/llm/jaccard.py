@@ -65,7 +65,7 @@ class JaccardJoin:
         return annotate(docs, self._classes(docs), columns)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Keep one row of each component, with all its columns: one with the smallest ``doc_id``."""
+        """Keep one whole row of each component: one that has its smallest ``doc_id``."""
         leader = fresh_name("leader")
 
         def columns(found: Column) -> dict[str, Column]:

@@ -80,7 +80,8 @@ def similar_sets(
 
     Sets come in ascending order of ``sizes``. A row of ``sets`` is the tail of a set in the global
     token order, without the tokens that no other set has; ``prefixes`` holds indexes into that row.
-    ``classes`` label sets known to be connected; with them, only pairs that connect more are sought.
+    ``classes`` label sets known to be connected; with them, only pairs that connect more are
+    sought.
     """
     owners = prefixes.owners
     tokens = Ragged(sets.values[sets.offsets[owners] + prefixes.values], prefixes.offsets)

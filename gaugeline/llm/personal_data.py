@@ -78,7 +78,7 @@ class Tagger:
 def train_tagger(
     labelled: DataFrame, max_rows: int = 5_000, max_row_characters: int = 2_000
 ) -> Tagger:
-    """Fit a tagger to rows of ``text`` and ``spans``: arrays of ``kind, start, end`` in code points.
+    """Fit a tagger to rows of ``text`` and ``spans``, each ``kind, start, end`` in code points.
 
     It learns from a repeatable sample of at most ``max_rows`` of the rows that have at most
     ``max_row_characters``. A word that a span touches belongs to it. Null texts and incomplete

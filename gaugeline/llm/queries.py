@@ -13,16 +13,26 @@ from gaugeline.llm.substrings import remove_repeated_passages
 from gaugeline.llm.texts import single_spaced, text_or_empty
 from gaugeline.llm.token_store import read_token_store, write_token_store
 from gaugeline.llm.tokenization import TextEncoder
+from gaugeline.sources import files
 from gaugeline.sources.datasets import table_path
 from gaugeline.sources.scratch import new_workspace
 
 VOCABULARY = "word_bpe_49k.json"
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_SMALL_CORPUS_BYTES = 256 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus of a data folder, which has ``DOCUMENT_COLUMNS``."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    """The corpus of a data folder, which has ``DOCUMENT_COLUMNS``.
+
+    A small corpus in so few files that half the cores would idle is dealt over all of them.
+    """
+    path, cores = table_path(data_dir, "documents"), spark.sparkContext.defaultParallelism
+    docs = spark.read.parquet(path)
+    if 2 * len(docs.inputFiles()) <= cores and files.size(spark, path) <= _SMALL_CORPUS_BYTES:
+        return docs.repartition(cores, "doc_id")
+    return docs
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,8 @@ def randomness_p_value(token: Column, encoding: Column) -> Column:
     """The battery's p-values for a token of two characters or more, combined by Simes' rule.
 
     The tests are chi-squared uniformity, over single symbols and over their classes; runs above and
-    below the middle of the alphabet; and the serial correlation of neighbouring symbols. They tend to
-    agree, which Simes' rule allows for.
+    below the middle of the alphabet; and the serial correlation of neighbouring symbols. They tend
+    to agree, which Simes' rule allows for.
     """
     alphabets = F.create_map(*(F.lit(part) for entry in ENCODINGS.items() for part in entry))
     facts = F.struct(alphabets[encoding].alias("alphabet"), F.length(token).alias("length"))
