@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gaugeline.analytics.distributions import robust_outliers
 from gaugeline.analytics.quality import error_codes
 from gaugeline.analytics.rollups import reading_date
-from gaugeline.analytics.sequences import constant_runs, in_time_order
+from gaugeline.analytics.sequences import constant_runs
 from gaugeline.functions.summaries import MAX
+from gaugeline.operators.blocks import split_groups
 from gaugeline.operators.salting import salted_join
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.scratch import scratch_tables
@@ -36,8 +37,9 @@ def _stuck(readings: DataFrame) -> DataFrame:
     """The readings after the first of each long run of one value other than 0."""
     runs = constant_runs(readings, _STUCK_READINGS).where("value != 0")
     marked = readings.join(runs.selectExpr("series", "first_ts AS ts", "last_ts"), _KEY, "left")
-    blocks = in_time_order(marked.withColumn("is_first", F.col("last_ts").isNotNull()))
-    return blocks.running({"last_ts": MAX}).where("ts <= last_ts AND NOT is_first")
+    marked = marked.withColumn("is_first", F.col("last_ts").isNotNull())
+    covered = split_groups(marked, ["series"], "ts").running({"last_ts": MAX})
+    return covered.where("ts <= last_ts AND NOT is_first")
 
 
 TESTS = {
