@@ -11,6 +11,7 @@ happens to about one window in 10^13, whatever the size of the corpus.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from gaugeline.session import shuffle_width
 from gaugeline.sources.scratch import Store
 
 BLOCK_BYTES = 4 << 20
+# Blocks grow with the root of the corpus (to 63 MB at 100 TB), so that each has this much text,
+# some six windows, for every bucket. A window that all blocks share adds a sixth to its bucket.
+_BYTES_PER_PARCEL = 40
 
 # Gives the windows of a batch of texts: their hashes, their second hashes and their weights.
 WindowsOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -51,8 +55,9 @@ class TextBlocks:
         )
         numbered = {"text_id": F.monotonically_increasing_id(), "size": F.octet_length("text") + 1}
         texts = store(distinct.withColumns(numbered))
-        n_texts, n_bytes = texts.agg(F.count("*"), F.sum("size")).first()
-        n_blocks = (n_bytes or 0) // block_bytes + 1
+        n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+        block_bytes = max(block_bytes, isqrt(_BYTES_PER_PARCEL * n_bytes))
+        n_blocks = n_bytes // block_bytes + 1
         block = F.expr(f"text_id div {n_texts // n_blocks + 1}")
         return cls(texts.drop("size").withColumn("block", block), n_blocks, block_bytes)
 
