@@ -32,7 +32,8 @@ def peer_correlations(readings: DataFrame, tile_series: int = TILE_SERIES) -> Da
     schema = (
         "family STRING, series_a STRING, series_b STRING, shared_hours BIGINT, correlation DOUBLE"
     )
-    return _over_tiles(materialize(hourly_curves(readings)), tile_series, _correlate, schema)
+    members = _tiled(_comparable(materialize(hourly_curves(readings))), tile_series)
+    return _over_tiles(members, "sequence(0L, tiles - 1)", _correlate, schema)
 
 
 def correlated_groups(
@@ -40,38 +41,73 @@ def correlated_groups(
 ) -> DataFrame:
     """Per series, the smallest name and the size of the group it is chained to by correlations.
 
-    Tiles hand on only a spanning forest of their links. That settles a family of one tile; the
-    forests of larger families are then joined up.
+    Tiles hand on only a spanning forest of their links. At first a tile meets just itself and its
+    neighbours, which connects most of a family that moves together in linear time. Only the series
+    outside the family's largest group so far then meet all others.
     """
+
+    def links_of(members: DataFrame, partners: str) -> DataFrame:
+        def kernel(tiles: pd.DataFrame) -> pd.DataFrame:
+            return _spanning_links(tiles, min_correlation)
+
+        return _over_tiles(members, partners, kernel, "node STRING, root STRING")
+
     curves = materialize(hourly_curves(readings))
-    links = _over_tiles(
-        curves,
-        tile_series,
-        lambda members: _spanning_links(members, min_correlation),
-        "node STRING, root STRING, settled BOOLEAN",
-    )
-    links = materialize(links)
-    stars, pending = (links.where(test).drop("settled") for test in ("settled", "NOT settled"))
-    if not pending.isEmpty():
-        stars = stars.union(connected_components(pending))
-    roots = curves.join(stars.withColumnRenamed("node", "series"), "series", "left")
-    members = roots.selectExpr("series", "coalesce(root, series) AS group_name")
-    sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    sized = salted_join(members, sizes, ["group_name"], spread_by="series")
+    members = materialize(_tiled(_comparable(curves), tile_series))
+    stars = links_of(members, "sequence(greatest(tile - 1, 0), least(tile + 1, tiles - 1))")
+    if not (large := members.where("tiles > 1").drop("tile", "tiles")).isEmpty():
+        stars = connected_components(stars)
+        retiled = _outsiders_first(_with_group_name(large, stars), tile_series)
+        more = links_of(retiled, "sequence(0L, if(tile < outer_tiles, tiles, outer_tiles) - 1)")
+        stars = connected_components(stars.union(more))
+    named = materialize(_with_group_name(curves.select("series"), stars))
+    sizes = named.groupBy("group_name").agg(F.count("*").alias("group_size"))
+    sized = salted_join(named, sizes, ["group_name"], spread_by="series")
     return sized.select("series", "group_name", "group_size")
 
 
+def _comparable(curves: DataFrame) -> DataFrame:
+    return curves.where(F.size("hours") >= MIN_SHARED_HOURS).select("*", family_of())
+
+
+def _with_group_name(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    rooted = rows.join(stars.withColumnRenamed("node", "series"), "series", "left")
+    return rooted.selectExpr("* EXCEPT (root)", "coalesce(root, series) AS group_name")
+
+
+def _load(tile_series: int) -> str:
+    """SQL for the number of tiles, with its fraction, that a group of series fills."""
+    return f"greatest(count(*) / {tile_series}, sum(size(hours)) / {_TILE_MEANS})"
+
+
+def _tiled(members: DataFrame, tile_series: int) -> DataFrame:
+    """Add each series' ``tile``, and the number of ``tiles`` of its family."""
+    tiles = members.groupBy("family").agg(F.expr(f"ceil({_load(tile_series)}) AS tiles"))
+    counted = salted_join(members, tiles, ["family"], spread_by="series")
+    return counted.selectExpr("*", "pmod(xxhash64(series), tiles) AS tile")
+
+
+def _outsiders_first(members: DataFrame, tile_series: int) -> DataFrame:
+    """Tile the families with several groups anew: ``outer_tiles``, then those of the largest."""
+    groups = members.groupBy("family", "group_name").agg(F.expr(f"{_load(tile_series)} AS load"))
+    families = groups.groupBy("family").agg(
+        F.expr("max(struct(load, group_name)).group_name AS core"),
+        F.expr("ceil(sum(load) - max(load)) AS outer_tiles"),
+        F.expr("ceil(max(load)) AS core_tiles"),
+    )
+    drawn = "pmod(xxhash64(series), {})".format
+    tile = f"if(group_name = core, outer_tiles + {drawn('core_tiles')}, {drawn('outer_tiles')})"
+    divided = materialize(families.where("outer_tiles > 0"))
+    retiled = salted_join(members, divided, ["family"], spread_by="series")
+    return retiled.selectExpr("*", f"{tile} AS tile", "outer_tiles + core_tiles AS tiles")
+
+
 def _over_tiles(
-    curves: DataFrame, tile_series: int, kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+    members: DataFrame, partners: str, kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
-    members = curves.where(F.size("hours") >= MIN_SHARED_HOURS).select("*", family_of())
-    needed = f"greatest(count(*) / {tile_series}, sum(size(hours)) / {_TILE_MEANS})"
-    tiles = members.groupBy("family").agg(F.expr(f"ceil({needed}) AS tiles"))
-    meetings = (
-        salted_join(members, tiles, ["family"], spread_by="series")
-        .selectExpr("*", "pmod(xxhash64(series), tiles) AS tile")
-        .selectExpr("*", "explode(sequence(0L, tiles - 1)) AS partner")
-        .selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
+    """Run the kernel on each tile together with each of its ``partners``, which must be mutual."""
+    meetings = members.selectExpr("*", f"explode({partners}) AS partner").selectExpr(
+        "*", "least(tile, partner) AS low", "greatest(tile, partner) AS high"
     )
     keys = ["family", "low", "high"]
     return spread(meetings, *keys).groupBy(keys).applyInPandas(kernel, schema)
@@ -116,4 +152,4 @@ def _spanning_links(members: pd.DataFrame, min_correlation: float) -> pd.DataFra
         np.minimum.at(roots, b, roots[a])
         roots = roots[roots]
     links = pd.DataFrame({"node": names, "root": names[roots]})
-    return links[links["node"] != links["root"]].assign(settled=members["tiles"].iat[0] == 1)
+    return links[links["node"] != links["root"]]
