@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.jobs.publishing import generate_files, publish_samples
 from gaugeline.operators.generation import check_specs, sample_grid, samples
-from gaugeline.plans.inputs import finite_job
+from gaugeline.plans.inputs import files_per_batch, finite_job
 from gaugeline.sources.datasets import read_table
 from gaugeline.sources.scratch import new_workspace
 from gaugeline.sources.topics import FolderTopic
@@ -81,7 +81,7 @@ def generate_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_replay_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the specs' samples, consume them as a stream, and summarise them per slot."""
     job = finite_job(spark, "synthetic")
-    topic = FolderTopic(spark, job.path("topic"), "synthetic")
+    topic = FolderTopic(spark, job.path("topic"), "synthetic", files_per_batch(spark))
     specs = read_table(spark, data_dir, "series_specs")
     publish_samples(specs, topic, job.path("invalid_specs"), delivery="samples")
     summaries = summarize_topic(job, topic)

@@ -11,6 +11,7 @@ from gaugeline.operators.readings import latest_writes
 from gaugeline.operators.series_files import name_series
 from gaugeline.operators.slots import arrival_span, slot_summaries
 from gaugeline.operators.spread import use_all_cores
+from gaugeline.session import shuffle_width
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table
 from gaugeline.sources.scratch import new_workspace
@@ -180,3 +181,8 @@ def finite_job(spark: SparkSession, label: str) -> StreamJob:
     arrival.
     """
     return StreamJob(spark, new_workspace(spark, label))
+
+
+def files_per_batch(spark: SparkSession) -> int:
+    """How many files of a stored table a job takes at once if their order doesn't matter to it."""
+    return 4 * shuffle_width(spark)

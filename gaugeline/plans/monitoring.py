@@ -8,7 +8,15 @@ from gaugeline.alerting.rules import check_rules
 from gaugeline.functions.summaries import SUMMARY_COLUMNS
 from gaugeline.plans.files import LOAD_RULES_SQL
 from gaugeline.plans.incidents import LATEST_STATUS_SQL
-from gaugeline.plans.inputs import DECODED, RESULTS, RULES, SLOTS, finite_job, judged_sql
+from gaugeline.plans.inputs import (
+    DECODED,
+    RESULTS,
+    RULES,
+    SLOTS,
+    files_per_batch,
+    finite_job,
+    judged_sql,
+)
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table, stream_table, table_path
 from gaugeline.sources.topics import FolderTopic
@@ -28,8 +36,9 @@ TOPIC_SLOTS = f"""
 """
 
 
-def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(spark, table_path(data_dir, "topic_messages"), TOPIC)
+def _topic(spark: SparkSession, data_dir: str, in_any_order: bool = False) -> FolderTopic:
+    limit = files_per_batch(spark) if in_any_order else None
+    return FolderTopic(spark, table_path(data_dir, "topic_messages"), TOPIC, limit)
 
 
 def _monitor(slots: SlotStream, data_dir: str) -> RuleMonitor:
@@ -39,7 +48,8 @@ def _monitor(slots: SlotStream, data_dir: str) -> RuleMonitor:
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic from its start and keep its raw messages, for inspection."""
     job = finite_job(spark, "subscribe")
-    messages = job.append("messages", _topic(spark, data_dir).subscribe(job.home))
+    topic = _topic(spark, data_dir, in_any_order=True)
+    messages = job.append("messages", topic.subscribe(job.home))
     job.run(Until.END)
     return messages()
 
@@ -95,7 +105,7 @@ def capture_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the topic's readings in an archive, where the latest of equal keys wins."""
     job = finite_job(spark, "capture")
     archive = Archive(spark, job.path("archive"))
-    consumers.capture_topic(job, _topic(spark, data_dir), archive)
+    consumers.capture_topic(job, _topic(spark, data_dir, in_any_order=True), archive)
     job.run(Until.END)
     return archive.read().withColumnRenamed("seq", "msg_id")
 

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.plans.inputs import FAMILY, READINGS, SLOTS, SUMMARIZED, finite_job
+from gaugeline.plans.inputs import FAMILY, READINGS, SLOTS, SUMMARIZED, files_per_batch, finite_job
 from gaugeline.sources.datasets import read_table, stream_table
 from gaugeline.streaming import anomalies, ingest, upserts, windows
 from gaugeline.streaming.job import Reader, StreamJob, Until
@@ -16,9 +16,11 @@ def _run(
     data_dir: str,
     set_up: Callable[[StreamJob, DataFrame], Reader],
     table: str = "live_readings",
+    in_any_order: bool = False,
 ) -> DataFrame:
     job = finite_job(spark, table)
-    output = set_up(job, stream_table(spark, data_dir, table))
+    limit = files_per_batch(spark) if in_any_order else None
+    output = set_up(job, stream_table(spark, data_dir, table, limit))
     job.run(Until.END)
     return output()
 
@@ -46,7 +48,7 @@ STREAM_DEDUP_READINGS_SQL = f"""
 
 def stream_series_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live tile per series: its last value and its statistics since the stream began."""
-    return _run(spark, data_dir, upserts.series_tiles)
+    return _run(spark, data_dir, upserts.series_tiles, in_any_order=True)
 
 
 STREAM_SERIES_TILES_SQL = f"""
@@ -115,7 +117,8 @@ STREAM_PEER_DEVIATION_SQL = f"""
 def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag live readings well outside all that their series has archived for that hour of day."""
     archived = read_table(spark, data_dir, "archive_readings")
-    return _run(spark, data_dir, partial(anomalies.baseline_deviations, archived=archived))
+    set_up = partial(anomalies.baseline_deviations, archived=archived)
+    return _run(spark, data_dir, set_up, in_any_order=True)
 
 
 STREAM_BASELINE_DEVIATION_SQL = f"""
@@ -132,7 +135,7 @@ STREAM_BASELINE_DEVIATION_SQL = f"""
 
 def stream_hourly_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly statistics current as late readings and corrections reach the archive."""
-    return _run(spark, data_dir, upserts.hourly_rollup, table="archive_readings")
+    return _run(spark, data_dir, upserts.hourly_rollup, "archive_readings", in_any_order=True)
 
 
 STREAM_HOURLY_ROLLUP_UPSERT_SQL = f"""

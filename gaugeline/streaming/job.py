@@ -109,11 +109,12 @@ class StreamJob:
         """Start the job's queries with these settings, leaving the session's own as they are."""
         self._settings.update(settings)
 
-    def admit(self, feed: DataFrame, also: Handler | None = None) -> DataFrame:
+    def admit(self, feed: DataFrame, also: Handler | None = None, cache: bool = False) -> DataFrame:
         """The job's one feed in order of ``arrived_at``, for all its other queries to build on.
 
         Rows that come after their windows have closed are kept in the table ``too_late`` instead.
-        ``also`` is called for each micro-batch of the feed itself, with those rows too.
+        ``also`` is called for each micro-batch of the feed itself, with those rows too. A feed that
+        is dearer to compute than to keep should ``cache`` them, as they are read more than once.
         """
         if self._intake:
             raise ValueError("a job admits one feed")
@@ -131,7 +132,7 @@ class StreamJob:
             if also:
                 also(batch, number)
 
-        writer = feed.writeStream.foreachBatch(_on_cached_rows(take_in))
+        writer = feed.writeStream.foreachBatch(_on_cached_rows(take_in) if cache else take_in)
         self._intake, self._source = intake, self._checkpointed("intake", writer)
         return intake.rows(feed.schema)
 

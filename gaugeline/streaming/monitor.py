@@ -64,23 +64,21 @@ class SlotStream:
         job.each_batch("slots", summaries, self._advance)
 
     @classmethod
-    def by_arrival(
-        cls, job: StreamJob, feed: DataFrame, also: Handler | None = None
-    ) -> "SlotStream":
-        """Count each reading in the slot in which it arrives. ``also`` is as in ``job.admit``."""
-        series, value = "if(value IS NULL, NULL, series)", "if(series IS NULL, NULL, value)"
-        events = job.admit(feed, also).selectExpr(
-            f"{series} AS series", f"{value} AS value", "arrived_at AS at", "true AS is_arrival"
-        )
-        return cls(job, events)
+    def by_arrival(cls, job: StreamJob, feed: DataFrame) -> "SlotStream":
+        """Count each reading in the slot in which it arrives."""
+        return cls._of_arrivals(job, job.admit(feed), "series IS NOT NULL AND value IS NOT NULL")
 
     @classmethod
     def of_messages(
         cls, job: StreamJob, decoded: DataFrame, also: Handler | None = None
     ) -> "SlotStream":
-        """Count each decoded message's reading in the slot in which the message arrives."""
-        value = F.expr("if(failed_at IS NULL, value, NULL)")
-        return cls.by_arrival(job, decoded.withColumn("value", value), also)
+        """Count each message's reading in the slot of its arrival; ``also`` sees all messages."""
+        return cls._of_arrivals(job, job.admit(decoded, also, cache=True), "failed_at IS NULL")
+
+    @classmethod
+    def _of_arrivals(cls, job: StreamJob, rows: DataFrame, is_reading: str) -> "SlotStream":
+        reading = (f"if({is_reading}, {name}, NULL) AS {name}" for name in ("series", "value"))
+        return cls(job, rows.selectExpr(*reading, "arrived_at AS at", "true AS is_arrival"))
 
     @classmethod
     def by_sensor_time(cls, job: StreamJob, feed: DataFrame) -> "SlotStream":
