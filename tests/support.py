@@ -78,7 +78,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns and the rows that the SQL gives."""
+    """The result has the columns and the rows that the SQL gives, which must be some."""
     expected = run_sql(sql, data_dir)
+    assert len(expected), "comparing two empty tables proves nothing"
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)

@@ -3,6 +3,7 @@
 import pytest
 
 from gaugeline.plans.catalog import all_queries, sql_of
+from gaugeline.plans.quality import error_code_census
 from gaugeline.session import using_settings
 from tests.support import assert_matches_sql
 
@@ -11,7 +12,8 @@ WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items(
 
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_on_a_typical_fleet(spark, data_root, query):
-    data_dir = f"{data_root}/sf0.001"
+    # The smallest fleet has no error code in two families.
+    data_dir = f"{data_root}/{'sf0.01' if query is error_code_census else 'sf0.001'}"
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
 
 
