@@ -58,6 +58,14 @@ def test_from_files_to_alerts_and_statistics(spark, tmp_path, run, table, capsys
     assert original.read().count() == table("hourly").count() == 1
     assert len(capsys.readouterr().out.splitlines()) == 3
 
+    run("statistics --archive @archive --summaries @hourly --output @statistics --grains year")
+    assert rows_of(table("statistics").select("grain", "sum_value", "n")) == [("year", 6, 2)]
+    for _ in range(2):
+        run("clean --archive @copy --output @clean --quarantine @held")
+    assert (table("clean").count(), table("held").count()) == (2, 0)
+    run(f"silence {topic} --home @silence --rules @rules.csv --until end")
+    assert table("silence/heard").count() == 1
+
 
 def test_from_specs_to_summaries_by_either_road(run, table, awkward_dir):
     specs = table_path(awkward_dir, "series_specs")
