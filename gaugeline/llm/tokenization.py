@@ -7,9 +7,9 @@ import hashlib
 import json
 import os
 import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
 from pathlib import Path
 from types import ModuleType
 
@@ -24,8 +24,8 @@ ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 8 << 20
 _LEXICON_BYTES = 64 << 20
-_WORDS_PER_CALL = 128
-_DIVIDER = "\x01"
+# The Latin, Greek and Cyrillic alphabets lie below this code point.
+_ALPHABETS_END = 0x500
 # The split of tokenizers that mark the ends of words. No piece that it keeps holds white space.
 _WORD_SPLIT = {
     "type": "Split",
@@ -88,19 +88,19 @@ class _Lexicon:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = plain_specials
         self.by_word = _encodes_words_alone(json.loads(definition))
-        self.divider = self._ids(_DIVIDER)
+        self.spelling = _spelling_of_letters(self.tokenizer) if self.by_word else {}
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self.by_word:
-            return self._encode_each(texts.to_pylist())
+            return _as_ragged(map(self._ids, texts.to_pylist()))
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
         words = self._look_up(coded.dictionary).take(coded.indices.to_numpy())
         return Ragged(words.values, words.offsets[offsets_of(split.value_lengths().to_numpy())])
 
     def _forget(self) -> None:
-        self.known = pa.array([], pa.string()), self._encode_each([])
+        self.known = pa.array([], pa.string()), _as_ragged([])
 
     def _look_up(self, wanted: pa.Array) -> Ragged:
         words, ids = self.known
@@ -112,7 +112,7 @@ class _Lexicon:
         missing = np.flatnonzero(entries < 0)
         entries[missing] = len(words) + np.arange(len(missing))
         new = wanted.take(missing)
-        parts = [ids, *map(self._encode_words, batched(new.to_pylist(), _WORDS_PER_CALL))]
+        parts = ids, _as_ragged(self._ids_of_words(new.to_pylist()))
         lengths = np.concatenate([part.lengths for part in parts])
         ids = Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
         self.known = pa.concat_arrays([words, new]), ids
@@ -120,23 +120,46 @@ class _Lexicon:
             self._forget()
         return ids.take(entries)
 
-    def _encode_words(self, words: tuple[str, ...]) -> Ragged:
-        """Encode many words in one call, with a divider after each, unless one holds its id."""
-        if len(self.divider) == 1:
-            ids = np.array(self._ids(f" {_DIVIDER} ".join((*words, ""))), ID_TYPE)
-            ends = np.flatnonzero(ids == self.divider[0])
-            if len(ends) == len(words):
-                return Ragged(ids, np.concatenate(([0], ends))).where(ids != self.divider[0])
-        return self._encode_each(words)
-
-    def _encode_each(self, texts: Iterable[str]) -> Ragged:
-        rows = [self._ids(text) for text in texts]
-        return Ragged(np.fromiter(chain(*rows), ID_TYPE), offsets_of([len(row) for row in rows]))
+    def _ids_of_words(self, words: list[str]) -> Iterator[list[int]]:
+        """Letters with at most a final stop or comma go straight to the model, which is faster."""
+        tokenize, letters = self.tokenizer.model.tokenize, set(map(chr, self.spelling))
+        marks = {"": [], ".": self._ids("."), ",": self._ids(",")}
+        for word in words:
+            stem, mark = (word[:-1], word[-1:]) if word[-1:] in marks else (word, "")
+            if stem and letters.issuperset(stem):
+                yield [token.id for token in tokenize(stem.translate(self.spelling))] + marks[mark]
+            else:
+                yield self._ids(word)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _as_ragged(rows: Iterable[list[int]]) -> Ragged:
+    ids, offsets = array("I"), [0]
+    for row in rows:
+        ids.extend(row)
+        offsets.append(len(ids))
+    return Ragged(np.array(ids, ID_TYPE), np.array(offsets))
+
+
+def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model sees for each letter; nothing if it doesn't see a word as just its letters."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    letters = {point: pieces(chr(point)) for point in range(_ALPHABETS_END) if chr(point).isalpha()}
+    spelling = {point: own[0] for point, own in letters.items() if len(own) == 1}
+    word = "".join(map(chr, spelling))
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if any(set(token) <= set(f"{word}.,") for token in added):
+        return {}
+    splits = (pieces(word + mark) == [word.translate(spelling), *pieces(mark)] for mark in ".,")
+    return spelling if all(splits) else {}
+
+
 def _encodes_words_alone(definition: dict) -> bool:
     def steps(part: dict | None, field: str) -> list[dict]:
         return part.get(field, [part]) if part else []

@@ -30,6 +30,8 @@ def test_remembering_words_changes_no_id(vocabulary):
     rng = random.Random(1)
     signs = [*"aAbΣİé1.,'! \n\t\x0b\x01\x1c\x85\xa0́ 😀", "'s", "<|endoftext|>", "|>"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(3000)]
+    letters = [chr(point) for point in range(0x530) if chr(point).isalpha()]
+    texts += ["".join(rng.choices(letters, k=3)) + rng.choice(["", ".", ","]) for _ in range(9000)]
     texts += [text or "" for _, text in odd_rows()]
     encoder = TextEncoder.from_file(vocabulary, end_id=1)
     batches = [pa.record_batch({"text": part}) for part in (texts[:500], [""], texts)]
