@@ -3,6 +3,7 @@
 Only built-in Spark functions are used.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -122,7 +123,8 @@ def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that the text has more than once."""
 
     def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(width)))
+        joined = F.concat_ws(" ", *(words[start + step] for step in range(width)))
+        return F.struct(joined.alias("window"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
@@ -134,13 +136,28 @@ def _repeated_words(words: Column, width: int) -> Column:
         steps = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(width)))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, step: total + step)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        any_twins = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_twins, let(let(F.sort_array(placed), repeated_starts), covered))
-
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window)
-    return F.coalesce(F.when(F.size(words) > width, let(windows, count)), F.lit(0))
+    count = let(let(F.sort_array(windows), repeated_starts), covered)
+    return F.when(F.size(words) <= width, 0).when(_may_repeat(words, width), count).otherwise(0)
+
+
+def _may_repeat(words: Column, width: int) -> Column:
+    """False if no window can repeat, because the hashes of runs no longer than it all differ.
+
+    Each step joins the hashes of two runs into that of a run twice as long.
+    """
+
+    def doubled(run: int) -> Callable[[Column], Column]:
+        def join(hashes: Column) -> Column:
+            halves = (F.slice(hashes, first, F.size(hashes) - run) for first in (1, 1 + run))
+            return F.zip_with(*halves, lambda left, right: F.shiftleft(left, run).bitwiseXOR(right))
+
+        return join
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for step in range(width.bit_length() - 1):
+        hashes = let(hashes, doubled(1 << step))
+    return let(hashes, lambda each: F.size(F.array_distinct(each)) < F.size(each))
 
 
 def _without_lines(text: Column, places: Column) -> Column:
