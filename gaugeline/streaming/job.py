@@ -256,8 +256,7 @@ class StreamJob:
         while all(query.isActive for query in queries) and not self._stopping.wait(1):
             if self._intake:
                 if self.options.heartbeat and (idle_since := _idle_since(sources[0])):
-                    patience = self.options.replay_slots * self.options.slot_seconds
-                    self._intake.beat(idle_since, patience)
+                    self._intake.beat(idle_since)
                 self._drain(lambda: windows, close=False)
         for query in queries:
             if error := query.exception():

@@ -351,20 +351,37 @@ def test_a_tick_closes_slots_in_which_nothing_arrives(spark, tmp_path):
     assert counts == [(1, 0, 1), (0, 0, 1), (0, 0, 1)]
 
 
-def test_a_following_job_reports_silence_by_the_wall_clock(spark, tmp_path):
-    landing = Landing(tmp_path, "live_readings")
-    options = StreamOptions(slot_seconds=1, disorder_seconds=1)
-    job = StreamJob(spark, str(tmp_path / "home"), options)
-    slots = SlotStream.by_arrival(job, stream_table(spark, landing.data_dir, landing.table))
-    rules = frame(spark, [(1, "a", 2, "range", None)], TABLES["window_rules"])
-    results = RuleMonitor(slots, check_rules(rules)).results()
+def follow_until(job, is_done) -> None:
     runner = Thread(target=job.run)
     runner.start()
     try:
         deadline = time.monotonic() + 90
-        while results().isEmpty() and time.monotonic() < deadline:
+        while runner.is_alive() and not is_done() and time.monotonic() < deadline:
             time.sleep(0.5)
     finally:
         job.stop()
         runner.join()
+
+
+def test_a_following_job_reports_silence_by_the_wall_clock(spark, tmp_path):
+    landing = Landing(tmp_path, "live_readings")
+    options = StreamOptions(slot_seconds=1, disorder_seconds=1)
+    job = StreamJob(spark, str(tmp_path / "home"), options)
+    slots = SlotStream.by_arrival(job, stream_table(spark, landing.data_dir, landing.table))
+    rules = frame(spark, [(1, "a", 2, "range", None)], TABLES["window_rules"])
+    results = RuleMonitor(slots, check_rules(rules)).results()
+    follow_until(job, lambda: not results().isEmpty())
     assert {row.status for row in results().collect()} == {"no_data"}
+
+
+def test_a_live_feed_that_stops_drains_into_no_data(spark, tmp_path):
+    landing = Landing(tmp_path, "live_readings")
+    options = StreamOptions(slot_seconds=3, disorder_seconds=1)
+    job = StreamJob(spark, str(tmp_path / "home"), options)
+    slots = SlotStream.by_arrival(job, stream_table(spark, landing.data_dir, landing.table))
+    rules = frame(spark, [(1, "a", 2, "range", None)], TABLES["window_rules"])
+    results = RuleMonitor(slots, check_rules(rules)).results()
+    landing.add([(1, "a", at(), 1, datetime.now(UTC))])
+    follow_until(job, lambda: results().count() >= 3)
+    statuses = [row.status for row in results().orderBy("slot").take(3)]
+    assert statuses == ["ok", "ok", "no_data"]
