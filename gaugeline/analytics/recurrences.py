@@ -103,7 +103,9 @@ def drift_alarms(readings: DataFrame, spreads: int = 5) -> DataFrame:
             .applyInPandas(_chain_sums, "series STRING, block INT, up DOUBLE, down DOUBLE")
         )
         rows = blocks.rows.join(sums, blocks.block_keys, "left").fillna(0.0, ["up", "down"])
-    rows = rows.drop("ts", "ends_block").repartition(*blocks.block_keys)
+    # The window keeps each block in one task. Adaptive execution may undo a plain repartition.
+    opens_block = f"row_number() {blocks.over()} = 1 AS opens_block"
+    rows = rows.drop("ts", "ends_block").selectExpr("*", opens_block)
     alarms = rows.sortWithinPartitions(*blocks.block_keys, "us").mapInArrow(
         lambda batches: _alarms(batches, spreads),
         "series STRING, us BIGINT, direction STRING, excess DOUBLE",
@@ -150,15 +152,14 @@ def _first_alarms(steps: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np
 
 def _alarms(batches: Iterator[pa.RecordBatch], spreads: int) -> Iterator[pa.RecordBatch]:
     """The alarms of sorted blocks, all those of a batch at once."""
-    last_block = leaving = None
+    leaving = None
     for batch in filter(len, batches):
-        keys = batch.select(["series", "block"])
-        changes = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in keys.columns))
-        heads = np.flatnonzero(np.append(True, changes))
+        opens_block = np.asarray(batch["opens_block"])
+        heads = np.flatnonzero(np.append(True, opens_block[1:]))
         steps, limits = _steps(batch, spreads)
         entering = [list(map(int, batch[side].to_numpy()[heads])) for side in ("up", "down")]
         entering = np.array(entering, steps.dtype)
-        if keys[:1] == last_block:
+        if not opens_block[0]:
             entering[:, 0] = leaving
         # The sums that enter a block become one more step before its first reading.
         rows = np.insert(np.arange(len(batch)), heads, heads)
@@ -174,7 +175,7 @@ def _alarms(batches: Iterator[pa.RecordBatch], spreads: int) -> Iterator[pa.Reco
         lowest = np.minimum.reduceat(totals, restarts[:-1], axis=1)
         sums, ends = np.maximum(totals[:, restarts[1:]] - lowest, 0), rows[restarts[1:] - 1]
         fired = sums.max(axis=0) > limits[ends]
-        last_block, leaving = keys[-1:], (sums[:, -1] * (not fired[-1])).tolist()
+        leaving = (sums[:, -1] * (not fired[-1])).tolist()
         up, down = sums[:, fired]
         alarms = batch.select(["series", "us"]).take(ends[fired])
         alarms = alarms.append_column("direction", pc.if_else(up > down, "up", "down"))

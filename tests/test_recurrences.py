@@ -68,3 +68,13 @@ def test_drift_alarms_ignore_batch_borders_and_a_huge_offset(spark, readings, an
     shifted = readings.withColumn("value", readings.value + 2**62)
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_same_rows(drift_alarms(shifted), expected)
+
+
+def test_drift_alarms_survive_a_join_that_is_replanned_as_a_broadcast(spark, readings, any_blocks):
+    expected = drift_alarms(readings).toArrow()
+    late_broadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "100m",
+    }
+    with using_settings(spark, late_broadcast):
+        assert_same_rows(drift_alarms(readings), expected)
