@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences by hierarchical best fit.
 
 Pieces are dealt at random to the leaves of a tree, and each leaf packs its own. Nearly full bins
-are finished. The underfull ones go up the tree as items, where each node packs those of its
-children, until the root has packed the last. Only sizes take part; the ids stay where they are.
+are finished. All the underfull ones are the items of the next level, which packs them again, until
+no two of them fit together. Only sizes take part; the ids stay where they are.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from gaugeline.operators.spread import spread
 from gaugeline.sources.scratch import scratch_tables, stored
 
 _PIECES = "doc_id LONG, piece INT, start LONG, length LONG, ids BINARY"
-_LEVEL = "node LONG, item LONG, bin LONG, offset LONG, handed_up LONG"
+_LEVEL = "node LONG, item LONG, bin LONG, offset LONG, handed_up LONG, climbs BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,9 @@ class SequencePacker:
     """Packs into sequences of at most ``capacity`` ids.
 
     A bin is nearly full from ``full_share`` of the capacity on. A node of the tree has ``fan_in``
-    children and packs about ``node_items`` items. So that this holds, a node hands up only its
-    emptiest underfull bins; the others are finished as they are.
+    children and gets the two emptiest bins of each, so the emptiest of all meet after a logarithmic
+    number of levels. The other underfull bins are dealt evenly over the next level, which is as
+    wide as it takes for a node to pack about ``node_items`` items.
     """
 
     capacity: int = 2048
@@ -88,11 +89,13 @@ class SequencePacker:
             while True:
                 nodes = spread(items, "node").groupBy("node")
                 levels.append(store(nodes.applyInArrow(lambda rows: self._pack_node(rows), _LEVEL)))
-                if n_nodes == 1:
+                underfull = levels[-1].withColumnRenamed("handed_up", "size").where("size > 0")
+                if n_nodes == 1 or not self._any_fit_together(underfull):
                     break
-                n_nodes = -(-n_nodes // self.fan_in)
-                parent = f"node div {self.fan_in} AS node"
-                items = levels[-1].selectExpr(parent, "item", "handed_up AS size").where("size > 0")
+                n_nodes = max(-(-n_nodes // self.fan_in), underfull.count() // self.node_items + 1)
+                dealt = f"pmod(xxhash64(item, {len(levels)}), {n_nodes})"
+                node = f"IF(climbs, node div {self.fan_in}, {dealt}) AS node"
+                items = underfull.selectExpr(node, "item", "size")
 
             places = levels.pop()
             for level in reversed(levels):
@@ -102,8 +105,16 @@ class SequencePacker:
                 )
             return stored(places.select("item", "bin", "offset"))
 
+    def _any_fit_together(self, bins: DataFrame) -> bool:
+        emptiest = [size for (size,) in bins.select("size").orderBy("size").take(2)]
+        return len(emptiest) == 2 and sum(emptiest) <= self.capacity
+
     def _pack_node(self, items: pa.Table) -> pa.Table:
-        """Pack a node's items. The first in a bin that goes up has its fill as ``handed_up``."""
+        """Pack a node's items.
+
+        The first item of an underfull bin has the bin's fill as ``handed_up``, and ``climbs`` if
+        the bin is one of the two that go to the node's parent.
+        """
         items = items.sort_by([("size", "descending"), ("item", "ascending")])
         names, sizes = items["item"].to_numpy(), items["size"].to_numpy()
         histogram = np.transpose(np.unique(sizes, return_counts=True))[::-1].tolist()
@@ -112,12 +123,11 @@ class SequencePacker:
 
         heads = np.flatnonzero(offsets == 0)
         fills = np.bincount(bins, sizes).astype(np.int64)
-        emptiest = np.argsort(fills, kind="stable")[: self.node_items // self.fan_in]
-        underfull = emptiest[fills[emptiest] < self.full_share * self.capacity]
-        handed_up = np.zeros(len(items), np.int64)
-        handed_up[heads[underfull]] = fills[underfull]
-        placed = {"bin": names[heads[bins]], "offset": offsets, "handed_up": handed_up}
-        return pa.table({"node": items["node"], "item": names, **placed})
+        handed_up, climbs = np.zeros(len(items), np.int64), np.zeros(len(items), bool)
+        handed_up[heads] = np.where(fills < self.full_share * self.capacity, fills, 0)
+        climbs[heads[np.argsort(fills, kind="stable")[:2]]] = True
+        placed = {"item": names, "bin": names[heads[bins]], "offset": offsets}
+        return pa.table({"node": items["node"], **placed, "handed_up": handed_up, "climbs": climbs})
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gaugeline.llm.kernels.best_fit import best_fit_decreasing
@@ -60,6 +61,22 @@ def test_the_tree_merges_what_the_leaves_leave_underfull(spark, largest, most_bi
     assert fills[0] + fills[1] > 100 and len(fills) <= 1.25 * most_bins
 
 
+@pytest.mark.parametrize("partner, n_bins", [(60, 401), (61, 402)])
+def test_the_only_two_bins_that_fit_together_meet_among_many(spark, partner, n_bins):
+    items = frame(spark, enumerate([40, *[61] * 400, partner]), "item LONG, size LONG")
+    places = SequencePacker(100, node_items=16, fan_in=4).place(items)
+    fills = gapless_fills(places.join(items, "item").select("bin", "offset", "size").collect())
+    assert len(fills) == n_bins and fills[-1] <= 100
+
+
+def test_a_node_hands_up_every_underfull_bin():
+    sizes = [100] * 3 + [*range(60, 80)]
+    items = pa.table({"node": [0] * len(sizes), "item": range(len(sizes)), "size": sizes})
+    packed = SequencePacker(100, node_items=16, fan_in=4)._pack_node(items)
+    assert sorted(packed["handed_up"].to_pylist()) == [0] * 3 + sizes[3:]
+    assert sorted(packed.filter(packed["climbs"])["handed_up"].to_pylist()) == [60, 61]
+
+
 def test_sequences_hold_every_id_once(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(prose(rng, rng.randint(0, 60)))) for i in range(200)] + odd_rows()
