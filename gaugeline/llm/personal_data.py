@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.kernels.arrays import Ragged, chunks
 from gaugeline.llm.kernels.crf import Crf, Lines
-from gaugeline.llm.texts import text_or_empty
+from gaugeline.llm.texts import merged_spans, replace_spans, text_or_empty
 
 _CHUNK_BYTES = 4 << 20
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, by_pattern: BOOLEAN>>"
@@ -128,6 +128,17 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("personal_data", find(text_or_empty()))
 
 
+def redact_personal_data(
+    docs: DataFrame, tagger: Tagger, replacement: str = "[PERSONAL]"
+) -> DataFrame:
+    """Like :func:`find_personal_data`, and replace each find in ``text``, overlapping ones as one.
+
+    The spans still refer to the text as it came. A null text stays null.
+    """
+    redacted = replace_spans(F.col("text"), merged_spans(F.col("personal_data")), replacement)
+    return find_personal_data(docs, tagger).withColumn("text", redacted)
+
+
 def _find(texts: pa.Array, tagger: Tagger) -> list[list[tuple]]:
     found = [[] for _ in range(len(texts))]
     for kind, (sign, pattern, is_valid) in PATTERNS.items():

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.randomness import random_tokens
-from gaugeline.llm.texts import annotate, let, replace_spans, text_key, text_or_empty
+from gaugeline.llm.texts import annotate, let, merged_spans, replace_spans, text_key, text_or_empty
 from gaugeline.sources.scratch import scratch_tables, stored
 
 # The known forms: a value assigned to a telling name, a cloud access key id, a long hex string.
@@ -58,7 +58,7 @@ def scan_secrets(
         spans = matches.where(~is_random).union(survivors.select(matches.columns))
         spans = spans.withColumn("reached", F.coalesce(reached, F.lit(0)))
         spans = spans.where(~is_random | (F.col("end") > F.col("reached")))
-        ordered = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "reached")))
+        ordered = F.sort_array(F.collect_list(F.struct("start", "kind", "end")))
         findings = stored(spans.groupBy("text_key").agg(ordered.alias("spans")))
 
     def named(span: Column) -> Column:
@@ -68,7 +68,7 @@ def scan_secrets(
         spans = F.transform(found["spans"], named).cast(_SPANS)
         return {
             "secrets": F.coalesce(spans, F.array().cast(_SPANS)),
-            "redacted": replace_spans(F.col("text"), _merged(found["spans"]), replacement),
+            "redacted": replace_spans(F.col("text"), merged_spans(found["spans"]), replacement),
         }
 
     return annotate(docs, findings, columns)
@@ -98,10 +98,3 @@ def _matches(docs: DataFrame, patterns: list[str]) -> DataFrame:
     end = F.sum(F.col("gap") + F.length("token")).over(in_order).cast("int")
     start = end - F.length("token")
     return matches.select("text_key", "kind", "token", start.alias("start"), end.alias("end"))
-
-
-def _merged(spans: Column) -> Column:
-    """Join overlapping spans, each of which knows how far those before it ``reached``."""
-    heads = F.filter(spans, lambda span: span["start"] >= span["reached"])
-    ends = F.array_append(F.slice(heads["reached"], 2, F.size(heads)), F.array_max(spans["end"]))
-    return F.zip_with(heads["start"], ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))

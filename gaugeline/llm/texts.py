@@ -40,6 +40,24 @@ def single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
 
 
+def merged_spans(spans: Column) -> Column:
+    """Join the overlapping ones of ``start, end`` spans in any order, and put all in order.
+
+    With starts and ends sorted apart, a gap is wherever an end is not beyond the next start.
+    """
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    def merge(bounds: Column) -> Column:
+        starts, ends = bounds["start"], bounds["end"]
+        opening = F.filter(starts, lambda start, i: ~(F.get(ends, i - 1) > start).eqNullSafe(True))
+        closing = F.filter(ends, lambda end, i: ~(end > F.get(starts, i + 1)).eqNullSafe(True))
+        return F.zip_with(opening, closing, span)
+
+    return let(span(F.sort_array(spans["start"]), F.sort_array(spans["end"])), merge)
+
+
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """Replace ordered, disjoint ``start, end`` spans of code points, in time linear in the text."""
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from gaugeline.llm.kernels.crf import Crf, Lines
-from gaugeline.llm.personal_data import find_personal_data, train_tagger
+from gaugeline.llm.personal_data import find_personal_data, redact_personal_data, train_tagger
 from tests.llm.corpus import (
     assert_keeps_other_columns,
     documents,
@@ -122,3 +122,19 @@ def test_viterbi_and_gradients_agree_with_all_paths():
         values += direction
         assert loss() - before == pytest.approx((slope * direction).sum(), rel=0.05, abs=5e-5)
         values -= direction
+
+
+def test_redaction_takes_nested_and_tagged_spans_and_leaves_the_rest(spark):
+    tagger = train_tagger(frame(spark, labelled_rows(1, 300), LABELLED))
+    cases = {
+        "😀 +1 4111 1111 1111 11 or x4111111111111111y@a.example!": "😀 # or #!",
+        "10.0.0.1,10.0.0.2": "#,#",
+        "mine is 123-45-6789. Yours": "mine is #. Yours",
+        "nothing here": "nothing here",
+        "": "",
+        None: None,
+    }
+    docs = with_clashing_columns(documents(spark, enumerate(cases)))
+    redacted = redact_personal_data(docs, tagger, replacement="#")
+    assert_keeps_other_columns(redacted, "personal_data")
+    assert_same_rows(redacted.select("doc_id", "text"), enumerate(cases.values()))
