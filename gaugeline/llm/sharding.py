@@ -61,6 +61,17 @@ def assign_shards(
     return prefix_scan(sharded, ["shard"], page, [draw], slot=one).drop(draw)
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write the result of :func:`assign_shards` to a new ``folder``, with a subfolder per shard.
+
+    A shard's files, taken by name, hold its rows in the order of their slots. Tasks write ranges of
+    slots, so a shard may have any size.
+    """
+    with scratch_tables(sharded.sparkSession) as store:
+        ranges = store(sharded).repartitionByRange("shard", "slot")
+        ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
 def _plan(groups: DataFrame, capacity: int | None, n_shards: int | None) -> DataFrame:
     """The ``shard`` of the ranks ``first`` to ``last`` of each ``size``, by ``page`` of ranks."""
     counted = groups.groupBy("size").count().toArrow().sort_by([("size", "descending")])
