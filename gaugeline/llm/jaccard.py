@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.kernels.arrays import Ragged, offsets_of, run_offsets
 from gaugeline.llm.kernels.set_join import similar_sets
 from gaugeline.llm.kernels.words import SECOND_BASE, Words, scramble, window_hashes
-from gaugeline.llm.texts import annotate, document_id
+from gaugeline.llm.texts import WORD, annotate, document_id, text_key, text_or_empty
 from gaugeline.llm.window_counts import BLOCK_BYTES, CountOf, TextBlocks
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.salting import fresh_name, salted_join
@@ -65,15 +65,21 @@ class JaccardJoin:
         return annotate(docs, self._classes(docs), columns)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Keep one whole row of each component: one that has its smallest ``doc_id``."""
-        leader = fresh_name("leader")
+        """Keep one whole row of each component: one that has its smallest ``doc_id``.
 
-        def columns(found: Column) -> dict[str, Column]:
-            leads = found["leads"] & document_id().eqNullSafe(found["component_id"])
-            return {leader: F.when(leads | (found["size"] == 0), found["text_key"])}
+        Rows are matched by text and id together. That spreads the copies of a text over all tasks,
+        and lets one shuffle both drop repeated rows and find the leaders.
+        """
+        key, leads = fresh_name("row"), fresh_name("leads")
+
+        def row_key(text: Column, doc_id: Column) -> Column:
+            return F.concat(text, F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary"))
 
-        kept = annotate(docs, self._classes(docs), columns).where(F.col(leader).isNotNull())
-        return kept.dropDuplicates([leader, "doc_id"]).drop(leader)
+        leader = row_key(F.col("text_key"), F.col("component_id")).alias(key)
+        leaders = self._classes(docs).where("leads").select(leader, F.col("leads").alias(leads))
+        rows = docs.withColumn(key, row_key(text_key(), document_id())).dropDuplicates([key])
+        stays = F.col(leads) | ~text_or_empty().rlike(WORD)
+        return rows.join(leaders, key, "left").where(stays).drop(key, leads)
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Every link between two different texts: ``doc_id, other_id, jaccard``.

@@ -76,6 +76,10 @@ def assert_runs_no_python(result: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def count_shuffles(result: DataFrame) -> int:
+    return result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def assert_keeps_other_columns(result: DataFrame, *added: str) -> None:
     """The clashing columns are untouched, but for those that the operator is said to add."""
     others = [name for name in CLASHING_NAMES if name not in added]

@@ -11,8 +11,11 @@ from gaugeline.llm.jaccard import JaccardJoin
 from gaugeline.llm.kernels.arrays import Ragged, offsets_of
 from gaugeline.llm.kernels.set_join import BlockIndex, Overlaps
 from gaugeline.llm.substrings import remove_repeated_passages
+from gaugeline.session import using_settings
+from gaugeline.sources.scratch import stored
 from tests.llm.corpus import (
     assert_keeps_other_columns,
+    count_shuffles,
     documents,
     edited,
     odd_rows,
@@ -90,7 +93,9 @@ def test_the_limit_itself_links(spark):
 
 
 def test_one_row_of_each_component_stays(spark):
-    kept = JaccardJoin().deduplicate(with_clashing_columns(documents(spark, odd_rows())))
+    kept = JaccardJoin().deduplicate(with_clashing_columns(stored(documents(spark, odd_rows()))))
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert count_shuffles(kept) == 2, "one for the documents and one for the leaders"
     assert_keeps_other_columns(kept)
     ids = [9001, 9002, 9003, 9004, 9004, None, None, -5, 9006, 9007, 2**62]
     assert_same_rows(kept.select("doc_id"), zip(ids))
