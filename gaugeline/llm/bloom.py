@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # At most 2^22 words of 64 bits, which is 32 MiB. A fuller filter lets more through, and loses none.
@@ -39,3 +40,12 @@ class BloomFilter:
         for at in _BIT_PICKS:
             found &= words >> (hashes >> at & 63)
         return found.astype(bool)
+
+    def admits(self, hashes: Column) -> Column:
+        """Like :meth:`may_hold`, for a column of 64-bit integers without nulls."""
+
+        @F.arrow_udf("BOOLEAN")
+        def probe(values: pa.Array) -> pa.Array:
+            return pa.array(self.may_hold(values.to_numpy().view(np.uint64)))
+
+        return probe(hashes)

@@ -72,11 +72,17 @@ class Decontamination:
         return salted_join(keyed, found, ["text_key"], spread_by="doc_id").drop("text_key")
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The documents that match no item, with all their columns."""
+        """The documents that match no item, with all their columns.
+
+        Only those that a Bloom filter of the leaked texts admits are joined with them to make sure.
+        All the others stay where they are.
+        """
         leaked = self._matching_texts(docs, benchmark).select("text_key").distinct()
-        is_clean = fresh_name("clean")
-        marked = annotate(docs, leaked, lambda found: {is_clean: found.isNull()})
-        return marked.where(is_clean).drop(is_clean)
+        known = BloomFilter.of(leaked.select(F.xxhash64("text_key").alias("hash")), "hash")
+        in_doubt, is_clean = known.admits(F.xxhash64(text_key())), fresh_name("clean")
+        doubtful = stored(docs.where(in_doubt))
+        marked = annotate(doubtful, leaked, lambda found: {is_clean: found.isNull()})
+        return docs.where(~in_doubt).union(marked.where(is_clean).drop(is_clean))
 
     def _matching_texts(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         with scratch_tables(docs.sparkSession) as store:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from gaugeline.llm import bloom
 from gaugeline.llm.decontamination import Decontamination
 from gaugeline.llm.kernels.alignment import align
 from gaugeline.llm.kernels.arrays import Ragged, offsets_of
@@ -74,6 +75,16 @@ def test_odd_rows_case_punctuation_and_the_end_of_a_long_text(spark):
     assert_same_rows(clean.select("doc_id", "text"), odd_rows())
 
 
+def test_an_overfull_filter_costs_no_clean_document(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "_MAX_ADDRESS_BITS", 1)
+    rng = random.Random(4)
+    item = prose(rng, 20)
+    rows = [(i, " ".join(prose(rng, 30) + (item if i < 60 else []))) for i in range(160)]
+    benchmark = frame(spark, [(0, " ".join(item))], ITEM)
+    clean = Decontamination().clean(documents(spark, rows), benchmark)
+    assert_same_rows(clean.select("doc_id", "text"), rows[60:])
+
+
 def test_an_item_that_leaked_everywhere_is_still_found(spark):
     item = "to be or not to be that is the question"
     docs = documents(spark, [(i, f"{i} {item}") for i in range(3000)])
