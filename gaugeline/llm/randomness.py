@@ -6,6 +6,7 @@ the alphabet of the string's encoding. Keys pass, while words, paths and identif
 
 import math
 import re
+from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,29 +83,57 @@ def _battery(token: Column, alphabet: Column, length: Column) -> Column:
     return let(let(centred, neighbour_products), combine)
 
 
-def random_tokens(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:
-    """Keep the rows whose ``token`` the battery does not reject, adding ``encoding, p_value``.
+@dataclass(frozen=True)
+class Battery:
+    """The tests, with the level of p-value from which they reject a token of each family.
 
-    Rejections follow Benjamini and Hochberg (1995) over all rows: at most ``false_discovery_rate``
-    of the dismissed tokens are expected to be random. The tests' power grows with length, so each
-    encoding and each doubling of length is a family with its own threshold. The procedure runs on a
-    histogram of p-values, whose size is fixed; at most 8 x 31 thresholds are broadcast.
+    Their power grows with length, so each encoding and each doubling of length is a family.
     """
-    token, family = F.col("token"), ["encoding", "band"]
-    tested = tokens.withColumn("encoding", infer_encoding(token)).dropna(subset="encoding")
-    tested = tested.withColumn("p_value", randomness_p_value(token, F.col("encoding")))
-    depth = F.floor(-_LEVELS_PER_HALVING * F.log2("p_value"))
-    level = F.greatest(F.least(depth, F.lit(_LEVELS)), F.lit(0))
-    tested = tested.withColumns({"band": F.floor(F.log2(F.length(token))), "level": level})
-
-    whole = Window.partitionBy(*family)
-    rank = F.sum("count").over(whole.orderBy(F.desc("level")))
-    p_value = F.pow(2.0, -F.col("level") / _LEVELS_PER_HALVING)
-    passes = p_value <= false_discovery_rate * rank / F.sum("count").over(whole)
-    steps = tested.groupBy(*family, "level").count()
-    steps = steps.withColumn("cut", F.when(passes, F.col("level")).otherwise(_LEVELS + 1))
-    cuts = steps.groupBy(*family).agg(F.min("cut").alias("cut"))
-    return tested.join(F.broadcast(cuts), family).where("level < cut").drop("band", "level", "cut")
+
+    cuts: dict[str, int]
+
+    @classmethod
+    def fit(cls, tokens: DataFrame, false_discovery_rate: float) -> "Battery":
+        """Set the levels by Benjamini and Hochberg (1995), over the ``token`` of every row.
+
+        At most ``false_discovery_rate`` of the dismissed tokens are then expected to be random. The
+        procedure runs on a histogram of p-values, whose size is fixed, and gives at most 8 x 31
+        levels. A family without one has no token rejected.
+        """
+        graded = tokens.select(F.inline(F.array(_graded(F.col("token"))))).dropna()
+        whole = Window.partitionBy("family")
+        rank = F.sum("count").over(whole.orderBy(F.desc("level")))
+        p_value = F.pow(2.0, -F.col("level") / _LEVELS_PER_HALVING)
+        passes = p_value <= false_discovery_rate * rank / F.sum("count").over(whole)
+        steps = graded.groupBy("family", "level").count().withColumn("passes", passes)
+        return cls(dict(steps.where("passes").groupBy("family").min("level").collect()))
+
+    def accepts(self, token: Column) -> Column:
+        """Whether a token is spelt in one of ``ENCODINGS``, and the tests don't reject it."""
+        entries = (F.lit(part) for entry in self.cuts.items() for part in entry)
+        cuts = F.create_map(*entries).cast("MAP<STRING, LONG>")
+
+        def is_below_cut(grade: Column) -> Column:
+            return grade["level"] < F.coalesce(cuts[grade["family"]], F.lit(_LEVELS + 1))
+
+        return let(_graded(token), is_below_cut).eqNullSafe(True)
+
+
+def random_tokens(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:
+    """Keep the rows whose ``token`` a battery that is fitted to all of them accepts."""
+    return tokens.where(Battery.fit(tokens, false_discovery_rate).accepts(F.col("token")))
+
+
+def _graded(token: Column) -> Column:
+    """A token's ``family`` and the ``level`` of its p-value, or null if no encoding spells it."""
+
+    def grade(encoding: Column) -> Column:
+        family = F.concat_ws(":", encoding, F.length(F.bin(F.length(token))))
+        depth = F.floor(-_LEVELS_PER_HALVING * F.log2(randomness_p_value(token, encoding)))
+        level = F.greatest(F.least(depth, F.lit(_LEVELS)), F.lit(0))
+        return F.when(encoding.isNotNull(), F.struct(family.alias("family"), level.alias("level")))
+
+    return let(infer_encoding(token), grade)
 
 
 def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:

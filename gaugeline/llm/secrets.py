@@ -1,14 +1,16 @@
 """Finding and redacting secrets, by their known forms and by their randomness.
 
-Only built-in Spark functions are used.
+Only built-in Spark functions are used, and no text is shuffled. A first pass over the corpus sets
+the thresholds of the randomness tests; with those, a second pass judges each text where it lies.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.randomness import random_tokens
-from gaugeline.llm.texts import annotate, let, merged_spans, replace_spans, text_key, text_or_empty
-from gaugeline.sources.scratch import scratch_tables, stored
+from gaugeline.llm.randomness import Battery
+from gaugeline.llm.texts import let, merged_spans, replace_spans, running, text_or_empty
 
 # The known forms: a value assigned to a telling name, a cloud access key id, a long hex string.
 PATTERNS = {
@@ -39,62 +41,65 @@ def scan_secrets(
     Spans are in code points with the end exclusive, ordered by start and then as in ``KINDS``.
     Spans that overlap are redacted as one.
 
-    Texts are scanned whole. A null text has no secrets and stays null. Copies and repeated rows are
-    tested once and get equal results, and no documents give no rows. Other columns are kept unless
-    they have one of the two names.
+    Texts are scanned whole. A null text has no secrets and stays null. Copies and repeated rows count
+    once towards the thresholds and get equal results, and no documents give no rows. Other columns
+    are kept unless they have one of the two names.
     """
     if min_length < 2:
         raise ValueError("the tests need two characters at least")
-    patterns = [*PATTERNS.values(), f"[A-Za-z0-9+/_-]{{{min_length},}}"]
-    is_random = F.col("kind") == KINDS.index("random")
-    value = F.regexp_extract("token", PATTERNS["assign"], 2)
-    too_short = (F.col("kind") == KINDS.index("assign")) & (F.length(value) < MIN_ASSIGNED_LENGTH)
-    earlier = Window.partitionBy("text_key").orderBy("start", "kind")
-    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-
-    with scratch_tables(docs.sparkSession) as store:
-        matches = store(_matches(docs, patterns).where(~too_short))
-        survivors = random_tokens(matches.where(is_random), false_discovery_rate)
-        spans = matches.where(~is_random).union(survivors.select(matches.columns))
-        spans = spans.withColumn("reached", F.coalesce(reached, F.lit(0)))
-        spans = spans.where(~is_random | (F.col("end") > F.col("reached")))
-        ordered = F.sort_array(F.collect_list(F.struct("start", "kind", "end")))
-        findings = stored(spans.groupBy("text_key").agg(ordered.alias("spans")))
-
-    def named(span: Column) -> Column:
-        return F.struct(F.lit(list(KINDS))[span["kind"]], span["start"], span["end"])
-
-    def columns(found: Column) -> dict[str, Column]:
-        spans = F.transform(found["spans"], named).cast(_SPANS)
-        return {
-            "secrets": F.coalesce(spans, F.array().cast(_SPANS)),
-            "redacted": replace_spans(F.col("text"), merged_spans(found["spans"]), replacement),
-        }
-
-    return annotate(docs, findings, columns)
-
-
-def _matches(docs: DataFrame, patterns: list[str]) -> DataFrame:
-    """A row of ``text_key, kind, token, start, end`` for each match in each distinct text.
+    patterns = {**PATTERNS, "random": f"[A-Za-z0-9+/_-]{{{min_length},}}"}
+    text = text_or_empty()
+    runs = F.posexplode(_tokens(text, patterns["random"])).alias("number", "token")
+    battery = Battery.fit(docs.select(F.xxhash64(text), runs).distinct(), false_discovery_rate)
+
+    def is_long_enough(match: Column) -> Column:
+        value = F.regexp_extract(match["token"], PATTERNS["assign"], 2)
+        return F.length(value) >= MIN_ASSIGNED_LENGTH
+
+    found = {kind: _matches(text, kind, pattern) for kind, pattern in patterns.items()}
+    found["assign"] = F.filter(found["assign"], is_long_enough)
+    found["random"] = F.filter(found["random"], lambda match: battery.accepts(match["token"]))
+    spans = let(F.sort_array(F.concat(*found.values())), _spans).cast(_SPANS)
+    redacted = replace_spans(F.col("text"), merged_spans(F.col("secrets")), replacement)
+    return docs.withColumn("secrets", spans).withColumn("redacted", redacted)
+
+
+def _tokens(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def _matches(text: Column, kind: str, pattern: str) -> Column:
+    """The ``start``, ``kind`` as its place in ``KINDS``, ``end`` and ``token`` of each match.
 
     Spark has no function for the positions of matches. They follow from a running sum over the
-    lengths of the matches and of the gaps between them, so no text is shuffled.
+    lengths of the matches and of the gaps between them.
     """
 
-    def of_pattern(kind: int, pattern: str) -> Column:
-        def describe(token: Column, number: Column, gaps: Column) -> Column:
-            fields = {"kind": F.lit(kind), "number": number, "gap": F.length(gaps[number])}
-            return F.struct(*(v.alias(name) for name, v in fields.items()), token.alias("token"))
+    def describe(token: Column, end: Column) -> Column:
+        start, place = end - F.length(token), F.lit(KINDS.index(kind))
+        fields = {"start": start, "kind": place, "end": end, "token": token}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def locate(tokens: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(tokens))
+        strides = F.zip_with(gaps, tokens, lambda gap, token: F.length(gap) + F.length(token))
+        located = F.zip_with(tokens, running(strides, add), describe)
+        return F.when(F.size(tokens) > 0, located).otherwise(F.array())
+
+    return let(_tokens(text, pattern), locate)
+
+
+def _spans(matches: Column) -> Column:
+    """The ``kind, start, end`` of ordered matches, without random runs inside a known form."""
+
+    def without_covered(reached: Column) -> Column:
+        def stays(match: Column, i: Column) -> Column:
+            is_new = match["end"] > F.coalesce(F.get(reached, i - 1), F.lit(0))
+            return (match["kind"] != KINDS.index("random")) | is_new
 
-        def with_gaps(tokens: Column) -> Column:
-            gaps = F.when(F.size(tokens) > 0, F.split("text", pattern))
-            return let(gaps, lambda each: F.transform(tokens, lambda t, i: describe(t, i, each)))
+        return F.filter(matches, stays)
 
-        return let(F.regexp_extract_all("text", F.lit(pattern), 0), with_gaps)
+    def named(match: Column) -> Column:
+        return F.struct(F.lit(list(KINDS))[match["kind"]], match["start"], match["end"])
 
-    found = F.inline(F.concat(*(of_pattern(*entry) for entry in enumerate(patterns))))
-    matches = docs.select(text_key(), text_or_empty()).select("text_key", found).distinct()
-    in_order = Window.partitionBy("text_key", "kind").orderBy("number")
-    end = F.sum(F.col("gap") + F.length("token")).over(in_order).cast("int")
-    start = end - F.length("token")
-    return matches.select("text_key", "kind", "token", start.alias("start"), end.alias("end"))
+    return F.transform(let(running(matches["end"], F.greatest), without_covered), named)

@@ -35,6 +35,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array without nulls, combined with all those before it.
+
+    Each pass doubles how far back an element reaches (Hillis and Steele 1986). That takes n log n
+    steps, where appending to an array one element at a time would take n squared.
+    """
+
+    def widen(so_far: Column, step: Column) -> Column:
+        def with_earlier(value: Column, i: Column) -> Column:
+            earlier = i - F.call_function("shiftleft", F.lit(1), step)
+            return F.when(earlier >= 0, combine(so_far[earlier], value)).otherwise(value)
+
+        return F.transform(so_far, with_earlier)
+
+    def scan(each: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(each))) - 1), each, widen)
+
+    return let(values, scan)
+
+
 def single_spaced(text: Column) -> Column:
     """The words of a text, joined by single spaces."""
     return F.trim(F.regexp_replace(text, rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))

@@ -2,14 +2,18 @@
 
 import random
 import re
+from itertools import accumulate
+from operator import add
 
 from pyspark.sql import functions as F
 
 from gaugeline.llm.randomness import ENCODINGS, infer_encoding, random_tokens, randomness_p_value
 from gaugeline.llm.secrets import scan_secrets
+from gaugeline.llm.texts import running
 from tests.llm.corpus import (
     assert_keeps_other_columns,
     assert_runs_no_python,
+    count_shuffles,
     documents,
     odd_rows,
     with_clashing_columns,
@@ -53,6 +57,21 @@ def test_known_forms_are_those_of_brute_force(spark):
     assert_runs_no_python(found)
 
 
+def test_running_sums_and_maxima_of_every_length(spark):
+    rng = random.Random(4)
+    arrays = [rng.choices(range(-50, 50), k=n) for n in range(70)]
+    scans = (running(F.col("numbers"), combine) for combine in (add, F.greatest))
+    found = frame(spark, zip(arrays), "numbers ARRAY<INT>").select(*scans)
+    assert_same_rows(found, [([*accumulate(each)], [*accumulate(each, max)]) for each in arrays])
+
+
+def test_texts_are_scanned_where_they_lie(spark):
+    key = "k7Qz2LmX9vB4tRw8YpN1cJ6hDs3F"
+    found = scan_secrets(frame(spark, [(f"token={key} {key}",)], "text STRING"))
+    assert count_shuffles(found) == 0
+    assert_same_rows(found.select("secrets"), [([("assign", 0, 34), ("random", 35, 63)],)])
+
+
 def test_overlapping_spans_are_redacted_as_one(spark):
     cases = {
         '😀 token = "' + "ab12" * 8 + '" é': '😀 [SECRET]" é',
