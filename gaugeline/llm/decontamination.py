@@ -36,9 +36,9 @@ class Decontamination:
     """Matches documents with the items (``item_id, text``) of a benchmark.
 
     Words are runs of letters and digits, in lower case. A run of ``seed_words`` words of an item is
-    a seed if the corpus frequencies of its words multiply to ``max_seed_chance`` or less, and no
-    more than ``max_seed_items`` items have it. The ``min_seeds`` rarest runs of an item are seeds
-    anyway, so an exact copy is always found, however often it has leaked.
+    a seed if the corpus frequencies of its words multiply to ``max_seed_chance`` or less, however
+    many items have it. The ``min_seeds`` rarest runs of an item are seeds anyway, as are as many of
+    its least shared, so an exact copy is always found, however often it has leaked.
 
     An alignment earns 2 for an equal word and loses 1 for a changed, missing or added one. It is a
     match if it scores as much as ``min_share`` of the item or ``enough_words`` equal words would,
@@ -51,7 +51,6 @@ class Decontamination:
 
     seed_words: int = 3
     max_seed_chance: float = 1e-7
-    max_seed_items: int = 16
     min_seeds: int = 4
     min_share: float = 0.4
     min_words: int = 8
@@ -97,7 +96,9 @@ class Decontamination:
             stretch = F.floor((F.col("place") - F.col("item_place")) / F.col("length"))
             pairs = store(hits.select("text_key", "item", stretch.alias("stretch")).distinct())
             pairs = salted_join(pairs, items.drop("seeds"), ["item"], spread_by="text_key")
-            pairs = pairs.join(suspects.select("text_key", "words"), "text_key")
+            # A text meets every item that shares a passage with it, so those are dealt out too.
+            texts = suspects.select("text_key", "words")
+            pairs = salted_join(pairs, texts, ["text_key"], spread_by="item")
             best = store(self._best_alignments(pairs))
 
             ids = named.select("item", "item_id").distinct()
@@ -132,9 +133,10 @@ class Decontamination:
 
         holders = grams.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
         grams = salted_join(grams, holders, ["seed"], spread_by="item")
-        shared = F.greatest("holders", F.lit(self.max_seed_items))
-        rank = F.row_number().over(of_item.orderBy(shared, "chance", "item_place"))
-        rare = (F.col("chance") <= math.log(self.max_seed_chance)) & (shared == self.max_seed_items)
+        # The rarest runs may all lie in a template, which a copy of the item's own words lacks.
+        orders = (["chance", "item_place"], ["holders", "chance", "item_place"])
+        rank = F.least(*(F.row_number().over(of_item.orderBy(*order)) for order in orders))
+        rare = F.col("chance") <= math.log(self.max_seed_chance)
         seeds = grams.withColumn("rank", rank).where(rare | (F.col("rank") <= self.min_seeds))
         return seeds.groupBy("seed", "item", "length").agg(F.min("item_place").alias("item_place"))
 

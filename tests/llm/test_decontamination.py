@@ -89,3 +89,26 @@ def test_an_item_that_leaked_everywhere_is_still_found(spark):
     item = "to be or not to be that is the question"
     docs = documents(spark, [(i, f"{i} {item}") for i in range(3000)])
     assert Decontamination().matches(docs, frame(spark, [(0, item)], ITEM)).count() == 3000
+
+
+def test_a_passage_is_matched_with_all_the_items_that_share_it(spark):
+    rng = random.Random(5)
+    items, texts = [], [prose(rng, 80)]
+    for n_items in (16, 17, 60):
+        passage = prose(rng, 59)
+        items += [prose(rng, i % 3) + passage + prose(rng, 6) for i in range(n_items)]
+        # Whole, reworded, partial and corrupted copies, made up for the test.
+        copies = [passage, passage + prose(rng, 6), passage[20:40], edited(rng, passage, 6)]
+        texts += [prose(rng, rng.randint(0, 90)) + copy + prose(rng, 9) for copy in copies]
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := brute_force_score(item, text)) >= 2 * 13
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEM)
+    assert len(expected) == 4 * len(items)
+    found = Decontamination().matches(docs, benchmark)
+    assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
+    assert_same_rows(Decontamination().clean(docs, benchmark).select("doc_id"), [(0,)])
