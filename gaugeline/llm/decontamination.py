@@ -6,18 +6,18 @@ or broadcast; tasks get only Bloom filters of bounded size, which keep most text
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.bloom import BloomFilter
-from gaugeline.llm.kernels.alignment import MATCH, align
-from gaugeline.llm.kernels.arrays import Ragged, chunks, ranges
+from gaugeline.llm.kernels.alignment import MATCH, MISMATCH, align
+from gaugeline.llm.kernels.arrays import Ragged, chunks, offsets_of, ranges
 from gaugeline.llm.kernels.words import Words, window_hashes
 from gaugeline.llm.texts import annotate, document_id, text_key, text_or_empty
 from gaugeline.operators.salting import fresh_name, salted_join
@@ -28,7 +28,12 @@ _BLANK_ASCII_MARKS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in ran
 _OTHER_MARKS = r"[^\x00-\x7F\pL\pN\pM]"
 # Added to the length of the corpus, so that a leak in a small one can't make its own words common.
 _PRIOR_WORDS = 100_000
-_SCORES = "text_key BINARY, item BINARY, length INT, score LONG, first_word LONG, end_word LONG"
+# In scripts without spaces a run of letters is a clause, with a word for about every two letters.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]{2}"
+_SCORES = (
+    "text_key BINARY, item BINARY, length INT, needed DOUBLE, "
+    "score LONG, first_word LONG, end_word LONG"
+)
 
 
 @dataclass(frozen=True)
@@ -42,8 +47,11 @@ class Decontamination:
 
     An alignment earns 2 for an equal word and loses 1 for a changed, missing or added one. It is a
     match if it scores as much as ``min_share`` of the item or ``enough_words`` equal words would,
-    and at least as much as ``min_words`` would; shorter items can't be told from chance and match
-    nothing.
+    and at least as much as ``min_words`` would. An item of that length or more also matches with
+    any one word changed, if the others are together as rare as a seed.
+
+    A shorter item matches its whole word sequence, if that is as rare as a seed or is a long text
+    in a script without spaces. Otherwise it can't be told from chance and matches nothing.
 
     Texts are searched whole. Null and empty texts match nothing, nor does an empty benchmark.
     Repeated items count once, and each repeated document is reported.
@@ -88,14 +96,15 @@ class Decontamination:
             named = benchmark.select("item_id", text_key().alias("item"), text_or_empty())
             items = store(self._items(named.drop("item_id").distinct()))
             seeds = store(self._seeds(items, docs, store))
-            suspects = store(self._suspects(docs, BloomFilter.of(seeds, "seed")))
+            suspects = store(self._suspects(docs, seeds))
 
             hits = suspects.select("text_key", F.inline(F.arrays_zip("seed", "place")))
             hits = salted_join(hits, seeds, ["seed"], spread_by="text_key")
             # Hits that put the item's start in the same stretch of the text share one alignment.
             stretch = F.floor((F.col("place") - F.col("item_place")) / F.col("length"))
-            pairs = store(hits.select("text_key", "item", stretch.alias("stretch")).distinct())
-            pairs = salted_join(pairs, items.drop("seeds"), ["item"], spread_by="text_key")
+            pairs = hits.select("text_key", "item", "needed", stretch.alias("stretch")).distinct()
+            item_words = items.select("item", "length", "item_words")
+            pairs = salted_join(store(pairs), item_words, ["item"], spread_by="text_key")
             # A text meets every item that shares a passage with it, so those are dealt out too.
             texts = suspects.select("text_key", "words")
             pairs = salted_join(pairs, texts, ["text_key"], spread_by="item")
@@ -109,18 +118,20 @@ class Decontamination:
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, "text", _CHUNK_BYTES):
                 words = _word_hashes(batch["text"])
-                seeds = window_hashes(words, self.seed_words)
+                seeds = window_hashes(words, self.seed_words, whole_if_short=True)
                 lists = {"item_words": _signed(words), "seeds": _signed(seeds)}
-                yield pa.record_batch({"item": batch["item"], **lists})
+                unspaced = pc.count_substring_regex(batch["text"], _UNSPACED).cast(pa.int32())
+                yield pa.record_batch({"item": batch["item"], "unspaced_words": unspaced, **lists})
 
-        items = texts.mapInArrow(split, "item BINARY, item_words ARRAY<LONG>, seeds ARRAY<LONG>")
-        return items.withColumn("length", F.size("item_words")).where(f"length >= {self.min_words}")
+        schema = "item BINARY, unspaced_words INT, item_words ARRAY<LONG>, seeds ARRAY<LONG>"
+        return texts.mapInArrow(split, schema).withColumn("length", F.size("item_words"))
 
     def _seeds(self, items: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
-        """The rare n-grams: ``seed, item, item_place`` and the item's ``length``."""
+        """The rare n-grams: ``seed, item, item_place`` and the item's ``length, needed``."""
         entries = F.posexplode(F.arrays_zip("item_words", "seeds")).alias("item_place", "entry")
-        grams = items.select("item", "length", entries).selectExpr(
-            "item", "length", "item_place", "entry.item_words AS word", "entry.seeds AS seed"
+        facts = ("item", "length", "unspaced_words")
+        grams = items.select(*facts, entries).selectExpr(
+            *facts, "item_place", "entry.item_words AS word", "entry.seeds AS seed"
         )
         counts = store(_count_words(docs, BloomFilter.of(grams, "word")))
         n_words = counts.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
@@ -129,7 +140,8 @@ class Decontamination:
         of_item = Window.partitionBy("item")
         gram = of_item.orderBy("item_place").rowsBetween(0, self.seed_words - 1)
         log_share = F.log(F.coalesce("n", F.lit(1)) / (n_words + _PRIOR_WORDS))
-        grams = store(grams.withColumn("chance", F.sum(log_share).over(gram)).dropna(subset="seed"))
+        rated = {"chance": F.sum(log_share).over(gram), "needed": self._needed_score(log_share)}
+        grams = store(grams.withColumns(rated).dropna(subset=["seed", "needed"]))
 
         holders = grams.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
         grams = salted_join(grams, holders, ["seed"], spread_by="item")
@@ -138,19 +150,40 @@ class Decontamination:
         rank = F.least(*(F.row_number().over(of_item.orderBy(*order)) for order in orders))
         rare = F.col("chance") <= math.log(self.max_seed_chance)
         seeds = grams.withColumn("rank", rank).where(rare | (F.col("rank") <= self.min_seeds))
-        return seeds.groupBy("seed", "item", "length").agg(F.min("item_place").alias("item_place"))
-
-    def _suspects(self, docs: DataFrame, seeds: BloomFilter) -> DataFrame:
+        first_place = F.min("item_place").alias("item_place")
+        return seeds.groupBy("seed", "item", "length", "needed").agg(first_place)
+
+    def _needed_score(self, log_share: Column) -> Column:
+        """On each word of an item, the score from which the item matches; null if it never does."""
+        length, of_item = F.col("length"), Window.partitionBy("item")
+        chance, limit = F.sum(log_share).over(of_item), math.log(self.max_seed_chance)
+        telling = (chance <= limit) | (F.col("unspaced_words") >= self.min_words)
+        spares_a_word = chance - F.min(log_share).over(of_item) <= limit
+
+        share = F.least(self.min_share * length, F.lit(self.enough_words))
+        in_part = MATCH * F.greatest(share, F.lit(self.min_words))
+        but_for_one = F.when(spares_a_word, MATCH * (length - 1) + MISMATCH)
+        if_long = F.when(length >= self.min_words, F.least(in_part, but_for_one))
+        return if_long.when(telling, MATCH * length).cast("double")
+
+    def _suspects(self, docs: DataFrame, seeds: DataFrame) -> DataFrame:
         """The distinct texts that may hold a seed: their ``words``, and each ``seed, place``."""
+        known = BloomFilter.of(seeds, "seed")
+        # An item with fewer words than a seed is its own seed.
+        shorter = seeds.select("length").where(F.col("length") < self.seed_words).distinct()
+        widths = [self.seed_words, *(row["length"] for row in shorter.collect())]
+
+        def hits(words: Ragged, width: int) -> tuple[Ragged, Ragged]:
+            grams = window_hashes(words, width)
+            hit = known.may_hold(grams.values)
+            return grams.where(hit), Ragged(ranges(0, grams.lengths), grams.offsets).where(hit)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, "text", _CHUNK_BYTES):
                 words = _word_hashes(batch["text"])
-                grams = window_hashes(words, self.seed_words)
-                hit = seeds.may_hold(grams.values)
-                places = Ragged(ranges(0, grams.lengths), grams.offsets).where(hit)
+                grams, places = map(_side_by_side, zip(*(hits(words, width) for width in widths)))
                 rows = np.flatnonzero(places.lengths)
-                found = {"words": words, "seed": grams.where(hit), "place": places}
+                found = {"words": words, "seed": grams, "place": places}
                 lists = {name: _signed(each.take(rows)) for name, each in found.items()}
                 yield pa.record_batch({"text_key": batch["text_key"].take(rows), **lists})
 
@@ -165,7 +198,7 @@ class Decontamination:
                 scores, starts, ends = align(*sides)
                 origin = batch["origin"].to_numpy()
                 found = {"score": scores, "first_word": origin + starts, "end_word": origin + ends}
-                kept = {name: batch[name] for name in ("text_key", "item", "length")}
+                kept = {name: batch[name] for name in ("text_key", "item", "length", "needed")}
                 yield pa.record_batch({**kept, **found})
 
         # A passage reaches an item's length beyond either end of where the item would lie.
@@ -173,13 +206,12 @@ class Decontamination:
             "text_key",
             "item",
             "length",
+            "needed",
             "item_words",
             "int(greatest((stretch - 1) * length, 0)) AS origin",
             "slice(words, origin + 1, 4 * length) AS passage",
         )
-        share = F.least(self.min_share * F.col("length"), F.lit(self.enough_words))
-        needed = MATCH * F.greatest(share, F.lit(self.min_words))
-        scored = passages.mapInArrow(score, _SCORES).where(F.col("score") >= needed)
+        scored = passages.mapInArrow(score, _SCORES).where("score >= needed")
         similarity = (F.col("score") / (MATCH * F.col("length"))).alias("similarity")
         best = F.max(F.struct("score", similarity, "first_word", "end_word"))
         return scored.groupBy("text_key", "item").agg(best.alias("best"))
@@ -190,6 +222,13 @@ def _word_hashes(texts: pa.Array) -> Ragged:
     return Words(plain, _BLANK_ASCII_MARKS).hashes()
 
 
+def _side_by_side(parts: Sequence[Ragged]) -> Ragged:
+    """Each row with the values that it has in all the ``parts``."""
+    order = np.argsort(np.concatenate([part.owners for part in parts]), kind="stable")
+    values = np.concatenate([part.values for part in parts])[order]
+    return Ragged(values, offsets_of(sum(part.lengths for part in parts)))
+
+
 def _signed(rows: Ragged) -> pa.Array:
     return Ragged(rows.values.view(np.int64), rows.offsets).to_lists()
 

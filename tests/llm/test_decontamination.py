@@ -112,3 +112,21 @@ def test_a_passage_is_matched_with_all_the_items_that_share_it(spark):
     found = Decontamination().matches(docs, benchmark)
     assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
     assert_same_rows(Decontamination().clean(docs, benchmark).select("doc_id"), [(0,)])
+
+
+def test_short_items_match_where_chance_cannot_explain_them(spark):
+    rng = random.Random(6)
+    two, three, seven, eight, nine = (prose(rng, n) for n in (2, 3, 7, 8, 9))
+    # The questions and the corrupted copies are made up for the test.
+    clauses, clause = ["小船每小时走九里", "三小时走几里"], ["一只蓝色的小船从北岸划到南岸需要几个小时"]
+    common = ["it", "is", "so"]
+    items = [two, three, seven, eight, nine, clauses, clause, common]
+    copies = [*items, *(item[:4] + ["changed"] + item[5:] for item in (eight, nine, seven))]
+    copies += [two[::-1], seven[:6], common * 2000]
+    texts = [" ".join(prose(rng, 31) + copy + prose(rng, i % 2)) for i, copy in enumerate(copies)]
+    benchmark = frame(spark, enumerate(map("，".join, items)), ITEM)
+
+    expected = [(i, i, 2 * len(item), 31, 31 + len(item)) for i, item in enumerate(items[:-1])]
+    expected += [(8, 3, 13, 31, 39), (9, 4, 15, 31, 40)]
+    found = Decontamination().matches(documents(spark, enumerate(texts)), benchmark)
+    assert_same_rows(found.drop("similarity"), expected)
