@@ -4,6 +4,7 @@ Only built-in Spark functions are used, and no text is shuffled. A first pass ov
 the thresholds of the randomness tests; with those, a second pass judges each text where it lies.
 """
 
+from collections.abc import Callable
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,8 @@ def scan_secrets(
     Each of ``PATTERNS`` gives its leftmost matches that don't overlap; an assignment counts if its
     value has six characters or more, and spans its name too. Every other run of ``min_length`` or
     more key characters is of the kind ``random`` unless the battery in ``randomness`` rejects it.
+    A run that mixes the signs of base64 and base64url, as a key in a path may, is judged by its
+    maximal parts in each of the two that are as long.
     Spans are in code points with the end exclusive, ordered by start and then as in ``KINDS``.
     Spans that overlap are redacted as one.
 
@@ -49,7 +52,8 @@ def scan_secrets(
         raise ValueError("the tests need two characters at least")
     patterns = {**PATTERNS, "random": f"[A-Za-z0-9+/_-]{{{min_length},}}"}
     text = text_or_empty()
-    runs = F.posexplode(_tokens(text, patterns["random"])).alias("number", "token")
+    tokens = _unmixed(_tokens(text, patterns["random"]), min_length, lambda run: run, _tokens)
+    runs = F.posexplode(tokens).alias("number", "token")
     battery = Battery.fit(docs.select(F.xxhash64(text), runs).distinct(), false_discovery_rate)
 
     def is_long_enough(match: Column) -> Column:
@@ -58,7 +62,8 @@ def scan_secrets(
 
     found = {kind: _matches(text, kind, pattern) for kind, pattern in patterns.items()}
     found["assign"] = F.filter(found["assign"], is_long_enough)
-    found["random"] = F.filter(found["random"], lambda match: battery.accepts(match["token"]))
+    candidates = _unmixed(found["random"], min_length, lambda run: run["token"], _matches_within)
+    found["random"] = F.filter(candidates, lambda match: battery.accepts(match["token"]))
     spans = let(F.sort_array(F.concat(*found.values())), _spans).cast(_SPANS)
     redacted = replace_spans(F.col("text"), merged_spans(F.col("secrets")), replacement)
     return docs.withColumn("secrets", spans).withColumn("redacted", redacted)
@@ -68,16 +73,37 @@ def _tokens(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def _matches(text: Column, kind: str, pattern: str) -> Column:
+def _unmixed(
+    runs: Column,
+    min_length: int,
+    token_of: Callable[[Column], Column],
+    find: Callable[[Column, str], Column],
+) -> Column:
+    """Replace each run that no encoding spells by the base64 and base64url parts found in it."""
+
+    def parts(run: Column) -> Column:
+        is_mixed = token_of(run).rlike("[+/]") & token_of(run).rlike("[_-]")
+        found = (find(run, f"[A-Za-z0-9{signs}]{{{min_length},}}") for signs in ("+/", "_-"))
+        return F.when(is_mixed, F.concat(*found)).otherwise(F.array(run))
+
+    return F.flatten(F.transform(runs, parts))
+
+
+def _matches_within(run: Column, pattern: str) -> Column:
+    return _matches(run["token"], "random", pattern, origin=run["start"])
+
+
+def _matches(text: Column, kind: str, pattern: str, origin: Column | int = 0) -> Column:
     """The ``start``, ``kind`` as its place in ``KINDS``, ``end`` and ``token`` of each match.
 
     Spark has no function for the positions of matches. They follow from a running sum over the
-    lengths of the matches and of the gaps between them.
+    lengths of the matches and of the gaps between them, and count from ``origin``. Of two matches
+    with one start and kind, the longer sorts first.
     """
 
     def describe(token: Column, end: Column) -> Column:
-        start, place = end - F.length(token), F.lit(KINDS.index(kind))
-        fields = {"start": start, "kind": place, "end": end, "token": token}
+        end, back, place = origin + end, -F.length(token), F.lit(KINDS.index(kind))
+        fields = {"start": end + back, "kind": place, "order": back, "end": end, "token": token}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def locate(tokens: Column) -> Column:
@@ -90,7 +116,7 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
 
 
 def _spans(matches: Column) -> Column:
-    """The ``kind, start, end`` of ordered matches, without random runs inside a known form."""
+    """The ``kind, start, end`` of ordered matches, without random runs inside another find."""
 
     def without_covered(reached: Column) -> Column:
         def stays(match: Column, i: Column) -> Column:

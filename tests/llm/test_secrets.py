@@ -102,3 +102,22 @@ def test_p_values_of_random_tokens_are_small_as_rarely_as_they_claim(spark):
     values = [row[0] for row in frame(spark, zip(keys), "token STRING").select(p_value).collect()]
     for level in (0.01, 0.05, 0.2):
         assert level / 2 < sum(value <= level for value in values) / len(values) < level + 0.015
+
+
+def test_keys_are_found_in_runs_that_mix_two_encodings(spark):
+    # The keys are made up for the test.
+    key = "k7Qz2LmX9vB4tRw8YpN1cJ6hDs3F"
+    slashed, dashed = (f"{key[:14]}{sign}{key[14:]}" for sign in "/-")
+    path = "/usr/share/doc/python3/examples/a-long-slug-for-a-post-from-2024"
+    cases = [
+        (f"😀 api-v1/{key} é", [("random", 6, 37)], "😀 api-[SECRET] é"),
+        (f"sk_{slashed}", [("random", 3, 32)], "sk_[SECRET]"),
+        (f"v1/{dashed}/raw", [("random", 3, 32)], "v1/[SECRET]/raw"),
+        (f"files/{dashed}/raw", [("random", 0, 20), ("random", 6, 35)], "[SECRET]/raw"),
+        (f"{key}/a-b {key}", [("random", 0, 30), ("random", 33, 61)], "[SECRET]-b [SECRET]"),
+        (f"token=sk_{slashed}", [("assign", 0, 38)], "[SECRET]"),
+        (path, [], path),
+    ]
+    found = scan_secrets(documents(spark, enumerate(text for text, *_ in cases)))
+    assert_same_rows(found.select("text", "secrets", "redacted"), cases)
+    assert_runs_no_python(found)
