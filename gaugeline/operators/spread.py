@@ -1,11 +1,50 @@
 """Spreading work that is much larger than the rows which describe it."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.session import shuffle_width
+from gaugeline.session import shuffle_width, using_settings
 
 PAGE_ROWS = 8192
+TASK_ROWS_SETTING = "spark.gaugeline.taskRows"
+
+_DEFAULT_TASK_ROWS = 500_000
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+def task_rows(spark: SparkSession) -> int:
+    """How many readings one task should sort or group. This never affects a result."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks the rows need. They are counted, so they should be stored or cached."""
+    return -(-rows.count() // task_rows(rows.sparkSession))
+
+
+def in_ranges(rows: DataFrame, tasks: int, *order: str) -> DataFrame:
+    """Cut rows into ``tasks`` ranges of ``order``. Spark picks the number if cores would idle."""
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartitionByRange(tasks, *order)
+    return rows.repartitionByRange(*order)
+
+
+@contextmanager
+def enough_tasks(rows: DataFrame) -> Iterator[None]:
+    """Within a ``with`` block, more ``rows`` make scans and shuffles use more tasks, not larger."""
+    spark, tasks = rows.sparkSession, tasks_for(rows)
+    scan_tasks = int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_width(spark))),
+        _SCAN_TASKS: str(max(tasks, scan_tasks)),
+        _MERGED_BYTES: spark.conf.get(_MERGED_BYTES, None) or "16m",
+    }
+    with using_settings(spark, settings):
+        yield
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

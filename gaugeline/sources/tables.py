@@ -170,9 +170,12 @@ class Table:
         writes = _in_force(self.spark, self.path)
         return sum(1 for _ in takewhile(lambda write: write.kind == "append", writes))
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows. With a ``number``, such as a micro-batch's, a repeated call adds nothing."""
-        self._write_next(rows, "append", number)
+    def append(self, rows: DataFrame, number: int | None = None, arranged: bool = False) -> None:
+        """Add rows. With a ``number``, such as a micro-batch's, a repeated call adds nothing.
+
+        Rows that are ``arranged`` already are written as they lie, without ``lay_out``.
+        """
+        self._write_next(rows, "append", number, arranged)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the table's content. A repeated call with one ``number`` does nothing."""
@@ -254,11 +257,13 @@ class Table:
             rows = self._merge(rows).selectExpr(self.schema.names)
         return rows
 
-    def _write_next(self, rows: DataFrame, kind: str, number: int | None) -> None:
+    def _write_next(
+        self, rows: DataFrame, kind: str, number: int | None, arranged: bool = False
+    ) -> None:
         first_free = self.next_number()
         number = first_free if number is None else number
         if number >= first_free:
-            self._write(rows, self._new_folder(number, 0, kind))
+            self._write(rows, self._new_folder(number, 0, kind), arranged)
         elif number < first_free - 1:
             # Only the last micro-batch is ever played again, so this one's checkpoint was lost.
             raise ValueError(f"write {number} comes after write {first_free - 1} of {self.path}")
@@ -266,8 +271,8 @@ class Table:
     def _new_folder(self, number: int, revision: int, kind: str) -> str:
         return f"{self.path}/write={number:010d}.{revision:04d}-{kind}-{files.unique_token()}"
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = self._lay_out(rows) if self._lay_out else rows
+    def _write(self, rows: DataFrame, folder: str, arranged: bool = False) -> None:
+        rows = self._lay_out(rows) if self._lay_out and not arranged else rows
         writer = rows.selectExpr(self.schema.names).write.partitionBy(*self._partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(folder, self._file_format, mode="append")
@@ -289,15 +294,28 @@ class PartitionedTable(Table):
         unsettled = list(chain(*(own for own in wanted if len(own) > 1)))
         return self._load(settled).union(self._merged(unsettled))
 
-    def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The partitions that some of ``rows`` belong in. Only the table's own are collected."""
+    def read_matching(
+        self, rows: DataFrame, before: int | None = None, merged: bool = True
+    ) -> DataFrame:
+        """The partitions that some of ``rows`` belong in. Only the table's own are collected.
+
+        Unless they are ``merged``, the rows come as their writes stored them.
+        """
         folders = self._partitions(current_writes(self.spark, self.path, before))
         if not folders:
             return self._load([])
         keys = list(self._partition_by)
         own = self.spark.createDataFrame([_keys_of(name) for name in folders], keys)
         matching = set(map(tuple, own.join(rows.select(keys).distinct(), keys, "semi").collect()))
-        return self.read(before, only=matching.__contains__)
+        if merged:
+            return self.read(before, only=matching.__contains__)
+        return self.read_unmerged(matching.__contains__, before)
+
+    def read_unmerged(self, only: Choice, before: int | None = None) -> DataFrame:
+        """The rows of some partitions as their writes stored them."""
+        folders = self._partitions(current_writes(self.spark, self.path, before))
+        wanted = (own for name, own in folders.items() if only(_keys_of(name)))
+        return self._load(list(chain(*wanted)))
 
     def compact(self, min_folders: int = 2) -> None:
         """Rewrite the partitions that lie in ``min_folders`` folders or more."""

@@ -1,12 +1,14 @@
 """Tables that stay current for good: no reading is too late to change them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.summaries import describe, merge_summaries, summarize
 from gaugeline.functions.time import DAY, HOUR, period_index
 from gaugeline.operators.readings import COMPLETE, with_values
+from gaugeline.operators.sieve import near
 from gaugeline.operators.slots import slot_summaries
+from gaugeline.operators.spread import in_ranges, tasks_for
 from gaugeline.schemas import READING, SUMMARY
 from gaugeline.sources.tables import PartitionedTable, Table, Transform, newest_by
 from gaugeline.streaming.job import Reader, StreamJob
@@ -82,32 +84,57 @@ def hourly_rollup(job: StreamJob, writes: DataFrame) -> Reader:
 
     A replaced value can't be taken out of a minimum, so the hours that a micro-batch touches are
     summarised anew from a ledger of all readings. The ledger is filed by day and sorted by hour,
-    so only those days are listed and only that range of hours is read.
+    so only those days are listed and only that range of hours is read. A few late writes stretch
+    that range over all history, so untouched series and hours are sifted out before the shuffle.
     """
     schema = f"{READING}, seq BIGINT, writes BIGINT, hour BIGINT"
     ledger = _by_day(job, "ledger", schema, _settle, "hour", "series", "ts")
     statistics = hourly_table(job)
 
     def refresh(batch: DataFrame, number: int) -> None:
-        job.store(ledger, _settle(batch), number)
-        touched = batch.select("series", "hour").distinct()
-        first, last = touched.agg(F.min("hour"), F.max("hour")).first()
-        readings = ledger.read_matching(batch).where(F.col("hour").between(first, last))
-        hourly = readings.groupBy("day", "series", "hour")
-        hourly = hourly.agg(*summarize(), F.expr("sum(writes - 1) AS replaced"))
-        added = f"timestamp_seconds(hour * {HOUR}) AS hour_start", f"{number}L AS batch"
-        refreshed = hourly.join(touched, touched.columns).selectExpr("*", *added)
-        job.store(statistics, refreshed, number)
-
-    filing = {"day": period_index("ts", DAY), "hour": period_index("ts", HOUR), "writes": F.lit(1)}
-    job.each_batch("hourly", writes.where(COMPLETE).withColumns(filing), refresh)
+        settled = _settle(batch.withColumn("writes", F.lit(1)))
+        settled = settled.sortWithinPartitions("day", "hour", "series", "ts")
+        ledger.append(settled, number, arranged=True)
+        fresh = ledger.read_last()
+        entries = fresh.withColumn("touched", F.lit(True))
+        if ledger.last_write(before=number):
+            first, last = fresh.agg(F.min("hour"), F.max("hour")).first()
+            earlier = ledger.read_matching(fresh, before=number, merged=False)
+            earlier = near(earlier.where(F.col("hour").between(first, last)), fresh)
+            entries = entries.unionByName(earlier.withColumn("touched", F.lit(False)))
+        refreshed = _touched_hours(entries, tasks_for(fresh)).selectExpr("*", f"{number}L AS batch")
+        statistics.append(refreshed, number, arranged=True)
+        # Until the statistics are stored, this batch must remain the ledger's last write.
+        for table in (ledger, statistics):
+            table.tidy(job.options.upserts_per_compaction)
+
+    job.each_batch("hourly", writes.where(COMPLETE), refresh)
     return lambda: statistics.read().drop("batch", "day")
 
 
 def _settle(entries: DataFrame) -> DataFrame:
     """One ledger entry per series and time: the latest write, and how many there were."""
-    return entries.groupBy("day", "hour", "series", "ts").agg(
+    settled = entries.groupBy("series", "ts").agg(*_latest_entry())
+    return settled.withColumns({"day": period_index("ts", DAY), "hour": period_index("ts", HOUR)})
+
+
+def _latest_entry() -> list[Column]:
+    return [
         F.max_by("value", "seq").alias("value"),
         F.max("seq").alias("seq"),
         F.sum("writes").alias("writes"),
+    ]
+
+
+def _touched_hours(entries: DataFrame, tasks: int) -> DataFrame:
+    """Settle, summarise and arrange the hours that have a ``touched`` entry, in one shuffle."""
+    hour = ["day", "series", "hour"]
+    readings = in_ranges(entries, tasks, *hour).groupBy(*hour, "ts")
+    return (
+        readings.agg(*_latest_entry(), F.bool_or("touched").alias("touched"))
+        .groupBy(*hour)
+        .agg(*summarize(), F.expr("sum(writes - 1) AS replaced"), F.bool_or("touched").alias("new"))
+        .where("new")
+        .selectExpr("*", f"timestamp_seconds(hour * {HOUR}) AS hour_start")
+        .sortWithinPartitions("day", "series", "hour_start")
     )

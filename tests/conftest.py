@@ -3,10 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from gaugeline.operators.blocks import BLOCK_ROWS_SETTING
 from gaugeline.session import build_session, using_settings
 from tests.awkward import write_tables
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +57,23 @@ def any_blocks(request):
     """Run a test once with groups left whole and once with them cut."""
     if request.param == "tiny blocks":
         request.getfixturevalue("tiny_blocks")
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[tuple[str, str]]:
+    """The path and plan of everything that is written or checkpointed during a test."""
+    plans = []
+
+    def record(owner, method: str) -> None:
+        original = getattr(owner, method)
+
+        def recording(self, *args, **options):
+            plans.append((args[0] if args else method, plan_of(getattr(self, "_df", self))))
+            return original(self, *args, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(DataFrameWriter, "save")
+    record(DataFrameWriter, "parquet")
+    record(DataFrame, "checkpoint")
+    return plans

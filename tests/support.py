@@ -83,3 +83,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert len(expected), "comparing two empty tables proves nothing"
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_in(plan: str) -> int:
+    """How often a plan shares rows out by hash or by range."""
+    return plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning")
