@@ -10,7 +10,7 @@ from gaugeline.functions.numbers import difference
 from gaugeline.functions.series import family_of
 from gaugeline.functions.time import DAY, MICROS, epoch_micros
 from gaugeline.operators.blocks import split_groups
-from gaugeline.operators.quantiles import exact_percentiles
+from gaugeline.operators.quantiles import cumulative_counts, exact_percentiles, pick_percentiles
 from gaugeline.operators.readings import within_days
 from gaugeline.operators.salting import salted_join
 from gaugeline.sources.scratch import materialize
@@ -68,12 +68,13 @@ def error_codes(readings: DataFrame, widths: int = 10, min_families: int = 2) ->
     Far means more than ``widths`` times the series' span from its 10th to its 90th percentile, plus
     one, away from its median. A real spike rarely hits the very same number in several families.
     """
-    bulk = exact_percentiles(readings, ["series"], "value", {"low": 10, "median": 50, "high": 90})
+    counts = materialize(cumulative_counts(readings, ["series"], "value"))
+    bulk = pick_percentiles(counts, ["series"], "value", {"low": 10, "median": 50, "high": 90})
     far = F.abs(difference("value", "median")) > widths * (difference("high", "low") + 1)
-    strays = split_groups(readings, ["series"], "ts").join_per_group(bulk).rows.where(far)
+    values = split_groups(counts.select("series", "value", "count"), ["series"], "value")
     return (
-        strays.groupBy("value", "series")
-        .count()
+        values.join_per_group(bulk)
+        .rows.where(far)
         .groupBy("value")
         .agg(
             F.sum("count").alias("n"),

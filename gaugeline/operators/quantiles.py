@@ -36,9 +36,15 @@ def exact_percentiles(
 
     Nothing is interpolated, so the 50th percentile of an even count is the lower middle value.
     """
+    return pick_percentiles(cumulative_counts(rows, keys, column, identity), keys, column, percents)
+
+
+def pick_percentiles(
+    counts: DataFrame, keys: Sequence[str], column: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """The :func:`exact_percentiles` of groups whose :func:`cumulative_counts` are at hand."""
     picks = [
         F.expr(f"min(if(up_to * 100 >= n * {percent}, {column}, NULL))").alias(name)
         for name, percent in percents.items()
     ]
-    counts = cumulative_counts(rows, keys, column, identity)
     return counts.groupBy(*keys).agg(F.max("n").alias("n"), *picks)

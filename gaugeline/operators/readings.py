@@ -1,28 +1,54 @@
 """From raw writes and feeds to the readings that statistics are taken over."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.time import instant
+from gaugeline.operators.spread import in_ranges, task_rows, tasks_for
 
 COMPLETE = "series IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL"
 
+_SAMPLES_PER_TASK = 32
+
 
 def with_values(feed: DataFrame) -> DataFrame:
     """The rows of a feed that name a series and hold a value, repeats included."""
     return feed.where("series IS NOT NULL AND value IS NOT NULL")
 
 
-def latest_writes(writes: DataFrame, *extra: Column) -> DataFrame:
+def latest_writes(writes: DataFrame, *extra: Column, keeping: Sequence[str] = ()) -> DataFrame:
     """One ``series, ts, value, seq`` row per series and time: the write with the highest ``seq``.
 
     Writes without a value never replace one. ``extra`` aggregates see all of a key's writes. As
     an aggregate, this shrinks a flood of copies before the shuffle, which a ranking would not.
+    ``keeping`` names further columns, which must follow from series and time.
     """
     winner = [F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")]
-    return writes.where(COMPLETE).groupBy("series", "ts").agg(*winner, *extra)
+    return writes.where(COMPLETE).groupBy(*keeping, "series", "ts").agg(*winner, *extra)
+
+
+def in_key_ranges(writes: DataFrame, **leading: Column) -> DataFrame:
+    """Share the writes out in ranges of new ``leading`` columns, series and time.
+
+    :func:`latest_writes` then needs no shuffle of its own, and leaves neighbours together. A range
+    can't cut through one key, so if a key has a flood of writes, only the latest are shared out.
+    """
+    tasks = tasks_for(writes)
+    rows = writes.where(COMPLETE).select("series", "ts", "value", "seq")
+    if tasks > 1 and _has_flood(rows):
+        rows = latest_writes(rows)
+    return in_ranges(rows.withColumns(leading), tasks, *leading, "series", "ts")
+
+
+def _has_flood(writes: DataFrame) -> bool:
+    """Whether a sample shows a key with enough writes to fill half a task."""
+    limit = task_rows(writes.sparkSession)
+    share = min(1.0, _SAMPLES_PER_TASK / limit)
+    copies = writes.select("series", "ts").sample(share, seed=0).groupBy("series", "ts").count()
+    return not copies.where(F.col("count") > share * limit / 2).isEmpty()
 
 
 def within_days(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.session import shuffle_width
 from gaugeline.sources.files import unique_token
+from gaugeline.sources.scratch import materialize
+
+_BROADCAST_ROWS = 100_000
 
 
 def fresh_name(label: str) -> str:
@@ -32,3 +35,17 @@ def salted_join(
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))
     copies = salted.select(*keys, salt).distinct().join(table, list(keys))
     return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | Column,
+    how: str = "inner",
+) -> DataFrame:
+    """A :func:`salted_join` that leaves ``rows`` in place if the table proves short."""
+    table = materialize(table)
+    if table.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
