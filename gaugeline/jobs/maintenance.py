@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from gaugeline.analytics.rollups import calendar_statistics, periods_at
 from gaugeline.functions.summaries import SUMMARY_COLUMNS, merge_summaries, summarize
-from gaugeline.functions.time import GRAINS, HOUR, as_utc, period_start
+from gaugeline.functions.time import GRAINS, HOUR, as_utc, instant, period_start
 from gaugeline.jobs.publishing import parse_and_quarantine
 from gaugeline.operators.readings import latest_writes
 from gaugeline.operators.series_files import last_uploaded
+from gaugeline.operators.sieve import near, without
+from gaugeline.operators.spread import enough_tasks
 from gaugeline.schemas import SUMMARY
 from gaugeline.sources import files
-from gaugeline.sources.archive import DATE_KEYS, Archive, dated, lay_out
+from gaugeline.sources.archive import DATE_KEYS, Archive, dated, in_file_order, lay_out
 from gaugeline.sources.scratch import materialize
 from gaugeline.sources.tables import Table, store
 
 _KEY = ["series", "ts"]
-_NOT_YET_COUNTED = "summarized_seq IS NULL OR seq > summarized_seq"
 
 
 def compact_write_log(writes: DataFrame, path: str) -> DataFrame:
@@ -91,11 +92,18 @@ class Retention:
 
     def apply(self, cutoff: datetime) -> None:
         """Replace the readings before ``cutoff`` by summaries, storing those first."""
+        last_seen = self.archive.table.last_write()
 
         def thin_out(readings: DataFrame) -> DataFrame:
-            marked = materialize(self._with_summarized_seq(readings).where(_NOT_YET_COUNTED))
-            _set_aside(self.archive, marked.where("summarized_seq IS NOT NULL"))
-            return marked.where("summarized_seq IS NULL")
+            entries, is_kept = self.hourly.next_number(), F.lit(True)
+            if self.archive.table.last_write() == last_seen:
+                # Nothing came in meanwhile, so the newest entry holds just the other old readings.
+                entries, is_kept = entries - 1, F.col("ts") >= instant(cutoff)
+            counted = self._counted(readings, cutoff, before=entries)
+            if counted is not None:
+                _set_aside(self.archive, counted.where("seq > summarized_seq"))
+                readings = without(readings, counted)
+            return readings.where(is_kept)
 
         self.summarize(cutoff)
         self.archive.rewrite_through(as_utc(cutoff).date(), thin_out)
@@ -104,15 +112,16 @@ class Retention:
         """Add the readings before ``cutoff`` to the summaries, unless they are in them already."""
         files.make_folder(self.hourly.spark, f"{self.archive.summarized.path}/{self._pin}")
         self._summarize_last_entry()
-        self.archive.summarized.append(self._unsummarized(self.archive.read_between(None, cutoff)))
-        self._summarize_last_entry()
+        readings = self._unsummarized(cutoff)
+        number = self.archive.summarized.next_number()
+        self.archive.summarized.append(in_file_order(readings), number, arranged=True)
+        self._add_summaries(readings, number)
 
     def read_raw(self) -> DataFrame:
         """The readings that no summary stands for."""
         last_hour = f"coalesce(unix_seconds(max(hour_start)) + {HOUR}, 0)"
         horizon = datetime.fromtimestamp(self.hourly.read().selectExpr(last_hour).first()[0], UTC)
-        stragglers = self._unsummarized(self.archive.read_between(None, horizon))
-        return self.archive.read_between(horizon, None).union(stragglers)
+        return self.archive.read_between(horizon, None).union(self._unsummarized(horizon))
 
     def read_tiers(self) -> DataFrame:
         """The 'hourly' summaries and the 'raw' readings, these as summaries of one value."""
@@ -128,7 +137,8 @@ class Retention:
         parts = parts.select("*", periods_at(grains, "ts"))
         periods = parts.groupBy("grain", "series", "period_start")
         counts = F.sum("summarised").alias("summarised"), F.count("refused").alias("set_aside")
-        return _store_by_grain(periods.agg(*merge_summaries(), *counts), path)
+        with enough_tasks(self.archive.summarized.read()):
+            return _store_by_grain(periods.agg(*merge_summaries(), *counts), path)
 
     def _pin_summaries(self, summaries_path: str | None) -> None:
         """A ledger describes one table of summaries; with any other, readings would be missed."""
@@ -144,13 +154,27 @@ class Retention:
         if entry and entry.number >= self.hourly.next_number():
             keys = self.archive.summarized.read_last()
             readings = self.archive.read_dates_of(keys).join(keys, _KEY, "semi")
-            hours = readings.groupBy("series", period_start("ts", HOUR).alias("hour_start"))
-            self.hourly.append(hours.agg(*summarize()), entry.number)
-
-    def _with_summarized_seq(self, readings: DataFrame) -> DataFrame:
-        ledger = self.archive.summarized.read_matching(readings, before=self.hourly.next_number())
-        return readings.join(ledger.selectExpr(*_KEY, "seq AS summarized_seq"), _KEY, "left")
-
-    def _unsummarized(self, readings: DataFrame) -> DataFrame:
-        marked = self._with_summarized_seq(readings)
-        return marked.where("summarized_seq IS NULL").select(readings.columns)
+            self._add_summaries(readings, entry.number)
+
+    def _add_summaries(self, readings: DataFrame, number: int) -> None:
+        hours = readings.groupBy("series", period_start("ts", HOUR).alias("hour_start"))
+        with enough_tasks(self.archive.summarized.read_last()):
+            self.hourly.append(hours.agg(*summarize()), number)
+
+    def _counted(self, readings: DataFrame, end: datetime, before: int) -> DataFrame | None:
+        """The readings, if any, whose key is in an earlier entry, with its ``summarized_seq``.
+
+        ``readings`` must come from the archive's dates through that of ``end``.
+        """
+        if not self.archive.summarized.last_write(before):
+            return None
+        present = self.archive.keys_through(as_utc(end).date())
+        ledger = self.archive.summarized.read_matching(present, before)
+        keys = near(ledger, present).selectExpr(*_KEY, "seq AS summarized_seq")
+        counted = materialize(near(readings, ledger).join(keys, _KEY))
+        return None if counted.isEmpty() else counted
+
+    def _unsummarized(self, end: datetime) -> DataFrame:
+        readings = self.archive.read_between(None, end)
+        counted = self._counted(readings, end, before=self.hourly.next_number())
+        return readings if counted is None else without(readings, counted)

@@ -5,8 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.time import as_utc, calendar_keys, instant
-from gaugeline.operators.readings import latest_writes
+from gaugeline.functions.time import as_utc, calendar_keys, instant, utc_date
+from gaugeline.operators.readings import in_key_ranges, latest_writes
 from gaugeline.sources import files
 from gaugeline.sources.tables import PartitionedTable, Transform, newest_by
 
@@ -16,6 +16,7 @@ SCHEMA = (
     "value BIGINT, seq BIGINT"
 )
 _DATED = "series STRING, ts TIMESTAMP, year INT, month INT, day INT"
+_ORDER = (*DATE_KEYS, "series", "ts")
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -29,8 +30,12 @@ def lay_out(readings: DataFrame) -> DataFrame:
     Each file holds one date and a narrow, sorted range of series, so reading one series skips
     the rest. Ranges also cut through a busy series, which keeps the writing tasks even.
     """
-    order = [*DATE_KEYS, "series", "ts"]
-    return dated(readings).repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_file_order(dated(readings).repartitionByRange(*_ORDER))
+
+
+def in_file_order(readings: DataFrame) -> DataFrame:
+    """Sort each task's dated readings as a file of the archive holds them."""
+    return readings.sortWithinPartitions(*_ORDER)
 
 
 class Archive:
@@ -61,7 +66,8 @@ class Archive:
 
     def upsert(self, writes: DataFrame) -> None:
         """Store ``seq, series, ts, value`` rows. Storing them again changes nothing."""
-        self.table.append(latest_writes(writes))
+        readings = latest_writes(in_key_ranges(writes, date=utc_date("ts")), keeping=["date"])
+        self.table.append(in_file_order(dated(readings)), arranged=True)
 
     def read(self) -> DataFrame:
         """One row per series and time. Filters on the key columns reach the files."""
@@ -82,6 +88,10 @@ class Archive:
         """One series from ``start`` to before ``end``: the read that the layout is made for."""
         return self.read_between(start, end).where(F.col("series") == series)
 
+    def keys_through(self, last_date: date) -> DataFrame:
+        """The keys of all dates through ``last_date``, without a shuffle, so some may repeat."""
+        return self.table.read_unmerged(lambda keys: keys <= _date_keys(last_date)).select(*_ORDER)
+
     def compact(self) -> None:
         """Merge the dates that several upserts touched, after which reading needs no shuffle."""
         self.table.compact()
