@@ -1,9 +1,13 @@
 """Text on disk: rule files, and series files with one ``timestamp value`` line per reading."""
 
+import re
 from collections.abc import Iterator
-from itertools import batched
+from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +20,14 @@ from gaugeline.sources.tables import Table, current_writes
 _LINES = "file_path STRING, line_no BIGINT, line STRING"
 _LINES_PER_BATCH = 10_000
 
-# A series file that Spark wrote is a folder of parts, with special characters escaped as %XX. A
-# name that might exceed a folder's 255 bytes that way is filed by its digest and kept in a table.
+# A generated series is in files, or folders of parts, named series=<name> with special characters
+# escaped as %XX. A name that might exceed 255 bytes that way is filed by its digest and kept in a
+# table.
 _DIGEST_SUFFIX = ".sha256"
-_SERIES_FOLDER = r"(?s)/series=([^/]*)/[^/]+\z"
+_SERIES_FOLDER = r"(?s)/series=([^/]*)(?:/[^/]+)?\z"
+_ESCAPED = re.compile(r"[^\w.\x80-\U0010ffff-]")
 _LONGEST_ESCAPED_NAME = 240
+_NO_SERIES = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, *paths: str, names: str = "*") -> DataFrame:
@@ -130,7 +137,45 @@ def write_series_files(readings: DataFrame, folder: str) -> None:
         "ts",
     ).sortWithinPartitions("series", "ts")
     schema = "series STRING, line STRING"
-    Table(spark, folder, schema, ["series"], file_format="text").replace(lines)
+    kind = _MountedSeriesFiles if files.is_local(spark, folder) else Table
+    kind(spark, folder, schema, ["series"], file_format="text").replace(lines)
+
+
+class _MountedSeriesFiles(Table):
+    """Series files on a disk or mount, in one folder per task.
+
+    Spark's writer would start several processes for each series there, and then move the series
+    into place one by one on the driver. The folder of a task that fails stays hidden.
+    """
+
+    def _write(self, rows: DataFrame, folder: str, arranged: bool = False) -> None:
+        files.make_folder(self.spark, folder)
+        write = partial(_write_part, files.qualified(self.spark, folder))
+        parts = rows.select("series", "line").mapInArrow(write, "name STRING")
+        for [name] in parts.collect():
+            files.rename(self.spark, f"{folder}/_{name}", f"{folder}/{name}")
+        files.write_text(self.spark, f"{folder}/_SUCCESS", "")
+
+
+def _write_part(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write lines that are sorted by series into a hidden folder, and yield its final name."""
+    name, has_files = f"part-{files.unique_token()}", False
+    for series, texts in groupby(_joined_lines(batches), itemgetter(0)):
+        escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", series)
+        with task_files.create(f"{folder}/_{name}/series={escaped}") as output:
+            for _, text in texts:
+                output.write(f"{text}\n".encode())
+        has_files = True
+    if has_files:
+        yield pa.record_batch({"name": [name]})
+
+
+def _joined_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["series"].fill_null(_NO_SERIES))
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        texts = pc.binary_join(lines, pa.scalar("\n", batch["line"].type))
+        yield from zip(runs.values.to_pylist(), texts.to_pylist())
 
 
 def _is_too_long() -> Column:
