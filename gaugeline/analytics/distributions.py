@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.analytics.rollups import reading_date
@@ -11,9 +11,13 @@ from gaugeline.functions.series import family_of
 from gaugeline.functions.time import hour_of_day
 from gaugeline.operators.blocks import split_groups
 from gaugeline.operators.quantiles import cumulative_counts, exact_percentiles
+from gaugeline.operators.readings import COMPLETE
 from gaugeline.operators.salting import salted_join
+from gaugeline.operators.spread import with_columns_once
 from gaugeline.sources.scratch import materialize
 
+_SERIES_HOUR = ["series", "hour_of_day"]
+
 
 def daily_percentiles(readings: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Exact percentiles per series and date, in columns such as ``p05``."""
@@ -39,22 +43,56 @@ def robust_outliers(readings: DataFrame, deviations: int = 6, min_readings: int
     """Readings far from their series' median for the hour of the day.
 
     Far means more than ``deviations`` times the median absolute deviation, or times 1 if that is 0.
+    A group of ordinary size is judged in one piece. Those too large for that are found by a sample,
+    and judged by the counts of their values.
     """
-    group = ["series", "hour_of_day"]
-    by_hour = readings.withColumn("hour_of_day", hour_of_day("ts"))
-    blocks = split_groups(by_hour, group, "ts")
-    apart = "try_subtract(greatest(value, median_value), least(value, median_value))"
-    distance = F.expr(f"coalesce({apart}, {LARGEST_LONG})")
+    by_hour = readings.where(COMPLETE).select("series", "ts", "value")
+    by_hour = by_hour.withColumn("hour_of_day", hour_of_day("ts"))
+    limit = f"try_multiply({deviations}, greatest(mad, 1))"
+    cuts = split_groups(by_hour, _SERIES_HOUR, "ts").cuts
+    if cuts is None:
+        return _outliers_of_small_groups(by_hour, limit, min_readings)
+    large = F.broadcast(cuts.select(_SERIES_HOUR))
+    ordinary, busy = (by_hour.join(large, _SERIES_HOUR, how) for how in ("anti", "semi"))
+    return _outliers_of_small_groups(ordinary, limit, min_readings).union(
+        _outliers_of_large_groups(materialize(busy), limit, min_readings)
+    )
+
+
+def _distance(value: str) -> str:
+    apart = f"try_subtract(greatest({value}, median_value), least({value}, median_value))"
+    return f"coalesce({apart}, {LARGEST_LONG})"
+
+
+def _outliers_of_small_groups(by_hour: DataFrame, limit: str, min_readings: int) -> DataFrame:
+    def lower_middle(values: str) -> Column:
+        return F.expr(f"get(sort_array({values}), int((size(members) - 1) div 2))")
+
+    groups = (
+        by_hour.repartition(*_SERIES_HOUR)
+        .groupBy(_SERIES_HOUR)
+        .agg(F.collect_list(F.struct("ts", "value")).alias("members"))
+        .where(F.size("members") >= min_readings)
+    )
+    groups = with_columns_once(groups, median_value=lower_middle("members.value"))
+    distance = f"member -> {_distance('member.value')}"
+    groups = with_columns_once(groups, mad=lower_middle(f"transform(members, {distance})"))
+    far = f"inline(filter(members, {distance} > {limit}))"
+    return groups.selectExpr("series", far, "median_value", "mad")
+
+
+def _outliers_of_large_groups(by_hour: DataFrame, limit: str, min_readings: int) -> DataFrame:
+    """There are no more such groups than cuts, so their statistics can be broadcast as well."""
 
     def distances_from(usual: DataFrame) -> DataFrame:
-        rows = blocks.join_per_group(usual.drop("n")).rows.drop("block", "ends_block")
-        return rows.withColumn("distance", distance)
+        rows = by_hour.join(F.broadcast(usual), _SERIES_HOUR)
+        return rows.withColumn("distance", F.expr(_distance("value")))
 
-    medians = materialize(hour_of_day_medians(readings).where(f"n >= {min_readings}"))
-    spreads = exact_percentiles(distances_from(medians), group, "distance", {"mad": 50})
+    medians = materialize(hour_of_day_medians(by_hour).where(f"n >= {min_readings}").drop("n"))
+    spreads = exact_percentiles(distances_from(medians), _SERIES_HOUR, "distance", {"mad": 50})
     return (
-        distances_from(spreads.join(medians.drop("n"), group))
-        .where(f"distance > try_multiply({deviations}, greatest(mad, 1))")
+        distances_from(spreads.join(medians, _SERIES_HOUR))
+        .where(f"distance > {limit}")
         .select("series", "ts", "value", "median_value", "mad")
     )
 

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.analytics import distributions, rollups, sketches
 from gaugeline.functions.time import HOUR
 from gaugeline.jobs.maintenance import write_statistics
+from gaugeline.operators.spread import enough_tasks
 from gaugeline.plans.inputs import FAMILY, READINGS, SUMMARIZED, archived_readings
 from gaugeline.sources.datasets import read_table
-from gaugeline.sources.scratch import new_workspace
+from gaugeline.sources.scratch import new_workspace, stored
 
 
 def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +147,8 @@ VALUE_HISTOGRAM_SQL = f"""
 
 def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag spikes and error codes: readings far from their series' usual value at that hour."""
-    return distributions.robust_outliers(archived_readings(spark, data_dir))
+    with enough_tasks(read_table(spark, data_dir, "archive_readings")):
+        return stored(distributions.robust_outliers(archived_readings(spark, data_dir)))
 
 
 ROBUST_OUTLIERS_SQL = f"""
