@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,14 @@ from gaugeline.operators.blocks import split_groups
 from gaugeline.operators.quantiles import exact_percentiles
 from gaugeline.operators.readings import COMPLETE, with_values
 from gaugeline.operators.salting import salted_join
+from gaugeline.session import shuffle_width
 from gaugeline.sources.tables import newest_by
 from gaugeline.streaming.job import Reader, StreamJob
 
 _MODEL = "series STRING, slot BIGINT, level DOUBLE, spread DOUBLE, updates BIGINT, trusted BOOLEAN"
+_BUNDLES_PER_SLOT = 256
+_LOTS_PER_PARTITION = 8
+_VERSIONS_KEPT = 16
 
 
 def _fixed_at_first_start(job: StreamJob, name: str, rows: DataFrame) -> DataFrame:
@@ -74,29 +80,39 @@ class LevelTracker:
     warm_up: int = 5
 
     def follow(self, slots: pa.Table) -> pa.Table:
-        """The model in force at each of one series' slots, and then the model after the last."""
-        rows = slots.sort_by("slot").to_pylist()
-        model = {key: rows[0][key] for key in ("series", "level", "spread", "updates", "trusted")}
-        if model["level"] is None:
-            model.update(level=float(rows[0]["median"]), spread=0.0, updates=0, trusted=False)
-        models = []
-        for row in rows:
-            models.append({**model, "slot": row["slot"], "is_latest": False})
-            model = self._learn(model, row)
-        models.append({**model, "slot": rows[-1]["slot"], "is_latest": True})
-        return pa.Table.from_pylist(models)
-
-    def _learn(self, model: dict, slot: dict) -> dict:
+        """The model in force at each slot of some series, and each series' model after its last.
+
+        All the series learn in step: from their first slots, then from their second, and so on.
+        """
+        slots = slots.sort_by([("series", "ascending"), ("slot", "ascending")])
+        ends = pc.run_end_encode(slots["series"].combine_chunks()).run_ends.to_numpy()
+        starts = np.append(0, ends[:-1])
+        quartiles = [slots[name].to_numpy().astype(float) for name in ("q1", "median", "q3")]
+        blank = {"level": pa.array(quartiles[1]), "spread": 0.0, "updates": 0, "trusted": False}
+        # The models after the last slots get rows of their own, behind all the others.
+        places = np.append(np.arange(len(slots)), ends - 1)
+        models = {key: pc.coalesce(slots[key], blank[key]).to_numpy()[places] for key in blank}
+        rows, latest = starts, len(slots) + np.arange(len(ends))
+        while len(rows):
+            model = {key: values[rows] for key, values in models.items()}
+            goes_on = rows + 1 < ends
+            following = np.where(goes_on, rows + 1, latest)
+            for key, values in self._learn(model, *(each[rows] for each in quartiles)).items():
+                models[key][following] = values
+            rows, ends, latest = following[goes_on], ends[goes_on], latest[goes_on]
+        keys = {name: slots[name].take(places) for name in ("series", "slot")}
+        return pa.table({**keys, **models, "is_latest": np.arange(len(places)) >= len(slots)})
+
+    def _learn(self, model: dict, q1: np.ndarray, median: np.ndarray, q3: np.ndarray) -> dict:
         level, spread, updates = model["level"], model["spread"], model["updates"] + 1
-        reach = self.limit * max(spread, 1.0)
-        weight = max(self.rate, 1 / (updates + 1))
-        distance = (abs(slot["q1"] - level) + abs(slot["q3"] - level)) / 2
+        reach = self.limit * np.maximum(spread, 1.0)
+        weight = np.maximum(self.rate, 1 / (updates + 1))
+        distance = (abs(q1 - level) + abs(q3 - level)) / 2
         return {
-            **model,
-            "level": level + weight * max(-reach, min(reach, slot["median"] - level)),
-            "spread": spread + weight * (min(distance, reach) - spread),
+            "level": level + weight * np.maximum(-reach, np.minimum(reach, median - level)),
+            "spread": spread + weight * (np.minimum(distance, reach) - spread),
             "updates": updates,
-            "trusted": model["trusted"] or updates >= self.warm_up,
+            "trusted": model["trusted"] | (updates >= self.warm_up),
         }
 
 
@@ -105,11 +121,12 @@ def adaptive_anomalies(
 ) -> Reader:
     """Flag readings far from what their series' model, as learned from earlier slots, expects.
 
-    Models start from the archive's values. Readings wait in stream state, keyed by their ``seq``,
+    Models start from the archive's values. Readings wait in stream state, in bundles by ``seq``,
     until their slot is complete; only slot quartiles ever meet in one task, so a busy series stays
     spread out, which state keyed by series would not allow.
     """
-    models = job.table("models", _MODEL, merge=newest_by(["series"], "updates"))
+    newest = newest_by(["series"], "updates")
+    models = job.table("models", _MODEL, merge=newest)
     if not models.last_write():
         models.append(_prior_models(archived), number=0)
     anomalies = job.table(
@@ -121,8 +138,11 @@ def adaptive_anomalies(
     def judge(readings: DataFrame, number: int) -> None:
         quartiles = {"q1": 25, "median": 50, "q3": 75}
         slots = exact_percentiles(readings, ["series", "slot"], "value", quartiles, ["seq"])
-        known = slots.join(models.read(before=number + 1).drop("slot"), "series", "left")
-        followed = known.groupBy("series").applyInArrow(
+        earlier = models.read(before=number + 1)
+        known = slots.join(earlier.drop("slot").hint("shuffle_hash"), "series", "left")
+        lot = F.pmod(F.xxhash64("series"), _LOTS_PER_PARTITION * shuffle_width(job.spark))
+        lots = known.withColumn("lot", lot).groupBy("lot")
+        followed = lots.applyInArrow(
             lambda table: tracker.follow(table), f"{_MODEL}, is_latest BOOLEAN"
         )
         followed.persist()
@@ -133,16 +153,19 @@ def adaptive_anomalies(
                 "*", "level AS expected", "(value - level) / greatest(spread, 1) AS score"
             )
             job.store(anomalies, scored.where(F.abs("score") > tracker.limit), number)
-            job.store(models, followed.where("is_latest"), number + 1)
+            learned = followed.where("is_latest").drop("is_latest")
+            models.replace(newest(learned.unionByName(earlier)), number + 1)
+            models.discard_own_superseded(_VERSIONS_KEPT)
         finally:
             followed.unpersist()
 
     seconds = job.options.slot_seconds
+    bundle = F.pmod(F.xxhash64("seq"), _BUNDLES_PER_SLOT).alias("bundle")
     held = (
         job.with_clock(with_values(job.admit(feed)), "arrived_at")
-        .groupBy(F.window("arrived_at", f"{seconds} seconds"), "seq", "series", "ts", "value")
-        .count()
-        .select("seq", "series", "ts", "value", period_index("window.start", seconds).alias("slot"))
+        .groupBy(F.window("arrived_at", f"{seconds} seconds"), bundle)
+        .agg(F.collect_set(F.struct("seq", "series", "ts", "value")).alias("readings"))
+        .select(F.inline("readings"), period_index("window.start", seconds).alias("slot"))
     )
     job.each_batch("anomalies", held, judge)
     return anomalies.read
