@@ -33,6 +33,8 @@ Listener = Callable[[DataFrame, Span, int], None]
 
 _PROGRESS_SCHEMA = "slot BIGINT, n BIGINT, rejected BIGINT, running_total BIGINT"
 _VERSIONS_KEPT = 16
+# A broadcast would take a row for every rule through the driver again in every micro-batch.
+_PER_RULE_JOIN = "shuffle_hash"
 
 
 class SlotStream:
@@ -122,7 +124,7 @@ class SlotStream:
         if self._look_back is None:
             return summaries.where(f"slot >= {last}")
         longest = self._look_back.groupBy("series").agg(F.max("window_size").alias("longest"))
-        reach = summaries.join(longest, "series", "left")
+        reach = summaries.join(longest.hint(_PER_RULE_JOIN), "series", "left")
         return reach.where(f"slot + coalesce(longest, 1) > {last}").drop("longest")
 
 
@@ -177,7 +179,7 @@ class RuleMonitor:
         notifications = self._job.table("notifications", incidents.CHANGE_SCHEMA)
 
         def update(results: DataFrame, span: Span, number: int) -> None:
-            runs = incidents.with_runs(results, status.read(before=number))
+            runs = incidents.with_runs(results, status.read(before=number).hint(_PER_RULE_JOIN))
             notable = runs.where(f"slot IN (since_slot, {span.last})").persist()
             try:
                 self._job.store(notifications, incidents.status_changes(notable), number)
@@ -208,7 +210,7 @@ class RuleMonitor:
             slots = prefix_scan(slots, [], page, ["age"], heard=last_heard)
             dead = slots.where("arrivals = 0").selectExpr("slot", "age - heard AS dead_slots")
             if not dead.isEmpty():
-                results = judge(summaries, self._rules, span, self._book)
+                results = judge(summaries, self._rules, span, self._book, _PER_RULE_JOIN)
                 self._job.store(table, salted_join(results, dead, ["slot"], "rule_id"), number)
             newest = f"coalesce(max(if(arrivals > 0, slot, NULL)), {origin}) AS slot"
             heard.replace(current.selectExpr(newest), number)
@@ -219,6 +221,6 @@ class RuleMonitor:
 
     def _judge(self, summaries: DataFrame, span: Span, number: int) -> None:
         if self._outputs:
-            results = judge(summaries, self._rules, span, self._book)
+            results = judge(summaries, self._rules, span, self._book, _PER_RULE_JOIN)
             for output in self._outputs:
                 output(results, span, number)
