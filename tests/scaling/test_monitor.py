@@ -9,6 +9,7 @@ from gaugeline.plans import monitoring
     "query",
     [
         monitoring.stream_status_changes,
+        monitoring.dashboard_latest_status,
     ],
 )
 def test_micro_batches_broadcast_no_rules(spark, awkward_dir, stored_plans, query):
