@@ -42,8 +42,10 @@ def backfill(archive: Archive, lines: DataFrame, quarantine: str) -> DataFrame:
     redelivery of the old message can't undo it.
     """
     uploaded = materialize(last_uploaded(parse_and_quarantine(lines, quarantine)))
-    stored = archive.read_dates_of(uploaded).selectExpr(*_KEY, "value AS stored", "seq + 1 AS seq")
-    closed = archive.summarized.read_matching(dated(uploaded)).selectExpr(*_KEY, "true AS closed")
+    stored = near(archive.read_dates_of(uploaded), uploaded)
+    stored = stored.selectExpr(*_KEY, "value AS stored", "seq + 1 AS seq")
+    closed = near(archive.summarized.read_matching(dated(uploaded)), uploaded)
+    closed = closed.selectExpr(*_KEY, "true AS closed")
     outcome = """CASE WHEN closed THEN 'set_aside' WHEN stored IS NULL THEN 'inserted'
                       WHEN stored = value THEN 'confirmed' ELSE 'updated' END AS outcome"""
     compared = uploaded.join(stored, _KEY, "left").join(closed, _KEY, "left").fillna({"seq": 0})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.time import as_utc, calendar_keys, instant, utc_date
 from gaugeline.operators.readings import in_key_ranges, latest_writes
+from gaugeline.operators.spread import in_ranges, tasks_for
 from gaugeline.sources import files
 from gaugeline.sources.tables import PartitionedTable, Transform, newest_by
 
@@ -38,6 +39,12 @@ def in_file_order(readings: DataFrame) -> DataFrame:
     return readings.sortWithinPartitions(*_ORDER)
 
 
+def _merge_upserts(readings: DataFrame) -> DataFrame:
+    """The newest row of each key. Ranges keep the files' sorted runs whole, which compress well."""
+    latest = newest_by([*DATE_KEYS, "hour", "minute", "series", "ts"], "seq")
+    return latest(in_ranges(readings, tasks_for(readings), *_ORDER))
+
+
 class Archive:
     """Readings in date partitions. Of two with one series and time, the higher ``seq`` wins.
 
@@ -48,8 +55,7 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        latest = newest_by([*DATE_KEYS, "hour", "minute", "series", "ts"], "seq")
-        self.table = PartitionedTable(spark, path, SCHEMA, DATE_KEYS, latest, lay_out)
+        self.table = PartitionedTable(spark, path, SCHEMA, DATE_KEYS, _merge_upserts, lay_out)
         self.summarized, self.set_aside = (
             PartitionedTable(spark, f"{self.table.path}/{name}", schema, DATE_KEYS, merge, lay_out)
             for name, schema, merge in (
