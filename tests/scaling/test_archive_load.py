@@ -13,6 +13,7 @@ from tests.test_streaming import Landing
     "name",
     [
         "republish_archive",
+        "series_range_scan",
     ],
 )
 def test_a_longer_log_is_loaded_by_more_tasks(spark, tmp_path, stored_plans, name):
