@@ -14,6 +14,7 @@ from tests.test_streaming import Landing
     [
         "republish_archive",
         "series_range_scan",
+        "readings_archive",
     ],
 )
 def test_a_longer_log_is_loaded_by_more_tasks(spark, tmp_path, stored_plans, name):
