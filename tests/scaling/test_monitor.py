@@ -11,6 +11,7 @@ from gaugeline.plans import monitoring
         monitoring.stream_status_changes,
         monitoring.dashboard_latest_status,
         monitoring.stream_window_alerts,
+        monitoring.alerts_sink,
     ],
 )
 def test_micro_batches_broadcast_no_rules(spark, awkward_dir, stored_plans, query):
