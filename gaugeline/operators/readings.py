@@ -38,17 +38,26 @@ def in_key_ranges(writes: DataFrame, **leading: Column) -> DataFrame:
     """
     tasks = tasks_for(writes)
     rows = writes.where(COMPLETE).select("series", "ts", "value", "seq")
-    if tasks > 1 and _has_flood(rows):
-        rows = latest_writes(rows)
+    if tasks > 1:
+        rows = _shrink_floods(rows)
     return in_ranges(rows.withColumns(leading), tasks, *leading, "series", "ts")
 
 
-def _has_flood(writes: DataFrame) -> bool:
-    """Whether a sample shows a key with enough writes to fill half a task."""
+def _shrink_floods(writes: DataFrame) -> DataFrame:
+    """Keep only the latest write of each key that, by a sample, would fill half a task.
+
+    There are about two such keys a task at most. All other writes pass ungrouped, as a hash table
+    of their keys would grow with the log. A key that shares a flood's hash is merely reduced early.
+    """
     limit = task_rows(writes.sparkSession)
     share = min(1.0, _SAMPLES_PER_TASK / limit)
-    copies = writes.select("series", "ts").sample(share, seed=0).groupBy("series", "ts").count()
-    return not copies.where(F.col("count") > share * limit / 2).isEmpty()
+    key = F.xxhash64("series", "ts")
+    copies = writes.select("series", "ts").sample(share, seed=0).groupBy(key).count()
+    floods = [flood for flood, _ in copies.where(F.col("count") > share * limit / 2).collect()]
+    if not floods:
+        return writes
+    is_flood = key.isin(floods)
+    return writes.where(~is_flood).unionByName(latest_writes(writes.where(is_flood)))
 
 
 def within_days(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
