@@ -28,6 +28,7 @@ def grouped_early(monkeypatch) -> set[tuple]:
     [
         "republish_archive",
         "series_range_scan",
+        "readings_archive",
     ],
 )
 def test_only_flooded_keys_are_grouped_early(spark, tmp_path, grouped_early, name):
