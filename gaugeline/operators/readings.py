@@ -30,13 +30,14 @@ def latest_writes(writes: DataFrame, *extra: Column, keeping: Sequence[str] = ()
     return writes.where(COMPLETE).groupBy(*keeping, "series", "ts").agg(*winner, *extra)
 
 
-def in_key_ranges(writes: DataFrame, **leading: Column) -> DataFrame:
+def in_key_ranges(writes: DataFrame, tasks: int | None = None, **leading: Column) -> DataFrame:
     """Share the writes out in ranges of new ``leading`` columns, series and time.
 
     :func:`latest_writes` then needs no shuffle of its own, and leaves neighbours together. A range
     can't cut through one key, so if a key has a flood of writes, only the latest are shared out.
+    The writes are counted unless the number of ``tasks`` that they need is given.
     """
-    tasks = tasks_for(writes)
+    tasks = tasks_for(writes) if tasks is None else tasks
     rows = writes.where(COMPLETE).select("series", "ts", "value", "seq")
     if tasks > 1:
         rows = _shrink_floods(rows)

@@ -33,18 +33,30 @@ def in_ranges(rows: DataFrame, tasks: int, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order)
 
 
+@contextmanager
+def enough_scan_tasks(rows: DataFrame) -> Iterator[int]:
+    """Give the number of tasks that ``rows`` need, and scan files with as many in the block.
+
+    Spark cuts files by their compressed bytes, and a task that feeds a wide shuffle keeps all its
+    rows in memory. A row group is never cut, and few rows leave the session as it is.
+    """
+    spark, tasks = rows.sparkSession, tasks_for(rows)
+    usual = int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism)
+    with using_settings(spark, {_SCAN_TASKS: str(tasks)} if tasks > usual else {}):
+        yield tasks
+
+
 @contextmanager
 def enough_tasks(rows: DataFrame) -> Iterator[None]:
     """Within a ``with`` block, more ``rows`` make scans and shuffles use more tasks, not larger."""
-    spark, tasks = rows.sparkSession, tasks_for(rows)
-    scan_tasks = int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism)
-    settings = {
-        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_width(spark))),
-        _SCAN_TASKS: str(max(tasks, scan_tasks)),
-        _MERGED_BYTES: spark.conf.get(_MERGED_BYTES, None) or "16m",
-    }
-    with using_settings(spark, settings):
-        yield
+    spark = rows.sparkSession
+    with enough_scan_tasks(rows) as tasks:
+        settings = {
+            "spark.sql.shuffle.partitions": str(max(tasks, shuffle_width(spark))),
+            _MERGED_BYTES: spark.conf.get(_MERGED_BYTES, None) or "16m",
+        }
+        with using_settings(spark, settings):
+            yield
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

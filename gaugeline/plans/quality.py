@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.analytics import quality
 from gaugeline.jobs.cleaning import clean_readings
 from gaugeline.operators.readings import in_key_ranges, latest_writes
+from gaugeline.operators.spread import enough_scan_tasks
 from gaugeline.plans.inputs import FAMILY, READINGS, REPORTING_DAYS, SLOTS, archived_readings
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table
@@ -89,8 +90,10 @@ def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the archive into readings fit for dashboards and a quarantine that gives reasons."""
     workspace = new_workspace(spark, "cleaning")
     clean = Archive(spark, f"{workspace}/clean")
-    readings = latest_writes(in_key_ranges(read_table(spark, data_dir, "archive_readings")))
-    held = clean_readings(readings, clean, f"{workspace}/held")
+    writes = read_table(spark, data_dir, "archive_readings")
+    with enough_scan_tasks(writes) as tasks:
+        readings = latest_writes(in_key_ranges(writes, tasks))
+        held = clean_readings(readings, clean, f"{workspace}/held")
     return clean.read().selectExpr("series", "ts", "value", "'good' AS quality").union(held)
 
 
