@@ -34,7 +34,7 @@ def largest_scans(spark, monkeypatch) -> list[int]:
     return largest
 
 
-@pytest.mark.parametrize("name", ["series_range_scan", "clean_archive"])
+@pytest.mark.parametrize("name", ["series_range_scan", "readings_archive", "clean_archive"])
 def test_a_long_log_is_scanned_in_small_tasks(spark, tmp_path, largest_scans, name):
     count = 3 * spark.sparkContext.defaultParallelism * TASK_ROWS
     writes = [(seq, "mainbus", at(seq), seq) for seq in range(count)]
