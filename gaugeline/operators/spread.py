@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.session import shuffle_width, using_settings
+from gaugeline.sources.scratch import scratch_tables
 
 PAGE_ROWS = 8192
 TASK_ROWS_SETTING = "spark.gaugeline.taskRows"
 
 _DEFAULT_TASK_ROWS = 500_000
+# A scan task may read this many times its share before a copy of the rows pays off.
+_SCAN_SLACK = 4
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_FILE_ROWS = "spark.sql.files.maxRecordsPerFile"
+_UNBUFFERED_WIDTH = "spark.shuffle.sort.bypassMergeThreshold"
 _MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
@@ -46,6 +51,34 @@ def enough_scan_tasks(rows: DataFrame) -> Iterator[int]:
         yield tasks
 
 
+@contextmanager
+def in_small_scans(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Give ``rows`` fit to feed a shuffle in the block, and the number of tasks that they need.
+
+    Where large row groups defeat :func:`enough_scan_tasks`, the rows are first streamed into small
+    files, which last only as long as the block.
+    """
+    spark = rows.sparkSession
+    with enough_scan_tasks(rows) as tasks:
+        if not _would_buffer_too_much(rows, tasks):
+            yield rows, tasks
+            return
+        with scratch_tables(spark) as store:
+            with using_settings(spark, {_FILE_ROWS: str(task_rows(spark))}):
+                copy = store(rows)
+            yield copy, tasks
+
+
+def _would_buffer_too_much(rows: DataFrame, tasks: int) -> bool:
+    """Whether a scan task reads far more than its share, for a shuffle too wide to stream it."""
+    spark = rows.sparkSession
+    unbuffered = int(spark.conf.get(_UNBUFFERED_WIDTH, "200"))
+    if tasks <= _SCAN_SLACK or max(tasks, shuffle_width(spark)) <= unbuffered:
+        return False
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    return not per_task.where(F.col("count") > _SCAN_SLACK * task_rows(spark)).isEmpty()
+
+
 @contextmanager
 def enough_tasks(rows: DataFrame) -> Iterator[None]:
     """Within a ``with`` block, more ``rows`` make scans and shuffles use more tasks, not larger."""

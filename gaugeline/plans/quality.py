@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.analytics import quality
 from gaugeline.jobs.cleaning import clean_readings
 from gaugeline.operators.readings import in_key_ranges, latest_writes
-from gaugeline.operators.spread import enough_scan_tasks
+from gaugeline.operators.spread import in_small_scans
 from gaugeline.plans.inputs import FAMILY, READINGS, REPORTING_DAYS, SLOTS, archived_readings
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.datasets import read_table
@@ -91,8 +91,8 @@ def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "cleaning")
     clean = Archive(spark, f"{workspace}/clean")
     writes = read_table(spark, data_dir, "archive_readings")
-    with enough_scan_tasks(writes) as tasks:
-        readings = latest_writes(in_key_ranges(writes, tasks))
+    with in_small_scans(writes) as (log, tasks):
+        readings = latest_writes(in_key_ranges(log, tasks))
         held = clean_readings(readings, clean, f"{workspace}/held")
     return clean.read().selectExpr("series", "ts", "value", "'good' AS quality").union(held)
 

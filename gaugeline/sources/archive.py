@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.time import as_utc, calendar_keys, instant, utc_date
 from gaugeline.operators.readings import in_key_ranges, latest_writes
-from gaugeline.operators.spread import enough_scan_tasks, in_ranges, tasks_for
+from gaugeline.operators.spread import in_ranges, in_small_scans, tasks_for
 from gaugeline.sources import files
 from gaugeline.sources.tables import PartitionedTable, Transform, newest_by
 
@@ -72,8 +72,8 @@ class Archive:
 
     def upsert(self, writes: DataFrame) -> None:
         """Store ``seq, series, ts, value`` rows. Storing them again changes nothing."""
-        with enough_scan_tasks(writes) as tasks:
-            shared = in_key_ranges(writes, tasks, date=utc_date("ts"))
+        with in_small_scans(writes) as (log, tasks):
+            shared = in_key_ranges(log, tasks, date=utc_date("ts"))
             readings = latest_writes(shared, keeping=["date"])
             self.table.append(in_file_order(dated(readings)), arranged=True)
 
